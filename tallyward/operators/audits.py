@@ -1,0 +1,118 @@
+"""Audits of the loads: what is still missing, what came late, and where the layers disagree."""
+
+from __future__ import annotations
+
+from datetime import date
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from tallyward.functions.parsing import parse_time
+from tallyward.operators.cleaning import Layout, tally_metrics, tally_records
+from tallyward.operators.facts import is_valid_row
+from tallyward.operators.features import LONGEST_WINDOW
+from tallyward.operators.records import header_names, split_fields
+from tallyward.operators.repair import as_silver_fields
+from tallyward.schemas import FEATURE_KEY, LOAD_SUCCEEDED, PAYMENT_HEADER, SILVER_KEY
+from tallyward.sources.landing import DAILY_FOLDER, is_payment_file, load_folder, subfolder
+
+
+def unloaded_dates(manifest: DataFrame, files: DataFrame, first: date, last: date) -> DataFrame:
+    """The dates in a range that no load has completed, with the attempts made and the files waiting."""
+    calendar = manifest.sparkSession.range(1).select(F.explode(F.sequence(F.lit(first), F.lit(last))).alias("day"))
+    attempts = manifest.groupBy("partition_date").agg(
+        F.count("*").alias("attempts"),
+        F.max("processed_at").alias("last_attempt_at"),
+        F.bool_or(F.col("status") == LOAD_SUCCEEDED).alias("loaded"),
+    )
+    path = F.col("file_path")
+    payment_files = files.select(path).distinct().where(is_payment_file(path))
+    waiting = payment_files.groupBy(subfolder(path, DAILY_FOLDER).alias("partition_date")).count()
+    return (
+        calendar.selectExpr("day", "CAST(day AS string) AS partition_date")
+        .join(attempts, "partition_date", "left")
+        .where("loaded IS NOT TRUE")
+        .join(waiting, "partition_date", "left")
+        .selectExpr(
+            "day AS partition_date",
+            "coalesce(attempts, 0) AS attempts",
+            "last_attempt_at",
+            "coalesce(count, 0) AS waiting_files",
+        )
+    )
+
+
+def account_for_records(lines: DataFrame, files: DataFrame) -> DataFrame:
+    """Per folder of payment files, how many records cleaning reads, removes for each reason and keeps."""
+    path = F.col("file_path")
+    loaded = is_payment_file(path) & load_folder(path).isNotNull()
+    folder = load_folder(path).alias("folder")
+    names = header_names(PAYMENT_HEADER)
+    tally = tally_records(split_fields(lines.where(loaded), names, folder), within=["folder"])
+    metrics = tally.groupBy("folder").agg(*tally_metrics(Layout.of(names).time))
+    return files.where(loaded).select(folder).distinct().join(metrics, "folder", "left").fillna(0)
+
+
+def arrival_delays(silver: DataFrame, lookback_days: int = LONGEST_WINDOW) -> DataFrame:
+    """Per load date, how late its rows came and how many a look-back refresh would never see."""
+    cells = (
+        silver.where("tx_time IS NOT NULL")
+        .groupBy(F.to_date("ingested_at").alias("load_date"), F.to_date("tx_time").alias("paid_on"))
+        .count()
+    )
+    # One row per load date, so a single window partition is small.
+    earlier_loads = Window.orderBy("load_date").rowsBetween(Window.unboundedPreceding, -1)
+    bounds = cells.groupBy("load_date").agg(
+        F.date_sub(F.max(F.max("paid_on")).over(earlier_loads), lookback_days).alias("bound")
+    )
+    return (
+        cells.join(bounds, "load_date")
+        .groupBy("load_date")
+        .agg(
+            F.expr("sum(count) AS row_count"),
+            F.expr("sum(IF(datediff(load_date, paid_on) > 1, count, 0)) AS late_rows"),
+            F.expr("CAST(max(datediff(load_date, paid_on)) AS bigint) AS max_delay_days"),
+            F.expr("count(*) AS days_touched"),
+            F.expr("sum(IF(paid_on < bound, count, 0)) AS beyond_lookback_rows"),
+        )
+    )
+
+
+def reconcile(bronze: DataFrame, silver: DataFrame) -> DataFrame:
+    """Per day, the distinct payments that both layers hold and those that only one of them does."""
+
+    def payments(rows: DataFrame, is_bronze: bool) -> DataFrame:
+        return rows.where(is_valid_row()).select(*SILVER_KEY, F.lit(is_bronze).alias("is_bronze"))
+
+    return (
+        payments(as_silver_fields(bronze, parse_time), True)
+        .unionByName(payments(silver, False))
+        .groupBy(*SILVER_KEY)
+        .agg(F.expr("bool_or(is_bronze) AS in_bronze"), F.expr("bool_or(NOT is_bronze) AS in_silver"))
+        .groupBy(F.to_date("tx_time").alias("tx_date"))
+        .agg(
+            F.expr("count_if(in_bronze AND in_silver) AS in_both"),
+            F.expr("count_if(NOT in_silver) AS bronze_only"),
+            F.expr("count_if(NOT in_bronze) AS silver_only"),
+        )
+    )
+
+
+def compare_with_rebuild(stored: DataFrame, rebuilt: DataFrame) -> DataFrame:
+    """Per day, the rows of a full feature build that the stored table lacks or has wrong."""
+
+    def compared(features: DataFrame, name: str) -> DataFrame:
+        counts = "struct(tx_count_7d, tx_count_30d, tx_count_90d) AS counts"
+        return features.selectExpr(*FEATURE_KEY, f"struct({counts}, days_since_last_tx AS recency) AS {name}")
+
+    return (
+        compared(rebuilt, "expected")
+        .join(compared(stored, "found"), list(FEATURE_KEY), "left")
+        .groupBy("feature_date")
+        .agg(
+            F.expr("count(*) AS full_rows"),
+            F.expr("count_if(found IS NULL) AS missing_rows"),
+            F.expr("count_if(found.counts != expected.counts) AS wrong_count_rows"),
+            F.expr("count_if(found IS NOT NULL AND NOT found.recency <=> expected.recency) AS wrong_recency_rows"),
+        )
+    )

@@ -1,0 +1,69 @@
+"""Declared tests on the rows of each layer."""
+
+from __future__ import annotations
+
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
+from functools import reduce
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tallyward.schemas import FEATURE_KEY, LABEL, PAIR_KEY, PAYMENT_KEY, SILVER_KEY
+
+
+@dataclass(frozen=True)
+class Checks:
+    """``key`` must be unique and free of nulls, ``not_null`` free of nulls, and ``absent`` no columns."""
+
+    key: Sequence[str]
+    not_null: Sequence[str] = ()
+    absent: Sequence[str] = ()
+
+
+LAYER_CHECKS = {
+    "silver": Checks(SILVER_KEY),
+    "fact": Checks(["transaction_key"], not_null=[*PAYMENT_KEY, "feature_date"]),
+    "pairs": Checks(PAIR_KEY),
+    "features": Checks(FEATURE_KEY),
+    "store": Checks(FEATURE_KEY, absent=[LABEL]),
+}
+
+
+class ChecksFailed(RuntimeError):
+    """A table does not meet what is declared for it."""
+
+
+def run_checks(layers: Mapping[str, DataFrame], declared: Mapping[str, Checks] = LAYER_CHECKS) -> DataFrame:
+    """One row per test of each layer, with its number of ``failures``. A failure hides no other test."""
+    return reduce(DataFrame.unionByName, (_check_layer(layer, rows, declared[layer]) for layer, rows in layers.items()))
+
+
+def require_checks(layers: Mapping[str, DataFrame], declared: Mapping[str, Checks] = LAYER_CHECKS) -> None:
+    """Raise, naming every failed test, unless all of them pass."""
+    failed = run_checks(layers, declared).where("NOT passed").collect()
+    if failed:
+        raise ChecksFailed("; ".join(f"{t.layer}: {t.test_name}({t.subject}) failed {t.failures} times" for t in failed))
+
+
+def _check_layer(layer: str, rows: DataFrame, checks: Checks) -> DataFrame:
+    """All tests of one layer share one scan, grouped by the key."""
+    per_key = rows.groupBy(*checks.key).agg(
+        F.count("*").alias("_rows"), *(F.expr(f"count_if({name} IS NULL) AS {name}") for name in checks.not_null)
+    )
+    complete = " AND ".join(f"{name} IS NOT NULL" for name in checks.key)
+    columns = [name.lower() for name in rows.columns]
+    tests = [
+        *(("not_null", name, f"sum(IF({name} IS NULL, _rows, 0))") for name in checks.key),
+        *(("not_null", name, f"sum({name})") for name in checks.not_null),
+        ("unique", "key", f"count_if(_rows > 1 AND {complete})"),
+        *(("absent", name, str(columns.count(name))) for name in checks.absent),
+    ]
+    results = F.array(
+        *(
+            F.expr(f"struct('{test}' AS test_name, '{subject}' AS subject, coalesce({failures}, 0L) AS failures)")
+            for test, subject, failures in tests
+        )
+    )
+    listed = per_key.agg(results.alias("results")).select(F.lit(layer).alias("layer"), F.inline("results"))
+    return listed.withColumn("passed", F.expr("failures = 0"))

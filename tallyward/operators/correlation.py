@@ -1,0 +1,120 @@
+"""Variances and correlations of many columns in one pass.
+
+A ``corr`` aggregate per pair keeps six running values and divides on every row; for thirty columns that
+is too wide for code generation. Here each task reduces blocks of its rows with one matrix product, and
+Spark pools the blocks.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator, Sequence
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tallyward.sources.datasets import literal_table
+
+_BLOCK_SCHEMA = (
+    "a bigint, b bigint, n bigint, mean_a double, mean_b double, squares_a double, squares_b double, products double"
+)
+
+
+def pairwise_moments(rows: DataFrame, columns: Sequence[str], block_rows: int = 250_000) -> DataFrame:
+    """One row per ordered pair of ``columns``, taken over the rows in which both are present.
+
+    ``n`` counts those rows, ``mean_a`` is the first column's mean, ``covariance`` the sample covariance
+    and ``correlation`` Pearson's coefficient, which is null if either column is constant.
+    """
+    values = rows.selectExpr(*(f"CAST({name} AS double)" for name in columns))
+    blocks = values.mapInArrow(_block_summariser(block_rows), _BLOCK_SCHEMA)
+    # Means are pooled as offsets from the least of them, so that equal means leave no rounding noise.
+    pair = "OVER (PARTITION BY a, b)"
+    pooled = (
+        blocks.selectExpr("*", *(f"mean_{side} - min(mean_{side}) {pair} AS above_{side}" for side in "ab"))
+        .selectExpr("*", *(f"above_{s} - sum(n * above_{s}) {pair} / sum(n) {pair} AS offset_{s}" for s in "ab"))
+        .groupBy("a", "b")
+        .agg(
+            F.expr("sum(n) AS n"),
+            F.expr("sum(n * mean_a) / sum(n) AS mean_a"),
+            F.expr("sum(squares_a + n * offset_a * offset_a) AS squares_a"),
+            F.expr("sum(squares_b + n * offset_b * offset_b) AS squares_b"),
+            F.expr("sum(products + n * (offset_a * offset_b)) AS products"),
+        )
+    )
+    names = [(a, b, first, second) for a, first in enumerate(columns) for b, second in enumerate(columns)]
+    pairs = literal_table(rows.sparkSession, names, "a bigint, b bigint, feature_a string, feature_b string")
+    coefficient = "IF(a = b, 1D, greatest(-1D, least(1D, products / (sqrt(squares_a) * sqrt(squares_b)))))"
+    return pairs.join(pooled, ["a", "b"], "left").selectExpr(
+        "feature_a",
+        "feature_b",
+        "coalesce(n, 0) AS n",
+        "mean_a",
+        "try_divide(products, n - 1) AS covariance",
+        f"IF(squares_a > 0 AND squares_b > 0, {coefficient}, NULL) AS correlation",
+    )
+
+
+def _block_summariser(block_rows: int):
+    """Build the task function. It is self-contained, so executors need numpy but not this package."""
+
+    def summarise(block: np.ndarray) -> Iterator[pa.RecordBatch]:
+        while len(block):
+            present = ~np.isnan(block)
+            alike = (present == present[0]).all(axis=1)
+            (columns,) = np.nonzero(present[0])
+            values, block = block[alike][:, columns], block[~alike]
+            shifted = values - values[0]
+            drift = shifted.mean(axis=0)
+            shifted -= drift
+            products, mean = shifted.T @ shifted, values[0] + drift
+            a, b = np.indices(products.shape).reshape(2, products.size)
+            yield pa.record_batch(
+                {
+                    "a": columns[a],
+                    "b": columns[b],
+                    "n": np.full(products.size, len(values)),
+                    "mean_a": mean[a],
+                    "mean_b": mean[b],
+                    "squares_a": products[a, a],
+                    "squares_b": products[b, b],
+                    "products": products[a, b],
+                }
+            )
+
+    def summarise_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        waiting = []
+        for batch in batches:
+            waiting.append(np.column_stack([column.to_numpy(zero_copy_only=False) for column in batch.columns]))
+            if sum(map(len, waiting)) >= block_rows:
+                yield from summarise(np.vstack(waiting))
+                waiting = []
+        if waiting:
+            yield from summarise(np.vstack(waiting))
+
+    return summarise_partition
+
+
+def correlation_matrix(rows: DataFrame, columns: Sequence[str], min_rows: int = 11) -> DataFrame:
+    """Pearson's coefficient for each ordered pair of columns; null where it rests on too few rows."""
+    correlation = F.when(F.col("n") >= min_rows, F.col("correlation"))
+    return pairwise_moments(rows, columns).select("feature_a", "feature_b", correlation.alias("correlation"))
+
+
+def principal_components(correlations: DataFrame, count: int = 5) -> DataFrame:
+    """The loadings of the leading components of a correlation matrix, and the variance each explains.
+
+    Constant features are left out. Only the matrix, whose size the number of features fixes, is collected.
+    """
+    entries = {(a, b): value for a, b, value in correlations.select("feature_a", "feature_b", "correlation").collect()}
+    features = sorted(a for (a, b), value in entries.items() if a == b and value is not None)
+    matrix = np.array([entries[a, b] for a in features for b in features]).reshape(len(features), len(features))
+    variances, directions = np.linalg.eigh(matrix)
+    loadings = []
+    for component, position in enumerate(np.argsort(-variances)[:count], start=1):
+        direction = directions[:, position] * (1 if directions[:, position].sum() >= 0 else -1)
+        share = max(float(variances[position]), 0.0) / len(features)
+        loadings += [(component, feature, float(loading), share) for feature, loading in zip(features, direction)]
+    schema = "component int, feature string, loading double, explained_share double"
+    return literal_table(correlations.sparkSession, loadings, schema)

@@ -1,0 +1,105 @@
+"""Round trips: money that returns to its sender through a quick chain of similar payments."""
+
+from __future__ import annotations
+
+import math
+from dataclasses import dataclass
+from datetime import timedelta
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from tallyward.functions.clock import time_bucket
+from tallyward.operators.facts import transfers
+from tallyward.schemas import PAYMENT_KEY
+from tallyward.sources.scratch import Scratch, materialize
+
+
+@dataclass(frozen=True)
+class Continuation:
+    """A payment continues another if it follows ``within`` this time and hands on ``min_share`` or more."""
+
+    within: timedelta = timedelta(hours=24)
+    min_share: float = 0.9
+
+    def slot(self, time: str, hops: int = 1) -> Column:
+        """A time slot so wide that ``hops`` continuations end in the same one or in the next."""
+        return time_bucket(time, self.within * hops)
+
+    def band(self, amount: str, hops: int = 1) -> Column:
+        """A band of amounts so wide that ``hops`` continuations end in the same one or in the one below."""
+        return F.floor(F.log(amount) / (1e-6 - hops * math.log(self.min_share)))
+
+
+def find_round_trips(facts: DataFrame, rule: Continuation = Continuation(), max_length: int = 6) -> DataFrame:
+    """The payments that start a round trip, with the length and the end of their shortest one.
+
+    Chains grow by one payment per step, and routes that reach the same payment are merged. Three things
+    keep a busy account from multiplying them: payments meet only in the same time slot and amount band;
+    a chain starts only if its sender later receives a similar sum, and goes on only through payments that
+    are continued in turn; and the payment that closes it is looked up by both its accounts.
+    """
+    with Scratch(facts.sparkSession, "round-trips") as scratch:
+        payments = scratch.save(transfers(facts).select(*PAYMENT_KEY))
+        continued = scratch.save(_followed_at("counterparty_id", payments, "customer_id", payments, rule, 1))
+        starts = _followed_at("customer_id", continued, "counterparty_id", payments, rule, max_length - 1)
+        chains, count = scratch.save_counted(
+            starts.selectExpr("*", "counterparty_id AS holder", "amount AS held", "event_time AS since", "1 AS length")
+        )
+        grown = [chains]
+        while count and len(grown) < max_length - 1:
+            longer = _extend(chains, continued, rule).where("holder != customer_id").distinct()
+            chains, count = scratch.save_counted(longer)
+            grown.append(chains)
+
+        closed = _extend(reduce(DataFrame.unionByName, grown), payments, rule).where("holder = customer_id")
+        shortest = F.expr("min(struct(length AS trip_length, since AS returned_at)) AS trip")
+        return materialize(closed.groupBy(*PAYMENT_KEY).agg(shortest).select(*PAYMENT_KEY, "trip.*"), "round-trips")
+
+
+def _extend(chains: DataFrame, payments: DataFrame, rule: Continuation) -> DataFrame:
+    """Add to each chain every payment that continues it."""
+    waiting = (
+        chains.withColumn("slot", F.explode(F.array(rule.slot("since"), rule.slot("since") + 1)))
+        .withColumn("band", F.explode(F.array(rule.band("held"), rule.band("held") - 1)))
+    )
+    offered = payments.select(*PAYMENT_KEY, rule.slot("event_time"), rule.band("amount")).toDF(
+        "holder", "next_holder", "next_amount", "next_time", "slot", "band"
+    )
+    return (
+        waiting.join(offered, ["holder", "slot", "band"])
+        .where((F.col("next_time") > F.col("since")) & (F.col("next_time") <= F.col("since") + rule.within))
+        .where(F.expr("next_amount / held").between(rule.min_share, 1.0))
+        .selectExpr(
+            *PAYMENT_KEY, "next_holder AS holder", "next_amount AS held", "next_time AS since", "length + 1 AS length"
+        )
+    )
+
+
+def _followed_at(
+    account: str, payments: DataFrame, later_account: str, later: DataFrame, rule: Continuation, hops: int
+) -> DataFrame:
+    """The ``payments`` after which their ``account`` may appear in a ``later`` one within ``hops`` steps.
+
+    The later payments of an account and slot shrink to a single row with one bit per amount band. Bands
+    share the 64 bits, so this lets a few payments too many through, but never holds one back.
+    """
+
+    def with_cell(rows: DataFrame) -> DataFrame:
+        return rows.withColumns({"slot": rule.slot("event_time", hops), "band": rule.band("amount", hops)})
+
+    def bit(band: str) -> str:
+        return f"shiftleft(1L, CAST(pmod({band}, 64) AS int))"
+
+    cells = (
+        with_cell(later)
+        .groupBy(F.col(later_account).alias("later_account"), "slot")
+        .agg(F.expr(f"bit_or({bit('band')}) AS bands"), F.max("event_time").alias("latest"))
+        .selectExpr("later_account", "bands", "latest", "explode(array(slot, slot - 1)) AS earlier_slot")
+    )
+    possible = F.expr(
+        f"{account} = later_account AND slot = earlier_slot AND latest > event_time"
+        f" AND (bands & ({bit('band')} | {bit('band - 1')})) != 0"
+    )
+    return with_cell(payments).join(cells, possible, "left_semi").select(*PAYMENT_KEY)

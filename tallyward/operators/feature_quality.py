@@ -1,0 +1,95 @@
+"""Evidence on which features deserve to be served, and on whether the served ones stay stable."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from tallyward.operators.correlation import pairwise_moments
+from tallyward.operators.features import COMPUTED_FEATURES
+from tallyward.operators.serving import SERVED_FEATURES
+from tallyward.schemas import FEATURE_KEY, LABEL
+
+# The served features that are examined for redundancy: all but the counts of currencies and formats.
+CORRELATED_FEATURES = tuple(
+    name for name in SERVED_FEATURES if not name.startswith(("cross_currency_tx_count", "unique_payment"))
+)
+
+DRIFT_FEATURES = ("tx_count_7d", "unique_counterparties_30d", "tx_amount_max_7d", "days_since_last_tx")
+
+# Bin 0 takes values below 1; each further bin is twice as wide as the one before, and the last is open.
+_DRIFT_BINS = 31
+_PSEUDO_COUNT = 0.5
+
+
+@dataclass(frozen=True)
+class SelectionRules:
+    """The limits at which a feature is taken for leaking, constant, redundant or in need of a default."""
+
+    label_correlation: float = 0.95
+    deviation: float = 1e-9
+    feature_correlation: float = 0.95
+    null_rate: float = 0.3
+
+
+def judge_features(
+    features: DataFrame,
+    facts: DataFrame,
+    names: Sequence[str] = COMPUTED_FEATURES,
+    rules: SelectionRules = SelectionRules(),
+) -> DataFrame:
+    """One row per feature with a decision and its evidence. Of two redundant features the later name goes."""
+    flagged = facts.where(F.col(LABEL) == 1).select(*FEATURE_KEY, LABEL).distinct()
+    labelled = features.join(flagged, list(FEATURE_KEY), "left").fillna({LABEL: 0})
+    # The label is never null, so the greatest count in the matrix is the number of rows.
+    moments = pairwise_moments(labelled, [*names, LABEL]).selectExpr("*", "max(n) OVER () AS total")
+    evidence = (
+        moments.where(F.col("feature_a") != LABEL)
+        .groupBy(F.col("feature_a").alias("feature"))
+        .agg(
+            F.expr("max(try_divide(total - n, total)) FILTER (WHERE feature_b = feature_a) AS null_rate"),
+            F.expr("max(sqrt(covariance)) FILTER (WHERE feature_b = feature_a) AS std_dev"),
+            F.expr(f"max(abs(correlation)) FILTER (WHERE nullif(feature_b, '{LABEL}') < feature_a) AS max_abs_corr"),
+            F.expr(f"max(correlation) FILTER (WHERE feature_b = '{LABEL}') AS label_corr"),
+        )
+    )
+    decision = (
+        F.when(F.abs("label_corr") >= rules.label_correlation, "drop_leakage")
+        .when(F.isnull("std_dev") | (F.col("std_dev") < rules.deviation), "drop_constant")
+        .when(F.col("max_abs_corr") >= rules.feature_correlation, "drop_redundant")
+        .when(F.col("null_rate") > rules.null_rate, "coalesce")
+        .otherwise("keep")
+    )
+    return evidence.withColumn("decision", decision)
+
+
+def monthly_drift(store: DataFrame, names: Sequence[str] = DRIFT_FEATURES) -> DataFrame:
+    """The population stability index of each feature between each month and the one before it."""
+    values = store.select(F.trunc("feature_date", "month").alias("month_start"), *names).unpivot(
+        "month_start", list(names), "feature", "value"
+    )
+    # The length in binary digits is exact at the edges of the bins, which a logarithm is not.
+    bin_number = F.expr(f"IF(value < 1, 0, least(length(bin(floor(value))), {_DRIFT_BINS - 1})) AS bin")
+    months = (
+        values.where("value IS NOT NULL")
+        .groupBy("feature", "month_start", bin_number)
+        .count()
+        .groupBy("feature", "month_start")
+        .agg(F.sum("count").alias("row_count"), F.expr("map_from_entries(collect_list((bin, count))) AS histogram"))
+    )
+    shares = F.transform(
+        F.sequence(F.lit(0), F.lit(_DRIFT_BINS - 1)),
+        lambda number: (F.coalesce(F.try_element_at("histogram", number), F.lit(0)) + _PSEUDO_COUNT)
+        / (F.col("row_count") + _PSEUDO_COUNT * _DRIFT_BINS),
+    )
+    previous = F.lag(F.struct("month_start", "shares")).over(Window.partitionBy("feature").orderBy("month_start"))
+    terms = "zip_with(shares, previous.shares, (p, q) -> (p - q) * ln(p / q))"
+    return (
+        months.withColumn("shares", shares)
+        .withColumn("previous", previous)
+        .where("add_months(previous.month_start, 1) = month_start")
+        .selectExpr("feature", "month_start", "row_count", f"aggregate({terms}, 0D, (psi, term) -> psi + term) AS psi")
+    )

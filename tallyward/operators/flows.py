@@ -1,0 +1,123 @@
+"""Laundering patterns in which money moves on through a second account.
+
+Joining an account's incoming to its outgoing payments would multiply the two, and a busy account has a
+large share of both. Neither search here forms those pairs.
+"""
+
+from __future__ import annotations
+
+from datetime import timedelta
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from tallyward.functions.clock import micros, time_bucket, week_start
+from tallyward.operators.facts import transfers
+from tallyward.schemas import PAIR_KEY
+from tallyward.sources.scratch import Scratch, materialize
+
+
+def find_pass_through(
+    facts: DataFrame,
+    within: timedelta = timedelta(hours=24),
+    min_share: float = 0.9,
+    slot: timedelta = timedelta(hours=1),
+) -> DataFrame:
+    """Payments that hand on from ``min_share`` to all of the sum their sender received last, soon after.
+
+    An account's receipts and payments are sorted together, one time ``slot`` at a time so that a busy
+    account spreads over many tasks. Each slot is first told the last receipt of the slots before it.
+    """
+    # Of several receipts the least in this form counts: the latest, then the largest, then by sender.
+    receipt = "struct(-unix_micros(event_time) AS minus_time, -amount AS minus_amount, customer_id AS sender)"
+    events = transfers(facts).select(
+        time_bucket("event_time", slot).alias("slot"),
+        F.unix_micros("event_time").alias("time"),
+        F.expr(
+            f"stack(2, customer_id, struct(counterparty_id, amount), NULL, counterparty_id, NULL, {receipt})"
+            " AS (account, payment, receipt)"
+        ),
+    )
+    is_recent = f"time + receipt.minus_time <= {micros(within)}"
+
+    earlier_slots = Window.partitionBy("account").orderBy("slot").rowsBetween(Window.unboundedPreceding, -1)
+    carried = (
+        events.groupBy("slot", "account")
+        .agg(F.min("receipt").alias("receipt"), F.expr("min(IF(payment IS NULL, NULL, time)) AS time"))
+        .withColumn("receipt", F.min("receipt").over(earlier_slots))
+        .where(is_recent)
+        .withColumn("time", F.expr("-receipt.minus_time"))
+    )
+    earlier = Window.partitionBy("slot", "account").orderBy("time").rangeBetween(Window.unboundedPreceding, -1)
+    return (
+        events.unionByName(carried, allowMissingColumns=True)
+        .withColumn("receipt", F.min("receipt").over(earlier))
+        .where(is_recent)
+        .where(F.expr("payment.amount / -receipt.minus_amount").between(min_share, 1.0))
+        .selectExpr(
+            "account AS customer_id",
+            "payment.*",
+            "timestamp_micros(time) AS event_time",
+            "receipt.sender AS source_id",
+            "timestamp_micros(-receipt.minus_time) AS received_at",
+            "-receipt.minus_amount AS received_amount",
+        )
+    )
+
+
+def find_scatter_gather(facts: DataFrame, min_go_betweens: int = 3) -> DataFrame:
+    """Weeks in which one account pays several go-betweens, each of which later pays the same other account.
+
+    Candidates come from prefix filtering (Chaudhuri, Ganti and Kaushik, 2006). Each source and each target
+    sets aside its ``min_go_betweens - 1`` busiest go-betweens. A pair that qualifies still shares one that
+    neither has set aside, so hubs are not expanded; they are only looked up for the pairs that turn up.
+    """
+    with Scratch(facts.sparkSession, "scatter-gather") as scratch:
+        legs = scratch.save(_legs_around_go_betweens(facts))
+        busiest_first = Window.partitionBy("account", "week_start", "side").orderBy(F.desc("traffic"), "middle")
+        set_aside = scratch.save(
+            legs.withColumn("rank", F.row_number().over(busiest_first)).where(F.col("rank") < min_go_betweens)
+        )
+        quiet = legs.join(set_aside, ["account", "middle", "week_start", "side"], "left_anti")
+        paths = _side(quiet, "source").join(_side(quiet, "target"), ["middle", "week_start"])
+        route = ["source_id", "target_id", "week_start"]
+        candidates = scratch.save(paths.where("source_time < target_time AND source_id != target_id").groupBy(*route).count())
+
+        hubs = [
+            candidates.join(_side(set_aside, side), [f"{side}_id", "week_start"]).select(*route, "middle")
+            for side in ("source", "target")
+        ]
+        through_hubs = (
+            hubs[0].union(hubs[1]).distinct()
+            .join(_side(legs, "source"), ["source_id", "middle", "week_start"])
+            .join(_side(legs, "target"), ["target_id", "middle", "week_start"])
+            .where("source_time < target_time")
+            .selectExpr(*route, "1 AS count")
+        )
+        totals = candidates.union(through_hubs).groupBy(*route).agg(F.sum("count").alias("go_betweens"))
+        return materialize(totals.where(F.col("go_betweens") >= min_go_betweens), "scatter-gather")
+
+
+def _legs_around_go_betweens(facts: DataFrame) -> DataFrame:
+    """Per week, each account that paid a ``middle`` account or was paid by it, and the paths it could make.
+
+    A source's first payment and a target's last one decide whether the two are in the right order.
+    """
+    legs = (
+        transfers(facts)
+        .groupBy(*PAIR_KEY, week_start("feature_date").alias("week_start"))
+        .agg(F.min("event_time").alias("first"), F.max("event_time").alias("last"))
+        .selectExpr(
+            "week_start",
+            "stack(2, 'source', customer_id, counterparty_id, first, 'target', counterparty_id, customer_id, last)"
+            " AS (side, account, middle, time)",
+        )
+    )
+    paths = F.expr("count_if(side = 'source') * count_if(side = 'target') AS traffic")
+    return legs.join(legs.groupBy("middle", "week_start").agg(paths).where("traffic > 0"), ["middle", "week_start"])
+
+
+def _side(legs: DataFrame, side: str) -> DataFrame:
+    return legs.where(F.col("side") == side).selectExpr(
+        f"account AS {side}_id", "middle", "week_start", f"time AS {side}_time"
+    )

@@ -1,0 +1,104 @@
+"""Laundering patterns that show in the payments of a single account or currency pair."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from tallyward.functions.clock import week_start
+from tallyward.functions.windows import by_day, days_since_previous
+from tallyward.operators.facts import transfers
+from tallyward.operators.rolling import Rolling, rolling_features
+from tallyward.schemas import FEATURE_KEY, LABEL, PAIR_KEY
+
+
+def _daily_totals(facts: DataFrame) -> DataFrame:
+    return facts.groupBy(*FEATURE_KEY).agg(F.count("*").alias("day_count"), F.sum("amount").alias("day_amount"))
+
+
+def find_unusual_days(
+    facts: DataFrame, days: int = 90, min_days: int = 5, min_z_score: float = 3.0, min_spread: float = 0.001
+) -> DataFrame:
+    """Days on which a customer moves far more than on their active days of the ``days`` before.
+
+    A baseline that varies by no more than ``min_spread`` of its mean, such as that of a standing order,
+    would make any change look extreme and is passed over.
+    """
+    before = by_day().rangeBetween(-days, -1)
+    return (
+        _daily_totals(facts)
+        .select(
+            *FEATURE_KEY,
+            "day_amount",
+            F.count("*").over(before).alias("baseline_days"),
+            F.avg("day_amount").over(before).alias("baseline_mean"),
+            F.stddev("day_amount").over(before).alias("baseline_std"),
+        )
+        .withColumn("z_score", F.expr("try_divide(day_amount - baseline_mean, baseline_std)"))
+        .where(F.col("baseline_days") >= min_days)
+        .where(F.col("baseline_std") > F.col("baseline_mean") * min_spread)
+        .where(F.col("z_score") > min_z_score)
+    )
+
+
+def find_structuring(
+    facts: DataFrame, floor: float = 9_000, limit: float = 10_000, days: int = 7, min_payments: int = 3
+) -> DataFrame:
+    """Days that end a run of several payments from ``floor`` to just under a reporting ``limit``."""
+    near_limit = facts.where((F.col("amount") >= floor) & (F.col("amount") < limit))
+    count = Rolling(f"near_limit_count_{days}d", "count", "amount", days)
+    amount = Rolling(f"near_limit_amount_{days}d", "sum", "amount", days)
+    receivers = Rolling(f"counterparties_{days}d", "distinct", "counterparty_id", days)
+    return rolling_features(near_limit, [count, amount, receivers]).where(F.col(count.name) >= min_payments)
+
+
+def find_reactivations(facts: DataFrame, silent_days: int = 90, days: int = 7) -> DataFrame:
+    """Days on which a customer pays again after a long silence, with what they move in the next ``days``."""
+    ahead = by_day().rangeBetween(Window.currentRow, days - 1)
+    return (
+        _daily_totals(facts)
+        .select(
+            *FEATURE_KEY,
+            days_since_previous().alias("gap_days"),
+            F.sum("day_count").over(ahead).alias(f"tx_count_next_{days}d"),
+            F.sum("day_amount").over(ahead).alias(f"amount_next_{days}d"),
+        )
+        .where(F.col("gap_days") >= silent_days)
+    )
+
+
+def find_fans(facts: DataFrame, min_accounts: int = 8) -> DataFrame:
+    """Weeks in which an account pays, or is paid by, many others, and how many of those are new to it."""
+    pair_weeks = (
+        transfers(facts)
+        .groupBy(*PAIR_KEY, week_start("feature_date").alias("week_start"))
+        .agg(F.count("*").alias("tx_count"), F.sum("amount").alias("amount"))
+        .withColumn("is_new", F.row_number().over(Window.partitionBy(*PAIR_KEY).orderBy("week_start")) == 1)
+    )
+    return (
+        pair_weeks.selectExpr("*", "stack(2, customer_id, 'out', counterparty_id, 'in') AS (account_id, direction)")
+        .groupBy("account_id", "week_start", "direction")
+        .agg(
+            F.count("*").alias("other_accounts"),
+            F.count_if("is_new").alias("new_accounts"),
+            F.sum("tx_count").alias("tx_count"),
+            F.sum("amount").alias("total_amount"),
+        )
+        .where(F.col("other_accounts") >= min_accounts)
+    )
+
+
+def summarise_corridors(facts: DataFrame) -> DataFrame:
+    """The flow from each currency into each other one, per month and for ``ALL`` time."""
+    corridor = ("payment_currency", "receiving_currency")
+    return (
+        facts.where("payment_currency != receiving_currency")
+        .selectExpr("*", "explode(array(date_format(feature_date, 'yyyy-MM'), 'ALL')) AS period")
+        .groupBy(*corridor, "period")
+        .agg(
+            F.count("*").alias("tx_count"),
+            F.count_distinct("customer_id").alias("customers"),
+            F.sum("amount").alias("total_amount"),
+            F.count_if(F.col(LABEL) == 1).alias("laundering_count"),
+        )
+    )

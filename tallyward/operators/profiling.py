@@ -1,0 +1,123 @@
+"""Sizes, schemas, null rates, previews and samples of tables. Each report scans its table once."""
+
+from __future__ import annotations
+
+from collections.abc import Mapping, Sequence
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from tallyward.functions.numeric import sample_deviation
+from tallyward.functions.parsing import parse_ledger_time
+from tallyward.functions.text import strip
+from tallyward.sources.datasets import literal_table
+
+# The columns by which the rows of the various layers are dated; a preview goes by the first that exists.
+_TIME_COLUMNS = ("event_time", "tx_time", "last_transaction_at", "feature_date")
+
+_SAMPLE_RESOLUTION = 2**40
+
+
+def _date_range() -> list[Column]:
+    return [F.min("feature_date").alias("min_date"), F.max("feature_date").alias("max_date")]
+
+
+def describe_facts(facts: DataFrame) -> DataFrame:
+    """One row with the size, the date range and the spread of amounts of a fact table."""
+    return facts.agg(
+        F.count("*").alias("row_count"),
+        F.count_distinct("customer_id").alias("unique_customers"),
+        F.count_distinct("counterparty_id").alias("unique_counterparties"),
+        *_date_range(),
+        F.avg("amount").alias("avg_amount"),
+        sample_deviation(F.stddev("amount"), F.count("*"), F.min("amount"), F.max("amount")).alias("std_amount"),
+    )
+
+
+def describe_store(store: DataFrame) -> DataFrame:
+    """One row with the size and the date range of a serving table."""
+    return store.agg(
+        F.count("*").alias("row_count"), F.count_distinct("customer_id").alias("unique_customers"), *_date_range()
+    )
+
+
+def funnel(layers: Mapping[str, DataFrame]) -> DataFrame:
+    """The rows and columns of each layer, and by what factor it has fewer rows than the first."""
+    sizes = [
+        rows.agg(F.count("*").alias("row_count")).select(
+            F.lit(layer).alias("layer"), "row_count", F.lit(len(rows.columns)).alias("column_count")
+        )
+        for layer, rows in layers.items()
+    ]
+    first_size = F.max(F.when(F.col("layer") == next(iter(layers)), F.col("row_count"))).over(Window.partitionBy())
+    return reduce(DataFrame.unionByName, sizes).withColumn("reduction", F.try_divide(first_size, "row_count"))
+
+
+def list_columns(layers: Mapping[str, DataFrame]) -> DataFrame:
+    """The name and type of every column of each layer, in order."""
+    columns = [
+        (layer, position, name, kind)
+        for layer, rows in layers.items()
+        for position, (name, kind) in enumerate(rows.dtypes, start=1)
+    ]
+    spark = next(iter(layers.values())).sparkSession
+    return literal_table(spark, columns, "layer string, ordinal_position int, column_name string, data_type string")
+
+
+def null_rates(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The share of nulls in each of ``columns``; null for an empty table."""
+    rates = rows.agg(*(F.avg(F.isnull(name).cast("int")).alias(name) for name in columns))
+    return rates.unpivot([], list(columns), "column_name", "null_rate")
+
+
+def profile_times(rows: DataFrame, column: str = "tx_time") -> DataFrame:
+    """One row that says how many times are present, non-empty and readable, and which span they cover."""
+    stated = F.col(column)
+    is_text = dict(rows.dtypes)[column] == "string"
+    times = rows.select(
+        stated.isNotNull().alias("present"),
+        (stated != "" if is_text else stated.isNotNull()).alias("filled"),
+        (parse_ledger_time(stated) if is_text else stated).alias("time"),
+    )
+    return times.agg(
+        F.count("*").alias("total_rows"),
+        F.count_if("present").alias("not_null_rows"),
+        F.count_if("filled").alias("not_empty_rows"),
+        F.count("time").alias("valid_rows"),
+        F.min("time").alias("min_time"),
+        F.max("time").alias("max_time"),
+    )
+
+
+def profile_text(rows: DataFrame) -> DataFrame:
+    """For each text column its null, blank, filled and distinct values, and its greatest length."""
+    columns = [name for name, kind in rows.dtypes if kind == "string"]
+    values = rows.unpivot([], columns, "column_name", "value").groupBy("column_name", "value").count()
+    # A null that occurs no times gives each column its row even if the table is empty.
+    none = literal_table(rows.sparkSession, [(name, None, 0) for name in columns], "column_name string, value string, count bigint")
+    blank = strip("value") == ""
+    kinds = {"null_count": F.isnull("value"), "blank_count": blank, "filled_count": ~blank}
+    return (
+        values.unionByName(none)
+        .groupBy("column_name")
+        .agg(
+            *(F.sum(F.when(kind, F.col("count")).otherwise(0)).alias(name) for name, kind in kinds.items()),
+            F.count("value").alias("distinct_count"),
+            F.max(F.length("value")).cast("bigint").alias("max_length"),
+        )
+    )
+
+
+def preview(rows: DataFrame, key: Sequence[str] = (), count: int = 500) -> DataFrame:
+    """The newest rows of any layer, the same ones every time. Ties go by ``key``, or else by all columns."""
+    newest_first = [F.desc(name) for name in _TIME_COLUMNS if name in rows.columns][:1]
+    return rows.orderBy(*newest_first, *(key or rows.columns)).limit(count)
+
+
+def repeatable_sample(rows: DataFrame, key: Sequence[str], rate: float, seed: int = 0) -> DataFrame:
+    """Keep each row with probability ``rate``. The draw is a hash of its key, so order plays no part."""
+    if not 0 <= rate <= 1:
+        raise ValueError(f"the rate must lie between 0 and 1, not {rate}")
+    draw = F.pmod(F.xxhash64(F.lit(seed), *key), _SAMPLE_RESOLUTION)
+    return rows.where(draw < rate * _SAMPLE_RESOLUTION)

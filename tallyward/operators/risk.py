@@ -1,0 +1,188 @@
+"""Risk monitoring on the serving table: scores, alerts, their history and how well they work.
+
+A ``snapshot`` is the serving rows of one day, usually those that ``serving.latest_day`` selects.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+from datetime import date
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from tallyward.functions import scoring
+from tallyward.functions.numeric import round_half_up
+from tallyward.functions.windows import by_day, days_since_previous
+from tallyward.operators.numbering import top_rows
+from tallyward.operators.serving import latest_per_customer
+from tallyward.schemas import FEATURE_KEY, LABEL
+
+SCORE_COLUMNS = ("risk_score", "alert_level", "primary_signal")
+
+_SHOWN_RATIOS = (
+    "velocity_spike_ratio_7d",
+    "cross_currency_ratio_30d",
+    "amount_max_to_avg_ratio_7d",
+    "counterparty_concentration_30d",
+)
+
+
+def with_scores(store: DataFrame) -> DataFrame:
+    """Add the risk score, the alert level and the main reason to serving rows."""
+    return store.withColumn("risk_score", scoring.risk_score()).withColumns(
+        {"alert_level": scoring.alert_level(F.col("risk_score")), "primary_signal": scoring.primary_signal()}
+    )
+
+
+def score_days(store: DataFrame) -> DataFrame:
+    """The score, level and reason of every customer day."""
+    return with_scores(store).select(*FEATURE_KEY, *SCORE_COLUMNS)
+
+
+def most_suspicious(snapshot: DataFrame, count: int = 20) -> DataFrame:
+    """The riskiest customers of a snapshot, with the features that explain each."""
+    shown = with_scores(snapshot).withColumns({name: round_half_up(F.col(name), 2) for name in _SHOWN_RATIOS})
+    order = [F.desc("risk_score"), F.desc("velocity_spike_ratio_7d"), F.desc("tx_count_7d"), F.asc("customer_id")]
+    return top_rows(shown, order, count, "risk_rank").select(
+        "risk_rank",
+        *FEATURE_KEY,
+        "risk_score",
+        "alert_level",
+        *_SHOWN_RATIOS,
+        "tx_count_7d",
+        "tx_count_90d",
+        "days_since_last_tx",
+        "primary_signal",
+    )
+
+
+def summarise_alerts(snapshot: DataFrame) -> DataFrame:
+    """One row that counts the alerts of a snapshot; each count includes the more severe ones."""
+    score = F.col("risk_score")
+    return with_scores(snapshot).agg(
+        F.max("feature_date").alias("latest_feature_date"),
+        F.count_if(score >= scoring.CRITICAL_SCORE).alias("critical_alerts"),
+        F.count_if(score >= scoring.HIGH_SCORE).alias("active_alerts"),
+        F.count_if(score >= scoring.ELEVATED_SCORE).alias("monitored_accounts"),
+        F.max(score).alias("max_risk_score"),
+        round_half_up(F.avg(score), 1).alias("avg_risk_score"),
+    )
+
+
+def word_alerts(snapshot: DataFrame, count: int = 5) -> DataFrame:
+    """The most urgent alerts of a snapshot, as text for analysts."""
+    message = F.format_string(
+        "Customer %s on %s: %s. 7d activity=%,d, cross-currency ratio 30d=%.2f.",
+        "customer_id",
+        F.col("feature_date").cast("string"),
+        "primary_signal",
+        "tx_count_7d",
+        "cross_currency_ratio_30d",
+    )
+    label = F.format_string("%s | score %.1f", "alert_level", "risk_score")
+    urgent = most_suspicious(snapshot, count).where(F.col("risk_score") >= scoring.HIGH_SCORE)
+    return urgent.select("risk_rank", "customer_id", label.alias("severity_label"), message.alias("message"))
+
+
+def behaviour_history(store: DataFrame, customer_ids: str | Sequence[str] | None = None) -> DataFrame:
+    """Weekly activity against the 90-day baseline, and the score, on each day of the given customers.
+
+    Ids are bound as values, so any text is safe. Without them all of ``store`` is shown.
+    """
+    if customer_ids is not None:
+        wanted = [customer_ids] if isinstance(customer_ids, str) else list(customer_ids)
+        store = store.where(F.col("customer_id").isin(wanted))
+    return store.select(
+        *FEATURE_KEY,
+        "tx_count_7d",
+        round_half_up(F.col("tx_count_90d") / 90.0 * 7.0, 2).alias("tx_count_90d_baseline_7d"),
+        "tx_amount_sum_7d",
+        round_half_up(F.col("tx_amount_sum_90d") / 90.0 * 7.0, 2).alias("tx_amount_90d_baseline_7d"),
+        "cross_currency_ratio_30d",
+        "velocity_spike_ratio_7d",
+        scoring.risk_score().alias("risk_score"),
+    )
+
+
+def suspect_ids(snapshot: DataFrame, count: int = 20) -> list[str]:
+    """The ids of ``most_suspicious``. As literals they let a scan skip all other customers' row groups."""
+    return [row.customer_id for row in most_suspicious(snapshot, count).select("customer_id").collect()]
+
+
+def risk_as_of(store: DataFrame, day: date) -> DataFrame:
+    """Each customer's last known risk on ``day``, and how many days old it is."""
+    latest = with_scores(latest_per_customer(store.where(F.col("feature_date") <= day)))
+    age = F.datediff(F.lit(day), "feature_date").cast("bigint")
+    return latest.select(*FEATURE_KEY, age.alias("age_days"), *SCORE_COLUMNS)
+
+
+def find_episodes(scores: DataFrame, threshold: float = scoring.HIGH_SCORE, max_gap_days: int = 7) -> DataFrame:
+    """Merge each run of alerting days into one case. A calm day or a longer gap ends the run."""
+    score = F.col("risk_score")
+    continues = (F.lag(score).over(by_day()) >= threshold) & (days_since_previous() <= max_gap_days)
+    alerts = scores.withColumn("continues", continues).where(score >= threshold)
+    opened_on = F.expr("IF(continues, NULL, feature_date)")
+    start = F.max(opened_on).over(by_day().rowsBetween(Window.unboundedPreceding, 0))
+    peak = F.min(F.struct(-score, "feature_date", "primary_signal"))
+    return (
+        alerts.withColumn("start_date", start)
+        .groupBy("customer_id", "start_date")
+        .agg(
+            F.max("feature_date").alias("end_date"),
+            F.count("*").alias("alert_days"),
+            F.max(score).alias("peak_score"),
+            peak["feature_date"].alias("peak_date"),
+            peak["primary_signal"].alias("peak_signal"),
+        )
+    )
+
+
+def day_labels(facts: DataFrame) -> DataFrame:
+    """Per customer day, 1 if any payment is labelled laundering, else 0 if any is labelled clean."""
+    return facts.where(F.col(LABEL).isin(0, 1)).groupBy(*FEATURE_KEY).agg(F.max(LABEL).alias(LABEL))
+
+
+def backtest(scores: DataFrame, facts: DataFrame, step: int = 5) -> DataFrame:
+    """Precision and recall of alerting at each threshold from 0 to 100, over the labelled customer days."""
+    histogram = (
+        scores.join(day_labels(facts), list(FEATURE_KEY))
+        .groupBy(F.floor("risk_score").alias("points"))
+        .agg(F.sum(LABEL).alias("positives"), F.sum(1 - F.col(LABEL)).alias("negatives"))
+    )
+    # An empty bar makes every threshold appear even where nothing is labelled.
+    empty_bar = scores.sparkSession.range(1).selectExpr("id AS points", "id AS positives", "id AS negatives")
+    return (
+        histogram.unionByName(empty_bar)
+        .selectExpr("*", f"explode(sequence(0, 100, {step:d})) AS threshold")
+        .groupBy("threshold")
+        .agg(
+            F.expr("sum(IF(points >= threshold, positives, 0)) AS true_alerts"),
+            F.expr("sum(IF(points >= threshold, negatives, 0)) AS false_alerts"),
+            F.expr("sum(IF(points >= threshold, 0, positives)) AS missed"),
+        )
+        .selectExpr(
+            "*",
+            "try_divide(true_alerts, true_alerts + false_alerts) AS alert_precision",
+            "try_divide(true_alerts, true_alerts + missed) AS alert_recall",
+        )
+    )
+
+
+def holder_risk(store: DataFrame, accounts: DataFrame) -> DataFrame:
+    """Roll each account's latest score up to its holders in the account register."""
+    latest = with_scores(latest_per_customer(store)).selectExpr("customer_id AS account_id", "risk_score")
+    holdings = accounts.select("entity_id", "account_id").dropna().distinct()
+    score = F.col("risk_score")
+    riskiest = F.min(F.when(score.isNotNull(), F.struct(-score, "account_id")))
+    return (
+        holdings.join(latest, "account_id", "left")
+        .groupBy("entity_id")
+        .agg(
+            F.count("*").alias("accounts"),
+            F.count(score).alias("scored_accounts"),
+            F.count_if(score >= scoring.HIGH_SCORE).alias("alert_accounts"),
+            F.max(score).alias("max_risk_score"),
+            riskiest["account_id"].alias("riskiest_account"),
+        )
+    )

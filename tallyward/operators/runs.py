@@ -1,0 +1,78 @@
+"""What the two latest runs wrote to the serving table. A run is one value of ``feature_created_at``."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tallyward.operators.numbering import top_rows
+
+# How reports name the latest run and the one before it.
+RUN_LABELS = ("Latest incremental run", "Previous incremental run")
+
+
+def _latest_runs(store: DataFrame) -> DataFrame:
+    runs = store.selectExpr("feature_created_at AS run_ts").distinct()
+    return top_rows(runs, [F.desc("run_ts")], len(RUN_LABELS), "run_rank")
+
+
+def _rows_of_latest_runs(store: DataFrame) -> DataFrame:
+    return store.withColumnRenamed("feature_created_at", "run_ts").join(F.broadcast(_latest_runs(store)), "run_ts")
+
+
+def summarise_runs(store: DataFrame) -> DataFrame:
+    """The rows, customers and days that each of the two runs touched."""
+    return (
+        _rows_of_latest_runs(store)
+        .groupBy("run_rank", "run_ts")
+        .agg(
+            F.count("*").alias("rows_touched"),
+            F.count_distinct("customer_id").alias("customers_touched"),
+            F.min("feature_date").alias("min_feature_date"),
+            F.max("feature_date").alias("max_feature_date"),
+            F.count_distinct("feature_date").alias("affected_days"),
+        )
+    )
+
+
+def compare_runs(store: DataFrame) -> DataFrame:
+    """One row with the growth from the previous run to the latest; none if there is only one run."""
+    run = F.struct("run_ts", "rows_touched", "customers_touched")
+    both = summarise_runs(store).agg(F.max(run).alias("latest"), F.min(run).alias("previous"))
+    deltas = {what: f"(latest.{what}_touched - previous.{what}_touched)" for what in ("rows", "customers")}
+    return both.where("latest.run_ts > previous.run_ts").selectExpr(
+        "latest.run_ts AS latest_run_ts",
+        "previous.run_ts AS previous_run_ts",
+        *(f"{delta} AS {what}_delta" for what, delta in deltas.items()),
+        *(f"try_divide(100 * {delta}, previous.{what}_touched) AS {what}_change_pct" for what, delta in deltas.items()),
+    )
+
+
+def footprint(store: DataFrame) -> DataFrame:
+    """The rows and customers that each of the two runs wrote on each feature day."""
+    label = F.element_at(F.lit(list(RUN_LABELS)), F.col("run_rank"))
+    return (
+        _rows_of_latest_runs(store)
+        .groupBy("run_rank", "feature_date")
+        .agg(F.count("*").alias("rows_touched"), F.count_distinct("customer_id").alias("customers_touched"))
+        .select(label.alias("run_label"), "feature_date", "rows_touched", "customers_touched")
+    )
+
+
+def footprint_delta(store: DataFrame) -> DataFrame:
+    """The two runs side by side for each feature day; no rows if there is only one run."""
+    return (
+        _rows_of_latest_runs(store)
+        .groupBy("feature_date")
+        .agg(F.expr("count_if(run_rank = 1) AS latest_rows"), F.expr("count_if(run_rank = 2) AS previous_rows"))
+        .selectExpr("*", "latest_rows - previous_rows AS net_change", "sum(previous_rows) OVER () AS previous_total")
+        .where("previous_total > 0")
+        .drop("previous_total")
+    )
+
+
+def largest_changes(store: DataFrame, count: int = 10) -> DataFrame:
+    """The feature days on which the two runs differ most, in either direction."""
+    order = [F.abs("net_change").desc(), F.asc("feature_date")]
+    ranked = top_rows(footprint_delta(store), order, count, "change_rank")
+    return ranked.select("change_rank", "feature_date", "net_change")

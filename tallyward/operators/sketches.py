@@ -1,0 +1,78 @@
+"""Estimates in bounded memory, for statistics that are too costly to keep exact.
+
+Distinct counts use Theta sketches. What these hold depends only on the set of values, not on their order
+or on repeats, so they can be fed delivered rows without removing duplicates first.
+"""
+
+from __future__ import annotations
+
+import math
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tallyward.functions.windows import trailing_days
+from tallyward.schemas import FEATURE_KEY, PAIR_KEY
+
+# A sketch of 2**14 entries is exact up to that many values and has a standard error of 0.8% beyond.
+SKETCH_BITS = 14
+
+
+def estimate_rolling_counterparties(
+    payments: DataFrame, windows: Sequence[int] = (7, 30, 90), bits: int = SKETCH_BITS
+) -> DataFrame:
+    """Per customer and active day, about how many different accounts they paid in each trailing window."""
+    daily = payments.groupBy("customer_id", F.to_date("event_time").alias("feature_date")).agg(
+        F.theta_sketch_agg(F.xxhash64("counterparty_id"), bits).alias("sketch")
+    )
+    merged = F.theta_union_agg("sketch", bits)
+    estimates = [
+        F.theta_sketch_estimate(merged.over(trailing_days(days))).alias(f"approx_counterparties_{days}d")
+        for days in windows
+    ]
+    return daily.select(*FEATURE_KEY, *estimates)
+
+
+def estimate_active_accounts(payments: DataFrame, bits: int = SKETCH_BITS) -> DataFrame:
+    """About how many senders, receivers and pairs each day, each month and ``ALL`` time has."""
+    counted = {"customers": ["customer_id"], "counterparties": ["counterparty_id"], "pairs": PAIR_KEY}
+    daily = payments.groupBy(F.to_date("event_time").alias("day")).agg(
+        *(F.theta_sketch_agg(F.xxhash64(*columns), bits).alias(name) for name, columns in counted.items())
+    )
+    periods = "explode(array(CAST(day AS string), date_format(day, 'yyyy-MM'), 'ALL')) AS period"
+    return (
+        daily.selectExpr("*", periods)
+        .groupBy("period")
+        .agg(*(F.theta_sketch_estimate(F.theta_union_agg(name, bits)).alias(f"approx_{name}") for name in counted))
+    )
+
+
+def estimate_amount_percentiles(
+    facts: DataFrame, percentiles: Sequence[int] = (25, 50, 75, 90, 95, 99), accuracy: int = 10_000
+) -> DataFrame:
+    """Per receiving currency, amounts whose rank is within ``1 / accuracy`` of each percentile."""
+    amounts = F.percentile_approx("amount", [percentile / 100 for percentile in percentiles], accuracy)
+    groups = facts.groupBy("receiving_currency").agg(F.count("*").alias("tx_count"), amounts.alias("amounts"))
+    listed = F.explode(F.map_from_arrays(F.lit(list(percentiles)), "amounts")).alias("percentile", "approx_amount")
+    return groups.select("*", listed).select("receiving_currency", "percentile", "tx_count", "approx_amount")
+
+
+def estimate_heavy_accounts(silver: DataFrame, share: float = 0.005, slack: float = 0.001) -> DataFrame:
+    """The accounts that send or receive at least ``share`` of all rows, found in one pass.
+
+    None with less than ``share - slack`` is reported, and counts are off by less than ``slack`` of all rows.
+    """
+    if not 0 < slack < share:
+        raise ValueError("the slack must lie between 0 and the share")
+    # A frequent-items sketch errs by at most 3.5 rows in as many as it has counters.
+    counters, reported = math.ceil(8 / slack), math.ceil(1 / (share - slack))
+    sides = silver.selectExpr("stack(2, 'sender', account2, 'receiver', account4) AS (side, account_id)")
+    return (
+        sides.where("account_id IS NOT NULL")
+        .groupBy("side")
+        .agg(F.count("*").alias("total"), F.expr(f"approx_top_k(account_id, {reported}, {counters}) AS leaders"))
+        .selectExpr("side", "total", "inline(leaders) AS (account_id, approx_rows)")
+        .where(F.col("approx_rows") >= F.col("total") * (share - slack / 2))
+        .drop("total")
+    )
