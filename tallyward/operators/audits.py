@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from datetime import date
+from functools import reduce
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -16,6 +18,31 @@ from tallyward.operators.repair import as_silver_fields
 from tallyward.schemas import FEATURE_KEY, LOAD_SUCCEEDED, PAYMENT_HEADER, SILVER_KEY
 from tallyward.sources.landing import DAILY_FOLDER, is_payment_file, load_folder, subfolder
 
+# The sender and the amount column by which each layer is checked against its neighbours.
+_CONTROL_COLUMNS = {
+    "bronze": ("from_id", "amount_received"),
+    "silver": ("account2", "amount_received"),
+    "fact": ("customer_id", "amount"),
+    "pairs": ("customer_id", "total_amount"),
+    "features": ("customer_id", "tx_amount_sum_90d"),
+    "store": ("customer_id", "tx_amount_sum_90d"),
+}
+
+
+def control_totals(layers: Mapping[str, DataFrame]) -> DataFrame:
+    """The rows, senders and total amount of each layer."""
+
+    def totals(layer: str) -> DataFrame:
+        sender, amount = _CONTROL_COLUMNS[layer]
+        return layers[layer].select(
+            F.lit(layer).alias("layer"),
+            F.count("*").alias("row_count"),
+            F.count_distinct(sender).alias("customer_count"),
+            F.sum(amount).alias("amount_total"),
+        )
+
+    return reduce(DataFrame.union, map(totals, layers))
+
 
 def unloaded_dates(manifest: DataFrame, files: DataFrame, first: date, last: date) -> DataFrame:
     """The dates in a range that no load has completed, with the attempts made and the files waiting."""

@@ -82,7 +82,9 @@ def segment_customers(
         for name, (mean, variance) in zip(features, spreads)
     ]
     standard = points.selectExpr(*FEATURE_KEY, *scaled).withColumn("features", array_to_vector(F.array(*features)))
-    assigned = KMeans(k=segments, seed=seed, maxIter=40, tol=0.01, predictionCol="segment").fit(standard).transform(standard)
+    # The block solver fails when there are fewer distinct points than segments.
+    k_means = KMeans(k=segments, seed=seed, maxIter=40, tol=0.01, solver="row", predictionCol="segment")
+    assigned = k_means.fit(standard).transform(standard)
 
     centres = assigned.groupBy("segment").agg(*(F.avg(name).alias(f"centre_{name}") for name in features))
     squares = " + ".join(f"pow({name} - centre_{name}, 2)" for name in features)

@@ -115,7 +115,7 @@ def preview(rows: DataFrame, key: Sequence[str] = (), count: int = 500) -> DataF
     return rows.orderBy(*newest_first, *(key or rows.columns)).limit(count)
 
 
-def repeatable_sample(rows: DataFrame, key: Sequence[str], rate: float, seed: int = 0) -> DataFrame:
+def repeatable_sample(rows: DataFrame, key: Sequence[str], rate: float = 0.001, seed: int = 0) -> DataFrame:
     """Keep each row with probability ``rate``. The draw is a hash of its key, so order plays no part."""
     if not 0 <= rate <= 1:
         raise ValueError(f"the rate must lie between 0 and 1, not {rate}")

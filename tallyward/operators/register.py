@@ -1,0 +1,68 @@
+"""Payments seen against the account register, which says who holds each account."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tallyward.operators.facts import transfers
+from tallyward.schemas import LABEL, PAIR_KEY
+
+
+def holdings(register: DataFrame) -> DataFrame:
+    """The distinct, complete ``(entity_id, account_id)`` pairs; an account may have several holders."""
+    return register.select("entity_id", "account_id").dropna().distinct()
+
+
+def find_unknown_holders(facts: DataFrame, register: DataFrame) -> DataFrame:
+    """The accounts that move money although the register lacks them, or lacks their holder."""
+    activity = (
+        facts.selectExpr("*", "stack(2, customer_id, true, counterparty_id, false) AS (account_id, sent)")
+        .groupBy("account_id")
+        .agg(
+            F.expr("count_if(sent) AS payments_sent"),
+            F.expr("count_if(NOT sent) AS payments_received"),
+            F.max("event_time").alias("last_payment_at"),
+            F.expr(f"bool_or({LABEL} <=> 1) AS seen_laundering"),
+        )
+    )
+    listed = register.groupBy("account_id").agg(F.count("entity_id").alias("holders"))
+    return (
+        activity.join(listed, "account_id", "left")
+        .where("holders IS NULL OR holders = 0")
+        .withColumn("gap", F.expr("IF(holders IS NULL, 'not_registered', 'no_holder')"))
+        .drop("holders")
+    )
+
+
+def find_own_account_transfers(facts: DataFrame, register: DataFrame) -> DataFrame:
+    """Per holder, the payments from one of their accounts to another, a common way to blur a trail.
+
+    Of the two accounts of a pair, the one with fewer holders is expanded and the other only looked up, so
+    a busy account with very many holders does not multiply its pairs.
+    """
+    held = holdings(register)
+    holder_counts = held.groupBy("account_id").count()
+    pairs = (
+        transfers(facts)
+        .groupBy(*PAIR_KEY)
+        .agg(
+            F.count("*").alias("tx_count"),
+            F.sum("amount").alias("total_amount"),
+            F.count_if(F.col(LABEL) == 1).alias("laundering_count"),
+        )
+        .join(holder_counts.toDF("customer_id", "sender_holders"), "customer_id")
+        .join(holder_counts.toDF("counterparty_id", "receiver_holders"), "counterparty_id")
+        .selectExpr(
+            "*",
+            "IF(sender_holders <= receiver_holders, customer_id, counterparty_id) AS expanded",
+            "IF(sender_holders <= receiver_holders, counterparty_id, customer_id) AS looked_up",
+        )
+    )
+    totals = (F.sum(name).alias(name) for name in ("tx_count", "total_amount", "laundering_count"))
+    return (
+        pairs.join(held.toDF("entity_id", "expanded"), "expanded")
+        .join(held.toDF("entity_id", "looked_up"), ["entity_id", "looked_up"], "left_semi")
+        .groupBy("entity_id")
+        .agg(F.count("*").alias("account_pairs"), *totals)
+    )

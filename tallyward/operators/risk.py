@@ -15,6 +15,7 @@ from tallyward.functions import scoring
 from tallyward.functions.numeric import round_half_up
 from tallyward.functions.windows import by_day, days_since_previous
 from tallyward.operators.numbering import top_rows
+from tallyward.operators.register import holdings
 from tallyward.operators.serving import latest_per_customer
 from tallyward.schemas import FEATURE_KEY, LABEL
 
@@ -85,6 +86,12 @@ def word_alerts(snapshot: DataFrame, count: int = 5) -> DataFrame:
     return urgent.select("risk_rank", "customer_id", label.alias("severity_label"), message.alias("message"))
 
 
+def explain_alerts(store: DataFrame, threshold: float = scoring.HIGH_SCORE) -> DataFrame:
+    """For each alerting customer day, the points that each signal adds to its score."""
+    points = (value.alias(f"{signal}_points") for signal, value in scoring.risk_points().items())
+    return with_scores(store).where(F.col("risk_score") >= threshold).select(*FEATURE_KEY, "risk_score", *points)
+
+
 def behaviour_history(store: DataFrame, customer_ids: str | Sequence[str] | None = None) -> DataFrame:
     """Weekly activity against the 90-day baseline, and the score, on each day of the given customers.
 
@@ -169,14 +176,14 @@ def backtest(scores: DataFrame, facts: DataFrame, step: int = 5) -> DataFrame:
     )
 
 
-def holder_risk(store: DataFrame, accounts: DataFrame) -> DataFrame:
+def holder_risk(store: DataFrame, register: DataFrame) -> DataFrame:
     """Roll each account's latest score up to its holders in the account register."""
     latest = with_scores(latest_per_customer(store)).selectExpr("customer_id AS account_id", "risk_score")
-    holdings = accounts.select("entity_id", "account_id").dropna().distinct()
     score = F.col("risk_score")
     riskiest = F.min(F.when(score.isNotNull(), F.struct(-score, "account_id")))
     return (
-        holdings.join(latest, "account_id", "left")
+        holdings(register)
+        .join(latest, "account_id", "left")
         .groupBy("entity_id")
         .agg(
             F.count("*").alias("accounts"),

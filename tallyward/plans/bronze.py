@@ -4,9 +4,10 @@ from __future__ import annotations
 
 import logging
 import uuid
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from datetime import date
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
@@ -14,7 +15,8 @@ from pyspark.sql import functions as F
 from tallyward.functions.clock import yesterday
 from tallyward.operators.records import bad_records, check_records, good_records
 from tallyward.plans.warehouse import Warehouse
-from tallyward.sources.landing import HISTORY_FOLDER, LandingZone, daily_folder
+from tallyward.sources.landing import HISTORY_FOLDER, LandingZone, daily_folder, unescaped
+from tallyward.sources.table import Table
 
 log = logging.getLogger(__name__)
 
@@ -32,8 +34,7 @@ class LoadReport:
 
 def load_history(landing: LandingZone, warehouse: Warehouse) -> LoadReport:
     """Replace bronze with the payment files of the history folder. Without any, nothing changes."""
-    counts = store_lines(landing.payment_lines([HISTORY_FOLDER]), warehouse, HISTORY_FOLDER, replace=True)
-    return _report(warehouse, *counts)
+    return _load(landing, HISTORY_FOLDER, warehouse, HISTORY_FOLDER, {}, Table.replace)
 
 
 def load_day(
@@ -49,28 +50,34 @@ def load_day(
     ``extra_columns`` are added to the table, and older rows read null in them.
     """
     day = day or yesterday()
-    lines = landing.payment_lines([daily_folder(day)]).withColumns(dict(extra_columns or {}))
-    return _report(warehouse, *store_lines(lines, warehouse, load_id or f"{day}-{uuid.uuid4().hex}"))
+    load_id = load_id or f"{day}-{uuid.uuid4().hex}"
+    append = partial(Table.overwrite_partitions, scope=F.col("load_id") == load_id)
+    return _load(landing, daily_folder(day), warehouse, load_id, extra_columns or {}, append)
 
 
-def store_lines(lines: DataFrame, warehouse: Warehouse, load_id: str, replace: bool = False) -> tuple[int, int]:
-    """Write the good records of ``lines`` to bronze and the bad ones to its quarantine, and count both."""
+def sort_out(lines: DataFrame, load_id: str) -> tuple[DataFrame, DataFrame]:
+    """The rows that ``lines`` give for bronze, and those that they give for its quarantine."""
     checked = check_records(lines)
-    counts = []
-    for table, records in (warehouse.bronze, good_records(checked)), (warehouse.bronze_quarantine, bad_records(checked)):
-        observation = Observation()
-        rows = records.withColumn("load_id", F.lit(load_id)).observe(observation, F.count("*").alias("rows"))
-        if replace:
-            table.replace(rows)
-        else:
-            table.overwrite_partitions(rows)
-        counts.append(observation.get["rows"])
-    return tuple(counts)
-
-
-def _report(warehouse: Warehouse, loaded: int, quarantined: int) -> LoadReport:
+    bad = bad_records(checked).withColumn("file_path", unescaped(F.col("file_path")))
+    return good_records(checked).withColumn("load_id", F.lit(load_id)), bad.withColumn("load_id", F.lit(load_id))
+
+
+def _load(
+    landing: LandingZone,
+    folder: str,
+    warehouse: Warehouse,
+    load_id: str,
+    extra_columns: Mapping[str, Column],
+    write: Callable[[Table, DataFrame], None],
+) -> LoadReport:
+    good, bad = sort_out(landing.payment_lines([folder]), load_id)
+    _, blank = sort_out(landing.blank_payment_lines(folder), load_id)
+    loaded, quarantined, count = Observation(), Observation(), F.count("*").alias("rows")
+    write(warehouse.bronze_quarantine, bad.union(blank).observe(quarantined, count))
+    write(warehouse.bronze, good.withColumns(dict(extra_columns)).observe(loaded, count))
+
     stored = warehouse.bronze.read()
     stored.createOrReplaceTempView(BRONZE_VIEW)
-    report = LoadReport(loaded, quarantined, stored.count())
+    report = LoadReport(loaded.get["rows"], quarantined.get["rows"], stored.count())
     log.info("Bronze: %s", report)
     return report

@@ -7,31 +7,18 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from datetime import date, datetime
 from enum import Enum
-from functools import partial, reduce
+from functools import partial
 
-from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyward.functions.clock import instant, now, yesterday
 from tallyward.operators.facts import build_facts
 from tallyward.plans import bronze, facts, gold, silver
-from tallyward.plans.warehouse import Warehouse
+from tallyward.plans.warehouse import MODEL_LAYERS, Warehouse
 from tallyward.sources.landing import LandingZone
 
 log = logging.getLogger(__name__)
 
-MODEL_LAYERS = ("fact", "pairs", "features", "store")
-
-# The sender and the amount column by which each layer is checked against its neighbours.
-_CONTROL_COLUMNS = {
-    "bronze": ("from_id", "amount_received"),
-    "silver": ("account2", "amount_received"),
-    "fact": ("customer_id", "amount"),
-    "pairs": ("customer_id", "total_amount"),
-    "features": ("customer_id", "tx_amount_sum_90d"),
-    "store": ("customer_id", "tx_amount_sum_90d"),
-}
-
 
 class RunMode(str, Enum):
     FULL_REFRESH = "full-refresh"
@@ -63,6 +50,27 @@ def run(
     _load_delivery(landing, warehouse, day, run_time or now())
 
 
+def build_models(warehouse: Warehouse, mode: RunMode | str, run_time: datetime | None = None) -> None:
+    """Build and test the four model tables from whatever the silver table holds.
+
+    With no delivery to go by, the incremental mode merges facts by high-water mark and refreshes the other
+    tables over their look-back. Unlike ``run`` it therefore cuts windows and lifetime totals at that bound.
+    """
+    mode, run_time = RunMode(mode), run_time or now()
+    stage = partial(_stage, mode, run_time.date())
+    full = mode is RunMode.FULL_REFRESH
+    with stage("fact"):
+        (facts.refresh if full else facts.merge_new)(warehouse.silver.read(), warehouse)
+    with stage("pairs"):
+        (gold.refresh_pairs if full else gold.merge_recent_pairs)(warehouse.fact.read(), warehouse)
+    with stage("features"):
+        (gold.refresh_features if full else gold.merge_recent_features)(warehouse.fact.read(), warehouse, run_time)
+    with stage("store"):
+        (gold.refresh_store if full else gold.merge_recent_store)(warehouse.features.read(), warehouse)
+    with stage("tests"):
+        warehouse.test(*MODEL_LAYERS)
+
+
 @contextmanager
 def _stage(mode: RunMode, day: date, name: str) -> Iterator[None]:
     log.info("Stage %s starts (mode %s, date %s)", name, mode.value, day)
@@ -79,16 +87,7 @@ def _refresh_all(landing: LandingZone, warehouse: Warehouse, run_time: datetime)
         bronze.load_history(landing, warehouse)
     with stage("silver"):
         silver.clean(landing, warehouse, full_refresh=True, run_time=run_time)
-    with stage("fact"):
-        facts.refresh(warehouse.silver.read(), warehouse)
-    with stage("pairs"):
-        gold.refresh_pairs(warehouse.fact.read(), warehouse)
-    with stage("features"):
-        gold.refresh_features(warehouse.fact.read(), warehouse, run_time)
-    with stage("store"):
-        gold.refresh_store(warehouse.features.read(), warehouse)
-    with stage("tests"):
-        warehouse.test(*MODEL_LAYERS)
+    build_models(warehouse, RunMode.FULL_REFRESH, run_time)
 
 
 def _load_delivery(landing: LandingZone, warehouse: Warehouse, day: date, run_time: datetime) -> None:
@@ -112,19 +111,3 @@ def _load_delivery(landing: LandingZone, warehouse: Warehouse, day: date, run_ti
         warehouse.test(*MODEL_LAYERS)
     with stage("manifest"):
         warehouse.manifest.record_success({day: report.kept}, run_time)
-
-
-def control_totals(warehouse: Warehouse) -> DataFrame:
-    """The rows, senders and total amount of each stored layer."""
-    totals = [
-        warehouse.layers[layer]
-        .read()
-        .selectExpr(
-            f"'{layer}' AS layer",
-            "count(*) AS row_count",
-            f"count(DISTINCT {sender}) AS customer_count",
-            f"sum({amount}) AS amount_total",
-        )
-        for layer, (sender, amount) in _CONTROL_COLUMNS.items()
-    ]
-    return reduce(DataFrame.union, totals)

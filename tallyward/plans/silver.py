@@ -25,6 +25,7 @@ from tallyward.sources.landing import (
     LandingZone,
     daily_folder,
     subfolder,
+    unescaped,
 )
 from tallyward.sources.scratch import Scratch
 
@@ -129,7 +130,7 @@ def _cleaned(lines: DataFrame, run_time: datetime) -> tuple[DataFrame, Observati
 
 def clean_feeds(landing: LandingZone) -> DataFrame:
     """The payments of all other senders, each file read by the column names in its own header."""
-    feed = F.url_decode(F.replace(subfolder(F.col("file_path"), FEEDS_FOLDER), F.lit("+"), F.lit("%2B")))
+    feed = subfolder(F.col("file_path"), FEEDS_FOLDER)
     cleaned = [literal_table(landing.spark, [], _FEED_SCHEMA)]
     for header, files in landing.files_by_header(FEEDS_FOLDER).items():
         names = header_names(header)
@@ -138,7 +139,7 @@ def clean_feeds(landing: LandingZone) -> DataFrame:
             continue
         records = split_fields(landing.lines(files), names, feed.alias("_feed")).where("_feed IS NOT NULL")
         kept = cleaning.kept_records(cleaning.tally_records(records, within=["_feed"]))
-        cleaned.append(cleaning.by_role(kept, F.col("_feed").alias("feed")))
+        cleaned.append(cleaning.by_role(kept, unescaped(F.col("_feed")).alias("feed")))
     return reduce(DataFrame.unionByName, cleaned)
 
 

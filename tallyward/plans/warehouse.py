@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from functools import partial
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from tallyward.operators.checks import require_checks
 from tallyward.schemas import FEATURE_KEY, PAIR_KEY
@@ -17,6 +17,10 @@ from tallyward.sources.table import Table
 # buckets calls for a full refresh.
 CUSTOMER_BUCKETS = 16
 
+# The tables that derive from silver, and all tables from the files to the served features, in build order.
+MODEL_LAYERS = ("fact", "pairs", "features", "store")
+LAYERS = ("bronze", "silver", *MODEL_LAYERS)
+
 
 class Warehouse:
     """All tables under one folder, on any file system that the cluster shares."""
@@ -65,9 +69,11 @@ class Warehouse:
 
     @property
     def layers(self) -> dict[str, Table]:
-        """The six tables from files to served features, in dependency order."""
-        return {name: getattr(self, name) for name in ("bronze", "silver", "fact", "pairs", "features", "store")}
+        return {name: getattr(self, name) for name in LAYERS}
+
+    def read_layers(self, *names: str) -> dict[str, DataFrame]:
+        return {name: self.layers[name].read() for name in names}
 
-    def test(self, *layers: str) -> None:
+    def test(self, *names: str) -> None:
         """Run the declared tests on these stored layers, and raise if any fails."""
-        require_checks({name: self.layers[name].read() for name in layers})
+        require_checks(self.read_layers(*names))

@@ -7,6 +7,7 @@ from datetime import date, datetime, time, timedelta
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyward.functions.clock import days_between
+from tallyward.operators.audits import control_totals
 from tallyward.operators.facts import number_deliveries
 from tallyward.plans import bronze, medallion, silver
 from tallyward.queries.common import RUN_TIME, fresh_warehouse, load_bronze, load_silver, restored_landing
@@ -21,7 +22,7 @@ DELIVERY_DAYS = days_between(date(2024, 9, 17), date(2024, 9, 30))
 DAILY_LOADS = (date(2024, 9, 27), date(2024, 9, 30))
 
 
-def nightly_run_time(day: date) -> datetime:
+def _nightly_run_time(day: date) -> datetime:
     """The files of a day are loaded at two o'clock on the next."""
     return datetime.combine(day + timedelta(days=1), time(2))
 
@@ -30,7 +31,14 @@ def bronze_load_full(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bronze after loading all history files; unreadable records go to its quarantine."""
     warehouse = fresh_warehouse(spark)
     bronze.load_history(restored_landing(spark, data_dir, HISTORY_FOLDER), warehouse)
-    return spark.table(bronze.BRONZE_VIEW)
+    return warehouse.bronze.read()
+
+
+def bronze_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The records of the history files that bronze refuses, each with its file, its text and its defect."""
+    warehouse = fresh_warehouse(spark)
+    bronze.load_history(restored_landing(spark, data_dir, HISTORY_FOLDER), warehouse)
+    return warehouse.bronze_quarantine.read()
 
 
 def bronze_load_daily(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,7 +53,7 @@ def bronze_load_daily(spark: SparkSession, data_dir: str) -> DataFrame:
 def silver_clean_full(spark: SparkSession, data_dir: str) -> DataFrame:
     """Silver after cleaning all history files."""
     landing, warehouse = restored_landing(spark, data_dir, HISTORY_FOLDER), fresh_warehouse(spark)
-    silver.clean(landing, warehouse, full_refresh=True, run_time=nightly_run_time(LAST_HISTORY_DAY))
+    silver.clean(landing, warehouse, full_refresh=True, run_time=_nightly_run_time(LAST_HISTORY_DAY))
     return warehouse.silver.read()
 
 
@@ -89,15 +97,15 @@ def silver_stage_ranked(spark: SparkSession, data_dir: str) -> DataFrame:
 def medallion_full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """The control totals of all six layers after building and testing them from the history files."""
     landing, warehouse = restored_landing(spark, data_dir, HISTORY_FOLDER), fresh_warehouse(spark)
-    medallion.run(landing, warehouse, medallion.RunMode.FULL_REFRESH, run_time=nightly_run_time(LAST_HISTORY_DAY))
-    return medallion.control_totals(warehouse)
+    medallion.run(landing, warehouse, medallion.RunMode.FULL_REFRESH, run_time=_nightly_run_time(LAST_HISTORY_DAY))
+    return control_totals(warehouse.read_layers(*warehouse.layers))
 
 
 def medallion_daily_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """The served features after a full refresh, two daily runs, and a repeat of the first of these."""
     landing, warehouse = restored_landing(spark, data_dir, HISTORY_FOLDER, DAILY_FOLDER), fresh_warehouse(spark)
     warehouse.manifest.append(read_extract(spark, data_dir, "ingestion_manifest"))
-    medallion.run(landing, warehouse, medallion.RunMode.FULL_REFRESH, run_time=nightly_run_time(LAST_HISTORY_DAY))
+    medallion.run(landing, warehouse, medallion.RunMode.FULL_REFRESH, run_time=_nightly_run_time(LAST_HISTORY_DAY))
     for day in (*DAILY_LOADS, DAILY_LOADS[0]):
-        medallion.run(landing, warehouse, medallion.RunMode.INCREMENTAL, day, nightly_run_time(day))
+        medallion.run(landing, warehouse, medallion.RunMode.INCREMENTAL, day, _nightly_run_time(day))
     return warehouse.store.read().drop(*FEATURE_METADATA)

@@ -55,6 +55,10 @@ def silver_of(files: str, run_time: str) -> str:
 
 BRONZE_LOAD_FULL = bronze_of(_IN_HISTORY)
 
+BRONZE_QUARANTINE = f"""
+SELECT file_path, line_text, defect FROM ({PAYMENT_RECORDS}) WHERE defect IS NOT NULL AND {_IN_HISTORY}
+"""
+
 BRONZE_LOAD_DAILY = bronze_of(f"{_IN_HISTORY} OR {delivered_on('2024-09-27')} OR {delivered_on('2024-09-30')}")
 
 SILVER_CLEAN_FULL = silver_of(_IN_HISTORY, "TIMESTAMP '2024-09-17 02:00:00'")

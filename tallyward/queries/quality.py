@@ -65,6 +65,11 @@ def fact_preview(spark: SparkSession, data_dir: str, count: int = 500) -> DataFr
     return profiling.preview(load_facts(spark, data_dir).drop("transaction_key"), PAYMENT_KEY, count)
 
 
+def feature_store_preview(spark: SparkSession, data_dir: str, count: int = 500) -> DataFrame:
+    """The newest serving rows, the same ones every time."""
+    return profiling.preview(load_store(spark, data_dir), FEATURE_KEY, count)
+
+
 def feature_sample(spark: SparkSession, data_dir: str, rate: float = 0.001, seed: int = 0) -> DataFrame:
     """A repeatable random sample of the serving table."""
     return profiling.repeatable_sample(load_store(spark, data_dir), FEATURE_KEY, rate, seed)

@@ -68,6 +68,11 @@ UNPIVOT INCLUDE NULLS (null_rate FOR column_name IN (COLUMNS(*)))
 
 FACT_PREVIEW = f"SELECT * FROM ({FACTS}) ORDER BY event_time DESC, customer_id, counterparty_id, amount LIMIT 500"
 
+FEATURE_STORE_PREVIEW = f"""
+SELECT * EXCLUDE (feature_version, source_model, feature_created_at) FROM ({STORE})
+ORDER BY feature_date DESC, customer_id LIMIT 500
+"""
+
 TIMESTAMP_PROFILE = f"""
 SELECT 'bronze' AS layer, count(*) AS total_rows, count(tx_time) AS not_null_rows,
        count(nullif(tx_time, '')) AS not_empty_rows, count(time) AS valid_rows,

@@ -6,7 +6,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyward.operators import risk
+from tallyward.operators import register, risk
 from tallyward.operators.facts import last_day
 from tallyward.operators.features import features_since
 from tallyward.operators.serving import publish
@@ -26,6 +26,11 @@ def risk_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return risk.score_days(load_store(spark, data_dir))
 
 
+def risk_score_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every high-risk customer day, the points that each of the five signals adds to its score."""
+    return risk.explain_alerts(load_store(spark, data_dir))
+
+
 def top_suspicious_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 20 riskiest accounts of the latest day, with the features that explain each."""
     return risk.most_suspicious(_latest_snapshot(load_facts(spark, data_dir)))
@@ -68,3 +73,14 @@ def risk_score_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
 def entity_risk_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """The risk of each account holder, from the latest scores of their accounts."""
     return risk.holder_risk(load_store(spark, data_dir), read_extract(spark, data_dir, "bank_accounts"))
+
+
+def unknown_holder_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The accounts that move money although the register lacks them or their holder."""
+    return register.find_unknown_holders(load_facts(spark, data_dir), read_extract(spark, data_dir, "bank_accounts"))
+
+
+def own_account_transfers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each holder, the money that they move between their own accounts."""
+    accounts = read_extract(spark, data_dir, "bank_accounts")
+    return register.find_own_account_transfers(load_facts(spark, data_dir), accounts)

@@ -1,9 +1,18 @@
 """The risk queries in DuckDB SQL."""
 
-from tallyward.queries.common_sql import FACTS, SCORED_STORE, rounded
+from tallyward.queries.common_sql import FACTS, SCORED_STORE, TRANSFERS, rounded
 
 RISK_SCORES = f"SELECT customer_id, feature_date, risk_score, alert_level, primary_signal FROM ({SCORED_STORE})"
 
+RISK_SCORE_BREAKDOWN = f"""
+SELECT customer_id, feature_date, risk_score, least(3 * velocity_spike_ratio_7d, 30) AS velocity_points,
+       25 * cross_currency_ratio_30d AS cross_currency_points,
+       least(2.5 * amount_max_to_avg_ratio_7d, 20) AS outlier_points,
+       15 - 15 * counterparty_concentration_30d AS concentration_points,
+       least(900 * tx_count_7d / tx_count_90d, 10) AS recent_share_points
+FROM ({SCORED_STORE}) WHERE risk_score >= 70
+"""
+
 LATEST_SCORES = f"SELECT DISTINCT ON (customer_id) * FROM ({RISK_SCORES}) ORDER BY feature_date DESC"
 
 _SNAPSHOT = f"SELECT * FROM ({SCORED_STORE}) QUALIFY feature_date = max(feature_date) OVER ()"
@@ -86,3 +95,23 @@ SELECT entity_id, count(*) AS accounts, count(risk_score) AS scored_accounts,
 FROM (SELECT DISTINCT entity_id, account_id FROM bank_accounts WHERE entity_id IS NOT NULL AND account_id IS NOT NULL)
 LEFT JOIN ({LATEST_SCORES}) ON customer_id = account_id GROUP BY entity_id
 """
+
+UNKNOWN_HOLDER_ACCOUNTS = f"""
+WITH facts AS ({FACTS}),
+unknown AS (
+    SELECT unnest([customer_id, counterparty_id]) AS account_id FROM facts
+    EXCEPT SELECT account_id FROM bank_accounts WHERE entity_id IS NOT NULL)
+SELECT account_id, count(*) FILTER (customer_id = account_id) AS payments_sent,
+       count(*) FILTER (counterparty_id = account_id) AS payments_received, max(event_time) AS last_payment_at,
+       count(*) FILTER (is_laundering = 1) > 0 AS seen_laundering,
+       if(account_id IN (SELECT account_id FROM bank_accounts), 'no_holder', 'not_registered') AS gap
+FROM unknown JOIN facts ON account_id IN (customer_id, counterparty_id) GROUP BY account_id
+"""
+
+OWN_ACCOUNT_TRANSFERS = f"""
+WITH holdings AS (SELECT DISTINCT entity_id, account_id FROM bank_accounts)
+SELECT s.entity_id, count(DISTINCT (customer_id, counterparty_id)) AS account_pairs, count(*) AS tx_count,
+       sum(amount) AS total_amount, count(*) FILTER (is_laundering = 1) AS laundering_count
+FROM ({TRANSFERS}) JOIN holdings s ON s.account_id = customer_id
+JOIN holdings r ON r.account_id = counterparty_id AND r.entity_id = s.entity_id GROUP BY ALL
+"""

@@ -47,6 +47,8 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
         .config("spark.ui.enabled", "false")
         # Recording the Python call site of every column doubles the time it takes to build a wide plan.
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
+        # One run compiles several hundred classes, and those that stay cached also stay optimised.
+        .config("spark.sql.codegen.cache.maxEntries", "2000")
         .config(map=dict(settings or {}))
     )
     if master:

@@ -12,8 +12,9 @@ from collections.abc import Sequence
 from datetime import date
 from urllib.parse import unquote, urlparse
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from tallyward.session import configure
 from tallyward.sources.files import Folder, escape_glob
@@ -59,8 +60,16 @@ def load_folder(file_path: Column) -> Column:
     return F.when(file_path.startswith(f"{HISTORY_FOLDER}/"), HISTORY_FOLDER).otherwise(daily)
 
 
+def unescaped(path: Column) -> Column:
+    """A percent-encoded path in plain text."""
+    return F.url_decode(F.replace(path, F.lit("+"), F.lit("%2B")))
+
+
 class LandingZone:
-    """Reads the landing folder as ``(file_path, line_text)`` rows, with paths relative to it."""
+    """Reads the landing folder as ``(file_path, line_text)`` rows.
+
+    Paths are relative to the folder and percent-encoded; ``unescaped`` is for the few that get stored.
+    """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = configure(spark)
@@ -77,22 +86,25 @@ class LandingZone:
                 raise NoPaymentFiles(f"no payment files in {self.folder.path}/{folder}")
         return self.lines(folders).where(is_payment_file(F.col("file_path")))
 
+    def blank_payment_lines(self, folder: str) -> DataFrame:
+        """The lines of mere white space that ``payment_lines`` passes over, for callers that account for all."""
+        lines = self._blank_lines(self.spark.read, self._locate(folder))
+        return lines.where(is_payment_file(F.col("file_path")))
+
     def lines(self, paths: Sequence[str]) -> DataFrame:
         """The record lines of these CSV files, or of all those in these folders."""
-        reader = self.spark.read.schema(_LINE_SCHEMA).options(**_CSV_FILES, **_WHOLE_LINES)
-        return self._as_lines(reader.csv([self._locate(path) for path in paths]))
+        return self._record_lines(self.spark.read, [self._locate(path) for path in paths])
 
     def stream_payment_lines(self, max_files_per_batch: int = 1000) -> DataFrame:
-        """The record lines of the daily payment files, as a stream that takes each file once."""
+        """The record lines and blank lines of the daily payment files, as a stream that takes each file once."""
+
+        def reader() -> DataStreamReader:
+            # By default a file would be ignored if it is a week older than the newest one.
+            return self.spark.readStream.options(maxFilesPerTrigger=max_files_per_batch, maxFileAge="36500d")
+
         self.folder.make(DAILY_FOLDER)
-        reader = (
-            self.spark.readStream.schema(_LINE_SCHEMA)
-            .options(**_CSV_FILES, **_WHOLE_LINES, maxFilesPerTrigger=max_files_per_batch)
-            # By default a file is ignored if it is a week older than the newest one.
-            .option("maxFileAge", "36500d")
-        )
-        path = F.col("file_path")
-        lines = self._as_lines(reader.csv(self._locate(DAILY_FOLDER)))
+        folder, path = self._locate(DAILY_FOLDER), F.col("file_path")
+        lines = self._record_lines(reader(), folder).union(self._blank_lines(reader(), folder))
         return lines.where(is_payment_file(path) & subfolder(path, DAILY_FOLDER).isNotNull())
 
     def files_by_header(self, folder: str) -> dict[str, list[str]]:
@@ -121,5 +133,10 @@ class LandingZone:
     def _relative_path(self) -> Column:
         return F.substr("_metadata.file_path", F.lit(len(self.folder.uri) + 2)).alias("file_path")
 
-    def _as_lines(self, rows: DataFrame) -> DataFrame:
+    def _record_lines(self, reader: DataFrameReader | DataStreamReader, location: str | list[str]) -> DataFrame:
+        rows = reader.schema(_LINE_SCHEMA).options(**_CSV_FILES, **_WHOLE_LINES).csv(location)
         return rows.select(self._relative_path(), F.coalesce("malformed_line", "line_text").alias("line_text"))
+
+    def _blank_lines(self, reader: DataFrameReader | DataStreamReader, location: str) -> DataFrame:
+        rows = reader.options(**_CSV_FILES).text(location).where(F.col("value").rlike(r"\A[\x00-\x20]+\z"))
+        return rows.select(self._relative_path(), F.col("value").alias("line_text"))

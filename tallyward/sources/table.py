@@ -87,13 +87,13 @@ class Table:
         self.recover()
         rows = self._with_layout(rows)
         vacated = self._vacated_partitions(rows, scope)
-        self._add_columns(rows.schema)
+        self.add_columns(rows.schema)
         self._publish(self._distributed(rows), vacated)
 
     def rewrite(self, rows: DataFrame, scope: Column | None = None) -> None:
         """Like ``overwrite_partitions``, for rows that are computed from the table itself."""
         rows = self._with_layout(rows)
-        self._add_columns(rows.schema)
+        self.add_columns(rows.schema)
         update = WorkFolder(self.spark, f"{self.path}/_pending", "update")
         self._distributed(rows).sortWithinPartitions(*self.partition_by).write.parquet(f"{update.path}/rows")
         vacated = self._vacated_partitions(self._pending_rows(update, rows.schema), scope)
@@ -114,10 +114,13 @@ class Table:
             return
         (partition,) = self.partition_by
         with Scratch(self.spark, "merge") as scratch:
-            batch, touched = scratch.save_measured(self._with_layout(batch), F.collect_set(partition))
+            # Inside a struct, null is a partition value like any other.
+            batch, touched = scratch.save_measured(self._with_layout(batch), F.collect_set(F.struct(partition)))
             if not touched:
+                self.add_columns(batch.schema)
                 return
-            scope = F.col(partition).isin(touched)
+            values = [value for (value,) in touched]
+            scope = F.col(partition).isin(values) | (F.isnull(partition) & F.lit(None in values))
             stored = self.scan().where(scope)
             if newest_by:
                 merged = self._newest(stored.unionByName(batch, allowMissingColumns=True), newest_by)
@@ -126,6 +129,16 @@ class Table:
                 merged = kept.unionByName(batch.where(live), allowMissingColumns=True)
             self.rewrite(merged, None if delete is None else scope)
 
+    def add_columns(self, offered: StructType) -> None:
+        """Add those of the columns that the table lacks, creating it if need be. No row is rewritten."""
+        stored = self._schema() if self.exists() else StructType()
+        for name in set(offered.names) & set(stored.names):
+            if offered[name].dataType.simpleString() != stored[name].dataType.simpleString():
+                raise TableError(f"{self.path} cannot take {offered[name].simpleString()}: the type differs")
+        added = [column for column in offered if column.name not in stored.names]
+        if added:
+            self._record_schema(StructType([*stored, *added]))
+
     def recover(self) -> None:
         """Complete an update that an earlier run began to put in place."""
         for marker in self._unfinished_updates():
@@ -192,15 +205,6 @@ class Table:
     def _record_schema(self, schema: StructType) -> None:
         self._folder.write_text(f"_schema-{len(self._schema_files()):05d}.json", schema.toNullable().json())
 
-    def _add_columns(self, offered: StructType) -> None:
-        stored = self._schema() if self.exists() else StructType()
-        for name in set(offered.names) & set(stored.names):
-            if offered[name].dataType != stored[name].dataType:
-                raise TableError(f"{self.path} cannot take {offered[name].simpleString()}: the type differs")
-        added = [column for column in offered if column.name not in stored.names]
-        if added:
-            self._record_schema(StructType([*stored, *added]))
-
     def _refuse_foreign_content(self) -> None:
         """A mistyped path must not cost anybody their files."""
         expected = ("_", ".", "part-", *(f"{name}=" for name in self.partition_by[:1]))

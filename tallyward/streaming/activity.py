@@ -85,7 +85,10 @@ def detect_bursts(
 def read_bursts(
     warehouse: Warehouse, runner: Runner, gap: timedelta = BURST_GAP, min_payments: int = BURST_SIZE
 ) -> DataFrame:
-    """All bursts that a stopped ``detect_bursts`` has seen: those it wrote, and the open ones in its state."""
+    """All bursts that a stopped ``detect_bursts`` has seen: those it wrote, and the open ones in its state.
+
+    Spark's state reader cannot find a checkpoint whose path needs percent-encoding, such as one with a space.
+    """
     spark = warehouse.spark
     state = spark.read.format("statestore").load(runner.checkpoint(_BURST_QUERY)).select("value.*")
     still_open = _as_bursts(state, gap, min_payments)

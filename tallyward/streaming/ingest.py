@@ -18,9 +18,13 @@ def ingest_files(landing: LandingZone, warehouse: Warehouse, runner: Runner) ->
     def store(lines: DataFrame, batch_number: int) -> None:
         # The query's id lasts as long as its checkpoint, so a batch that comes again replaces only itself.
         query_id = lines.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
-        bronze.store_lines(lines, warehouse, f"stream-{query_id}-{batch_number}")
+        good, bad = bronze.sort_out(lines, f"stream-{query_id}-{batch_number}")
+        warehouse.bronze_quarantine.overwrite_partitions(bad)
+        warehouse.bronze.overwrite_partitions(good)
 
     lines = landing.stream_payment_lines().withColumn("partition_date", subfolder(F.col("file_path"), DAILY_FOLDER))
+    for table, rows in zip((warehouse.bronze, warehouse.bronze_quarantine), bronze.sort_out(lines, "stream")):
+        table.add_columns(rows.schema)
     return [runner.for_each_batch("files", lines, store)]
 
 
