@@ -94,7 +94,6 @@ def _distinct_counts(rows: DataFrame, specs: Sequence[Rolling], entity: str, day
     same_value = [entity, "_column", "_value"]
     sightings = (
         rows.select(entity, day, values)
-        .where("_value IS NOT NULL")
         .distinct()
         .withColumns(
             {
@@ -106,8 +105,9 @@ def _distinct_counts(rows: DataFrame, specs: Sequence[Rolling], entity: str, day
 
     def event(delay: int) -> Column:
         gap, change = ("_gap_after", -1) if delay else ("_gap_before", 1)
+        counts = "_value IS NOT NULL AND _column = {} AND ({} < {}) IS NOT TRUE"
         changes = [
-            F.expr(f"IF(_column = {columns.index(spec.column)} AND ({gap} < {spec.days}) IS NOT TRUE, {change}, 0)")
+            F.expr(f"IF({counts.format(columns.index(spec.column), gap, spec.days)}, {change}, 0)")
             if delay in (0, spec.days)
             else F.lit(0)
             for spec in specs

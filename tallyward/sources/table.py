@@ -86,9 +86,11 @@ class Table:
         """
         self.recover()
         rows = self._with_layout(rows)
-        vacated = self._vacated_partitions(rows, scope)
+        if scope is not None and self.exists() and not self.read(scope).isEmpty():
+            self.rewrite(rows, scope)
+            return
         self.add_columns(rows.schema)
-        self._publish(self._distributed(rows), vacated)
+        self._write(self._distributed(rows), "dynamic")
 
     def rewrite(self, rows: DataFrame, scope: Column | None = None) -> None:
         """Like ``overwrite_partitions``, for rows that are computed from the table itself."""
