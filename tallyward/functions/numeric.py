@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -18,6 +19,11 @@ def is_positive_amount(amount: Column) -> Column:
     return (amount > 0) & (amount < math.inf)
 
 
+def total(terms: Iterable[Column]) -> Column:
+    """The sum of several columns of one row; 0 if there are none."""
+    return sum(terms, F.lit(0.0))
+
+
 def at_least(value: Column, threshold: float) -> Column:
     """``value >= threshold``, within the tolerance."""
     return value >= threshold - TOLERANCE

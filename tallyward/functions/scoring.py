@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tallyward.functions.numeric import at_least, at_most, round_half_up
+from tallyward.functions.numeric import at_least, at_most, round_half_up, total
 
 # The points that each signal contributes at full strength; they add up to 100.
 POINTS = {"velocity": 30, "cross_currency": 25, "outlier": 20, "concentration": 15, "recent_share": 10}
@@ -38,8 +38,7 @@ def risk_points() -> dict[str, Column]:
 
 def risk_score() -> Column:
     """The score from 0 to 100 with one decimal; null for a row without payments in its 90 days."""
-    first, *others = risk_points().values()
-    return F.when(F.col("tx_count_90d") != 0, round_half_up(sum(others, first), 1))
+    return F.when(F.col("tx_count_90d") != 0, round_half_up(total(risk_points().values()), 1))
 
 
 def alert_level(score: Column) -> Column:

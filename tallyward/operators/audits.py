@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
-from datetime import date
+from datetime import date, timedelta
 from functools import reduce
 
 from pyspark.sql import DataFrame, Window
@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 
 from tallyward.functions.parsing import parse_time
 from tallyward.operators.cleaning import Layout, tally_metrics, tally_records
-from tallyward.operators.facts import is_valid_row
-from tallyward.operators.features import LONGEST_WINDOW
+from tallyward.operators.facts import is_valid_row, last_day
+from tallyward.operators.features import LONGEST_WINDOW, compute_features
 from tallyward.operators.records import header_names, split_fields
 from tallyward.operators.repair import as_silver_fields
 from tallyward.schemas import FEATURE_KEY, LOAD_SUCCEEDED, PAYMENT_HEADER, SILVER_KEY
@@ -87,13 +87,10 @@ def arrival_delays(silver: DataFrame, lookback_days: int = LONGEST_WINDOW) -> Da
         .groupBy(F.to_date("ingested_at").alias("load_date"), F.to_date("tx_time").alias("paid_on"))
         .count()
     )
-    # One row per load date, so a single window partition is small.
-    earlier_loads = Window.orderBy("load_date").rowsBetween(Window.unboundedPreceding, -1)
-    bounds = cells.groupBy("load_date").agg(
-        F.date_sub(F.max(F.max("paid_on")).over(earlier_loads), lookback_days).alias("bound")
-    )
+    # The calendar bounds the number of cells, so a single window partition is small.
+    earlier_loads = Window.orderBy(F.unix_date("load_date")).rangeBetween(Window.unboundedPreceding, -1)
     return (
-        cells.join(bounds, "load_date")
+        cells.withColumn("bound", F.date_sub(F.max("paid_on").over(earlier_loads), lookback_days))
         .groupBy("load_date")
         .agg(
             F.expr("sum(count) AS row_count"),
@@ -143,3 +140,14 @@ def compare_with_rebuild(stored: DataFrame, rebuilt: DataFrame) -> DataFrame:
             F.expr("count_if(found IS NOT NULL AND NOT found.recency <=> expected.recency) AS wrong_recency_rows"),
         )
     )
+
+
+def foresee_lookback_errors(built_from: DataFrame, facts: DataFrame, lookback_days: int = LONGEST_WINDOW) -> DataFrame:
+    """``compare_with_rebuild`` for the table that a look-back refresh would leave, without writing it.
+
+    ``built_from`` holds the facts behind the present feature table, and ``facts`` those of now.
+    """
+    newest = last_day(built_from)
+    refreshed = F.col("feature_date") >= newest - timedelta(days=lookback_days) if newest else F.lit(True)
+    left_behind = compute_features(built_from.where(~refreshed)).unionByName(compute_features(facts.where(refreshed)))
+    return compare_with_rebuild(left_behind, compute_features(facts))

@@ -43,7 +43,8 @@ def require_checks(layers: Mapping[str, DataFrame], declared: Mapping[str, Check
     """Raise, naming every failed test, unless all of them pass."""
     failed = run_checks(layers, declared).where("NOT passed").collect()
     if failed:
-        raise ChecksFailed("; ".join(f"{t.layer}: {t.test_name}({t.subject}) failed {t.failures} times" for t in failed))
+        findings = (f"{test.layer}: {test.test_name}({test.subject}) failed {test.failures} times" for test in failed)
+        raise ChecksFailed("; ".join(findings))
 
 
 def _check_layer(layer: str, rows: DataFrame, checks: Checks) -> DataFrame:

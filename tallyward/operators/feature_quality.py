@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tallyward.operators.correlation import pairwise_moments
 from tallyward.operators.features import COMPUTED_FEATURES
 from tallyward.operators.serving import SERVED_FEATURES
-from tallyward.schemas import FEATURE_KEY, LABEL
+from tallyward.schemas import LABEL
 
 # The served features that are examined for redundancy: all but the counts of currencies and formats.
 CORRELATED_FEATURES = tuple(
@@ -36,16 +36,15 @@ class SelectionRules:
 
 
 def judge_features(
-    features: DataFrame,
-    facts: DataFrame,
-    names: Sequence[str] = COMPUTED_FEATURES,
-    rules: SelectionRules = SelectionRules(),
+    labelled: DataFrame, names: Sequence[str] = COMPUTED_FEATURES, rules: SelectionRules = SelectionRules()
 ) -> DataFrame:
-    """One row per feature with a decision and its evidence. Of two redundant features the later name goes."""
-    flagged = facts.where(F.col(LABEL) == 1).select(*FEATURE_KEY, LABEL).distinct()
-    labelled = features.join(flagged, list(FEATURE_KEY), "left").fillna({LABEL: 0})
-    # The label is never null, so the greatest count in the matrix is the number of rows.
-    moments = pairwise_moments(labelled, [*names, LABEL]).selectExpr("*", "max(n) OVER () AS total")
+    """One row per feature with a decision and its evidence. Of two redundant features the later name goes.
+
+    ``labelled`` holds the features and each day's label. A day without one counts as clean.
+    """
+    moments = pairwise_moments(labelled.fillna({LABEL: 0}), [*names, LABEL])
+    # The label is now never null, so the greatest count in the matrix is the number of rows.
+    moments = moments.selectExpr("*", "max(n) OVER () AS total")
     evidence = (
         moments.where(F.col("feature_a") != LABEL)
         .groupBy(F.col("feature_a").alias("feature"))

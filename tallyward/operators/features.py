@@ -6,6 +6,7 @@ them, so the windows that follow see no more rows for the busiest customer than
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import date, datetime, timedelta
 
 from pyspark.sql import Column, DataFrame, Window
@@ -14,9 +15,7 @@ from pyspark.sql import functions as F
 from tallyward.functions.clock import instant
 from tallyward.functions.numeric import sample_deviation
 from tallyward.functions.windows import by_day, days_since_previous, trailing_days
-from tallyward.schemas import FEATURE_KEY
-
-LONGEST_WINDOW = 90
+from tallyward.schemas import FEATURE_KEY, LABEL
 
 # The stamps by which consumers recognise this set of features.
 FEATURE_VERSION = "1.0"
@@ -34,6 +33,7 @@ ROLLING_FEATURES = {
     "unique_payment_currencies": (F.sum, (30, 90)),
     "unique_payment_formats": (F.sum, (90,)),
 }
+LONGEST_WINDOW = max(days for _, spans in ROLLING_FEATURES.values() for days in spans)
 
 RATIO_FEATURES = {
     "cross_currency_ratio_30d": "try_divide(cross_currency_tx_count_30d, tx_count_30d)",
@@ -56,9 +56,14 @@ COMPUTED_FEATURES = (
     *RATIO_FEATURES,
 )
 
+# The daily values that the windows read. Those that are not features themselves are stored beside the
+# features, so that an update can roll windows again without going back to the payments of unchanged days.
+DAILY_VALUES = tuple(f"{name}_1d" for name in ROLLING_FEATURES)
+WORKING_COLUMNS = tuple(name for name in DAILY_VALUES if name not in COMPUTED_FEATURES)
+
 
-def aggregate_days(facts: DataFrame) -> DataFrame:
-    """One row per customer and active day, with that day's counts, amounts and diversity."""
+def aggregate_days(facts: DataFrame, *further: Column) -> DataFrame:
+    """One row per customer and active day, with its counts, amounts, diversity and ``further`` aggregates."""
     count, least, greatest = F.count("*"), F.min("amount"), F.max("amount")
     return facts.groupBy(*FEATURE_KEY).agg(
         count.alias("tx_count_1d"),
@@ -71,6 +76,7 @@ def aggregate_days(facts: DataFrame) -> DataFrame:
         F.expr("count(DISTINCT payment_format) AS unique_payment_formats_1d"),
         F.expr("count(DISTINCT payment_currency) AS unique_payment_currencies_1d"),
         F.expr("count_if(payment_currency != receiving_currency) AS cross_currency_tx_count_1d"),
+        *further,
     )
 
 
@@ -85,9 +91,25 @@ def add_rolling_features(daily: DataFrame) -> DataFrame:
     return daily.withColumns(rolled).selectExpr("*", *(f"{sql} AS {name}" for name, sql in RATIO_FEATURES.items()))
 
 
-def compute_features(facts: DataFrame) -> DataFrame:
-    """The features of every customer day in ``facts``, as if there were no other facts."""
-    return add_rolling_features(aggregate_days(facts)).selectExpr(*FEATURE_KEY, *COMPUTED_FEATURES)
+def compute_features(facts: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """The features of every customer day in ``facts``, as if there were no others, and the daily values to ``keep``."""
+    return add_rolling_features(aggregate_days(facts)).selectExpr(*FEATURE_KEY, *COMPUTED_FEATURES, *keep)
+
+
+def _day_label() -> Column:
+    """1 if any payment of the day is labelled laundering, else 0 if any is labelled clean, else null."""
+    return F.max(F.when(F.col(LABEL).isin(0, 1), F.col(LABEL))).alias(LABEL)
+
+
+def labelled_features(facts: DataFrame) -> DataFrame:
+    """The features with each day's label, in the same pass. This is for evaluation and never for serving."""
+    daily = aggregate_days(facts, _day_label())
+    return add_rolling_features(daily).selectExpr(*FEATURE_KEY, *COMPUTED_FEATURES, LABEL)
+
+
+def with_day_labels(features: DataFrame, facts: DataFrame) -> DataFrame:
+    """What ``labelled_features`` gives, for features that are already stored."""
+    return features.join(facts.groupBy(*FEATURE_KEY).agg(_day_label()), list(FEATURE_KEY), "left")
 
 
 def stamp(features: DataFrame, run_time: datetime) -> DataFrame:
@@ -120,27 +142,32 @@ def features_since(facts: DataFrame, first_day: date | None) -> DataFrame:
     return _bridge_long_gaps(recent, facts.where(~in_reach_of(first_day)))
 
 
-def affected_features(facts: DataFrame, batch: DataFrame, known_days: DataFrame) -> DataFrame:
+def affected_features(facts: DataFrame, batch: DataFrame, stored: DataFrame) -> DataFrame:
     """The feature rows that a batch of new, late or re-sent facts can change, as a full build gives them.
 
     A fact on day D enters its customer's windows from D to D + 89, and sets the recency of the next active
-    day however far off that is. ``facts`` includes the batch. ``known_days`` lists the customer days from
-    before it, and spares reading older facts just to learn when a customer last paid.
+    day however far off that is. Only the customer days of the batch are aggregated from ``facts``, which
+    includes the batch. All other days come from the ``stored`` rows. Like the result, these have the
+    working columns.
     """
-    changed = batch.select(*FEATURE_KEY).distinct()
+    key = list(FEATURE_KEY)
+    changed = batch.select(*key).distinct()
+    fresh = aggregate_days(facts.join(changed, key, "left_semi")).select(*key, *DAILY_VALUES)
+
     starts = changed.groupBy("customer_id").agg(F.min("feature_date").alias("first_change"))
-    needed = facts.join(starts, "customer_id").where(in_reach_of(F.col("first_change")))
-    daily = aggregate_days(needed).join(changed.withColumn("change", F.col("feature_date")), list(FEATURE_KEY), "left")
+    history = stored.select(*key, *DAILY_VALUES).join(starts, "customer_id")
+    in_reach = in_reach_of(F.col("first_change"))
+    unchanged = history.where(in_reach).join(changed, key, "left_anti")
+    daily = fresh.withColumn("change", F.col("feature_date")).unionByName(unchanged, allowMissingColumns=True)
 
     last_change = F.max("change").over(by_day().rangeBetween(Window.unboundedPreceding, 0))
     rolled = add_rolling_features(daily.withColumn("change_age", F.datediff("feature_date", last_change)))
     affected = rolled.where(f"change_age < {LONGEST_WINDOW} OR change_age = days_since_last_tx")
-    return _bridge_long_gaps(affected, known_days.join(starts, "customer_id").where("feature_date < first_change"))
+    return _bridge_long_gaps(affected.select(*key, *COMPUTED_FEATURES, *WORKING_COLUMNS), history.where(~in_reach))
 
 
 def _bridge_long_gaps(features: DataFrame, earlier_days: DataFrame) -> DataFrame:
-    """Fill in the recency of rows whose previous active day lies before the facts that were read."""
+    """Fill in the recency of rows whose previous active day lies before the days that were read."""
     last_seen = earlier_days.groupBy("customer_id").agg(F.max("feature_date").alias("last_seen"))
     recency = F.coalesce("days_since_last_tx", F.datediff("feature_date", "last_seen"))
-    bridged = features.join(last_seen, "customer_id", "left").withColumn("days_since_last_tx", recency)
-    return bridged.selectExpr(*FEATURE_KEY, *COMPUTED_FEATURES)
+    return features.join(last_seen, "customer_id", "left").withColumn("days_since_last_tx", recency).drop("last_seen")

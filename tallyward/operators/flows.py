@@ -81,14 +81,16 @@ def find_scatter_gather(facts: DataFrame, min_go_betweens: int = 3) -> DataFrame
         quiet = legs.join(set_aside, ["account", "middle", "week_start", "side"], "left_anti")
         paths = _side(quiet, "source").join(_side(quiet, "target"), ["middle", "week_start"])
         route = ["source_id", "target_id", "week_start"]
-        candidates = scratch.save(paths.where("source_time < target_time AND source_id != target_id").groupBy(*route).count())
+        in_order = paths.where("source_time < target_time AND source_id != target_id")
+        candidates = scratch.save(in_order.groupBy(*route).count())
 
-        hubs = [
+        source_hubs, target_hubs = [
             candidates.join(_side(set_aside, side), [f"{side}_id", "week_start"]).select(*route, "middle")
             for side in ("source", "target")
         ]
         through_hubs = (
-            hubs[0].union(hubs[1]).distinct()
+            source_hubs.union(target_hubs)
+            .distinct()
             .join(_side(legs, "source"), ["source_id", "middle", "week_start"])
             .join(_side(legs, "target"), ["target_id", "middle", "week_start"])
             .where("source_time < target_time")

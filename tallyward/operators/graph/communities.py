@@ -72,5 +72,6 @@ def _undo_poor_splits(edges: DataFrame, total: int, scratch: Scratch) -> DataFra
     share = f"(volume / {2 * total})"
     as_split = f"sum(inner_volume / {2 * total} - {share} * {share})"
     as_whole = f"sum({share}) * (1 - sum({share}))"
-    verdicts = members.join(_volumes(edges), "node").groupBy("component").agg(F.expr(f"{as_whole} > {as_split} AS whole"))
+    networks = members.join(_volumes(edges), "node").groupBy("component")
+    verdicts = networks.agg(F.expr(f"{as_whole} > {as_split} AS whole"))
     return members.join(verdicts, "component").selectExpr("node", "IF(whole, component, node) AS parent")

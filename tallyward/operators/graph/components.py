@@ -10,19 +10,23 @@ from pyspark.sql import functions as F
 from tallyward.schemas import PAIR_KEY
 from tallyward.sources.scratch import Scratch, materialize
 
+# A fresh hash is what guarantees progress. Keeping it for a few steps lets a group that has grown around a
+# low hash go on to absorb all its neighbours, where a new draw would give it only half of them.
+_STEPS_PER_HASH = 4
+
 
 def connected_components(links: DataFrame, scratch: Scratch) -> DataFrame:
     """``(node, component)`` for every node in the two columns of ``links``; valid as long as ``scratch`` is.
 
     This is randomised contraction (Boegeholz, Brand and Todor, 2020). Every node picks the neighbour, or
     itself, that hashes lowest, and nodes with the same pick fuse. The graph shrinks by a constant factor
-    per step whatever its diameter, and a hub is only ever aggregated, never gathered in one place.
+    per hash whatever its diameter, and a hub is only ever aggregated, never gathered in one place.
     """
     edges, remaining = scratch.save(_undirected(links.toDF("a", "b"))), True
     levels = []
     while remaining:
         around = edges.selectExpr("explode(array(a, b)) AS node", "a", "b")
-        draws = {end: f"xxhash64({len(levels)}, {end})" for end in "ab"}
+        draws = {end: f"xxhash64({len(levels) // _STEPS_PER_HASH}, {end})" for end in "ab"}
         lower_end = f"IF({draws['a']} <= {draws['b']}, a, b)"
         pick = F.expr(f"min_by({lower_end}, least({draws['a']}, {draws['b']})) AS parent")
         levels.append(scratch.save(around.groupBy("node").agg(pick)))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -78,19 +79,29 @@ def trace_funds(facts: DataFrame, max_hops: int = 6) -> DataFrame:
     with Scratch(facts.sparkSession, "trace") as scratch:
         payments = scratch.save(transfers(facts).select(*PAIR_KEY, "event_time", LABEL))
         carrying, arrivals = payments.where(F.col(LABEL) == 1), []
+        sent_after_arrival = F.expr("customer_id = account_id AND event_time > reached_at")
         for hops in range(1, max_hops + 1):
-            reached = carrying.selectExpr("counterparty_id AS account_id", "event_time AS reached_at", f"{hops} AS hops")
-            improved = (
-                reduce(DataFrame.union, arrivals, reached)
-                .groupBy("account_id")
-                .agg(F.min("reached_at").alias("reached_at"), F.expr(f"min(IF(hops < {hops}, reached_at, NULL)) AS known"))
-                .where("(known <= reached_at) IS NOT TRUE")
-                .selectExpr("account_id", "reached_at", f"{hops} AS hops")
-            )
-            frontier, size = scratch.save_counted(improved)
+            frontier, size = scratch.save_counted(_earlier_arrivals(carrying, arrivals, hops))
             arrivals.append(frontier)
             if not size:
                 break
-            carrying = payments.join(frontier, F.expr("customer_id = account_id AND event_time > reached_at"), "left_semi")
-        trace = reduce(DataFrame.union, arrivals).groupBy("account_id")
-        return materialize(trace.agg(F.min("hops").alias("min_hops"), F.min("reached_at").alias("first_reached_at")), "trace")
+            carrying = payments.join(frontier, sent_after_arrival, "left_semi")
+        trace = (
+            reduce(DataFrame.union, arrivals)
+            .groupBy("account_id")
+            .agg(F.min("hops").alias("min_hops"), F.min("reached_at").alias("first_reached_at"))
+        )
+        return materialize(trace, "trace")
+
+
+def _earlier_arrivals(carrying: DataFrame, known: Sequence[DataFrame], hops: int) -> DataFrame:
+    """The accounts that the ``carrying`` payments reach for the first time, or sooner than fewer hops did."""
+    reached = carrying.selectExpr("counterparty_id AS account_id", "event_time AS reached_at", f"{hops} AS hops")
+    best_before = F.min(F.when(F.col("hops") < hops, F.col("reached_at")))
+    return (
+        reduce(DataFrame.union, known, reached)
+        .groupBy("account_id")
+        .agg(F.min("reached_at").alias("reached_at"), best_before.alias("best_before"))
+        .where("best_before IS NULL OR reached_at < best_before")
+        .selectExpr("account_id", "reached_at", f"{hops} AS hops")
+    )

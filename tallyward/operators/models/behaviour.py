@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import math
+from collections.abc import Iterable, Sequence
 from datetime import date
 
 import numpy as np
@@ -11,6 +12,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyward.functions.numeric import total
 from tallyward.operators.serving import latest_per_customer
 from tallyward.schemas import FEATURE_KEY
 from tallyward.sources.scratch import materialize
@@ -42,22 +44,26 @@ def score_anomalies(
 ) -> DataFrame:
     """The squared Mahalanobis distance of each customer day from ``cutoff`` on from the days before it."""
     points = _points(store, features)
-    count, mean, covariance = (
-        points.where(F.col("feature_date") < cutoff)
-        .selectExpr(
-            "count(*)",
-            f"array({', '.join(f'avg({name})' for name in features)})",
-            f"array({', '.join(f'covar_samp({a}, {b})' for at, a in enumerate(features) for b in features[: at + 1])})",
-        )
-        .first()
+    lower_triangle = [F.covar_samp(a, b) for row, a in enumerate(features) for b in features[: row + 1]]
+    past = points.where(F.col("feature_date") < cutoff)
+    count, means, covariance = past.agg(F.count("*"), F.array(*map(F.avg, features)), F.array(*lower_triangle)).first()
+    if count < 2:
+        return points.selectExpr(*FEATURE_KEY, "0D AS anomaly_score", "false AS is_anomaly").limit(0)
+
+    offsets = [F.col(name) - mean for name, mean in zip(features, means)]
+    along_axes = [
+        total(offset * weight for offset, weight in zip(offsets, axis))
+        for axis in _whitening_axes(covariance, len(features))
+    ]
+    return (
+        points.where(F.col("feature_date") >= cutoff)
+        .select(*FEATURE_KEY, _squared_length(along_axes).alias("anomaly_score"))
+        .withColumn("is_anomaly", F.col("anomaly_score") > threshold)
     )
-    scored = points.where((F.col("feature_date") >= cutoff) & F.lit(count > 1))
-    squares = ["0D"]
-    for axis in _whitening_axes(covariance, len(features)) if count > 1 else []:
-        along = " + ".join(f"({name} - {centre!r}D) * {weight!r}D" for name, centre, weight in zip(features, mean, axis))
-        squares.append(f"pow({along}, 2)")
-    distances = scored.selectExpr(*FEATURE_KEY, f"{' + '.join(squares)} AS anomaly_score")
-    return distances.withColumn("is_anomaly", F.col("anomaly_score") > threshold)
+
+
+def _squared_length(coordinates: Iterable[Column]) -> Column:
+    return total(coordinate**2 for coordinate in coordinates)
 
 
 def _whitening_axes(lower_triangle: Sequence[float], size: int) -> list[list[float]]:
@@ -74,18 +80,19 @@ def segment_customers(
 ) -> DataFrame:
     """Each customer's peer group by k-means on their latest day, and their distance from its centre."""
     points = _points(latest_per_customer(store), features)
-    spreads = points.selectExpr(*(f"array(avg({name}), var_pop({name}))" for name in features)).first()
+    spreads = points.agg(*(F.array(F.avg(name), F.var_pop(name)) for name in features)).first()
     if not any(variance and variance > _NO_VARIANCE for _, variance in spreads):
         return points.selectExpr(*FEATURE_KEY, "0 AS segment", "0D AS distance")
-    scaled = [
-        f"({name} - {mean!r}D) / sqrt({variance!r}D) AS {name}" if variance > _NO_VARIANCE else f"0D AS {name}"
+    scaled = {
+        name: (F.col(name) - mean) / math.sqrt(variance) if variance > _NO_VARIANCE else F.lit(0.0)
         for name, (mean, variance) in zip(features, spreads)
-    ]
-    standard = points.selectExpr(*FEATURE_KEY, *scaled).withColumn("features", array_to_vector(F.array(*features)))
+    }
+    standard = points.withColumns(scaled).withColumn("features", array_to_vector(F.array(*features)))
     # The block solver fails when there are fewer distinct points than segments.
     k_means = KMeans(k=segments, seed=seed, maxIter=40, tol=0.01, solver="row", predictionCol="segment")
     assigned = k_means.fit(standard).transform(standard)
 
+    # There is one centre per segment, so the broadcast does not grow with the data.
     centres = assigned.groupBy("segment").agg(*(F.avg(name).alias(f"centre_{name}") for name in features))
-    squares = " + ".join(f"pow({name} - centre_{name}, 2)" for name in features)
-    return assigned.join(F.broadcast(centres), "segment").selectExpr(*FEATURE_KEY, "segment", f"sqrt({squares}) AS distance")
+    distance = F.sqrt(_squared_length(F.col(name) - F.col(f"centre_{name}") for name in features))
+    return assigned.join(F.broadcast(centres), "segment").select(*FEATURE_KEY, "segment", distance.alias("distance"))

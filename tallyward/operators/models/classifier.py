@@ -33,6 +33,16 @@ ACCOUNT_FEATURES = (
     "velocity_spike_ratio_7d",
 )
 
+# Each tree draws its own bootstrap of the payments; between them the trees see practically all.
+FOREST = {
+    "numTrees": 24,
+    "maxDepth": 8,
+    "minInstancesPerNode": 20,
+    "subsamplingRate": 0.35,
+    "featureSubsetStrategy": "0.3",
+    "impurity": "entropy",
+}
+
 # Below every real value, so that a tree can tell an account without history from all others.
 _NO_HISTORY = -2
 
@@ -48,7 +58,8 @@ class Scoring:
 def model_inputs(facts: DataFrame, store: DataFrame) -> DataFrame:
     """Each payment with its own ``tags`` and ``input_*`` columns that use only strictly earlier days."""
     known = with_sender_features(facts, store, ACCOUNT_FEATURES, "sender")
-    known = with_prior_features(known, store, F.col("counterparty_id"), F.col("feature_date"), ACCOUNT_FEATURES, "receiver")
+    receiver, day = F.col("counterparty_id"), F.col("feature_date")
+    known = with_prior_features(known, store, receiver, day, ACCOUNT_FEATURES, "receiver")
     inputs = {"amount": "amount", "cross_currency": "int(payment_currency != receiving_currency)"}
     for side in ("sender", "receiver"):
         inputs.update({f"{side}_{name}": f"{side}.{name}" for name in ACCOUNT_FEATURES})
@@ -69,9 +80,7 @@ def train_model(inputs: DataFrame, model_path: str, seed: int = 0) -> None:
     stages = [
         CountVectorizer(inputCol="tags", outputCol="common_tags", vocabSize=32, binary=True),
         VectorAssembler(inputCols=[*numbers, "common_tags"], outputCol="features"),
-        RandomForestClassifier(
-            labelCol=LABEL, numTrees=24, maxDepth=8, minInstancesPerNode=20, featureSubsetStrategy="0.3", impurity="entropy", seed=seed
-        ),
+        RandomForestClassifier(labelCol=LABEL, seed=seed, **FOREST),
     ]
     Pipeline(stages=stages).fit(inputs).save(model_path)
 
@@ -90,7 +99,8 @@ def train_and_score(facts: DataFrame, store: DataFrame, cutoff: date, model_path
     is_past, is_labelled = F.col("feature_date") < cutoff, F.col(LABEL).isin(0, 1)
     with Scratch(facts.sparkSession, "classifier") as scratch:
         history = scratch.save(store.select(*FEATURE_KEY, *ACCOUNT_FEATURES))
-        inputs, past_share = scratch.save_measured(model_inputs(facts, history), F.avg(F.when(is_past & is_labelled, F.col(LABEL))))
+        past_label = F.when(is_past & is_labelled, F.col(LABEL))
+        inputs, past_share = scratch.save_measured(model_inputs(facts, history), F.avg(past_label))
         if past_share in (None, 0, 1):
             scored = inputs.where(~is_past).select(*PAYMENT_KEY, LABEL, F.lit(past_share or 0.0).alias("probability"))
         else:

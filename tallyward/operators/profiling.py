@@ -95,7 +95,8 @@ def profile_text(rows: DataFrame) -> DataFrame:
     columns = [name for name, kind in rows.dtypes if kind == "string"]
     values = rows.unpivot([], columns, "column_name", "value").groupBy("column_name", "value").count()
     # A null that occurs no times gives each column its row even if the table is empty.
-    none = literal_table(rows.sparkSession, [(name, None, 0) for name in columns], "column_name string, value string, count bigint")
+    placeholders = [(name, None, 0) for name in columns]
+    none = literal_table(rows.sparkSession, placeholders, "column_name string, value string, count bigint")
     blank = strip("value") == ""
     kinds = {"null_count": F.isnull("value"), "blank_count": blank, "filled_count": ~blank}
     return (

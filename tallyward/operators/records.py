@@ -10,7 +10,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyward.functions.parsing import parse_amount, parse_label
-from tallyward.schemas import BRONZE_COLUMNS, LABEL
+from tallyward.schemas import BRONZE_COLUMNS, BRONZE_SCHEMA, LABEL
+
+_READERS = {"double": parse_amount, "bigint": parse_label}
 
 _MISCOUNTED = "_miscounted"
 _CSV_DIALECT = {"quote": '"', "escape": '"', "mode": "PERMISSIVE", "columnNameOfCorruptRecord": _MISCOUNTED}
@@ -47,12 +49,8 @@ def split_fields(lines: DataFrame, names: Sequence[str], *carried: Column | str)
 
 
 def check_records(lines: DataFrame) -> DataFrame:
-    """Add the typed bronze columns to ``lines``, and a ``defect`` that is null for a good record."""
-    typed = {
-        "amount_received": parse_amount(F.col("amount_received")),
-        "amount_paid": parse_amount(F.col("amount_paid")),
-        LABEL: parse_label(F.col(LABEL)),
-    }
+    """Read ``lines`` under the bronze schema, and add a ``defect`` that is null for a good record."""
+    typed = {name: _READERS[kind](F.col(name)) for name, kind in BRONZE_SCHEMA.items() if kind != "string"}
     unreadable = {name: F.col(name).isNotNull() & value.isNull() for name, value in typed.items()}
     defect = (
         F.when(F.col(_MISCOUNTED).isNotNull(), "field_count")

@@ -145,20 +145,15 @@ def find_episodes(scores: DataFrame, threshold: float = scoring.HIGH_SCORE, max_
     )
 
 
-def day_labels(facts: DataFrame) -> DataFrame:
-    """Per customer day, 1 if any payment is labelled laundering, else 0 if any is labelled clean."""
-    return facts.where(F.col(LABEL).isin(0, 1)).groupBy(*FEATURE_KEY).agg(F.max(LABEL).alias(LABEL))
-
-
-def backtest(scores: DataFrame, facts: DataFrame, step: int = 5) -> DataFrame:
-    """Precision and recall of alerting at each threshold from 0 to 100, over the labelled customer days."""
+def backtest(labelled: DataFrame, step: int = 5) -> DataFrame:
+    """Precision and recall of alerting at each threshold from 0 to 100, over the feature rows with a label."""
     histogram = (
-        scores.join(day_labels(facts), list(FEATURE_KEY))
-        .groupBy(F.floor("risk_score").alias("points"))
+        labelled.where(F.col(LABEL).isNotNull())
+        .groupBy(F.floor(scoring.risk_score()).alias("points"))
         .agg(F.sum(LABEL).alias("positives"), F.sum(1 - F.col(LABEL)).alias("negatives"))
     )
     # An empty bar makes every threshold appear even where nothing is labelled.
-    empty_bar = scores.sparkSession.range(1).selectExpr("id AS points", "id AS positives", "id AS negatives")
+    empty_bar = labelled.sparkSession.range(1).selectExpr("id AS points", "id AS positives", "id AS negatives")
     return (
         histogram.unionByName(empty_bar)
         .selectExpr("*", f"explode(sequence(0, 100, {step:d})) AS threshold")

@@ -50,9 +50,9 @@ def publish(features: DataFrame, names: Sequence[str] = SERVED_FEATURES) -> Data
     leaks = [name for name in names if LABEL in name.lower()]
     if leaks:
         raise LabelLeak(f"the label must not be served: {leaks}")
-    served = [f"coalesce({name}, {NULL_STAND_INS[name]}) AS {name}" if name in NULL_STAND_INS else name for name in names]
-    available = features.columns
-    return features.selectExpr(*FEATURE_KEY, *served, *(name for name in FEATURE_METADATA if name in available))
+    stamps = [name for name in FEATURE_METADATA if name in features.columns]
+    stand_ins = {name: F.coalesce(name, F.lit(value)) for name, value in NULL_STAND_INS.items() if name in names}
+    return features.selectExpr(*FEATURE_KEY, *names, *stamps).withColumns(stand_ins)
 
 
 def latest_day(store: DataFrame) -> DataFrame:

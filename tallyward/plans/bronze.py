@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from tallyward.functions.clock import yesterday
 from tallyward.operators.records import bad_records, check_records, good_records
+from tallyward.plans.concurrency import run_together
 from tallyward.plans.warehouse import Warehouse
 from tallyward.sources.landing import HISTORY_FOLDER, LandingZone, daily_folder, unescaped
 from tallyward.sources.table import Table
@@ -73,8 +74,11 @@ def _load(
     good, bad = sort_out(landing.payment_lines([folder]), load_id)
     _, blank = sort_out(landing.blank_payment_lines(folder), load_id)
     loaded, quarantined, count = Observation(), Observation(), F.count("*").alias("rows")
-    write(warehouse.bronze_quarantine, bad.union(blank).observe(quarantined, count))
-    write(warehouse.bronze, good.withColumns(dict(extra_columns)).observe(loaded, count))
+    run_together(
+        warehouse.spark,
+        partial(write, warehouse.bronze_quarantine, bad.union(blank).observe(quarantined, count)),
+        partial(write, warehouse.bronze, good.withColumns(dict(extra_columns)).observe(loaded, count)),
+    )
 
     stored = warehouse.bronze.read()
     stored.createOrReplaceTempView(BRONZE_VIEW)

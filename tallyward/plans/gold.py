@@ -32,7 +32,11 @@ def refresh_pairs(facts: DataFrame, warehouse: Warehouse) -> None:
 
 def refresh_features(facts: DataFrame, warehouse: Warehouse, run_time: datetime) -> None:
     """Replace the feature table."""
-    warehouse.features.replace(features.stamp(features.compute_features(facts), run_time))
+    warehouse.features.replace(_feature_rows(facts, run_time))
+
+
+def _feature_rows(facts: DataFrame, run_time: datetime) -> DataFrame:
+    return features.stamp(features.compute_features(facts, keep=features.WORKING_COLUMNS), run_time)
 
 
 def refresh_store(computed: DataFrame, warehouse: Warehouse, names: Sequence[str] = SERVED_FEATURES) -> None:
@@ -40,6 +44,11 @@ def refresh_store(computed: DataFrame, warehouse: Warehouse, names: Sequence[str
     warehouse.store.replace(publish(computed, names))
 
 
+def refresh_rolling(facts: DataFrame, table: Table, specs: Sequence[Rolling], version: str) -> None:
+    """Replace a table of declared features."""
+    table.replace(rolling_features(facts, specs).withColumn("feature_version", F.lit(version)))
+
+
 def update_pairs(facts: DataFrame, batch: DataFrame, warehouse: Warehouse) -> None:
     """Bring the pairs that occur in ``batch`` up to date with ``facts``, which includes the batch."""
     if warehouse.pairs.exists():
@@ -56,9 +65,9 @@ def update_features(facts: DataFrame, batch: DataFrame, warehouse: Warehouse, ru
         return
     table.recover()
     with Scratch(warehouse.spark, "changed-days") as scratch:
-        changed, first_change = scratch.save_measured(batch.select(*FEATURE_KEY).distinct(), F.min("feature_date"))
-        if first_change:
-            rows = features.affected_features(facts.where(features.in_reach_of(first_change)), changed, table.read())
+        changed, days = scratch.save_measured(batch.select(*FEATURE_KEY).distinct(), F.collect_set("feature_date"))
+        if days:
+            rows = features.affected_features(facts.where(F.col("feature_date").isin(days)), changed, table.scan())
             table.merge(features.stamp(rows, run_time))
 
 
@@ -92,7 +101,7 @@ def merge_recent_features(
 ) -> None:
     """Recompute the days of the look-back from the facts of those days alone."""
     recent = _since(facts, lookback_bound(warehouse.features, lookback_days))
-    warehouse.features.merge(features.stamp(features.compute_features(recent), run_time))
+    warehouse.features.merge(_feature_rows(recent, run_time))
 
 
 def merge_recent_store(computed: DataFrame, warehouse: Warehouse, lookback_days: int = LOOKBACK_DAYS) -> None:

@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Iterator
+import time
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from datetime import date, datetime
 from enum import Enum
@@ -14,6 +15,7 @@ from pyspark.sql import functions as F
 from tallyward.functions.clock import instant, now, yesterday
 from tallyward.operators.facts import build_facts
 from tallyward.plans import bronze, facts, gold, silver
+from tallyward.plans.concurrency import run_together
 from tallyward.plans.warehouse import MODEL_LAYERS, Warehouse
 from tallyward.sources.landing import LandingZone
 
@@ -50,35 +52,35 @@ def run(
     _load_delivery(landing, warehouse, day, run_time or now())
 
 
-def build_models(warehouse: Warehouse, mode: RunMode | str, run_time: datetime | None = None) -> None:
-    """Build and test the four model tables from whatever the silver table holds.
+def build_models(
+    warehouse: Warehouse,
+    mode: RunMode | str,
+    run_time: datetime | None = None,
+    models: Sequence[str] = MODEL_LAYERS,
+    lookback_days: int = gold.LOOKBACK_DAYS,
+) -> None:
+    """Build and test the model tables, all four or only some, from whatever their source tables hold.
 
     With no delivery to go by, the incremental mode merges facts by high-water mark and refreshes the other
     tables over their look-back. Unlike ``run`` it therefore cuts windows and lifetime totals at that bound.
     """
     mode, run_time = RunMode(mode), run_time or now()
-    stage = partial(_stage, mode, run_time.date())
-    full = mode is RunMode.FULL_REFRESH
-    with stage("fact"):
-        (facts.refresh if full else facts.merge_new)(warehouse.silver.read(), warehouse)
-    with stage("pairs"):
-        (gold.refresh_pairs if full else gold.merge_recent_pairs)(warehouse.fact.read(), warehouse)
-    with stage("features"):
-        (gold.refresh_features if full else gold.merge_recent_features)(warehouse.fact.read(), warehouse, run_time)
-    with stage("store"):
-        (gold.refresh_store if full else gold.merge_recent_store)(warehouse.features.read(), warehouse)
-    with stage("tests"):
-        warehouse.test(*MODEL_LAYERS)
-
-
-@contextmanager
-def _stage(mode: RunMode, day: date, name: str) -> Iterator[None]:
-    log.info("Stage %s starts (mode %s, date %s)", name, mode.value, day)
-    try:
-        yield
-    except Exception:
-        log.error("Stage %s failed (mode %s, date %s); later stages did not run", name, mode.value, day)
-        raise
+    fact_rows, feature_rows = warehouse.fact.read, warehouse.features.read
+    if mode is RunMode.FULL_REFRESH:
+        steps = {
+            "fact": lambda: facts.refresh(warehouse.silver.read(), warehouse),
+            "pairs": lambda: gold.refresh_pairs(fact_rows(), warehouse),
+            "features": lambda: gold.refresh_features(fact_rows(), warehouse, run_time),
+            "store": lambda: gold.refresh_store(feature_rows(), warehouse),
+        }
+    else:
+        steps = {
+            "fact": lambda: facts.merge_new(warehouse.silver.read(), warehouse),
+            "pairs": lambda: gold.merge_recent_pairs(fact_rows(), warehouse, lookback_days),
+            "features": lambda: gold.merge_recent_features(fact_rows(), warehouse, run_time, lookback_days),
+            "store": lambda: gold.merge_recent_store(feature_rows(), warehouse, lookback_days),
+        }
+    _run_models(warehouse, {name: steps[name] for name in models}, mode, run_time.date())
 
 
 def _refresh_all(landing: LandingZone, warehouse: Warehouse, run_time: datetime) -> None:
@@ -98,16 +100,40 @@ def _load_delivery(landing: LandingZone, warehouse: Warehouse, day: date, run_ti
         report = silver.clean(landing, warehouse, day, use_manifest=False, run_time=run_time)
         # Later stages go by what was delivered and not by what changed, which a second attempt cannot tell.
         delivered = warehouse.silver_copy.read(silver.delivered_on([day]))
-        batch = build_facts(delivered)
-    with stage("fact"):
-        facts.merge_versions(delivered if warehouse.fact.exists() else warehouse.silver.read(), warehouse)
-    with stage("pairs"):
-        gold.update_pairs(warehouse.fact.read(), batch, warehouse)
-    with stage("features"):
-        gold.update_features(warehouse.fact.read(), batch, warehouse, run_time)
-    with stage("store"):
-        gold.update_store(warehouse, F.col("feature_created_at") == instant(run_time))
-    with stage("tests"):
-        warehouse.test(*MODEL_LAYERS)
+        versions = delivered if warehouse.fact.exists() else warehouse.silver.read()
+    batch = build_facts(delivered)
+    steps = {
+        "fact": lambda: facts.merge_versions(versions, warehouse),
+        "pairs": lambda: gold.update_pairs(warehouse.fact.read(), batch, warehouse),
+        "features": lambda: gold.update_features(warehouse.fact.read(), batch, warehouse, run_time),
+        "store": lambda: gold.update_store(warehouse, F.col("feature_created_at") == instant(run_time)),
+    }
+    _run_models(warehouse, steps, RunMode.INCREMENTAL, day)
     with stage("manifest"):
         warehouse.manifest.record_success({day: report.kept}, run_time)
+
+
+def _run_models(warehouse: Warehouse, steps: Mapping[str, Callable[[], None]], mode: RunMode, day: date) -> None:
+    """Take each table's step after that of its source, pairs and features side by side, and test the tables."""
+
+    def build(name: str) -> None:
+        if name in steps:
+            with _stage(mode, day, name):
+                steps[name]()
+
+    build("fact")
+    run_together(warehouse.spark, partial(build, "pairs"), partial(build, "features"))
+    build("store")
+    with _stage(mode, day, "tests"):
+        warehouse.test(*steps)
+
+
+@contextmanager
+def _stage(mode: RunMode, day: date, name: str) -> Iterator[None]:
+    started = time.monotonic()
+    try:
+        yield
+    except Exception:
+        log.error("Stage %s failed (mode %s, date %s); the run stops", name, mode.value, day)
+        raise
+    log.info("Stage %s took %.1f s (mode %s, date %s)", name, time.monotonic() - started, mode.value, day)

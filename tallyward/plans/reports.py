@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 
 from tallyward.operators import audits, correlation, feature_quality, profiling, risk, runs
 from tallyward.operators.checks import run_checks
-from tallyward.operators.features import compute_features
+from tallyward.operators.features import compute_features, with_day_labels
 from tallyward.operators.serving import latest_day
 from tallyward.plans.warehouse import MODEL_LAYERS, Warehouse
 from tallyward.schemas import FACT_BUSINESS_COLUMNS, FEATURE_KEY
@@ -21,7 +21,7 @@ REPORTS: dict[str, Callable[[Warehouse], DataFrame]] = {
     "alert-messages": lambda w: risk.word_alerts(latest_day(w.store.read())),
     "alert-breakdown": lambda w: risk.explain_alerts(latest_day(w.store.read())),
     "alert-episodes": lambda w: risk.find_episodes(risk.score_days(w.store.read())),
-    "backtest": lambda w: risk.backtest(risk.score_days(w.store.read()), w.fact.read()),
+    "backtest": lambda w: risk.backtest(with_day_labels(w.store.read(), w.fact.read())),
     "recent-runs": lambda w: runs.summarise_runs(w.store.read()),
     "run-comparison": lambda w: runs.compare_runs(w.store.read()),
     "run-footprint": lambda w: runs.footprint(w.store.read()),
@@ -43,6 +43,6 @@ REPORTS: dict[str, Callable[[Warehouse], DataFrame]] = {
     "lookback-errors": lambda w: audits.compare_with_rebuild(w.features.read(), compute_features(w.fact.read())),
     "sample": lambda w: profiling.repeatable_sample(w.store.read(), FEATURE_KEY),
     "correlation": lambda w: correlation.correlation_matrix(w.store.read(), feature_quality.CORRELATED_FEATURES),
-    "feature-selection": lambda w: feature_quality.judge_features(w.features.read(), w.fact.read()),
+    "feature-selection": lambda w: feature_quality.judge_features(with_day_labels(w.features.read(), w.fact.read())),
     "drift": lambda w: feature_quality.monthly_drift(w.store.read()),
 }

@@ -7,6 +7,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyward.operators.checks import require_checks
+from tallyward.operators.features import WORKING_COLUMNS
 from tallyward.schemas import FEATURE_KEY, PAIR_KEY
 from tallyward.session import configure
 from tallyward.sources.manifest import Manifest
@@ -58,7 +59,7 @@ class Warehouse:
         self.fact_quarantine = table("fact_quarantine")
         self.fact = by_day("fact", key=["transaction_key"], cluster_by=["customer_id", "payment_format"])
         self.pairs = by_customer("pairs", key=PAIR_KEY)
-        self.features = by_day("features")
+        self.features = by_day("features", hidden=WORKING_COLUMNS)
         self.store = by_day("store")
         self.daily_totals = by_day("daily_totals")
         self.alerts = by_customer("alerts", key=["customer_id"])

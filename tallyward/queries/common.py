@@ -24,18 +24,22 @@ RUN_TIME = datetime(2024, 10, 2)
 
 
 def load_silver(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cleaned rows, one per delivered version of a payment."""
     return read_extract(spark, data_dir, "silver_transactions")
 
 
 def load_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The records as they were loaded from files."""
     return read_extract(spark, data_dir, "bronze_transactions")
 
 
 def load_facts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per payment, computed on demand from silver."""
     return build_facts(load_silver(spark, data_dir))
 
 
 def load_store(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The served features of every customer day, computed on demand from silver."""
     return served(load_facts(spark, data_dir))
 
 
@@ -44,17 +48,23 @@ def served(facts: DataFrame) -> DataFrame:
     return publish(compute_features(facts))
 
 
-def split_by_ingestion(silver: DataFrame, moment: datetime = FIRST_BUILD_TIME) -> tuple[DataFrame, DataFrame]:
-    """The rows that had been ingested before ``moment``, and the rest."""
-    early = F.col("ingested_at") < instant(moment)
-    return silver.where(early), silver.where(~early)
+def ingested_before(silver: DataFrame, moment: datetime = FIRST_BUILD_TIME) -> DataFrame:
+    """Silver as it stood at ``moment``."""
+    return silver.where(F.col("ingested_at") < instant(moment))
+
+
+def ingested_since(silver: DataFrame, moment: datetime = FIRST_BUILD_TIME) -> DataFrame:
+    """The rows that silver has gained from ``moment`` on."""
+    return silver.where(F.col("ingested_at") >= instant(moment))
 
 
 def fresh_warehouse(spark: SparkSession) -> Warehouse:
+    """A warehouse without tables, in the shared checkpoint folder."""
     return Warehouse(spark, Scratch(spark, "warehouse").path)
 
 
 def fresh_landing(spark: SparkSession) -> LandingZone:
+    """A landing zone without files, in the shared checkpoint folder."""
     return LandingZone(spark, Scratch(spark, "landing").path)
 
 

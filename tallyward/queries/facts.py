@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyward.operators.facts import build_facts, conflicting_versions, rejected_rows
 from tallyward.plans import facts, gold
-from tallyward.queries.common import fresh_warehouse, load_facts, load_silver, split_by_ingestion
+from tallyward.queries.common import fresh_warehouse, ingested_before, ingested_since, load_facts, load_silver
 from tallyward.schemas import SILVER_KEY
 
 # When the first of the two incremental fact runs takes place.
@@ -26,8 +26,8 @@ def transaction_fact(spark: SparkSession, data_dir: str) -> DataFrame:
 def transaction_fact_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fact table after a first build and two upserts by high-water mark; it equals a full build."""
     silver, warehouse = load_silver(spark, data_dir), fresh_warehouse(spark)
-    facts.refresh(split_by_ingestion(silver)[0], warehouse)
-    facts.merge_new(split_by_ingestion(silver, FIRST_MERGE_TIME)[0], warehouse)
+    facts.refresh(ingested_before(silver), warehouse)
+    facts.merge_new(ingested_before(silver, FIRST_MERGE_TIME), warehouse)
     facts.merge_new(silver, warehouse)
     return warehouse.fact.read()
 
@@ -55,7 +55,7 @@ def pair_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def pair_summary_lookback_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pair table after a 90-day refresh, which cuts the totals of recently active pairs to that span."""
     silver, warehouse = load_silver(spark, data_dir), fresh_warehouse(spark)
-    gold.refresh_pairs(build_facts(split_by_ingestion(silver)[0]), warehouse)
+    gold.refresh_pairs(build_facts(ingested_before(silver)), warehouse)
     gold.merge_recent_pairs(build_facts(silver), warehouse)
     return warehouse.pairs.read()
 
@@ -63,7 +63,6 @@ def pair_summary_lookback_merge(spark: SparkSession, data_dir: str) -> DataFrame
 def pair_summary_incremental_exact(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pair table after recomputing the pairs of a new batch; it equals a full build."""
     silver, warehouse = load_silver(spark, data_dir), fresh_warehouse(spark)
-    first, batch = map(build_facts, split_by_ingestion(silver))
-    gold.refresh_pairs(first, warehouse)
-    gold.update_pairs(build_facts(silver), batch, warehouse)
+    gold.refresh_pairs(build_facts(ingested_before(silver)), warehouse)
+    gold.update_pairs(build_facts(silver), build_facts(ingested_since(silver)), warehouse)
     return warehouse.pairs.read()

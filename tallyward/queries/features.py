@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyward.operators import asof
-from tallyward.operators.audits import compare_with_rebuild
+from tallyward.operators.audits import foresee_lookback_errors
 from tallyward.operators.facts import build_facts
 from tallyward.operators.features import aggregate_days, compute_features, stamp
 from tallyward.operators.rolling import Rolling, rolling_features, two_way_features
@@ -14,11 +14,12 @@ from tallyward.queries.common import (
     FIRST_BUILD_TIME,
     RUN_TIME,
     fresh_warehouse,
+    ingested_before,
+    ingested_since,
     load_facts,
     load_silver,
     load_store,
     served,
-    split_by_ingestion,
 )
 from tallyward.sources.datasets import read_extract
 
@@ -56,7 +57,7 @@ def customer_features_lookback_merge(
 ) -> DataFrame:
     """The feature table after a refresh that reads only the look-back, and so cuts windows at its start."""
     silver, warehouse = load_silver(spark, data_dir), fresh_warehouse(spark)
-    gold.refresh_features(build_facts(split_by_ingestion(silver)[0]), warehouse, FIRST_BUILD_TIME)
+    gold.refresh_features(build_facts(ingested_before(silver)), warehouse, FIRST_BUILD_TIME)
     gold.merge_recent_features(build_facts(silver), warehouse, RUN_TIME, lookback_days)
     return warehouse.features.read()
 
@@ -64,16 +65,15 @@ def customer_features_lookback_merge(
 def customer_features_incremental_exact(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feature table after recomputing what a new batch affects; its features equal a full build's."""
     silver, warehouse = load_silver(spark, data_dir), fresh_warehouse(spark)
-    first, batch = map(build_facts, split_by_ingestion(silver))
-    gold.refresh_features(first, warehouse, FIRST_BUILD_TIME)
-    gold.update_features(build_facts(silver), batch, warehouse, RUN_TIME)
+    gold.refresh_features(build_facts(ingested_before(silver)), warehouse, FIRST_BUILD_TIME)
+    gold.update_features(build_facts(silver), build_facts(ingested_since(silver)), warehouse, RUN_TIME)
     return warehouse.features.read()
 
 
 def lookback_error_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per day, how far the look-back refresh has left the feature table from a full build."""
-    stored = customer_features_lookback_merge(spark, data_dir)
-    return compare_with_rebuild(stored, compute_features(load_facts(spark, data_dir)))
+    """Per day, how far a look-back refresh leaves the feature table from a full build."""
+    silver = load_silver(spark, data_dir)
+    return foresee_lookback_errors(build_facts(ingested_before(silver)), build_facts(silver))
 
 
 def feature_store_publish(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -87,7 +87,7 @@ def feature_store_publish(spark: SparkSession, data_dir: str) -> DataFrame:
 def feature_store_lookback_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """The serving table after its last 90 days have been published anew from current features."""
     silver, warehouse = load_silver(spark, data_dir), fresh_warehouse(spark)
-    first = compute_features(build_facts(split_by_ingestion(silver)[0]))
+    first = compute_features(build_facts(ingested_before(silver)))
     gold.refresh_store(stamp(first, FIRST_BUILD_TIME), warehouse)
     gold.merge_recent_store(stamp(compute_features(build_facts(silver)), RUN_TIME), warehouse)
     return warehouse.store.read()
@@ -97,7 +97,7 @@ def feature_schema_evolution(spark: SparkSession, data_dir: str) -> DataFrame:
     """A feature table to which an incremental run has added a column without rebuilding its history."""
     silver, table = load_silver(spark, data_dir), fresh_warehouse(spark).features
     count, least = Rolling("tx_count_30d", "count", "amount", 30), Rolling("tx_amount_min_30d", "min", "amount", 30)
-    gold.merge_recent_rolling(build_facts(split_by_ingestion(silver)[0]), table, [count], version="1.0")
+    gold.refresh_rolling(build_facts(ingested_before(silver)), table, [count], version="1.0")
     gold.merge_recent_rolling(build_facts(silver), table, [count, least], version="1.1")
     return table.read()
 

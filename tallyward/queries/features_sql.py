@@ -22,7 +22,9 @@ _FIRST_BUILD_FEATURES = features_of(FIRST_BUILD_FACTS, FIRST_BUILD_TIME)
 
 
 def _over_payments(facts: str, *measures: tuple[str, int, str]) -> str:
-    columns = ", ".join(f"{aggregate} FILTER ({within_days(days)}) AS {name}_{days}d" for aggregate, days, name in measures)
+    columns = ", ".join(
+        f"{aggregate} FILTER ({within_days(days)}) AS {name}_{days}d" for aggregate, days, name in measures
+    )
     return f"""
     WITH facts AS ({facts})
     SELECT d.*, {columns}
@@ -35,7 +37,8 @@ DAILY_ACTIVITY = f"""
 SELECT {_KEY}, len(amounts) AS tx_count_1d, list_sum(amounts) AS tx_amount_sum_1d,
        list_avg(amounts) AS tx_amount_avg_1d, list_max(amounts) AS tx_amount_max_1d,
        list_min(amounts) AS tx_amount_min_1d, list_stddev_samp(amounts) AS tx_amount_std_1d,
-       list_unique(receivers)::BIGINT AS unique_counterparties_1d, list_unique(formats)::BIGINT AS unique_payment_formats_1d,
+       list_unique(receivers)::BIGINT AS unique_counterparties_1d,
+       list_unique(formats)::BIGINT AS unique_payment_formats_1d,
        list_unique(currencies)::BIGINT AS unique_payment_currencies_1d, exchanges AS cross_currency_tx_count_1d
 FROM (SELECT {_KEY}, list(amount) AS amounts, list(counterparty_id) AS receivers, list(payment_format) AS formats,
              list(payment_currency) AS currencies, count(nullif(payment_currency, receiving_currency)) AS exchanges

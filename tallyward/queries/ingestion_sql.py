@@ -41,7 +41,9 @@ FROM ({SPLIT_LINES}) WHERE line_no > 1 AND {IS_PAYMENT_FILE}
 
 
 def bronze_of(files: str) -> str:
-    return f"SELECT * EXCLUDE (file_path, line_text, defect) FROM ({PAYMENT_RECORDS}) WHERE defect IS NULL AND ({files})"
+    return f"""
+    SELECT * EXCLUDE (file_path, line_text, defect) FROM ({PAYMENT_RECORDS}) WHERE defect IS NULL AND ({files})
+    """
 
 
 def silver_of(files: str, run_time: str) -> str:
@@ -79,12 +81,14 @@ SILVER_CLEAN_OTHER_LAYOUTS = f"""
 WITH lines AS (SELECT * FROM ({SPLIT_LINES}) WHERE file_path LIKE 'feeds/%/%.csv'),
 headers AS (
     SELECT file_path, line_text AS header,
-           list_transform(plain, lambda name, i: if(len([n FOR n IN plain IF n = name]) > 1, name || (i - 1), name)) AS names
+           list_transform(plain, lambda name, i:
+               if(len([n FOR n IN plain IF n = name]) > 1, name || (i - 1), name)) AS names
     FROM (SELECT *, [replace(lower(name), ' ', '_') FOR name IN f] AS plain FROM lines WHERE line_no = 1)),
 records AS (
     SELECT DISTINCT split_part(file_path, '/', 2) AS feed, header, names,
            list_transform(names, lambda name, i: CASE
-               WHEN name IN ('amount', 'amount_paid', 'usd_amount', 'amount_received') THEN ({amount("f[i]")} + 0)::VARCHAR
+               WHEN name IN ('amount', 'amount_paid', 'usd_amount', 'amount_received')
+                   THEN ({amount("f[i]")} + 0)::VARCHAR
                WHEN name = 'is_laundering' THEN ({label("f[i]")})::VARCHAR ELSE f[i] END) AS v
     FROM lines JOIN headers USING (file_path) WHERE line_no > 1),
 roles AS (

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyward.operators import register, risk
 from tallyward.operators.facts import last_day
-from tallyward.operators.features import features_since
+from tallyward.operators.features import features_since, labelled_features
 from tallyward.operators.serving import publish
 from tallyward.queries.common import load_facts, load_store, served
 from tallyward.sources.datasets import read_extract
@@ -66,8 +66,7 @@ def alert_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def risk_score_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """How precisely and how completely each score threshold finds labelled laundering."""
-    facts = load_facts(spark, data_dir)
-    return risk.backtest(risk.score_days(served(facts)), facts)
+    return risk.backtest(labelled_features(load_facts(spark, data_dir)))
 
 
 def entity_risk_rollup(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,7 +7,8 @@ FROM feature_store_audit QUALIFY run_rank < 3
 
 RECENT_RUNS = f"""
 SELECT run_rank, run_ts, len(days) AS rows_touched, list_unique(customers)::BIGINT AS customers_touched,
-       list_min(days) AS min_feature_date, list_max(days) AS max_feature_date, list_unique(days)::BIGINT AS affected_days
+       list_min(days) AS min_feature_date, list_max(days) AS max_feature_date,
+       list_unique(days)::BIGINT AS affected_days
 FROM (SELECT run_rank, feature_created_at AS run_ts, list(customer_id) AS customers, list(feature_date) AS days
       FROM ({_RANKED_ROWS}) GROUP BY ALL)
 """

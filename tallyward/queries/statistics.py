@@ -7,7 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyward.operators import correlation, feature_quality
-from tallyward.operators.features import compute_features
+from tallyward.operators.features import labelled_features
 from tallyward.operators.models import behaviour, classifier
 from tallyward.queries.common import load_facts, load_store, served
 from tallyward.sources.scratch import Scratch
@@ -28,8 +28,7 @@ def feature_principal_components(spark: SparkSession, data_dir: str) -> DataFram
 
 def feature_selection_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each computed feature, whether it leaks, is constant, is redundant or needs a default."""
-    facts = load_facts(spark, data_dir)
-    return feature_quality.judge_features(compute_features(facts), facts)
+    return feature_quality.judge_features(labelled_features(load_facts(spark, data_dir)))
 
 
 def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:

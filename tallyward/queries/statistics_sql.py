@@ -58,6 +58,7 @@ shares AS (
            (count(*) FILTER (reached = bin) + 0.5) / (count(*) + 15.5) AS share
     FROM binned, range(31) AS bins(bin) GROUP BY ALL)
 SELECT p.feature, p.month_start, p.row_count, sum((p.share - q.share) * ln(p.share / q.share)) AS psi
-FROM shares p JOIN shares q ON p.feature = q.feature AND p.bin = q.bin AND p.month_start = q.month_start + INTERVAL 1 MONTH
+FROM shares p
+JOIN shares q ON p.feature = q.feature AND p.bin = q.bin AND p.month_start = q.month_start + INTERVAL 1 MONTH
 GROUP BY ALL
 """

@@ -25,8 +25,8 @@ def _runner(warehouse: Warehouse) -> Runner:
 
 def _replay_silver(spark: SparkSession, data_dir: str, job: StreamingJob) -> Warehouse:
     warehouse = fresh_warehouse(spark)
-    with Scratch(spark, "inbox") as inbox:
-        for stream in replay(load_silver(spark, data_dir), inbox.path):
+    with Scratch(spark, "replay") as folder:
+        for stream in replay(load_silver(spark, data_dir), folder):
             await_all(job(stream, warehouse, _runner(warehouse)))
     return warehouse
 

@@ -8,20 +8,22 @@ PAYMENT_HEADER = (
     "Amount Paid,Payment Currency,Payment Format,Is Laundering"
 )
 
-# The same fields as bronze names them. The header says "Account" twice, so names go by position.
-BRONZE_COLUMNS = (
-    "tx_time",
-    "from_bank",
-    "from_id",
-    "to_bank",
-    "to_id",
-    "amount_received",
-    "receiving_currency",
-    "amount_paid",
-    "payment_currency",
-    "payment_format",
-    LABEL,
-)
+# The same fields as bronze names and types them. The header says "Account" twice, so names go by position.
+# Ids and bank codes are text, because leading zeros tell them apart.
+BRONZE_SCHEMA = {
+    "tx_time": "string",
+    "from_bank": "string",
+    "from_id": "string",
+    "to_bank": "string",
+    "to_id": "string",
+    "amount_received": "double",
+    "receiving_currency": "string",
+    "amount_paid": "double",
+    "payment_currency": "string",
+    "payment_format": "string",
+    LABEL: "bigint",
+}
+BRONZE_COLUMNS = tuple(BRONZE_SCHEMA)
 
 # Silver calls the two accounts by their header name and position.
 SILVER_ACCOUNT_NAMES = {"from_id": "account2", "to_id": "account4"}

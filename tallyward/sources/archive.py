@@ -9,7 +9,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyward.sources.files import WorkFolder
-from tallyward.sources.landing import LandingZone
+from tallyward.sources.landing import LandingZone, is_blank
+
+# Readers take the first line with text for the header, so a file whose header is lost or blank gets this one.
+_NO_HEADER = "unnamed"
 
 
 def record_lines(archive: DataFrame) -> DataFrame:
@@ -25,7 +28,8 @@ def restore_files(archive: DataFrame, landing: LandingZone, lines_per_file: int
     """
     numbered = archive.withColumn("piece", F.expr(f"greatest(line_no - 2, 0) div {lines_per_file:d}"))
     pieces = numbered.select("file_path", "piece").distinct()
-    headers = archive.where("line_no = 1").join(pieces, "file_path")
+    stated = archive.where((F.col("line_no") == 1) & ~is_blank(F.col("line_text")))
+    headers = pieces.join(stated, "file_path", "left").fillna({"line_no": 1, "line_text": _NO_HEADER})
     lines = numbered.where("line_no > 1").unionByName(headers)
 
     staging = WorkFolder(archive.sparkSession, landing.folder.path, "_restoring")

@@ -49,6 +49,11 @@ def is_payment_file(file_path: Column) -> Column:
     return file_path.contains(PAYMENT_MARK) & file_path.endswith(CSV_ENDING)
 
 
+def is_blank(line: Column) -> Column:
+    """Whether Spark's CSV reader passes over a line, because it holds only spaces and control characters."""
+    return line.rlike(r"\A[\x00-\x20]*\z")
+
+
 def subfolder(file_path: Column, parent: str) -> Column:
     """The delivery date or feed name in a path under ``parent``; null for other paths."""
     return F.when(file_path.like(f"{parent}/%/%"), F.split_part(file_path, F.lit("/"), F.lit(2)))
@@ -138,5 +143,5 @@ class LandingZone:
         return rows.select(self._relative_path(), F.coalesce("malformed_line", "line_text").alias("line_text"))
 
     def _blank_lines(self, reader: DataFrameReader | DataStreamReader, location: str) -> DataFrame:
-        rows = reader.options(**_CSV_FILES).text(location).where(F.col("value").rlike(r"\A[\x00-\x20]+\z"))
+        rows = reader.options(**_CSV_FILES).text(location).where("value != ''").where(is_blank(F.col("value")))
         return rows.select(self._relative_path(), F.col("value").alias("line_text"))

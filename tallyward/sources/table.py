@@ -41,7 +41,7 @@ class Table:
     """A stored table and its layout.
 
     ``derived`` maps partition columns to the SQL expressions that compute them from a row. ``hidden``
-    names the partition columns that only serve the layout and that ``read`` leaves out.
+    names the columns that serve only the layout or later updates, and that ``read`` leaves out.
     """
 
     spark: SparkSession
@@ -75,7 +75,7 @@ class Table:
         """Make ``rows`` the whole table. They must not be read from it."""
         self._refuse_foreign_content()
         rows = self._with_layout(rows)
-        self._write(self._distributed(rows), "static")
+        self._write(rows, "static")
         self._record_schema(rows.schema)
 
     def overwrite_partitions(self, rows: DataFrame, scope: Column | None = None) -> None:
@@ -90,14 +90,14 @@ class Table:
             self.rewrite(rows, scope)
             return
         self.add_columns(rows.schema)
-        self._write(self._distributed(rows), "dynamic")
+        self._write(rows, "dynamic")
 
     def rewrite(self, rows: DataFrame, scope: Column | None = None) -> None:
         """Like ``overwrite_partitions``, for rows that are computed from the table itself."""
         rows = self._with_layout(rows)
         self.add_columns(rows.schema)
         update = WorkFolder(self.spark, f"{self.path}/_pending", "update")
-        self._distributed(rows).sortWithinPartitions(*self.partition_by).write.parquet(f"{update.path}/rows")
+        rows.write.parquet(f"{update.path}/rows")
         vacated = self._vacated_partitions(self._pending_rows(update, rows.schema), scope)
         update.write_text("ready.json", json.dumps({"schema": rows.schema.jsonValue(), "vacated": vacated}))
         self._finish(update)
@@ -165,17 +165,15 @@ class Table:
             rows.drop(*self.partition_by).limit(0).write.mode("overwrite").parquet(f"{self.path}/{partition}")
 
     def _write(self, rows: DataFrame, overwrite_mode: str) -> None:
-        order = [*self.partition_by, *self.cluster_by]
-        writer = (rows.sortWithinPartitions(*order) if order else rows).write.partitionBy(*self.partition_by)
-        writer.option("partitionOverwriteMode", overwrite_mode).mode("overwrite").parquet(self.path)
+        if self.cluster_by:
+            # Like ``repartition`` this brings the rows of a partition together, but it splits the large ones.
+            rows = rows.hint("rebalance", *self.partition_by).sortWithinPartitions(*self.partition_by, *self.cluster_by)
+        writer = rows.write.partitionBy(*self.partition_by).option("partitionOverwriteMode", overwrite_mode)
+        writer.mode("overwrite").parquet(self.path)
 
     def _with_layout(self, rows: DataFrame) -> DataFrame:
         return rows.withColumns({name: F.expr(formula) for name, formula in self.derived.items()})
 
-    def _distributed(self, rows: DataFrame) -> DataFrame:
-        """Bring each partition's rows together. Unlike ``repartition``, this splits the large ones."""
-        return rows.hint("rebalance", *self.partition_by) if self.cluster_by else rows
-
     def _newest(self, versions: DataFrame, order: Sequence[str]) -> DataFrame:
         newest_first = Window.partitionBy(*self.key).orderBy(*map(F.desc_nulls_last, order))
         ranked = versions.withColumn("_rank", F.row_number().over(newest_first))

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from tallyward.sources.files import escape_glob
+from tallyward.sources.files import Folder, escape_glob
 
 
 @dataclass(frozen=True)
@@ -51,16 +51,21 @@ def await_all(queries: Sequence[StreamingQuery], poll_seconds: float = 1.0) -> N
             query.stop()
 
 
-def replay(rows: DataFrame, inbox: str, waves: int = 3, order: str = "ingested_at") -> Iterator[DataFrame]:
-    """Deliver ``rows`` to a folder in waves of about equal size, in the order in which they once arrived.
+def replay(rows: DataFrame, folder: Folder, waves: int = 3, order: str = "ingested_at") -> Iterator[DataFrame]:
+    """Deliver ``rows`` in waves of about equal size, in the order in which they once arrived.
 
-    After each wave this yields the folder as a stream. Running a job to its end on each, with one
-    checkpoint, puts the job through as many stops and restarts as there are waves.
+    After each wave has landed in an inbox within ``folder``, this yields the inbox as a stream. Running a
+    job to its end on each, with one checkpoint, puts it through as many stops and restarts as there are waves.
     """
     arrival = F.unix_micros(order)
-    shares = [wave / waves for wave in range(1, waves + 1)]
-    ends = sorted(set(rows.agg(F.percentile_approx(arrival, shares)).first()[0] or []))[:-1]
+    shares = [wave / waves for wave in range(1, waves)]
+    ends = rows.agg(F.percentile_approx(arrival, shares)).first()[0] or []
     wave_number = sum(((arrival > end).cast("int") for end in ends), F.lit(0))
+    rows.withColumn("wave", wave_number).write.partitionBy("wave").parquet(f"{folder.path}/waiting")
+
+    folder.make("inbox")
+    reader = rows.sparkSession.readStream.schema(rows.schema).option("recursiveFileLookup", "true")
     for wave in range(len(ends) + 1):
-        rows.where(wave_number == wave).write.mode("append").parquet(inbox)
-        yield rows.sparkSession.readStream.schema(rows.schema).parquet(escape_glob(inbox))
+        if folder.exists(f"waiting/wave={wave}"):
+            folder.move(f"waiting/wave={wave}", folder, f"inbox/{wave}")
+        yield reader.parquet(escape_glob(f"{folder.path}/inbox"))

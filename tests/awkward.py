@@ -134,6 +134,7 @@ def _landing() -> list[dict]:
         "feeds/mixed/a.csv": ['ToID,FromID,"USD Amount",Note.1', "B,A,5,x", "B,A,5.0,x", "B,A,5,y", "B,,5,x"],
         "feeds/mixed/b.csv": ["from_id,to_id,usd_amount,AMOUNT PAID,Date Time", "A,B,1,2,2024-01-05", "A,B,1,0,"],
         "feeds/mixed/c.csv": ["from_id,amount", "A,5"],
+        "raw/headless_Trans.csv": ["", *sound(11, 3)],
         "feeds/other/a.csv": ['ToID,FromID,"USD Amount",Note.1', "B,A,5,x"],
     }
     return [

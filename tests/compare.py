@@ -53,5 +53,6 @@ def assert_matches_sql(frame: DataFrame, sql: str, data_dir: str) -> None:
     with duckdb_over(data_dir) as connection:
         expected = connection.sql(sql)
         types = [_SPARK_TYPES.get(str(kind), str(kind).lower()) for kind in expected.types]
-        assert frame.dtypes == list(zip(expected.columns, types)), f"{frame.dtypes}, expected {expected.columns} {types}"
+        columns = list(zip(expected.columns, types))
+        assert frame.dtypes == columns, f"found {frame.dtypes}, expected {columns}"
         assert_same_rows(frame, expected.fetchall())

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tallyward.operators.asof import with_prior_features
 from tallyward.operators.checks import Checks, ChecksFailed, require_checks, run_checks
 from tallyward.operators.facts import rejected_rows
-from tallyward.operators.features import affected_features, compute_features, features_since
+from tallyward.operators.features import WORKING_COLUMNS, affected_features, compute_features, features_since
 from tallyward.operators.numbering import number_rows
 from tallyward.operators.risk import behaviour_history
 from tallyward.operators.rolling import Rolling, rolling_features
@@ -77,11 +77,11 @@ def test_a_batch_changes_no_feature_row_beyond_the_affected_ones(spark, seed):
     stored = random_payments(seed, 90, "ABCDEFGHIJKL", range(0, 700, 3))
     resent = [row | {"payment_currency": "Ducat", "ingested_at": at(800)} for row in draw.sample(stored, 3)]
     batch = resent + random_payments(seed + 100, 10, "ABCDEFXY", range(700))
-    before, everything = compute_features(facts_of(spark, stored)), facts_of(spark, stored + batch)
+    before, everything = compute_features(facts_of(spark, stored), WORKING_COLUMNS), facts_of(spark, stored + batch)
 
     affected = rows_of(affected_features(everything, facts_of(spark, batch), before))
     merged = {row[:2]: row for row in rows_of(before) + affected}
-    assert_same_rows(list(merged.values()), compute_features(everything))
+    assert_same_rows(list(merged.values()), compute_features(everything, WORKING_COLUMNS))
     assert len(affected) < len(merged) / 2
 
 

@@ -89,7 +89,9 @@ def test_a_full_clean_reports_each_reason_and_writes_an_equal_copy(landing, land
     lines = [csv_line("A", "B", amount, at(0)) for amount in ("5", "5.00", "0", "n/a")]
     write_csv(landing_dir / "raw/a_Trans.csv", [*lines, csv_line("", "B", 5, at(0)), csv_line("A", "B", 6, "lost")])
     report = silver.clean(landing, warehouse, full_refresh=True)
-    assert report == silver.CleaningReport((), 6, duplicates=1, missing_field=2, not_positive=1, kept=2, kept_without_time=1)
+    assert report == silver.CleaningReport(
+        records_read=6, duplicates=1, missing_field=2, not_positive=1, kept=2, kept_without_time=1
+    )
     assert stored_amounts(warehouse.silver) == [5, 6]
     assert_same_rows(warehouse.silver_copy.read(), warehouse.silver.read())
 

@@ -89,7 +89,8 @@ def test_a_longer_trail_may_arrive_first(spark):
 
 
 def test_cliques_joined_by_one_payment_are_separate_communities(spark):
-    payments = [payment(a, b, n, at(0)) for clique in ("ABCD", "EFGH") for a, b in combinations(clique, 2) for n in (1, 2)]
+    links = [*combinations("ABCD", 2), *combinations("EFGH", 2)]
+    payments = [payment(a, b, amount, at(0)) for a, b in links for amount in (1, 2)]
     found = find_communities(facts_of(spark, [*payments, *chain("DE"), *chain("XY"), *chain("ZZ")]))
     assert_same_rows(found, [(member, group[0], len(group)) for group in ("ABCD", "EFGH", "XY") for member in group])
 
@@ -124,7 +125,8 @@ def test_cases_are_told_apart_by_shape_and_accounts_by_role(spark):
     assert {row.case_id: row.shape for row in found} == {f"{on(10 * n)}/a": shape for n, shape in enumerate(shapes)}
     roles = {(row.shape, row.account_id): row.role for row in found}
     assert [roles["chain", account] for account in "abd"] == ["source", "relay", "sink"]
-    assert [roles[shape, "c"] for shape in ("fan_out", "fan_in", "gather_scatter")] == ["distributor", "collector", "hub"]
+    middles = [roles[shape, "c"] for shape in ("fan_out", "fan_in", "gather_scatter")]
+    assert middles == ["distributor", "collector", "hub"]
 
 
 def test_an_unlabelled_link_of_a_labelled_chain_is_suspicious(spark):

@@ -12,6 +12,7 @@ from tallyward.operators.serving import latest_day
 from tallyward.plans import gold
 from tallyward.queries import features, patterns, quality, risk
 from tallyward.queries.common import load_store, served
+from tallyward.session import configure
 from tests.builders import RUN_TIME, at, facts_of, payment
 
 
@@ -65,7 +66,7 @@ def test_no_query_pairs_all_rows_or_leaves_the_jvm(spark, sample_data, plan_of,
 
 
 def test_the_payments_of_a_hot_customer_day_are_split_in_a_join(spark, plan_of):
-    session = spark.newSession()
+    session = configure(spark.newSession())
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     session.conf.set("spark.sql.shuffle.partitions", "16")
     session.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "16k")
@@ -74,8 +75,9 @@ def test_the_payments_of_a_hot_customer_day_are_split_in_a_join(spark, plan_of):
         "IF(id % 2 = 0, 'hot', string(id % 1000)) AS customer_id",
         *(f"string(id) AS {name}" for name in ("counterparty_id", "payment_currency", "receiving_currency")),
         *("'Wire' AS payment_format", "double(id) AS amount", "0L AS is_laundering"),
-        *("timestamp_seconds(id) AS event_time", "to_date(timestamp_seconds(id)) AS feature_date"),
+        *("timestamp_seconds(80000 + id) AS event_time", "to_date(event_time) AS feature_date"),
     )
     joined = training_set(facts, served(facts)).selectExpr("sum(amount)", "count(tx_count_7d)")
-    joined.collect()
+    ((_, with_history),) = joined.collect()
+    assert with_history == facts.where("feature_date = DATE '1970-01-02'").count() > 0
     assert "skew=true" in plan_of(joined)

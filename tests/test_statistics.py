@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from tallyward.operators import sketches
 from tallyward.operators.correlation import correlation_matrix
 from tallyward.operators.feature_quality import CORRELATED_FEATURES, judge_features
+from tallyward.operators.features import with_day_labels
 from tallyward.operators.models import behaviour, classifier
 from tallyward.operators.profiling import repeatable_sample
 from tallyward.operators.rolling import Rolling, rolling_features
@@ -50,7 +51,8 @@ def test_each_selection_rule_can_decide(spark):
     rows = [("A", on(n), n % 2, 7, n, 2 * n + 1, None if n % 3 else n % 4) for n in range(24)]
     columns = "customer_id string, feature_date date, a int, b int, c int, d int, e int"
     facts = facts_of(spark, [payment("A", "B", 1, at(n), is_laundering=n % 2) for n in range(24)])
-    report = judge_features(literal_table(spark, rows, columns), facts, list("abcde")).orderBy("feature")
+    labelled = with_day_labels(literal_table(spark, rows, columns), facts)
+    report = judge_features(labelled, list("abcde")).orderBy("feature")
     decisions = ["drop_leakage", "drop_constant", "keep", "drop_redundant", "coalesce"]
     assert [row.decision for row in report.collect()] == decisions
 
@@ -127,7 +129,8 @@ def test_model_inputs_do_not_change_with_later_payments(spark, awkward_data):
     facts = load_facts(spark, awkward_data)
     so_far = F.col("event_time") < F.lit(at(175, hours=12).isoformat()).cast("timestamp")
     early = facts.where(so_far)
-    assert_same_rows(classifier.model_inputs(facts, served(facts)).where(so_far), classifier.model_inputs(early, served(early)))
+    with_hindsight = classifier.model_inputs(facts, served(facts)).where(so_far)
+    assert_same_rows(with_hindsight, classifier.model_inputs(early, served(early)))
 
 
 @pytest.mark.parametrize(("past_label", "probability"), [(1, 1.0), (0, 0.0), (None, 0.0)])

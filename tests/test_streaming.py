@@ -92,7 +92,8 @@ def test_a_later_arrival_joins_two_bursts_and_closed_ones_leave_the_state(spark,
     assert rows_of(activity.read_bursts(warehouse, runner)) == burst
 
     feed(activity.detect_bursts, [payment("C", "B", 1, at(30))])
-    assert rows_of(spark.read.parquet(warehouse.bursts_path)) == rows_of(activity.read_bursts(warehouse, runner)) == burst
+    assert rows_of(spark.read.parquet(warehouse.bursts_path)) == burst
+    assert rows_of(activity.read_bursts(warehouse, runner)) == burst
     assert state_rows(spark, runner, "bursts") == [1, 1]
 
 
