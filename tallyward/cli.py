@@ -8,16 +8,21 @@ from collections.abc import Callable, Sequence
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tallyward.functions.clock import yesterday
+from tallyward.operators.asof import answer_lookups
+from tallyward.operators.audits import unloaded_dates
+from tallyward.operators.models import classifier
 from tallyward.operators.profiling import preview
 from tallyward.operators.risk import behaviour_history
-from tallyward.plans import bronze, medallion, silver
-from tallyward.plans.reports import REPORTS
+from tallyward.plans import bronze, gold, medallion, reports, silver
 from tallyward.plans.warehouse import LAYERS, MODEL_LAYERS, Warehouse
 from tallyward.queries.catalog import QUERIES
 from tallyward.schemas import SILVER_SCHEMA
 from tallyward.session import build_session
-from tallyward.sources.landing import LandingZone
+from tallyward.sources.datasets import literal_table
+from tallyward.sources.landing import DAILY_FOLDER, LandingZone
 from tallyward.streaming import activity, alerts, ingest
 from tallyward.streaming.runner import Runner, await_all
 
@@ -37,6 +42,8 @@ _OPTIONS = {
     "--run-time": {"type": datetime.fromisoformat, "help": "the UTC time to stamp rows with; now by default"},
     "--full-refresh": {"action": "store_true", "help": "replace the table with the history folder"},
     "--skip-manifest": {"action": "store_true", "help": "load a date even if the manifest lists it as done"},
+    "--since": {"required": True, "type": date.fromisoformat, "help": "the first day of the result"},
+    "--model": {"required": True, "help": "the folder of the saved classifier"},
     "--output": {"help": "a new folder to write the whole result to, as Parquet"},
     "--rows": {"type": int, "default": 50, "help": "how many rows to print"},
 }
@@ -75,8 +82,8 @@ def _clean_feeds(spark: SparkSession, args: Namespace) -> None:
 
 
 def _build_models(spark: SparkSession, args: Namespace) -> None:
-    """Build the four model tables from silver, in full or over a 90-day look-back."""
-    medallion.build_models(Warehouse(spark, args.warehouse), args.mode, args.run_time)
+    """Build the model tables from silver, in full or over a look-back."""
+    medallion.build_models(Warehouse(spark, args.warehouse), args.mode, args.run_time, args.models, args.lookback_days)
 
 
 def _rebuild_silver(spark: SparkSession, args: Namespace) -> None:
@@ -98,7 +105,40 @@ def _test(spark: SparkSession, args: Namespace) -> None:
 
 def _report(spark: SparkSession, args: Namespace) -> None:
     """Produce a monitoring report from the stored tables."""
-    _deliver(REPORTS[args.name](Warehouse(spark, args.warehouse)), args)
+    _deliver(reports.REPORTS[args.name](Warehouse(spark, args.warehouse)), args)
+
+
+def _dashboard(spark: SparkSession, args: Namespace) -> None:
+    """Write all the reports that analysts look at after a run."""
+    reports.export(Warehouse(spark, args.warehouse), args.output)
+
+
+def _pending(spark: SparkSession, args: Namespace) -> None:
+    """List the delivery dates that are still to be loaded, with their attempts and waiting files."""
+    paths = LandingZone(spark, args.landing).payment_files(DAILY_FOLDER)
+    files = literal_table(spark, [(path,) for path in paths], "file_path string")
+    attempts = Warehouse(spark, args.warehouse).manifest.read()
+    _deliver(unloaded_dates(attempts, files, args.since, args.until or yesterday()).orderBy("partition_date"), args)
+
+
+def _lookup(spark: SparkSession, args: Namespace) -> None:
+    """Answer scoring requests with each customer's last complete day of features."""
+    store = Warehouse(spark, args.warehouse).store.read()
+    _deliver(answer_lookups(spark.read.parquet(args.requests), store), args)
+
+
+def _train(spark: SparkSession, args: Namespace) -> None:
+    """Train the laundering classifier on the payments before a date, save it, and score the others."""
+    warehouse = Warehouse(spark, args.warehouse)
+    scoring = classifier.train_and_score(warehouse.fact.read(), warehouse.store.read(), args.since, args.model)
+    _deliver(scoring.payments, args)
+
+
+def _score(spark: SparkSession, args: Namespace) -> None:
+    """Score the payments from a date on with a saved classifier."""
+    warehouse = Warehouse(spark, args.warehouse)
+    inputs = classifier.model_inputs(warehouse.fact.read(F.col("feature_date") >= args.since), warehouse.store.read())
+    _deliver(classifier.score_payments(inputs, args.model), args)
 
 
 def _preview(spark: SparkSession, args: Namespace) -> None:
@@ -161,12 +201,28 @@ def build_parser() -> ArgumentParser:
     what.add_argument("--full-refresh", **_OPTIONS["--full-refresh"])
     what.add_argument("--dates", nargs="+", default=[], **_OPTIONS["--date"])
 
+    models = command("build-models", _build_models, "--warehouse", "--mode", "--run-time")
+    models.add_argument("--models", nargs="+", choices=MODEL_LAYERS, default=MODEL_LAYERS, help="all by default")
+    models.add_argument("--lookback-days", type=int, default=gold.LOOKBACK_DAYS, help="%(default)s by default")
+
+    pending = command("pending", _pending, *places, "--since", *result)
+    pending.add_argument("--until", type=date.fromisoformat, help="the last day of the result; yesterday by default")
+
+    report = command("report", _report, "--warehouse", *result)
+    report.add_argument("name", choices=reports.REPORTS, metavar="NAME", help=", ".join(reports.REPORTS))
+
+    dashboard = command("dashboard", _dashboard, "--warehouse")
+    dashboard.add_argument("--output", required=True, help="a new folder that gets one Parquet folder per report")
+
+    lookup = command("lookup", _lookup, "--warehouse", *result)
+    lookup.add_argument("--requests", required=True, help="Parquet rows of request_id, customer_id and requested_at")
+
     command("clean-feeds", _clean_feeds, "--landing", *result)
-    command("build-models", _build_models, "--warehouse", "--mode", "--run-time")
     command("rebuild-silver", _rebuild_silver, "--warehouse", "--run-time")
     command("backfill-times", _backfill_times, "--warehouse")
     command("test", _test, "--warehouse")
-    command("report", _report, "--warehouse", *result).add_argument("name", choices=REPORTS)
+    command("train", _train, "--warehouse", "--since", "--model", *result)
+    command("score", _score, "--warehouse", "--since", "--model", *result)
     command("preview", _preview, "--warehouse", "--rows").add_argument("layer", choices=LAYERS)
     command("customer", _customer, "--warehouse", *result).add_argument("customer_ids", nargs="+")
 

@@ -14,6 +14,12 @@ POINTS = {"velocity": 30, "cross_currency": 25, "outlier": 20, "concentration":
 FULL_VELOCITY = 10.0
 FULL_OUTLIER = 8.0
 
+# The ratios at which a monitoring rule names itself as the main reason for an alert.
+SPIKE_VELOCITY = 5
+SPIKE_CROSS_CURRENCY = 0.25
+LARGE_OUTLIER = 4
+CONCENTRATED = 0.15
+
 # The lowest score of each alert level.
 CRITICAL_SCORE = 85
 HIGH_SCORE = 70
@@ -24,16 +30,20 @@ def _capped(strength: Column, missing: float = 0.0) -> Column:
     return F.least(F.coalesce(strength, F.lit(missing)), F.lit(1.0))
 
 
-def risk_points() -> dict[str, Column]:
-    """The unrounded points of each signal. A missing ratio earns none."""
-    strengths = {
+def signal_strengths() -> dict[str, Column]:
+    """The strength of each signal, from 0 to 1. A missing ratio gives 0."""
+    return {
         "velocity": _capped(F.col("velocity_spike_ratio_7d") / FULL_VELOCITY),
         "cross_currency": _capped(F.col("cross_currency_ratio_30d")),
         "outlier": _capped(F.col("amount_max_to_avg_ratio_7d") / FULL_OUTLIER),
         "concentration": 1.0 - _capped(F.col("counterparty_concentration_30d"), missing=1.0),
         "recent_share": _capped(F.try_divide(F.col("tx_count_7d") * 90.0, "tx_count_90d")),
     }
-    return {signal: strength * POINTS[signal] for signal, strength in strengths.items()}
+
+
+def risk_points() -> dict[str, Column]:
+    """The unrounded points of each signal."""
+    return {signal: strength * POINTS[signal] for signal, strength in signal_strengths().items()}
 
 
 def risk_score() -> Column:
@@ -53,11 +63,13 @@ def alert_level(score: Column) -> Column:
 
 def primary_signal() -> Column:
     """The first monitoring rule that the row meets, in the wording of the alert."""
-    spiking = at_least(F.col("velocity_spike_ratio_7d"), 5)
-    exchanging = at_least(F.col("cross_currency_ratio_30d"), 0.25)
+    spiking = at_least(F.col("velocity_spike_ratio_7d"), SPIKE_VELOCITY)
+    exchanging = at_least(F.col("cross_currency_ratio_30d"), SPIKE_CROSS_CURRENCY)
+    outlying = at_least(F.col("amount_max_to_avg_ratio_7d"), LARGE_OUTLIER)
+    concentrated = at_most(F.col("counterparty_concentration_30d"), CONCENTRATED)
     return (
         F.when(spiking & exchanging, "Velocity spike and cross-currency activity")
-        .when(at_least(F.col("amount_max_to_avg_ratio_7d"), 4), "Large transaction versus baseline")
-        .when(at_most(F.col("counterparty_concentration_30d"), 0.15), "Concentrated counterparty behaviour")
+        .when(outlying, "Large transaction versus baseline")
+        .when(concentrated, "Concentrated counterparty behaviour")
         .otherwise("Monitoring threshold exceeded")
     )

@@ -10,12 +10,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyward.functions.parsing import parse_time
+from tallyward.functions.text import strip
 from tallyward.operators.cleaning import Layout, tally_metrics, tally_records
 from tallyward.operators.facts import is_valid_row, last_day
 from tallyward.operators.features import LONGEST_WINDOW, compute_features
 from tallyward.operators.records import header_names, split_fields
 from tallyward.operators.repair import as_silver_fields
-from tallyward.schemas import FEATURE_KEY, LOAD_SUCCEEDED, PAYMENT_HEADER, SILVER_KEY
+from tallyward.schemas import FEATURE_KEY, LOAD_SUCCEEDED, PAIR_KEY, PAYMENT_HEADER, SILVER_KEY
 from tallyward.sources.landing import DAILY_FOLDER, is_payment_file, load_folder, subfolder
 
 # The sender and the amount column by which each layer is checked against its neighbours.
@@ -102,6 +103,41 @@ def arrival_delays(silver: DataFrame, lookback_days: int = LONGEST_WINDOW) -> Da
     )
 
 
+def volume_against_usual(facts: DataFrame, weeks: int = 4, factor: float = 1.5) -> DataFrame:
+    """Each day's payments against the median of the same weekday in the ``weeks`` before it.
+
+    A day is ``low`` or ``high`` if it is off by more than ``factor``. Days without any payment get a row
+    too, since they are the clearest sign of a lost delivery.
+    """
+    counts = facts.groupBy("feature_date").count()
+    # One row per day, so a single window partition is small.
+    gap_end = F.coalesce(F.date_sub(F.lead("feature_date").over(Window.orderBy("feature_date")), 1), "feature_date")
+    calendar = (
+        counts.withColumn("gap_end", gap_end)
+        .withColumn("day", F.explode(F.sequence("feature_date", "gap_end")))
+        .selectExpr("day AS feature_date", "IF(day = feature_date, count, 0) AS tx_count")
+    )
+    weeks_before = Window.partitionBy(F.weekday("feature_date")).orderBy("feature_date").rowsBetween(-weeks, -1)
+    count, usual = F.col("tx_count"), F.col("usual_count")
+    verdict = F.when(count * factor < usual, "low").when(count > usual * factor, "high").otherwise("normal")
+    return calendar.withColumn("usual_count", F.percentile(count, 0.5).over(weeks_before)).withColumn("volume", verdict)
+
+
+def id_variants(facts: DataFrame) -> DataFrame:
+    """Account ids that differ from a more common one only in case or padding, and so split its features."""
+    spellings = (
+        facts.select(F.explode(F.array(*PAIR_KEY)).alias("account_id"))
+        .groupBy("account_id")
+        .agg(F.count("*").alias("mentions"))
+        .withColumn("plain", F.upper(strip("account_id")))
+    )
+    commonest = F.min(F.struct(-F.col("mentions"), "account_id", "mentions"))
+    usual = spellings.groupBy("plain").agg(
+        commonest["account_id"].alias("usual_id"), commonest["mentions"].alias("usual_mentions")
+    )
+    return spellings.join(usual, "plain").where("account_id != usual_id").drop("plain")
+
+
 def reconcile(bronze: DataFrame, silver: DataFrame) -> DataFrame:
     """Per day, the distinct payments that both layers hold and those that only one of them does."""
 

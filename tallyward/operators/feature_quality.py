@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyward.operators.correlation import pairwise_moments
@@ -20,8 +20,13 @@ CORRELATED_FEATURES = tuple(
 
 DRIFT_FEATURES = ("tx_count_7d", "unique_counterparties_30d", "tx_amount_max_7d", "days_since_last_tx")
 
-# Bin 0 takes values below 1; each further bin is twice as wide as the one before, and the last is open.
 _DRIFT_BINS = 31
+
+# Ratios are binned too when features are set against the label, so those bins start far below 1.
+_EVIDENCE_BINS = 41
+_FINEST_BIN = 2**-10
+
+# Added to the rows of every bin, so that no share is 0.
 _PSEUDO_COUNT = 0.5
 
 
@@ -65,16 +70,38 @@ def judge_features(
     return evidence.withColumn("decision", decision)
 
 
+def _doubling_bin(value: Column, bins: int) -> Column:
+    """Bin 0 takes values below 1; each further bin is twice as wide as the one before, and the last is open.
+
+    The length in binary digits is exact at the edges of the bins, which a logarithm is not.
+    """
+    return F.when(value < 1, 0).otherwise(F.least(F.length(F.bin(F.floor(value))), F.lit(bins - 1))).alias("bin")
+
+
+def information_value(labelled: DataFrame, names: Sequence[str] = COMPUTED_FEATURES) -> DataFrame:
+    """How differently each feature is distributed on laundering days and on clean ones.
+
+    By the usual rule of thumb a value below 0.02 is useless and one above 0.3 is strong. Null counts as 0.
+    """
+    values = labelled.where(F.col(LABEL).isNotNull()).fillna(0).unpivot(LABEL, list(names), "feature", "value")
+    bins = values.groupBy("feature", _doubling_bin(F.col("value") / _FINEST_BIN, _EVIDENCE_BINS)).agg(
+        (F.sum(LABEL) + _PSEUDO_COUNT).alias("laundering"), (F.sum(1 - F.col(LABEL)) + _PSEUDO_COUNT).alias("clean")
+    )
+    all_bins = Window.partitionBy("feature")
+    shares = bins.withColumns({kind: F.col(kind) / F.sum(kind).over(all_bins) for kind in ("laundering", "clean")})
+    return shares.groupBy("feature").agg(
+        F.count("*").alias("bins"), F.expr("sum((laundering - clean) * ln(laundering / clean)) AS information_value")
+    )
+
+
 def monthly_drift(store: DataFrame, names: Sequence[str] = DRIFT_FEATURES) -> DataFrame:
     """The population stability index of each feature between each month and the one before it."""
     values = store.select(F.trunc("feature_date", "month").alias("month_start"), *names).unpivot(
         "month_start", list(names), "feature", "value"
     )
-    # The length in binary digits is exact at the edges of the bins, which a logarithm is not.
-    bin_number = F.expr(f"IF(value < 1, 0, least(length(bin(floor(value))), {_DRIFT_BINS - 1})) AS bin")
     months = (
         values.where("value IS NOT NULL")
-        .groupBy("feature", "month_start", bin_number)
+        .groupBy("feature", "month_start", _doubling_bin(F.col("value"), _DRIFT_BINS))
         .count()
         .groupBy("feature", "month_start")
         .agg(F.sum("count").alias("row_count"), F.expr("map_from_entries(collect_list((bin, count))) AS histogram"))

@@ -88,6 +88,29 @@ def find_fans(facts: DataFrame, min_accounts: int = 8) -> DataFrame:
     )
 
 
+def find_standing_orders(facts: DataFrame, min_days: int = 4, slack_days: int = 3) -> DataFrame:
+    """Amounts that one account pays to another at a steady rhythm, such as rent, and that explain away alerts.
+
+    The gaps between the days of payment may differ by ``slack_days``, as the lengths of months do.
+    """
+    order = [*PAIR_KEY, "amount"]
+    return (
+        facts.select(*order, "feature_date")
+        .distinct()
+        .withColumn("gap", days_since_previous(order))
+        .groupBy(*order)
+        .agg(
+            F.count("*").alias("payment_days"),
+            F.min("feature_date").alias("first_date"),
+            F.max("feature_date").alias("last_date"),
+            F.min("gap").alias("min_gap_days"),
+            F.max("gap").alias("max_gap_days"),
+        )
+        .where(F.col("payment_days") >= min_days)
+        .where(F.col("max_gap_days") - F.col("min_gap_days") <= slack_days)
+    )
+
+
 def summarise_corridors(facts: DataFrame) -> DataFrame:
     """The flow from each currency into each other one, per month and for ``ALL`` time."""
     corridor = ("payment_currency", "receiving_currency")

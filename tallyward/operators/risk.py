@@ -1,4 +1,4 @@
-"""Risk monitoring on the serving table: scores, alerts, their history and how well they work.
+"""Risk monitoring on the serving table: scores, alerts and their history.
 
 A ``snapshot`` is the serving rows of one day, usually those that ``serving.latest_day`` selects.
 """
@@ -17,7 +17,7 @@ from tallyward.functions.windows import by_day, days_since_previous
 from tallyward.operators.numbering import top_rows
 from tallyward.operators.register import holdings
 from tallyward.operators.serving import latest_per_customer
-from tallyward.schemas import FEATURE_KEY, LABEL
+from tallyward.schemas import FEATURE_KEY
 
 SCORE_COLUMNS = ("risk_score", "alert_level", "primary_signal")
 
@@ -145,32 +145,6 @@ def find_episodes(scores: DataFrame, threshold: float = scoring.HIGH_SCORE, max_
     )
 
 
-def backtest(labelled: DataFrame, step: int = 5) -> DataFrame:
-    """Precision and recall of alerting at each threshold from 0 to 100, over the feature rows with a label."""
-    histogram = (
-        labelled.where(F.col(LABEL).isNotNull())
-        .groupBy(F.floor(scoring.risk_score()).alias("points"))
-        .agg(F.sum(LABEL).alias("positives"), F.sum(1 - F.col(LABEL)).alias("negatives"))
-    )
-    # An empty bar makes every threshold appear even where nothing is labelled.
-    empty_bar = labelled.sparkSession.range(1).selectExpr("id AS points", "id AS positives", "id AS negatives")
-    return (
-        histogram.unionByName(empty_bar)
-        .selectExpr("*", f"explode(sequence(0, 100, {step:d})) AS threshold")
-        .groupBy("threshold")
-        .agg(
-            F.expr("sum(IF(points >= threshold, positives, 0)) AS true_alerts"),
-            F.expr("sum(IF(points >= threshold, negatives, 0)) AS false_alerts"),
-            F.expr("sum(IF(points >= threshold, 0, positives)) AS missed"),
-        )
-        .selectExpr(
-            "*",
-            "try_divide(true_alerts, true_alerts + false_alerts) AS alert_precision",
-            "try_divide(true_alerts, true_alerts + missed) AS alert_recall",
-        )
-    )
-
-
 def holder_risk(store: DataFrame, register: DataFrame) -> DataFrame:
     """Roll each account's latest score up to its holders in the account register."""
     latest = with_scores(latest_per_customer(store)).selectExpr("customer_id AS account_id", "risk_score")

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from tallyward.functions.numeric import sample_deviation
 from tallyward.functions.windows import by_day, days_since_previous, next_active_day, rolling, trailing_days
+from tallyward.schemas import FEATURE_KEY, PAIR_KEY
 
 AGGREGATES = ("count", "sum", "min", "max", "mean", "std", "distinct")
 
@@ -148,3 +149,25 @@ def two_way_features(facts: DataFrame, windows: Sequence[int] = (7, 30, 90), rat
         *(total(name, days).alias(f"{name}_{days}d") for days in windows for name in measures),
         ratio.alias(f"in_out_ratio_{ratio_days}d"),
     )
+
+
+def novelty_features(facts: DataFrame, days: int = 30) -> DataFrame:
+    """Per customer day, the accounts paid for the very first time, and the share of the money that they got."""
+    is_new = days_since_previous(PAIR_KEY).isNull()
+    daily = (
+        facts.groupBy(*PAIR_KEY, "feature_date")
+        .agg(F.sum("amount").alias("amount"))
+        .withColumn("new_amount", F.when(is_new, F.col("amount")))
+        .groupBy(*FEATURE_KEY)
+        .agg(
+            F.count("new_amount").alias("new_counterparties_1d"),
+            F.coalesce(F.sum("new_amount"), F.lit(0.0)).alias("new_amount"),
+            F.sum("amount").alias("amount"),
+        )
+    )
+    return daily.select(
+        *FEATURE_KEY,
+        "new_counterparties_1d",
+        rolling(F.sum, "new_counterparties_1d", days).alias(f"new_counterparties_{days}d"),
+        (rolling(F.sum, "new_amount", days) / rolling(F.sum, "amount", days)).alias(f"new_amount_share_{days}d"),
+    )

@@ -1,4 +1,4 @@
-"""What the two latest runs wrote to the serving table. A run is one value of ``feature_created_at``."""
+"""What runs wrote to the serving table, above all the latest two. A run is one value of ``feature_created_at``."""
 
 from __future__ import annotations
 
@@ -17,6 +17,7 @@ def _latest_runs(store: DataFrame) -> DataFrame:
 
 
 def _rows_of_latest_runs(store: DataFrame) -> DataFrame:
+    """The broadcast side has at most two rows."""
     return store.withColumnRenamed("feature_created_at", "run_ts").join(F.broadcast(_latest_runs(store)), "run_ts")
 
 
@@ -76,3 +77,13 @@ def largest_changes(store: DataFrame, count: int = 10) -> DataFrame:
     order = [F.abs("net_change").desc(), F.asc("feature_date")]
     ranked = top_rows(footprint_delta(store), order, count, "change_rank")
     return ranked.select("change_rank", "feature_date", "net_change")
+
+
+def freshness(store: DataFrame) -> DataFrame:
+    """Per feature day, how many runs its rows stem from and when the oldest and the newest of them ran."""
+    return store.groupBy("feature_date").agg(
+        F.count("*").alias("row_count"),
+        F.count_distinct("feature_created_at").alias("runs"),
+        F.min("feature_created_at").alias("oldest_run_ts"),
+        F.max("feature_created_at").alias("newest_run_ts"),
+    )

@@ -1,0 +1,79 @@
+"""Evidence on the risk score: what it finds, which signals move it, and how steady it is."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from tallyward.functions import scoring
+from tallyward.functions.numeric import at_least, at_most
+from tallyward.functions.windows import by_day
+from tallyward.schemas import FEATURE_KEY, LABEL
+
+
+def backtest(labelled: DataFrame, step: int = 5) -> DataFrame:
+    """Precision and recall of alerting at each threshold from 0 to 100, over the feature rows with a label."""
+    histogram = (
+        labelled.where(F.col(LABEL).isNotNull())
+        .groupBy(F.floor(scoring.risk_score()).alias("points"))
+        .agg(F.sum(LABEL).alias("positives"), F.sum(1 - F.col(LABEL)).alias("negatives"))
+    )
+    # An empty bar makes every threshold appear even where nothing is labelled.
+    empty_bar = labelled.sparkSession.range(1).selectExpr("id AS points", "id AS positives", "id AS negatives")
+    return (
+        histogram.unionByName(empty_bar)
+        .selectExpr("*", f"explode(sequence(0, 100, {step:d})) AS threshold")
+        .groupBy("threshold")
+        .agg(
+            F.expr("sum(IF(points >= threshold, positives, 0)) AS true_alerts"),
+            F.expr("sum(IF(points >= threshold, negatives, 0)) AS false_alerts"),
+            F.expr("sum(IF(points >= threshold, 0, positives)) AS missed"),
+        )
+        .selectExpr(
+            "*",
+            "try_divide(true_alerts, true_alerts + false_alerts) AS alert_precision",
+            "try_divide(true_alerts, true_alerts + missed) AS alert_recall",
+        )
+    )
+
+
+def signal_saturation(store: DataFrame) -> DataFrame:
+    """Per signal, its mean strength and the shares of customer days on which it is silent or at its cap.
+
+    A signal that is nearly always one or the other shifts all scores alike and tells no customer apart.
+    """
+    strengths = [strength.alias(signal) for signal, strength in scoring.signal_strengths().items()]
+    strength = F.col("strength")
+    return (
+        store.unpivot([], strengths, "signal", "strength")
+        .groupBy("signal")
+        .agg(
+            F.avg(strength).alias("mean_strength"),
+            F.avg(at_most(strength, 0).cast("int")).alias("silent_share"),
+            F.avg(at_least(strength, 1).cast("int")).alias("capped_share"),
+        )
+    )
+
+
+def level_transitions(scores: DataFrame) -> DataFrame:
+    """How often each alert level is followed by each other one on the customer's next active day."""
+    next_level = F.lead("alert_level").over(by_day())
+    return (
+        scores.select(F.col("alert_level").alias("from_level"), next_level.alias("to_level"))
+        .where("to_level IS NOT NULL")
+        .groupBy("from_level", "to_level")
+        .agg(F.count("*").alias("transitions"))
+        .withColumn("share", F.col("transitions") / F.sum("transitions").over(Window.partitionBy("from_level")))
+    )
+
+
+def restated_alerts(earlier: DataFrame, current: DataFrame, threshold: float = scoring.HIGH_SCORE) -> DataFrame:
+    """The customer days that alert in only one of two scorings of the same days, and their two scores."""
+    before = earlier.select(*FEATURE_KEY, F.col("risk_score").alias("earlier_score"))
+    after = current.select(*FEATURE_KEY, F.col("risk_score").alias("current_score"))
+    alerted, alerts = ((F.col(name) >= threshold).eqNullSafe(True) for name in ("earlier_score", "current_score"))
+    return (
+        before.join(after, list(FEATURE_KEY), "full")
+        .where(alerted != alerts)
+        .withColumn("change", F.when(alerts, "raised").otherwise("withdrawn"))
+    )

@@ -1,27 +1,53 @@
-"""The monitoring reports over the stored tables of a warehouse, by name."""
+"""The reports over the stored tables of a warehouse, by name."""
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
+from functools import partial
 
 from pyspark.sql import DataFrame
 
-from tallyward.operators import audits, correlation, feature_quality, profiling, risk, runs
+from tallyward.operators import (
+    audits,
+    correlation,
+    cycles,
+    facts,
+    feature_quality,
+    flows,
+    patterns,
+    profiling,
+    risk,
+    runs,
+    score_quality,
+    sketches,
+)
 from tallyward.operators.checks import run_checks
 from tallyward.operators.features import compute_features, with_day_labels
+from tallyward.operators.graph import cases, communities, components, exposure
+from tallyward.operators.models import behaviour
 from tallyward.operators.serving import latest_day
+from tallyward.plans.concurrency import run_together
 from tallyward.plans.warehouse import MODEL_LAYERS, Warehouse
 from tallyward.schemas import FACT_BUSINESS_COLUMNS, FEATURE_KEY
 
-_FUNNEL_LAYERS = ("fact", "features", "store")
+Report = Callable[[Warehouse], DataFrame]
 
-REPORTS: dict[str, Callable[[Warehouse], DataFrame]] = {
+
+def _history_of_suspects(warehouse: Warehouse) -> DataFrame:
+    store = warehouse.store.read()
+    return risk.behaviour_history(store, risk.suspect_ids(latest_day(store)))
+
+
+def _labelled_features(warehouse: Warehouse) -> DataFrame:
+    return with_day_labels(warehouse.features.read(), warehouse.fact.read())
+
+
+# What analysts look at after every run. All of these results are small.
+DASHBOARD: dict[str, Report] = {
     "top-accounts": lambda w: risk.most_suspicious(latest_day(w.store.read())),
+    "top-account-history": _history_of_suspects,
     "alert-summary": lambda w: risk.summarise_alerts(latest_day(w.store.read())),
     "alert-messages": lambda w: risk.word_alerts(latest_day(w.store.read())),
-    "alert-breakdown": lambda w: risk.explain_alerts(latest_day(w.store.read())),
-    "alert-episodes": lambda w: risk.find_episodes(risk.score_days(w.store.read())),
-    "backtest": lambda w: risk.backtest(with_day_labels(w.store.read(), w.fact.read())),
     "recent-runs": lambda w: runs.summarise_runs(w.store.read()),
     "run-comparison": lambda w: runs.compare_runs(w.store.read()),
     "run-footprint": lambda w: runs.footprint(w.store.read()),
@@ -29,20 +55,74 @@ REPORTS: dict[str, Callable[[Warehouse], DataFrame]] = {
     "run-top-changes": lambda w: runs.largest_changes(w.store.read()),
     "fact-stats": lambda w: profiling.describe_facts(w.fact.read()),
     "store-stats": lambda w: profiling.describe_store(w.store.read()),
-    "funnel": lambda w: profiling.funnel(w.read_layers(*_FUNNEL_LAYERS)),
+    "funnel": lambda w: profiling.funnel(w.read_layers("fact", "features", "store")),
     "columns": lambda w: profiling.list_columns(w.read_layers(*w.layers)),
-    "control-totals": lambda w: audits.control_totals(w.read_layers(*w.layers)),
-    "tests": lambda w: run_checks(w.read_layers("silver", *MODEL_LAYERS)),
     "null-rates": lambda w: profiling.null_rates(w.fact.read(), FACT_BUSINESS_COLUMNS),
+    "correlation": lambda w: correlation.correlation_matrix(w.store.read(), feature_quality.CORRELATED_FEATURES),
+}
+
+# Whether the loads are complete and the layers agree.
+DATA_QUALITY: dict[str, Report] = {
+    "tests": lambda w: run_checks(w.read_layers("silver", *MODEL_LAYERS)),
+    "control-totals": lambda w: audits.control_totals(w.read_layers(*w.layers)),
+    "quarantine": lambda w: w.bronze_quarantine.read(),
     "bronze-text": lambda w: profiling.profile_text(w.bronze.read()),
     "bronze-times": lambda w: profiling.profile_times(w.bronze.read()),
     "silver-times": lambda w: profiling.profile_times(w.silver.read()),
-    "quarantine": lambda w: w.bronze_quarantine.read(),
     "reconciliation": lambda w: audits.reconcile(w.bronze.read(), w.silver.read()),
     "late-arrivals": lambda w: audits.arrival_delays(w.silver.read()),
+    "rejects": lambda w: facts.rejected_rows(w.silver.read()),
+    "deliveries": lambda w: facts.number_deliveries(w.silver.read()),
+    "resend-conflicts": lambda w: facts.conflicting_versions(w.silver.read()),
+    "daily-volume": lambda w: audits.volume_against_usual(w.fact.read()),
+    "id-variants": lambda w: audits.id_variants(w.fact.read()),
+    "active-accounts": lambda w: sketches.estimate_active_accounts(w.fact.read()),
+    "heavy-accounts": lambda w: sketches.estimate_heavy_accounts(w.silver.read()),
+    "amount-percentiles": lambda w: sketches.estimate_amount_percentiles(w.fact.read()),
+}
+
+# Whether the features and the score can be relied on.
+MODEL_QUALITY: dict[str, Report] = {
     "lookback-errors": lambda w: audits.compare_with_rebuild(w.features.read(), compute_features(w.fact.read())),
+    "freshness": lambda w: runs.freshness(w.store.read()),
     "sample": lambda w: profiling.repeatable_sample(w.store.read(), FEATURE_KEY),
-    "correlation": lambda w: correlation.correlation_matrix(w.store.read(), feature_quality.CORRELATED_FEATURES),
-    "feature-selection": lambda w: feature_quality.judge_features(with_day_labels(w.features.read(), w.fact.read())),
     "drift": lambda w: feature_quality.monthly_drift(w.store.read()),
+    "feature-selection": lambda w: feature_quality.judge_features(_labelled_features(w)),
+    "information-value": lambda w: feature_quality.information_value(_labelled_features(w)),
+    "backtest": lambda w: score_quality.backtest(_labelled_features(w)),
+    "signal-saturation": lambda w: score_quality.signal_saturation(w.store.read()),
+    "level-transitions": lambda w: score_quality.level_transitions(risk.score_days(w.store.read())),
+}
+
+# Leads for investigators.
+INVESTIGATIONS: dict[str, Report] = {
+    "scores": lambda w: risk.score_days(w.store.read()),
+    "alert-breakdown": lambda w: risk.explain_alerts(latest_day(w.store.read())),
+    "alert-episodes": lambda w: risk.find_episodes(risk.score_days(w.store.read())),
+    "segments": lambda w: behaviour.segment_customers(w.store.read()),
+    "unusual-days": lambda w: patterns.find_unusual_days(w.fact.read()),
+    "structuring": lambda w: patterns.find_structuring(w.fact.read()),
+    "reactivations": lambda w: patterns.find_reactivations(w.fact.read()),
+    "fans": lambda w: patterns.find_fans(w.fact.read()),
+    "corridors": lambda w: patterns.summarise_corridors(w.fact.read()),
+    "standing-orders": lambda w: patterns.find_standing_orders(w.fact.read()),
+    "pass-through": lambda w: flows.find_pass_through(w.fact.read()),
+    "scatter-gather": lambda w: flows.find_scatter_gather(w.fact.read()),
+    "round-trips": lambda w: cycles.find_round_trips(w.fact.read()),
+    "networks": lambda w: components.find_networks(w.pairs.read()),
+    "communities": lambda w: communities.find_communities(w.fact.read()),
+    "exposure": lambda w: exposure.propagate_risk(w.fact.read()),
+    "funds-trace": lambda w: exposure.trace_funds(w.fact.read()),
+    "cases": lambda w: cases.assemble_cases(cases.suspicious_payments(w.fact.read())),
 }
+
+REPORTS = DASHBOARD | DATA_QUALITY | MODEL_QUALITY | INVESTIGATIONS
+
+
+def export(warehouse: Warehouse, folder: str, names: Iterable[str] = DASHBOARD) -> None:
+    """Write each report to a new Parquet folder of its name, for a dashboard or a notebook to read."""
+
+    def write(name: str) -> None:
+        REPORTS[name](warehouse).write.parquet(f"{folder}/{name}")
+
+    run_together(warehouse.spark, *(partial(write, name) for name in names))

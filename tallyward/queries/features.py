@@ -8,7 +8,7 @@ from tallyward.operators import asof
 from tallyward.operators.audits import foresee_lookback_errors
 from tallyward.operators.facts import build_facts
 from tallyward.operators.features import aggregate_days, compute_features, stamp
-from tallyward.operators.rolling import Rolling, rolling_features, two_way_features
+from tallyward.operators.rolling import Rolling, novelty_features, rolling_features, two_way_features
 from tallyward.plans import gold
 from tallyward.queries.common import (
     FIRST_BUILD_TIME,
@@ -117,6 +117,11 @@ def inbound_outbound_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return two_way_features(load_facts(spark, data_dir))
 
 
+def new_counterparty_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many accounts each customer has lately paid for the first time, and what share of the money went there."""
+    return novelty_features(load_facts(spark, data_dir))
+
+
 def labelled_facts_point_in_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each labelled payment with the features that its sender had before that day."""
     facts = load_facts(spark, data_dir)

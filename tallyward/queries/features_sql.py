@@ -104,6 +104,17 @@ _TWO_WAY_COLUMNS = ", ".join(
     for side in ("in", "out")
 )
 
+NEW_COUNTERPARTY_FEATURES = f"""
+WITH facts AS (
+    SELECT *, feature_date = min(feature_date) OVER (PARTITION BY customer_id, counterparty_id) AS is_new
+    FROM ({FACTS}))
+SELECT d.*, count(DISTINCT counterparty_id) FILTER (is_new AND {within_days(1)}) AS new_counterparties_1d,
+       count(DISTINCT counterparty_id) FILTER (is_new) AS new_counterparties_30d,
+       sum(if(is_new, amount, 0)) / sum(amount) AS new_amount_share_30d
+FROM (SELECT DISTINCT {_KEY} FROM facts) d
+JOIN facts e ON e.customer_id = d.customer_id AND {within_days(30)} GROUP BY ALL
+"""
+
 INBOUND_OUTBOUND_FEATURES = f"""
 WITH facts AS ({FACTS}),
 sides AS (SELECT customer_id AS account_id, feature_date, amount, 'out' AS side FROM facts

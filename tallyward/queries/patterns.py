@@ -28,6 +28,11 @@ def fan_in_fan_out(spark: SparkSession, data_dir: str) -> DataFrame:
     return patterns.find_fans(load_facts(spark, data_dir))
 
 
+def standing_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The amounts that one account pays to another at a steady rhythm."""
+    return patterns.find_standing_orders(load_facts(spark, data_dir))
+
+
 def currency_corridors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The flows between currencies by month, with the payments labelled as laundering."""
     return patterns.summarise_corridors(load_facts(spark, data_dir))

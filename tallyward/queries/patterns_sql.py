@@ -42,6 +42,16 @@ SELECT account_id, week_start, direction, count(DISTINCT other) AS other_account
 FROM sides GROUP BY ALL HAVING other_accounts >= 8
 """
 
+STANDING_ORDERS = f"""
+WITH series AS (
+    SELECT customer_id, counterparty_id, amount, list_sort(list(DISTINCT feature_date)) AS days
+    FROM ({FACTS}) GROUP BY ALL)
+SELECT customer_id, counterparty_id, amount, len(days) AS payment_days, days[1] AS first_date, days[-1] AS last_date,
+       list_min(gaps) AS min_gap_days, list_max(gaps) AS max_gap_days
+FROM (SELECT *, [days[i + 1] - days[i] FOR i IN range(1, len(days))] AS gaps FROM series)
+WHERE payment_days >= 4 AND max_gap_days <= min_gap_days + 3
+"""
+
 CURRENCY_CORRIDORS = f"""
 SELECT payment_currency, receiving_currency, ifnull(month, 'ALL') AS period, count(*) AS tx_count,
        count(DISTINCT customer_id) AS customers, sum(amount) AS total_amount,

@@ -111,3 +111,13 @@ def late_arrival_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def bronze_silver_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per day, the payments that bronze and silver share and those that only one of them holds."""
     return audits.reconcile(load_bronze(spark, data_dir), load_silver(spark, data_dir))
+
+
+def daily_volume_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each day's number of payments against what is usual for its weekday, to spot lost deliveries and surges."""
+    return audits.volume_against_usual(load_facts(spark, data_dir))
+
+
+def account_id_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The account ids that look like a misspelling of a more common one."""
+    return audits.id_variants(load_facts(spark, data_dir))

@@ -137,3 +137,27 @@ SELECT coalesce(b.tx_time, s.tx_time)::DATE AS tx_date, count(b.account2 || s.ac
        count(*) - count(s.account2) AS bronze_only, count(*) - count(b.account2) AS silver_only
 FROM bronze b FULL JOIN silver s USING (account2, account4, amount_received, tx_time) GROUP BY tx_date
 """
+
+DAILY_VOLUME_MONITOR = f"""
+WITH facts AS ({FACTS}),
+calendar AS (
+    SELECT unnest(generate_series(min(feature_date), max(feature_date), INTERVAL 1 DAY))::DATE AS feature_date
+    FROM facts),
+days AS (SELECT feature_date, count(amount) AS tx_count FROM calendar LEFT JOIN facts USING (feature_date) GROUP BY ALL)
+SELECT d.feature_date, d.tx_count, median(e.tx_count) AS usual_count,
+       CASE WHEN 3 * d.tx_count < 2 * usual_count THEN 'low'
+            WHEN 2 * d.tx_count > 3 * usual_count THEN 'high' ELSE 'normal' END AS volume
+FROM days d LEFT JOIN days e ON d.feature_date - e.feature_date IN (7, 14, 21, 28) GROUP BY d.feature_date, d.tx_count
+"""
+
+ACCOUNT_ID_VARIANTS = f"""
+WITH spellings AS (
+    SELECT account_id, count(*) AS mentions
+    FROM (SELECT unnest([customer_id, counterparty_id]) AS account_id FROM ({FACTS})) GROUP BY ALL)
+SELECT *, first_value(account_id) OVER alike AS usual_id, first_value(mentions) OVER alike AS usual_mentions
+FROM spellings
+WINDOW alike AS (
+    PARTITION BY upper(regexp_replace(account_id, '^{WHITE_SPACE_CLASS}+|{WHITE_SPACE_CLASS}+$', '', 'g'))
+    ORDER BY mentions DESC, account_id)
+QUALIFY account_id <> usual_id
+"""

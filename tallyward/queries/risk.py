@@ -2,15 +2,15 @@
 
 from __future__ import annotations
 
-from datetime import date
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyward.operators import register, risk
-from tallyward.operators.facts import last_day
+from tallyward.operators import register, risk, score_quality
+from tallyward.operators.facts import build_facts, last_day
 from tallyward.operators.features import features_since, labelled_features
 from tallyward.operators.serving import publish
-from tallyward.queries.common import load_facts, load_store, served
+from tallyward.queries.common import FIRST_BUILD_TIME, ingested_before, load_facts, load_silver, load_store, served
 from tallyward.sources.datasets import read_extract
 
 SNAPSHOT_DAY = date(2024, 8, 31)
@@ -66,7 +66,28 @@ def alert_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def risk_score_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """How precisely and how completely each score threshold finds labelled laundering."""
-    return risk.backtest(labelled_features(load_facts(spark, data_dir)))
+    return score_quality.backtest(labelled_features(load_facts(spark, data_dir)))
+
+
+def risk_signal_saturation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often each of the five signals is silent or at its cap, and so fails to tell customers apart."""
+    return score_quality.signal_saturation(load_store(spark, data_dir))
+
+
+def alert_level_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How customers move between alert levels from one active day to the next."""
+    return score_quality.level_transitions(risk_scores(spark, data_dir))
+
+
+def alert_restatements(spark: SparkSession, data_dir: str, since: datetime = FIRST_BUILD_TIME) -> DataFrame:
+    """The alerts on days before ``since`` that late and corrected payments have raised or withdrawn since then."""
+    silver = load_silver(spark, data_dir)
+
+    def past_scores(rows: DataFrame) -> DataFrame:
+        facts = build_facts(rows)
+        return risk.score_days(served(facts.where(facts.feature_date < since.date())))
+
+    return score_quality.restated_alerts(past_scores(ingested_before(silver, since)), past_scores(silver))
 
 
 def entity_risk_rollup(spark: SparkSession, data_dir: str) -> DataFrame:

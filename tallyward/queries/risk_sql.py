@@ -1,6 +1,6 @@
 """The risk queries in DuckDB SQL."""
 
-from tallyward.queries.common_sql import FACTS, SCORED_STORE, TRANSFERS, rounded
+from tallyward.queries.common_sql import FACTS, FIRST_BUILD_TIME, SCORED_STORE, STORE, TRANSFERS, rounded
 
 RISK_SCORES = f"SELECT customer_id, feature_date, risk_score, alert_level, primary_signal FROM ({SCORED_STORE})"
 
@@ -88,6 +88,34 @@ SELECT threshold::INT AS threshold, count(*) FILTER (positive AND risk_score >=
 FROM range(0, 101, 5) AS thresholds(threshold) LEFT JOIN labelled ON true GROUP BY thresholds.threshold
 """
 
+RISK_SIGNAL_SATURATION = f"""
+WITH ratios AS (
+    SELECT velocity_spike_ratio_7d / 10 AS velocity, cross_currency_ratio_30d AS cross_currency,
+           amount_max_to_avg_ratio_7d / 8 AS outlier, 1 - counterparty_concentration_30d AS concentration,
+           90 * tx_count_7d / tx_count_90d AS recent_share
+    FROM ({STORE}))
+SELECT signal, avg(least(ratio, 1)) AS mean_strength, count(*) FILTER (ratio <= 1e-9) / count(*) AS silent_share,
+       count(*) FILTER (ratio >= 1 - 1e-9) / count(*) AS capped_share
+FROM (UNPIVOT ratios ON COLUMNS(*) INTO NAME signal VALUE ratio) GROUP BY signal
+"""
+
+ALERT_LEVEL_TRANSITIONS = f"""
+WITH scores AS ({RISK_SCORES})
+SELECT a.alert_level AS from_level, b.alert_level AS to_level, count(*) AS transitions,
+       transitions / sum(transitions) OVER (PARTITION BY from_level) AS share
+FROM scores a ASOF JOIN scores b ON a.customer_id = b.customer_id AND a.feature_date < b.feature_date
+GROUP BY from_level, to_level
+"""
+
+ALERT_RESTATEMENTS = f"""
+WITH known AS (SELECT * FROM silver_transactions WHERE ingested_at < {FIRST_BUILD_TIME}),
+earlier AS (WITH silver_transactions AS (FROM known) {RISK_SCORES})
+SELECT customer_id, feature_date, earlier.risk_score AS earlier_score, later.risk_score AS current_score,
+       if(current_score >= 70, 'raised', 'withdrawn') AS change
+FROM ({RISK_SCORES}) later LEFT JOIN earlier USING (customer_id, feature_date)
+WHERE feature_date < {FIRST_BUILD_TIME} AND (ifnull(earlier_score, 0) >= 70) <> (current_score >= 70)
+"""
+
 ENTITY_RISK_ROLLUP = f"""
 SELECT entity_id, count(*) AS accounts, count(risk_score) AS scored_accounts,
        count(*) FILTER (risk_score >= 70) AS alert_accounts, max(risk_score) AS max_risk_score,

@@ -1,4 +1,4 @@
-"""What the two latest runs changed in the serving table."""
+"""What the latest runs changed in the serving table."""
 
 from __future__ import annotations
 
@@ -35,3 +35,8 @@ def run_footprint_delta(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_footprint_top_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten feature days that differ most between the two latest runs."""
     return runs.largest_changes(_audit_columns(spark, data_dir))
+
+
+def feature_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each feature day, how many runs its served rows stem from and how old those are."""
+    return runs.freshness(_audit_columns(spark, data_dir))

@@ -39,3 +39,9 @@ RUN_FOOTPRINT_TOP_CHANGES = f"""
 SELECT row_number() OVER (ORDER BY abs(net_change) DESC, feature_date)::INT AS change_rank, feature_date, net_change
 FROM ({RUN_FOOTPRINT_DELTA}) QUALIFY change_rank <= 10
 """
+
+FEATURE_FRESHNESS = """
+SELECT feature_date, len(stamps) AS row_count, list_unique(stamps)::BIGINT AS runs,
+       stamps[1] AS oldest_run_ts, stamps[-1] AS newest_run_ts
+FROM (SELECT feature_date, list_sort(list(feature_created_at)) AS stamps FROM feature_store_audit GROUP BY ALL)
+"""

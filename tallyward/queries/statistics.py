@@ -31,6 +31,11 @@ def feature_selection_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return feature_quality.judge_features(labelled_features(load_facts(spark, data_dir)))
 
 
+def feature_information_value(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well each computed feature alone tells laundering days from clean ones."""
+    return feature_quality.information_value(labelled_features(load_facts(spark, data_dir)))
+
+
 def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much the distributions of four served features shift from month to month."""
     return feature_quality.monthly_drift(load_store(spark, data_dir))

@@ -46,6 +46,21 @@ FROM (SELECT feature_a AS feature, any_value(null_rate) AS null_rate, any_value(
       WHERE feature_a <> 'flag' GROUP BY feature_a)
 """
 
+FEATURE_INFORMATION_VALUE = f"""
+WITH labels AS (
+    SELECT customer_id, feature_date, bool_or(is_laundering = 1) AS positive
+    FROM ({FACTS}) WHERE is_laundering IN (0, 1) GROUP BY ALL),
+bins AS (
+    SELECT feature, len([edge FOR edge IN range(-10, 30) IF value >= 2 ** edge]) AS bin,
+           count(*) FILTER (positive) + 0.5::DOUBLE AS bad, count(*) FILTER (NOT positive) + 0.5::DOUBLE AS good
+    FROM ({_one_row_per_value(FEATURES, "[0-9]d$|^days_since")}) JOIN labels USING (customer_id, feature_date)
+    GROUP BY ALL),
+shares AS (
+    SELECT feature, bad / sum(bad) OVER same AS p, good / sum(good) OVER same AS q
+    FROM bins WINDOW same AS (PARTITION BY feature))
+SELECT feature, count(*) AS bins, sum((p - q) * (ln(p) - ln(q))) AS information_value FROM shares GROUP BY feature
+"""
+
 _DRIFTING = "^(tx_count_7d|unique_counterparties_30d|tx_amount_max_7d|days_since_last_tx)$"
 
 FEATURE_DRIFT = f"""

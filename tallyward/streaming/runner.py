@@ -63,9 +63,10 @@ def replay(rows: DataFrame, folder: Folder, waves: int = 3, order: str = "ingest
     wave_number = sum(((arrival > end).cast("int") for end in ends), F.lit(0))
     rows.withColumn("wave", wave_number).write.partitionBy("wave").parquet(f"{folder.path}/waiting")
 
-    folder.make("inbox")
     reader = rows.sparkSession.readStream.schema(rows.schema).option("recursiveFileLookup", "true")
     for wave in range(len(ends) + 1):
         if folder.exists(f"waiting/wave={wave}"):
             folder.move(f"waiting/wave={wave}", folder, f"inbox/{wave}")
+        else:
+            rows.limit(0).write.parquet(f"{folder.path}/inbox/{wave}")
         yield reader.parquet(escape_glob(f"{folder.path}/inbox"))

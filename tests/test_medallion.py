@@ -12,13 +12,14 @@ from tallyward.operators.facts import build_facts
 from tallyward.operators.features import compute_features
 from tallyward.operators.pairs import summarise_pairs
 from tallyward.operators.serving import publish
-from tallyward.plans import facts, gold, medallion
-from tallyward.plans.reports import REPORTS
+from tallyward.plans import facts, gold, medallion, silver
+from tallyward.plans.reports import DASHBOARD, REPORTS
 from tallyward.plans.warehouse import Warehouse
 from tallyward.schemas import FEATURE_METADATA
+from tallyward.sources.datasets import literal_table
 from tallyward.sources.landing import NoPaymentFiles
 from tallyward.sources.manifest import Manifest
-from tests.builders import at, csv_line, data_files, on, payment, silver_of, write_csv
+from tests.builders import at, csv_line, data_files, on, payment, random_payments, silver_of, write_csv
 from tests.compare import assert_same_rows, rows_of
 
 DAY = on(201)
@@ -119,10 +120,50 @@ def test_a_lookback_build_misses_late_rows_and_the_audit_says_so(operated):
 @pytest.mark.parametrize("name", REPORTS)
 def test_every_report_runs_on_stored_tables(spark, operated, tmp_path, name):
     cli.main(["report", name, "--warehouse", operated.root, "--output", str(tmp_path / "report")])
-    calm = ("alert-messages", "alert-breakdown", "alert-episodes", "quarantine", "sample")
+    calm = {
+        *("alert-messages", "alert-breakdown", "alert-episodes", "quarantine", "sample", "id-variants"),
+        *("unusual-days", "structuring", "fans", "corridors", "standing-orders"),
+        *("pass-through", "scatter-gather", "round-trips"),
+    }
     assert bool(rows_of(spark.read.parquet(str(tmp_path / "report")))) == (name not in calm)
 
 
+def test_the_dashboard_gets_a_folder_per_report(spark, operated, tmp_path):
+    cli.main(["dashboard", "--warehouse", operated.root, "--output", str(tmp_path)])
+    assert {path.name for path in tmp_path.iterdir()} == set(DASHBOARD)
+    assert_same_rows(spark.read.parquet(str(tmp_path / "top-accounts")), DASHBOARD["top-accounts"](operated))
+
+
+def test_pending_dates_are_listed_with_their_files(spark, operated, landing_dir, tmp_path):
+    write_csv(landing_dir / f"partitions/{on(202)}/day_Trans.csv", DELIVERY)
+    places = ["--landing", str(landing_dir), "--warehouse", operated.root, "--output", str(tmp_path / "pending")]
+    cli.main(["pending", *places, "--since", str(on(200)), "--until", str(on(202))])
+    assert_same_rows(spark.read.parquet(str(tmp_path / "pending")), [(on(200), 0, None, 0), (on(202), 0, None, 1)])
+
+
+def test_scoring_requests_are_answered_from_the_serving_table(spark, operated, tmp_path):
+    asked, answered = str(tmp_path / "asked"), str(tmp_path / "answered")
+    requests = [(1, "C", at(11)), (2, "C", at(10, hours=23))]
+    literal_table(spark, requests, "request_id bigint, customer_id string, requested_at timestamp").write.parquet(asked)
+    cli.main(["lookup", "--warehouse", operated.root, "--requests", asked, "--output", answered])
+    assert_same_rows(spark.read.parquet(answered).select("request_id", "features_as_of"), [(1, on(10)), (2, None)])
+
+
+def test_a_saved_classifier_scores_as_it_did_after_training(spark, warehouse, tmp_path):
+    payments = random_payments(0, 600, "ABCDEFGH", range(6))
+    labelled = [row | {"is_laundering": int(row["amount_paid"] >= 9_000)} for row in payments]
+    silver.adopt(silver_of(spark, labelled), warehouse)
+    medallion.build_models(warehouse, "full-refresh", models=["fact", "features", "store"])
+    assert not warehouse.pairs.exists()
+
+    options = ["--warehouse", warehouse.root, "--since", str(on(4)), "--model", str(tmp_path / "model")]
+    for command in "train", "score":
+        cli.main([command, *options, "--output", str(tmp_path / command)])
+    scored = spark.read.parquet(str(tmp_path / "score"))
+    assert_same_rows(scored, spark.read.parquet(str(tmp_path / "train")))
+    assert scored.select("probability").distinct().count() > 1
+
+
 def test_previews_and_customer_histories_are_printed(operated, capsys):
     cli.main(["preview", "pairs", "--warehouse", operated.root, "--rows", "1"])
     assert "|E " in capsys.readouterr().out

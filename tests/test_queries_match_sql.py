@@ -20,7 +20,7 @@ _SAME_RESULT = {
 }
 
 # These are tested by their properties, or against numpy, in the tests of their operators.
-_WITHOUT_SQL = {
+WITHOUT_SQL = {
     *("feature_sample", "feature_principal_components", "customer_day_anomalies", "behaviour_segments"),
     *("laundering_classifier", "account_communities", "layering_cases"),
     *("rolling_distinct_approx", "distinct_accounts_approx", "amount_quantiles_approx", "heavy_accounts_approx"),
@@ -36,11 +36,11 @@ CASES = [
     (name, data)
     for name in QUERIES
     for data in ("sample_data", "awkward_data", "empty_data")
-    if name not in _WITHOUT_SQL and not (data == "empty_data" and name in _NEED_FILES)
+    if name not in WITHOUT_SQL and not (data == "empty_data" and name in _NEED_FILES)
 ]
 
 
-def _statement(name: str) -> str:
+def statement_of(name: str) -> str:
     return _SAME_RESULT.get(name) or getattr(importlib.import_module(f"{QUERIES[name].__module__}_sql"), name.upper())
 
 
@@ -49,7 +49,7 @@ def comparisons(request, spark) -> Iterator[dict[tuple[str, str], Future]]:
     """Runs the selected cases side by side, since a single small query leaves most cores idle."""
 
     def compare(name: str, data_dir: str) -> None:
-        assert_matches_sql(QUERIES[name](spark, data_dir), _statement(name), data_dir)
+        assert_matches_sql(QUERIES[name](spark, data_dir), statement_of(name), data_dir)
 
     selected = [item.callspec.params for item in request.session.items if item.function is test_query_matches_its_sql]
     pool = ThreadPoolExecutor(max_workers=5)
@@ -65,6 +65,6 @@ def test_query_matches_its_sql(comparisons, name, data):
     comparisons[name, data].result()
 
 
-@pytest.mark.parametrize("name", sorted(_WITHOUT_SQL))
+@pytest.mark.parametrize("name", sorted(WITHOUT_SQL))
 def test_query_without_sql_gives_no_rows_for_no_input(spark, empty_data, name):
     assert QUERIES[name](spark, empty_data).collect() == []
