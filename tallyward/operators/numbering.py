@@ -18,10 +18,20 @@ def number_rows(
 ) -> DataFrame:
     """Add ``row_num``, counting from 1 within each group, and leave out the first ``skip`` rows of each.
 
-    A plain ``row_number`` would send all copies of a row to one task. Here they are counted before the
-    shuffle, only distinct rows are sorted, and the copies are written out again in blocks that spread
-    over all tasks.
+    A plain ``row_number`` sends each group to one task, so it is used only once a count has shown that none
+    exceeds ``block_size``. That count shuffles a hash per row, where the other way shuffles whole rows thrice.
     """
+    sizes = rows.groupBy(F.xxhash64(*group)).count()
+    if sizes.where(F.col("count") > block_size).count():
+        return _number_copies_in_blocks(rows, group, order, skip, block_size)
+    number = F.row_number().over(Window.partitionBy(*group).orderBy(*order))
+    return rows.withColumn("row_num", number.cast("bigint")).where(F.col("row_num") > skip)
+
+
+def _number_copies_in_blocks(
+    rows: DataFrame, group: Sequence[str], order: Sequence[Column], skip: int, block_size: int
+) -> DataFrame:
+    """Count copies before the shuffle, sort only distinct rows, and write the copies out again on all tasks."""
     so_far = Window.partitionBy(*group).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     spans = (
         rows.groupBy(*rows.columns)

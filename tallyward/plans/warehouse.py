@@ -61,10 +61,10 @@ class Warehouse:
         self.pairs = by_customer("pairs", key=PAIR_KEY)
         self.features = by_day("features", hidden=WORKING_COLUMNS)
         self.store = by_day("store")
-        self.daily_totals = by_day("daily_totals")
         self.alerts = by_customer("alerts", key=["customer_id"])
-        # Structured Streaming manages these folders.
+        # Streaming jobs append to these folders.
         self.checkpoints_path = f"{root}/checkpoints"
+        self.daily_totals_path = f"{root}/daily_totals"
         self.late_rows_path = f"{root}/late_rows"
         self.bursts_path = f"{root}/bursts"
 

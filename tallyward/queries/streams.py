@@ -49,7 +49,7 @@ def stream_fact_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_daily_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each customer's daily totals of the payments that arrived within 72 hours."""
-    return _replay_silver(spark, data_dir, activity.maintain_daily_totals).daily_totals.read()
+    return activity.read_daily_totals(_replay_silver(spark, data_dir, activity.maintain_daily_totals))
 
 
 def stream_risk_alerts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,6 +14,8 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "8k",
     # Unlike INT96, this type has Parquet statistics, so high-water-mark filters skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # Each task merges its own payments into bursts first, so a busy customer reaches the shuffle as few rows.
+    "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
 }
 
 # Spark's defaults for these are sized for a cluster; on one machine they follow the number of cores.

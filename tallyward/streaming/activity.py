@@ -7,8 +7,10 @@ timely row, and serves only to release the state of what can no longer change.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from datetime import timedelta
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -16,7 +18,8 @@ from pyspark.sql.streaming import StreamingQuery
 from tallyward.functions.clock import micros
 from tallyward.operators.facts import is_valid_row, payment_versions
 from tallyward.plans.warehouse import Warehouse
-from tallyward.schemas import PAYMENT_KEY
+from tallyward.schemas import FEATURE_KEY, PAYMENT_KEY
+from tallyward.sources.files import escape_glob
 from tallyward.streaming.runner import Runner
 
 MAX_DELAY = timedelta(hours=72)
@@ -35,7 +38,21 @@ def is_timely(max_delay: timedelta = MAX_DELAY) -> Column:
 def timely_payments(silver: DataFrame, max_delay: timedelta = MAX_DELAY) -> DataFrame:
     """The valid, timely payments of a stream, each once."""
     payments = payment_versions(silver.where(is_timely(max_delay))).select(*PAYMENT_KEY)
-    return payments.withWatermark("event_time", _interval(max_delay + _WATERMARK_MARGIN)).dropDuplicates()
+    delay = _interval(max_delay + _WATERMARK_MARGIN)
+    return _without_nearby_copies(payments).withWatermark("event_time", delay).dropDuplicates()
+
+
+def _without_nearby_copies(rows: DataFrame) -> DataFrame:
+    """Collapse equal rows within each Arrow batch.
+
+    On a stream, ``dropDuplicates`` does nothing before its shuffle and would send all copies to one task.
+    """
+
+    def collapse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from pa.table(batch).group_by(batch.column_names, use_threads=False).aggregate([]).to_batches()
+
+    return rows.mapInArrow(collapse, rows.schema)
 
 
 def _interval(span: timedelta) -> str:
@@ -45,24 +62,50 @@ def _interval(span: timedelta) -> str:
 def maintain_daily_totals(
     silver: DataFrame, warehouse: Warehouse, runner: Runner, max_delay: timedelta = MAX_DELAY
 ) -> list[StreamingQuery]:
-    """Keep each customer's daily totals current, open days included, and set untimely rows aside."""
-    measures = {"sum": F.sum, "avg": F.avg, "min": F.min, "max": F.max}
+    """Log each customer's daily totals whenever they change, open days included, and set untimely rows aside.
+
+    A batch appends only the totals that it changed. Merging them into a table would rewrite all open days
+    every time.
+    """
     totals = (
         timely_payments(silver, max_delay)
         .groupBy("customer_id", F.window("event_time", "1 day").alias("feature_date"))
         .agg(
-            F.count("*").alias("tx_count_1d"),
-            *(measure("amount").alias(f"tx_amount_{name}_1d") for name, measure in measures.items()),
+            F.count("*").alias("payments"),
+            F.sum("amount").alias("total"),
+            F.min("amount").alias("least"),
+            F.max("amount").alias("greatest"),
         )
         .withColumn("feature_date", F.to_date("feature_date.start"))
     )
+
+    def log_changes(changed: DataFrame, _: int) -> None:
+        changed.write.mode("append").parquet(warehouse.daily_totals_path)
+
     untimely = silver.where(is_valid_row() & ~is_timely(max_delay))
     return [
-        runner.for_each_batch("daily_totals", totals, lambda rows, _: warehouse.daily_totals.merge(rows), "update"),
+        runner.for_each_batch("daily_totals", totals, log_changes, mode="update"),
         runner.to_parquet("late_rows", untimely, warehouse.late_rows_path),
     ]
 
 
+def read_daily_totals(warehouse: Warehouse) -> DataFrame:
+    """The current totals of each customer day in the log of ``maintain_daily_totals``.
+
+    A day only ever gains payments, so its entry with the most is the newest, and a batch that was logged
+    twice does no harm.
+    """
+    payments, total = F.max("payments"), F.max_by("total", "payments")
+    entries = warehouse.spark.read.parquet(escape_glob(warehouse.daily_totals_path))
+    return entries.groupBy(*FEATURE_KEY).agg(
+        payments.alias("tx_count_1d"),
+        total.alias("tx_amount_sum_1d"),
+        (total / payments).alias("tx_amount_avg_1d"),
+        F.min("least").alias("tx_amount_min_1d"),
+        F.max("greatest").alias("tx_amount_max_1d"),
+    )
+
+
 def detect_bursts(
     silver: DataFrame,
     warehouse: Warehouse,
@@ -72,8 +115,6 @@ def detect_bursts(
     max_delay: timedelta = MAX_DELAY,
 ) -> list[StreamingQuery]:
     """Write out each run of payments at most ``gap`` apart as soon as no timely payment can extend it."""
-    # Each task merges its own payments into runs first, so a busy customer reaches the shuffle as few rows.
-    silver.sparkSession.conf.set("spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition", "true")
     runs = (
         timely_payments(silver, max_delay)
         .groupBy("customer_id", F.session_window("event_time", _interval(gap)))
@@ -92,7 +133,7 @@ def read_bursts(
     spark = warehouse.spark
     state = spark.read.format("statestore").load(runner.checkpoint(_BURST_QUERY)).select("value.*")
     still_open = _as_bursts(state, gap, min_payments)
-    return spark.read.schema(still_open.schema).parquet(warehouse.bursts_path).unionByName(still_open)
+    return spark.read.schema(still_open.schema).parquet(escape_glob(warehouse.bursts_path)).unionByName(still_open)
 
 
 def _as_bursts(runs: DataFrame, gap: timedelta, min_payments: int) -> DataFrame:

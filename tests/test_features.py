@@ -38,9 +38,10 @@ def test_the_key_tells_the_closest_amounts_and_times_apart(spark):
     assert facts_of(spark, payments).select("transaction_key").distinct().count() == len(payments)
 
 
-def test_copies_are_numbered_without_gaps_across_blocks(spark):
+@pytest.mark.parametrize("block_size", [1, 3, 100])
+def test_copies_are_numbered_without_gaps_across_blocks(spark, block_size):
     rows = literal_table(spark, [("x", 2)] * 7 + [("x", 1)] * 3 + [(None, 1)] * 2, "name string, version int")
-    numbered = number_rows(rows, ["name"], [F.desc("version")], skip=1, block_size=3)
+    numbered = number_rows(rows, ["name"], [F.desc("version")], skip=1, block_size=block_size)
     assert_same_rows(numbered, [("x", 2 if number < 8 else 1, number) for number in range(2, 11)] + [(None, 1, 2)])
 
 

@@ -73,13 +73,31 @@ def test_daily_totals_drop_repeats_set_late_rows_aside_and_release_state(spark,
     untimely = [payment("A", "B", 4, at(0, seconds=-1), ingested_at=now), payment("A", "B", 5, at(99), ingested_at=now)]
     feed(activity.maintain_daily_totals, [*at_the_limit, *untimely, payment("D", "B", 9, at(30))])
 
-    totals = warehouse.daily_totals.read()
+    totals = activity.read_daily_totals(warehouse)
     assert totals.count() == 3
     assert rows_of(totals.where("customer_id = 'A'")) == [("A", on(0), 2, 4.0, 2.0, 1.0, 3.0)]
     assert_same_rows(spark.read.parquet(warehouse.late_rows_path), silver_of(spark, untimely))
     assert state_rows(spark, runner, "daily_totals") == [1, 1]
 
 
+def test_daily_totals_are_right_after_a_batch_was_logged_but_not_committed(warehouse, feed, monkeypatch):
+    start = Runner.for_each_batch
+
+    def stop_after_handling(runner, name, stream, handle, mode):
+        def handle_and_stop(rows, number):
+            handle(rows, number)
+            raise InterruptedError
+
+        return start(runner, name, stream, handle_and_stop, mode)
+
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
+        patch.setattr(Runner, "for_each_batch", stop_after_handling)
+        feed(activity.maintain_daily_totals, [payment("A", "B", 1, at(0)), payment("C", "B", 2, at(0))])
+    feed(activity.maintain_daily_totals, [payment("A", "B", 5, at(0, hours=1))])
+    expected = [("A", on(0), 2, 6.0, 3.0, 1.0, 5.0), ("C", on(0), 1, 2.0, 2.0, 2.0, 2.0)]
+    assert_same_rows(activity.read_daily_totals(warehouse), expected)
+
+
 def test_a_later_arrival_joins_two_bursts_and_closed_ones_leave_the_state(spark, warehouse, runner, feed):
     def paid(*minutes: int) -> list[dict]:
         return [payment("A", "B", 1, at(1, minutes=minute), ingested_at=at(2)) for minute in minutes]
