@@ -12,10 +12,10 @@ from pyspark.sql import functions as F
 
 from tallyward.functions.clock import yesterday
 from tallyward.operators.asof import answer_lookups
-from tallyward.operators.audits import unloaded_dates
 from tallyward.operators.models import classifier
-from tallyward.operators.profiling import preview
-from tallyward.operators.risk import behaviour_history
+from tallyward.operators.monitoring.risk import behaviour_history
+from tallyward.operators.quality.audits import unloaded_dates
+from tallyward.operators.quality.profiling import preview
 from tallyward.plans import bronze, gold, medallion, reports, silver
 from tallyward.plans.warehouse import LAYERS, MODEL_LAYERS, Warehouse
 from tallyward.queries.catalog import QUERIES

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from tallyward.functions.windows import by_day, days_since_previous
 from tallyward.operators.facts import transfers
-from tallyward.operators.flows import find_pass_through
 from tallyward.operators.graph.components import connected_components
+from tallyward.operators.monitoring.flows import find_pass_through
 from tallyward.schemas import LABEL, PAIR_KEY, PAYMENT_KEY
 from tallyward.sources.scratch import Scratch, materialize
 

@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 from tallyward.functions import scoring
 from tallyward.functions.numeric import round_half_up
 from tallyward.functions.windows import by_day, days_since_previous
+from tallyward.operators.monitoring.register import holdings
 from tallyward.operators.numbering import top_rows
-from tallyward.operators.register import holdings
 from tallyward.operators.serving import latest_per_customer
 from tallyward.schemas import FEATURE_KEY
 

@@ -8,8 +8,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyward.operators.correlation import pairwise_moments
 from tallyward.operators.features import COMPUTED_FEATURES
+from tallyward.operators.quality.correlation import pairwise_moments
 from tallyward.operators.serving import SERVED_FEATURES
 from tallyward.schemas import LABEL
 

@@ -7,24 +7,13 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
-from tallyward.operators import (
-    audits,
-    correlation,
-    cycles,
-    facts,
-    feature_quality,
-    flows,
-    patterns,
-    profiling,
-    risk,
-    runs,
-    score_quality,
-    sketches,
-)
-from tallyward.operators.checks import run_checks
+from tallyward.operators import facts
 from tallyward.operators.features import compute_features, with_day_labels
 from tallyward.operators.graph import cases, communities, components, exposure
 from tallyward.operators.models import behaviour
+from tallyward.operators.monitoring import cycles, flows, patterns, risk
+from tallyward.operators.quality import audits, correlation, feature_quality, profiling, runs, score_quality, sketches
+from tallyward.operators.quality.checks import run_checks
 from tallyward.operators.serving import latest_day
 from tallyward.plans.concurrency import run_together
 from tallyward.plans.warehouse import MODEL_LAYERS, Warehouse

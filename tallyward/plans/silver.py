@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tallyward.functions.clock import instant, now, yesterday
 from tallyward.operators import cleaning, repair
-from tallyward.operators.profiling import profile_times
+from tallyward.operators.quality.profiling import profile_times
 from tallyward.operators.records import header_names, split_fields
 from tallyward.plans.warehouse import Warehouse
 from tallyward.schemas import PAYMENT_HEADER, SILVER_FIELDS, SILVER_SCHEMA

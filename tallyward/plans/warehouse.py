@@ -6,8 +6,8 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyward.operators.checks import require_checks
 from tallyward.operators.features import WORKING_COLUMNS
+from tallyward.operators.quality.checks import require_checks
 from tallyward.schemas import FEATURE_KEY, PAIR_KEY
 from tallyward.session import configure
 from tallyward.sources.manifest import Manifest

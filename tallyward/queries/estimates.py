@@ -4,8 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyward.operators import sketches
 from tallyward.operators.facts import payment_versions
+from tallyward.operators.quality import sketches
 from tallyward.queries.common import load_facts, load_silver
 
 

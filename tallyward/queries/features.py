@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyward.operators import asof
-from tallyward.operators.audits import foresee_lookback_errors
 from tallyward.operators.facts import build_facts
 from tallyward.operators.features import aggregate_days, compute_features, stamp
+from tallyward.operators.quality.audits import foresee_lookback_errors
 from tallyward.operators.rolling import Rolling, novelty_features, rolling_features, two_way_features
 from tallyward.plans import gold
 from tallyward.queries.common import (

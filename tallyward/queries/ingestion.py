@@ -7,8 +7,8 @@ from datetime import date, datetime, time, timedelta
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyward.functions.clock import days_between
-from tallyward.operators.audits import control_totals
 from tallyward.operators.facts import number_deliveries
+from tallyward.operators.quality.audits import control_totals
 from tallyward.plans import bronze, medallion, silver
 from tallyward.queries.common import RUN_TIME, fresh_warehouse, load_bronze, load_silver, restored_landing
 from tallyward.schemas import FEATURE_METADATA

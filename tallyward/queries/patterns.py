@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyward.operators import cycles, flows, patterns
+from tallyward.operators.monitoring import cycles, flows, patterns
 from tallyward.queries.common import load_facts
 
 

@@ -7,11 +7,11 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyward.operators import audits, profiling
-from tallyward.operators.checks import run_checks
 from tallyward.operators.facts import build_facts
 from tallyward.operators.features import compute_features, stamp
 from tallyward.operators.pairs import summarise_pairs
+from tallyward.operators.quality import audits, profiling
+from tallyward.operators.quality.checks import run_checks
 from tallyward.operators.serving import publish
 from tallyward.queries.common import RUN_TIME, load_bronze, load_facts, load_silver, load_store
 from tallyward.schemas import FACT_BUSINESS_COLUMNS, FEATURE_KEY, PAYMENT_KEY

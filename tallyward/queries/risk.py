@@ -6,9 +6,10 @@ from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyward.operators import register, risk, score_quality
 from tallyward.operators.facts import build_facts, last_day
 from tallyward.operators.features import features_since, labelled_features
+from tallyward.operators.monitoring import register, risk
+from tallyward.operators.quality import score_quality
 from tallyward.operators.serving import publish
 from tallyward.queries.common import FIRST_BUILD_TIME, ingested_before, load_facts, load_silver, load_store, served
 from tallyward.sources.datasets import read_extract

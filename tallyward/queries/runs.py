@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyward.operators import runs
+from tallyward.operators.quality import runs
 from tallyward.sources.datasets import read_extract
 
 

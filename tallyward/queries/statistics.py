@@ -6,9 +6,9 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyward.operators import correlation, feature_quality
 from tallyward.operators.features import labelled_features
 from tallyward.operators.models import behaviour, classifier
+from tallyward.operators.quality import correlation, feature_quality
 from tallyward.queries.common import load_facts, load_store, served
 from tallyward.sources.scratch import Scratch
 

@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tallyward.functions.scoring import HIGH_SCORE
 from tallyward.operators.facts import build_facts
 from tallyward.operators.features import compute_features, in_reach_of
-from tallyward.operators.risk import score_days
+from tallyward.operators.monitoring.risk import score_days
 from tallyward.operators.serving import latest_per_customer
 from tallyward.plans import facts
 from tallyward.plans.warehouse import Warehouse

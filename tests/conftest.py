@@ -20,7 +20,8 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     session = build_session(
         "local[*]",
         {
-            "spark.driver.memory": "6g",
+            "spark.driver.memory": "4g",
+            "spark.buffer.pageSize": "2m",
             "spark.default.parallelism": "3",
             "spark.sql.shuffle.partitions": "3",
             "spark.ui.showConsoleProgress": "false",

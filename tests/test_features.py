@@ -9,11 +9,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyward.operators.asof import with_prior_features
-from tallyward.operators.checks import Checks, ChecksFailed, require_checks, run_checks
 from tallyward.operators.facts import rejected_rows
 from tallyward.operators.features import WORKING_COLUMNS, affected_features, compute_features, features_since
+from tallyward.operators.monitoring.risk import behaviour_history
 from tallyward.operators.numbering import number_rows
-from tallyward.operators.risk import behaviour_history
+from tallyward.operators.quality.checks import Checks, ChecksFailed, require_checks, run_checks
 from tallyward.operators.rolling import Rolling, rolling_features
 from tallyward.operators.serving import LabelLeak, publish
 from tallyward.schemas import FEATURE_KEY

@@ -13,7 +13,7 @@ from tallyward.functions.numeric import round_half_up
 from tallyward.functions.parsing import parse_amount, parse_label, parse_ledger_time, parse_time
 from tallyward.functions.text import category
 from tallyward.functions.windows import trailing_days
-from tallyward.operators.risk import SCORE_COLUMNS, with_scores
+from tallyward.operators.monitoring.risk import SCORE_COLUMNS, with_scores
 from tallyward.sources.datasets import literal_table
 from tests.compare import rows_of
 

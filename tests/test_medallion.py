@@ -4,21 +4,23 @@ from __future__ import annotations
 
 import logging
 
+import pyarrow.parquet as pq
 import pytest
 
 from tallyward import cli
-from tallyward.operators.checks import ChecksFailed
 from tallyward.operators.facts import build_facts
 from tallyward.operators.features import compute_features
 from tallyward.operators.pairs import summarise_pairs
+from tallyward.operators.quality.checks import ChecksFailed
 from tallyward.operators.serving import publish
 from tallyward.plans import facts, gold, medallion, silver
 from tallyward.plans.reports import DASHBOARD, REPORTS
-from tallyward.plans.warehouse import Warehouse
+from tallyward.plans.warehouse import MODEL_LAYERS, Warehouse
 from tallyward.schemas import FEATURE_METADATA
 from tallyward.sources.datasets import literal_table
 from tallyward.sources.landing import NoPaymentFiles
 from tallyward.sources.manifest import Manifest
+from tallyward.sources.table import Table
 from tests.builders import at, csv_line, data_files, on, payment, random_payments, silver_of, write_csv
 from tests.compare import assert_same_rows, rows_of
 
@@ -96,6 +98,28 @@ def test_the_high_water_mark_admits_only_later_rows(spark, warehouse):
     assert data_files(warehouse.fact.path) == files
 
 
+def assert_clustered(table: Table) -> None:
+    files = data_files(table.path)
+    assert files
+    for name in files:
+        stored = pq.ParquetFile(f"{table.path}/{name}").read(list(table.cluster_by)).to_pylist()
+        values = [[row[column] for column in table.cluster_by] for row in stored]
+        assert values == sorted(values), f"{table.path}/{name}"
+
+
+def test_every_file_is_sorted_by_its_cluster_columns(spark, landing, landing_dir, warehouse):
+    payments = random_payments(0, 200, "ABCDEFGHIJKLMNOPQRSTUVWXYZ", [0, 1])
+    lines = [csv_line(row["account2"], row["account4"], row["amount_paid"], row["tx_time"]) for row in payments]
+    write_csv(landing_dir / "raw/all_Trans.csv", lines[:100])
+    write_csv(landing_dir / f"partitions/{DAY}/day_Trans.csv", lines[100:])
+    for arguments in ["full-refresh"], ["incremental", DAY]:
+        medallion.run(landing, warehouse, *arguments)
+        for layer in "silver", *MODEL_LAYERS:
+            assert_clustered(warehouse.layers[layer])
+    silver.rebuild(warehouse.bronze.read(), warehouse)
+    assert_clustered(warehouse.silver)
+
+
 @pytest.fixture(scope="module")
 def operated(spark, tmp_path_factory) -> Warehouse:
     """A warehouse built from the command line: a full run, then a delivery taken through step by step."""

@@ -5,13 +5,13 @@ from __future__ import annotations
 from collections import Counter, defaultdict
 from itertools import combinations, pairwise
 
-from tallyward.operators.cycles import find_round_trips
 from tallyward.operators.facts import transfers
-from tallyward.operators.flows import find_pass_through, find_scatter_gather
 from tallyward.operators.graph.cases import assemble_cases, suspicious_payments
 from tallyward.operators.graph.communities import find_communities
 from tallyward.operators.graph.components import find_networks
 from tallyward.operators.graph.exposure import trace_funds
+from tallyward.operators.monitoring.cycles import find_round_trips
+from tallyward.operators.monitoring.flows import find_pass_through, find_scatter_gather
 from tallyward.queries import network
 from tallyward.queries.common import load_facts
 from tests.builders import at, facts_of, on, payment

@@ -10,12 +10,12 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from tallyward.operators import sketches
-from tallyward.operators.correlation import correlation_matrix
-from tallyward.operators.feature_quality import CORRELATED_FEATURES, judge_features
 from tallyward.operators.features import with_day_labels
 from tallyward.operators.models import behaviour, classifier
-from tallyward.operators.profiling import repeatable_sample
+from tallyward.operators.quality import sketches
+from tallyward.operators.quality.correlation import correlation_matrix
+from tallyward.operators.quality.feature_quality import CORRELATED_FEATURES, judge_features
+from tallyward.operators.quality.profiling import repeatable_sample
 from tallyward.operators.rolling import Rolling, rolling_features
 from tallyward.queries import estimates, features, quality, statistics
 from tallyward.queries.common import load_facts, load_silver, load_store, served
