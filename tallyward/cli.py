@@ -153,6 +153,12 @@ def _customer(spark: SparkSession, args: Namespace) -> None:
     _deliver(history.orderBy("customer_id", "feature_date"), args)
 
 
+def _sql(spark: SparkSession, args: Namespace) -> None:
+    """Run a Spark SQL statement over the views bronze, silver, fact, pairs, features and store."""
+    Warehouse(spark, args.warehouse).create_views()
+    _deliver(spark.sql(args.statement), args)
+
+
 def _query(spark: SparkSession, args: Namespace) -> None:
     """Run a ready-made query over a folder of Parquet extracts."""
     _deliver(QUERIES[args.name](spark, args.data), args)
@@ -178,6 +184,7 @@ def _deliver(result: DataFrame, args: Namespace) -> None:
 
 
 def build_parser() -> ArgumentParser:
+    """All commands and their options. The help of a command is the docstring of its action."""
     parser = ArgumentParser(prog="tallyward", description=__doc__)
     parser.add_argument("--master", help="the Spark master, unless spark-submit names one")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
@@ -223,6 +230,7 @@ def build_parser() -> ArgumentParser:
     command("test", _test, "--warehouse")
     command("train", _train, "--warehouse", "--since", "--model", *result)
     command("score", _score, "--warehouse", "--since", "--model", *result)
+    command("sql", _sql, "--warehouse", *result).add_argument("statement")
     command("preview", _preview, "--warehouse", "--rows").add_argument("layer", choices=LAYERS)
     command("customer", _customer, "--warehouse", *result).add_argument("customer_ids", nargs="+")
 
@@ -238,6 +246,7 @@ def build_parser() -> ArgumentParser:
 
 
 def main(argv: Sequence[str] | None = None) -> None:
+    """Run one command. A failure raises, so that a scheduler sees a non-zero exit code."""
     args = build_parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("tallyward").setLevel(logging.INFO)

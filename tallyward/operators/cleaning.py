@@ -36,11 +36,13 @@ class Layout:
 
     @classmethod
     def of(cls, columns: Sequence[str]) -> Layout:
+        """For each role, the first of its usual names that is among the normalised ``columns``."""
         roles = (SENDER_NAMES, RECEIVER_NAMES, AMOUNT_NAMES, TIME_NAMES)
         return cls(*(next((name for name in names if name in columns), None) for names in roles))
 
     @property
     def describes_payments(self) -> bool:
+        """Whether there are both accounts and an amount. A time is optional."""
         return None not in (self.sender, self.receiver, self.amount)
 
 

@@ -33,10 +33,11 @@ ACCOUNT_FEATURES = (
     "velocity_spike_ratio_7d",
 )
 
-# Each tree draws its own bootstrap of the payments; between them the trees see practically all.
+# Each level of depth costs a pass over the payments. Each tree draws its own bootstrap of them, and between
+# them the trees see practically all.
 FOREST = {
-    "numTrees": 24,
-    "maxDepth": 8,
+    "numTrees": 20,
+    "maxDepth": 6,
     "minInstancesPerNode": 20,
     "subsamplingRate": 0.35,
     "featureSubsetStrategy": "0.3",

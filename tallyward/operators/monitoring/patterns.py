@@ -89,9 +89,9 @@ def find_fans(facts: DataFrame, min_accounts: int = 8) -> DataFrame:
 
 
 def find_standing_orders(facts: DataFrame, min_days: int = 4, slack_days: int = 3) -> DataFrame:
-    """Amounts that one account pays to another at a steady rhythm, such as rent, and that explain away alerts.
+    """Fixed amounts that one account pays to another again and again, such as rent, which explain away alerts.
 
-    The gaps between the days of payment may differ by ``slack_days``, as the lengths of months do.
+    An order is steady if the gaps between its days differ by at most ``slack_days``, as the lengths of months do.
     """
     order = [*PAIR_KEY, "amount"]
     return (
@@ -107,7 +107,7 @@ def find_standing_orders(facts: DataFrame, min_days: int = 4, slack_days: int =
             F.max("gap").alias("max_gap_days"),
         )
         .where(F.col("payment_days") >= min_days)
-        .where(F.col("max_gap_days") - F.col("min_gap_days") <= slack_days)
+        .withColumn("is_steady", F.col("max_gap_days") - F.col("min_gap_days") <= slack_days)
     )
 
 

@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
+import operator
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyward.schemas import FEATURE_KEY, LABEL, PAIR_KEY, PAYMENT_KEY, SILVER_KEY
@@ -50,21 +51,20 @@ def require_checks(layers: Mapping[str, DataFrame], declared: Mapping[str, Check
 def _check_layer(layer: str, rows: DataFrame, checks: Checks) -> DataFrame:
     """All tests of one layer share one scan, grouped by the key."""
     per_key = rows.groupBy(*checks.key).agg(
-        F.count("*").alias("_rows"), *(F.expr(f"count_if({name} IS NULL) AS {name}") for name in checks.not_null)
+        F.count("*").alias("_rows"), *(F.count_if(F.isnull(name)).alias(f"_null_{name}") for name in checks.not_null)
     )
-    complete = " AND ".join(f"{name} IS NOT NULL" for name in checks.key)
-    columns = [name.lower() for name in rows.columns]
-    tests = [
-        *(("not_null", name, f"sum(IF({name} IS NULL, _rows, 0))") for name in checks.key),
-        *(("not_null", name, f"sum({name})") for name in checks.not_null),
-        ("unique", "key", f"count_if(_rows > 1 AND {complete})"),
-        *(("absent", name, str(columns.count(name))) for name in checks.absent),
-    ]
+    size, columns = F.col("_rows"), [name.lower() for name in rows.columns]
+    repeated = reduce(operator.and_, map(F.isnotnull, checks.key), size > 1)
     results = F.array(
-        *(
-            F.expr(f"struct('{test}' AS test_name, '{subject}' AS subject, coalesce({failures}, 0L) AS failures)")
-            for test, subject, failures in tests
-        )
+        *(_result("not_null", name, F.sum(F.when(F.isnull(name), size))) for name in checks.key),
+        *(_result("not_null", name, F.sum(f"_null_{name}")) for name in checks.not_null),
+        _result("unique", "key", F.count_if(repeated)),
+        *(_result("absent", name, F.lit(columns.count(name))) for name in checks.absent),
     )
     listed = per_key.agg(results.alias("results")).select(F.lit(layer).alias("layer"), F.inline("results"))
-    return listed.withColumn("passed", F.expr("failures = 0"))
+    return listed.withColumn("passed", F.col("failures") == 0)
+
+
+def _result(test: str, subject: str, failures: Column) -> Column:
+    result = F.struct(F.lit(test), F.lit(subject), F.coalesce(failures, F.lit(0)))
+    return result.cast("struct<test_name string, subject string, failures bigint>")

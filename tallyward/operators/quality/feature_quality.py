@@ -8,6 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyward.functions.numeric import TOLERANCE
 from tallyward.operators.features import COMPUTED_FEATURES
 from tallyward.operators.quality.correlation import pairwise_moments
 from tallyward.operators.serving import SERVED_FEATURES
@@ -84,7 +85,8 @@ def information_value(labelled: DataFrame, names: Sequence[str] = COMPUTED_FEATU
     By the usual rule of thumb a value below 0.02 is useless and one above 0.3 is strong. Null counts as 0.
     """
     values = labelled.where(F.col(LABEL).isNotNull()).fillna(0).unpivot(LABEL, list(names), "feature", "value")
-    bins = values.groupBy("feature", _doubling_bin(F.col("value") / _FINEST_BIN, _EVIDENCE_BINS)).agg(
+    # Many ratios are exactly 1 on paper, and rounding must not decide on which side of that edge they fall.
+    bins = values.groupBy("feature", _doubling_bin((F.col("value") + TOLERANCE) / _FINEST_BIN, _EVIDENCE_BINS)).agg(
         (F.sum(LABEL) + _PSEUDO_COUNT).alias("laundering"), (F.sum(1 - F.col(LABEL)) + _PSEUDO_COUNT).alias("clean")
     )
     all_bins = Window.partitionBy("feature")

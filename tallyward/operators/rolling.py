@@ -6,7 +6,7 @@ any run of days can be put together exactly.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -62,6 +62,8 @@ def _numeric_features(rows: DataFrame, specs: Sequence[Rolling], entity: str, da
 
 
 def _combine(spec: Rolling, frame: WindowSpec) -> Column:
+    """Put the spec's statistic together from the daily summaries in the frame."""
+
     def over_days(part: str) -> Column:
         return {"min": F.min, "max": F.max}.get(part, F.sum)(f"_{spec.column}_{part}").over(frame)
 
@@ -104,19 +106,21 @@ def _distinct_counts(rows: DataFrame, specs: Sequence[Rolling], entity: str, day
         )
     )
 
-    def event(delay: int) -> Column:
-        gap, change = ("_gap_after", -1) if delay else ("_gap_before", 1)
-        counts = "_value IS NOT NULL AND _column = {} AND ({} < {}) IS NOT TRUE"
-        changes = [
-            F.expr(f"IF({counts.format(columns.index(spec.column), gap, spec.days)}, {change}, 0)")
-            if delay in (0, spec.days)
-            else F.lit(0)
-            for spec in specs
-        ]
-        named = (change.alias(spec.name) for change, spec in zip(changes, specs))
-        return F.struct(F.date_add(day, delay).alias(day), F.lit(delay == 0).alias("_active"), *named)
-
-    events = sightings.select(entity, F.inline(F.array(*map(event, sorted({0, *(spec.days for spec in specs)})))))
+    def crosses_edge(spec: Rolling, gap: str) -> Column:
+        """1 if the sighting counts for the spec and has no neighbour within the window on the side of ``gap``."""
+        counts = f"_column = {columns.index(spec.column)} AND _value IS NOT NULL"
+        return F.expr(f"int({counts} AND ({gap} IS NULL OR {gap} >= {spec.days}))")
+
+    def event(days_later: int, changes: Mapping[Rolling, Column]) -> Column:
+        named = (changes.get(spec, F.lit(0)).alias(spec.name) for spec in specs)
+        return F.struct(F.date_add(day, days_later).alias(day), F.lit(days_later == 0).alias("_active"), *named)
+
+    entry = event(0, {spec: crosses_edge(spec, "_gap_before") for spec in specs})
+    exits = [
+        event(days, {spec: -crosses_edge(spec, "_gap_after") for spec in specs if spec.days == days})
+        for days in sorted({spec.days for spec in specs})
+    ]
+    events = sightings.select(entity, F.inline(F.array(entry, *exits)))
     effective = events.where(" OR ".join(["_active", *(f"`{spec.name}` != 0" for spec in specs)]))
     daily = effective.groupBy(entity, day).agg(
         F.bool_or("_active").alias("_active"), *(F.sum(spec.name).alias(spec.name) for spec in specs)

@@ -23,6 +23,8 @@ log = logging.getLogger(__name__)
 
 
 class RunMode(str, Enum):
+    """Whether a run replaces its tables or adds to them. There is no default, since a mistake is costly."""
+
     FULL_REFRESH = "full-refresh"
     INCREMENTAL = "incremental"
 

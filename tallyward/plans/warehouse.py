@@ -70,11 +70,19 @@ class Warehouse:
 
     @property
     def layers(self) -> dict[str, Table]:
+        """The six tables from bronze to the serving table, by name."""
         return {name: getattr(self, name) for name in LAYERS}
 
     def read_layers(self, *names: str) -> dict[str, DataFrame]:
+        """The rows of these layers, by name."""
         return {name: self.layers[name].read() for name in names}
 
+    def create_views(self) -> None:
+        """Make each layer that exists available to Spark SQL under its name, as it stands now."""
+        for name, table in self.layers.items():
+            if table.exists():
+                table.read().createOrReplaceTempView(name)
+
     def test(self, *names: str) -> None:
         """Run the declared tests on these stored layers, and raise if any fails."""
         require_checks(self.read_layers(*names))

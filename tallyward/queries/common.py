@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -63,18 +65,15 @@ def fresh_warehouse(spark: SparkSession) -> Warehouse:
     return Warehouse(spark, Scratch(spark, "warehouse").path)
 
 
-def fresh_landing(spark: SparkSession) -> LandingZone:
-    """A landing zone without files, in the shared checkpoint folder."""
-    return LandingZone(spark, Scratch(spark, "landing").path)
-
-
 def archived_folders(spark: SparkSession, data_dir: str, *folders: str) -> DataFrame:
     """The archived lines of all files in these top-level folders of the landing zone."""
     return read_extract(spark, data_dir, "landing_lines").where(F.substring_index("file_path", "/", 1).isin(*folders))
 
 
-def restored_landing(spark: SparkSession, data_dir: str, *folders: str) -> LandingZone:
-    """A landing zone that holds the archived files of these top-level folders."""
-    landing = fresh_landing(spark)
-    restore_files(archived_folders(spark, data_dir, *folders), landing)
-    return landing
+@contextmanager
+def restored_landing(spark: SparkSession, data_dir: str, *folders: str) -> Iterator[LandingZone]:
+    """A landing zone that holds the archived files of these top-level folders until the block ends."""
+    with Scratch(spark, "landing") as folder:
+        landing = LandingZone(spark, folder.path)
+        restore_files(archived_folders(spark, data_dir, *folders), landing)
+        yield landing

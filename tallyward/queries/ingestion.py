@@ -10,10 +10,13 @@ from tallyward.functions.clock import days_between
 from tallyward.operators.facts import number_deliveries
 from tallyward.operators.quality.audits import control_totals
 from tallyward.plans import bronze, medallion, silver
+from tallyward.plans.medallion import RunMode
+from tallyward.plans.warehouse import Warehouse
 from tallyward.queries.common import RUN_TIME, fresh_warehouse, load_bronze, load_silver, restored_landing
 from tallyward.schemas import FEATURE_METADATA
 from tallyward.sources.datasets import read_extract
 from tallyward.sources.landing import DAILY_FOLDER, FEEDS_FOLDER, HISTORY_FOLDER
+from tallyward.sources.scratch import materialize
 
 LAST_HISTORY_DAY = date(2024, 9, 16)
 DELIVERY_DAYS = days_between(date(2024, 9, 17), date(2024, 9, 30))
@@ -27,49 +30,60 @@ def _nightly_run_time(day: date) -> datetime:
     return datetime.combine(day + timedelta(days=1), time(2))
 
 
+def _warehouse_with_manifest(spark: SparkSession, data_dir: str) -> Warehouse:
+    warehouse = fresh_warehouse(spark)
+    warehouse.manifest.append(read_extract(spark, data_dir, "ingestion_manifest"))
+    return warehouse
+
+
 def bronze_load_full(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bronze after loading all history files; unreadable records go to its quarantine."""
     warehouse = fresh_warehouse(spark)
-    bronze.load_history(restored_landing(spark, data_dir, HISTORY_FOLDER), warehouse)
+    with restored_landing(spark, data_dir, HISTORY_FOLDER) as landing:
+        bronze.load_history(landing, warehouse)
     return warehouse.bronze.read()
 
 
 def bronze_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records of the history files that bronze refuses, each with its file, its text and its defect."""
     warehouse = fresh_warehouse(spark)
-    bronze.load_history(restored_landing(spark, data_dir, HISTORY_FOLDER), warehouse)
+    with restored_landing(spark, data_dir, HISTORY_FOLDER) as landing:
+        bronze.load_history(landing, warehouse)
     return warehouse.bronze_quarantine.read()
 
 
 def bronze_load_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bronze after loading the history and then appending two daily deliveries."""
-    landing, warehouse = restored_landing(spark, data_dir, HISTORY_FOLDER, DAILY_FOLDER), fresh_warehouse(spark)
-    bronze.load_history(landing, warehouse)
-    for day in DAILY_LOADS:
-        bronze.load_day(landing, warehouse, day)
+    warehouse = fresh_warehouse(spark)
+    with restored_landing(spark, data_dir, HISTORY_FOLDER, DAILY_FOLDER) as landing:
+        bronze.load_history(landing, warehouse)
+        for day in DAILY_LOADS:
+            bronze.load_day(landing, warehouse, day)
     return warehouse.bronze.read()
 
 
 def silver_clean_full(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Silver after cleaning all history files."""
-    landing, warehouse = restored_landing(spark, data_dir, HISTORY_FOLDER), fresh_warehouse(spark)
-    silver.clean(landing, warehouse, full_refresh=True, run_time=_nightly_run_time(LAST_HISTORY_DAY))
+    """Silver after cleaning all history files: typed, without repeats, and only the usable payments."""
+    warehouse = fresh_warehouse(spark)
+    with restored_landing(spark, data_dir, HISTORY_FOLDER) as landing:
+        silver.clean(landing, warehouse, full_refresh=True, run_time=_nightly_run_time(LAST_HISTORY_DAY))
     return warehouse.silver.read()
 
 
 def silver_clean_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Silver after cleaning the deliveries that the manifest lacks. The request runs twice, to no effect."""
-    landing, warehouse = restored_landing(spark, data_dir, DAILY_FOLDER), fresh_warehouse(spark)
-    warehouse.manifest.append(read_extract(spark, data_dir, "ingestion_manifest"))
+    """Silver after cleaning the deliveries that the manifest lacks. A repeat of the request adds nothing."""
+    warehouse = _warehouse_with_manifest(spark, data_dir)
     silver.start_empty(warehouse)
-    for _ in range(2):
-        silver.clean(landing, warehouse, DELIVERY_DAYS, run_time=RUN_TIME)
+    with restored_landing(spark, data_dir, DAILY_FOLDER) as landing:
+        for _ in range(2):
+            silver.clean(landing, warehouse, DELIVERY_DAYS, run_time=RUN_TIME)
     return warehouse.silver.read()
 
 
 def silver_clean_other_layouts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cleaned payments of the senders whose files have other column names and orders."""
-    return silver.clean_feeds(restored_landing(spark, data_dir, FEEDS_FOLDER))
+    with restored_landing(spark, data_dir, FEEDS_FOLDER) as landing:
+        return materialize(silver.clean_feeds(landing), "feeds")
 
 
 def silver_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -96,16 +110,17 @@ def silver_stage_ranked(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def medallion_full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """The control totals of all six layers after building and testing them from the history files."""
-    landing, warehouse = restored_landing(spark, data_dir, HISTORY_FOLDER), fresh_warehouse(spark)
-    medallion.run(landing, warehouse, medallion.RunMode.FULL_REFRESH, run_time=_nightly_run_time(LAST_HISTORY_DAY))
+    warehouse = fresh_warehouse(spark)
+    with restored_landing(spark, data_dir, HISTORY_FOLDER) as landing:
+        medallion.run(landing, warehouse, RunMode.FULL_REFRESH, run_time=_nightly_run_time(LAST_HISTORY_DAY))
     return control_totals(warehouse.read_layers(*warehouse.layers))
 
 
 def medallion_daily_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """The served features after a full refresh, two daily runs, and a repeat of the first of these."""
-    landing, warehouse = restored_landing(spark, data_dir, HISTORY_FOLDER, DAILY_FOLDER), fresh_warehouse(spark)
-    warehouse.manifest.append(read_extract(spark, data_dir, "ingestion_manifest"))
-    medallion.run(landing, warehouse, medallion.RunMode.FULL_REFRESH, run_time=_nightly_run_time(LAST_HISTORY_DAY))
-    for day in (*DAILY_LOADS, DAILY_LOADS[0]):
-        medallion.run(landing, warehouse, medallion.RunMode.INCREMENTAL, day, _nightly_run_time(day))
+    warehouse = _warehouse_with_manifest(spark, data_dir)
+    with restored_landing(spark, data_dir, HISTORY_FOLDER, DAILY_FOLDER) as landing:
+        medallion.run(landing, warehouse, RunMode.FULL_REFRESH, run_time=_nightly_run_time(LAST_HISTORY_DAY))
+        for day in (*DAILY_LOADS, DAILY_LOADS[0]):
+            medallion.run(landing, warehouse, RunMode.INCREMENTAL, day, _nightly_run_time(day))
     return warehouse.store.read().drop(*FEATURE_METADATA)

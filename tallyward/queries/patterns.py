@@ -29,7 +29,7 @@ def fan_in_fan_out(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def standing_orders(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The amounts that one account pays to another at a steady rhythm."""
+    """The fixed amounts that one account pays to another on four or more days, and how steady their rhythm is."""
     return patterns.find_standing_orders(load_facts(spark, data_dir))
 
 

@@ -47,9 +47,9 @@ WITH series AS (
     SELECT customer_id, counterparty_id, amount, list_sort(list(DISTINCT feature_date)) AS days
     FROM ({FACTS}) GROUP BY ALL)
 SELECT customer_id, counterparty_id, amount, len(days) AS payment_days, days[1] AS first_date, days[-1] AS last_date,
-       list_min(gaps) AS min_gap_days, list_max(gaps) AS max_gap_days
+       list_min(gaps) AS min_gap_days, list_max(gaps) AS max_gap_days, max_gap_days <= min_gap_days + 3 AS is_steady
 FROM (SELECT *, [days[i + 1] - days[i] FOR i IN range(1, len(days))] AS gaps FROM series)
-WHERE payment_days >= 4 AND max_gap_days <= min_gap_days + 3
+WHERE payment_days >= 4
 """
 
 CURRENCY_CORRIDORS = f"""

@@ -51,7 +51,7 @@ WITH labels AS (
     SELECT customer_id, feature_date, bool_or(is_laundering = 1) AS positive
     FROM ({FACTS}) WHERE is_laundering IN (0, 1) GROUP BY ALL),
 bins AS (
-    SELECT feature, len([edge FOR edge IN range(-10, 30) IF value >= 2 ** edge]) AS bin,
+    SELECT feature, len([edge FOR edge IN range(-10, 30) IF value + 1e-9 >= 2 ** edge]) AS bin,
            count(*) FILTER (positive) + 0.5::DOUBLE AS bad, count(*) FILTER (NOT positive) + 0.5::DOUBLE AS good
     FROM ({_one_row_per_value(FEATURES, "[0-9]d$|^days_since")}) JOIN labels USING (customer_id, feature_date)
     GROUP BY ALL),

@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tallyward.plans.warehouse import Warehouse
-from tallyward.queries.common import FIRST_BUILD_TIME, archived_folders, fresh_landing, fresh_warehouse, load_silver
+from tallyward.queries.common import FIRST_BUILD_TIME, archived_folders, fresh_warehouse, load_silver
 from tallyward.sources.archive import restore_files
-from tallyward.sources.landing import DAILY_FOLDER, daily_folder
+from tallyward.sources.landing import DAILY_FOLDER, LandingZone, daily_folder
 from tallyward.sources.scratch import Scratch
 from tallyward.streaming import activity, alerts, ingest
 from tallyward.streaming.runner import Runner, await_all, replay
@@ -33,12 +33,13 @@ def _replay_silver(spark: SparkSession, data_dir: str, job: StreamingJob) -> War
 
 def stream_file_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bronze after the daily files have landed in two waves, the newer days first."""
-    landing, warehouse = fresh_landing(spark), fresh_warehouse(spark)
-    archive = archived_folders(spark, data_dir, DAILY_FOLDER)
+    archive, warehouse = archived_folders(spark, data_dir, DAILY_FOLDER), fresh_warehouse(spark)
     newer = F.col("file_path") >= daily_folder(FIRST_BUILD_TIME.date())
-    for wave in newer, ~newer:
-        restore_files(archive.where(wave), landing)
-        await_all(ingest.ingest_files(landing, warehouse, _runner(warehouse)))
+    with Scratch(spark, "landing") as folder:
+        landing = LandingZone(spark, folder.path)
+        for wave in newer, ~newer:
+            restore_files(archive.where(wave), landing)
+            await_all(ingest.ingest_files(landing, warehouse, _runner(warehouse)))
     return warehouse.bronze.read()
 
 

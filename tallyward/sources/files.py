@@ -32,6 +32,7 @@ class Folder:
         return self._locate().toUri().toString().rstrip("/")
 
     def exists(self, name: str = "") -> bool:
+        """Whether the file or subfolder exists, or without a name the folder itself."""
         return self._fs.exists(self._locate(name))
 
     def make(self, name: str) -> None:
@@ -44,6 +45,7 @@ class Folder:
         return sorted(status.getPath().toString()[len(self.path) + 1 :] for status in found)
 
     def read_text(self, name: str) -> str:
+        """The content of a small file."""
         stream = self._fs.open(self._locate(name))
         try:
             return bytes(stream.readAllBytes()).decode()
@@ -77,4 +79,5 @@ class WorkFolder(Folder):
         super().__init__(spark, f"{parent}/{label}-{uuid.uuid4().hex}")
 
     def discard(self) -> None:
+        """Remove the folder with all that this run has put in it."""
         self._fs.delete(self._locate(), True)

@@ -57,6 +57,7 @@ class Table:
         return Folder(self.spark, self.path)
 
     def exists(self) -> bool:
+        """Whether anything was ever written here. A half-built table exists, and raises when it is used."""
         return self._folder.exists()
 
     def read(self, where: Column | None = None) -> DataFrame:

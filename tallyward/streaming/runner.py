@@ -24,6 +24,7 @@ class Runner:
     interval: str | None = None
 
     def start(self, name: str, writer: DataStreamWriter) -> StreamingQuery:
+        """Start a query, or resume the one that last ran under this name."""
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         return writer.option("checkpointLocation", self.checkpoint(name)).trigger(**trigger).start()
 
@@ -38,6 +39,7 @@ class Runner:
         return self.start(name, stream.writeStream.format("parquet").option("path", path))
 
     def checkpoint(self, name: str) -> str:
+        """The folder with the progress and the state of a query."""
         return f"{self.checkpoints}/{name}"
 
 
