@@ -92,22 +92,22 @@ def number_deliveries(silver: DataFrame) -> DataFrame:
 def conflicting_versions(silver: DataFrame) -> DataFrame:
     """The payments whose versions disagree, so that keeping the newest one loses information."""
 
-    def varies(*names: str) -> Column:
-        return F.min(F.struct(*names)) != F.max(F.struct(*names))
-
+    def varies(name: str) -> Column:
+        sometimes_null = F.count(name).between(1, F.count("*") - 1)
+        return sometimes_null | ~F.min(name).eqNullSafe(F.max(name))
+
+    history = {
+        "versions": F.count("*"),
+        "first_ingested_at": F.min("ingested_at"),
+        "last_ingested_at": F.max("ingested_at"),
+        "format_differs": varies("payment_format"),
+        "currency_differs": varies("payment_currency") | varies("receiving_currency"),
+        "label_differs": varies(LABEL),
+    }
     return (
         payment_versions(silver)
         .groupBy(*reversed(PAYMENT_KEY))
-        .agg(
-            F.struct(
-                F.count("*").alias("versions"),
-                F.min("ingested_at").alias("first_ingested_at"),
-                F.max("ingested_at").alias("last_ingested_at"),
-                varies("payment_format").alias("format_differs"),
-                varies("payment_currency", "receiving_currency").alias("currency_differs"),
-                varies(LABEL).alias("label_differs"),
-            ).alias("history")
-        )
-        .select(*PAYMENT_KEY, "history.*")
+        .agg(*(value.alias(name) for name, value in history.items()))
+        .select(*PAYMENT_KEY, *history)
         .where("format_differs OR currency_differs OR label_differs")
     )

@@ -11,57 +11,72 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyward.functions.clock import micros, time_bucket, week_start
+from tallyward.functions.clock import time_bucket, week_start
 from tallyward.operators.facts import transfers
 from tallyward.schemas import PAIR_KEY
 from tallyward.sources.scratch import Scratch, materialize
 
+# Of several receipts the least in this form counts: the latest, then the largest, then by sender.
+_RECEIPT = "struct(-unix_micros(event_time) AS minus_time, -amount AS minus_amount, customer_id AS sender)"
+
+# This bounds the broadcast of busy accounts. An account beyond it has under a 100,000th of all events.
+_MAX_SPLIT_ACCOUNTS = 100_000
+
 
 def find_pass_through(
     facts: DataFrame,
     within: timedelta = timedelta(hours=24),
     min_share: float = 0.9,
-    slot: timedelta = timedelta(hours=1),
+    busy_from: int = 10_000,
+    slot: timedelta = timedelta(minutes=10),
 ) -> DataFrame:
     """Payments that hand on from ``min_share`` to all of the sum their sender received last, soon after.
 
-    An account's receipts and payments are sorted together, one time ``slot`` at a time so that a busy
-    account spreads over many tasks. Each slot is first told the last receipt of the slots before it.
+    An account's receipts and payments are sorted together into one timeline. A timeline of ``busy_from``
+    events or more is cut into time slots that spread over many tasks, and each ``slot`` is first told the
+    last receipt of those before it. Neither setting changes the result.
     """
-    # Of several receipts the least in this form counts: the latest, then the largest, then by sender.
-    receipt = "struct(-unix_micros(event_time) AS minus_time, -amount AS minus_amount, customer_id AS sender)"
-    events = transfers(facts).select(
-        time_bucket("event_time", slot).alias("slot"),
-        F.unix_micros("event_time").alias("time"),
-        F.expr(
-            f"stack(2, customer_id, struct(counterparty_id, amount), NULL, counterparty_id, NULL, {receipt})"
-            " AS (account, payment, receipt)"
-        ),
+    events = transfers(facts).selectExpr(
+        "event_time",
+        f"stack(2, customer_id, struct(counterparty_id, amount), NULL, counterparty_id, NULL, {_RECEIPT})"
+        " AS (account, payment, receipt)",
     )
-    is_recent = f"time + receipt.minus_time <= {micros(within)}"
-
-    earlier_slots = Window.partitionBy("account").orderBy("slot").rowsBetween(Window.unboundedPreceding, -1)
-    carried = (
-        events.groupBy("slot", "account")
-        .agg(F.min("receipt").alias("receipt"), F.expr("min(IF(payment IS NULL, NULL, time)) AS time"))
-        .withColumn("receipt", F.min("receipt").over(earlier_slots))
-        .where(is_recent)
-        .withColumn("time", F.expr("-receipt.minus_time"))
-    )
-    earlier = Window.partitionBy("slot", "account").orderBy("time").rangeBetween(Window.unboundedPreceding, -1)
+    events = _with_slots(events, busy_from, slot)
+    timeline = Window.partitionBy("account", "slot").orderBy(F.unix_micros("event_time"))
     return (
-        events.unionByName(carried, allowMissingColumns=True)
-        .withColumn("receipt", F.min("receipt").over(earlier))
-        .where(is_recent)
-        .where(F.expr("payment.amount / -receipt.minus_amount").between(min_share, 1.0))
+        events.unionByName(_carried_receipts(events), allowMissingColumns=True)
+        .withColumn("receipt", F.min("receipt").over(timeline.rangeBetween(Window.unboundedPreceding, -1)))
         .selectExpr(
             "account AS customer_id",
             "payment.*",
-            "timestamp_micros(time) AS event_time",
+            "event_time",
             "receipt.sender AS source_id",
             "timestamp_micros(-receipt.minus_time) AS received_at",
             "-receipt.minus_amount AS received_amount",
         )
+        .where(F.col("event_time") <= F.col("received_at") + within)
+        .where((F.col("amount") / F.col("received_amount")).between(min_share, 1.0))
+    )
+
+
+def _with_slots(events: DataFrame, busy_from: int, width: timedelta) -> DataFrame:
+    """Add the time ``slot`` for the events of the busiest accounts. For all others it is null."""
+    counts = events.groupBy("account").count().where(F.col("count") >= busy_from)
+    busiest = counts.orderBy(F.desc("count"), "account").limit(_MAX_SPLIT_ACCOUNTS)
+    slot = F.when(F.col("count").isNotNull(), time_bucket("event_time", width))
+    return events.join(F.broadcast(busiest), "account", "left").withColumn("slot", slot).drop("count")
+
+
+def _carried_receipts(events: DataFrame) -> DataFrame:
+    """For each slot, a copy of the account's last receipt before it."""
+    earlier_slots = Window.partitionBy("account").orderBy("slot").rowsBetween(Window.unboundedPreceding, -1)
+    return (
+        events.where("slot IS NOT NULL")
+        .groupBy("slot", "account")
+        .agg(F.min("receipt").alias("receipt"))
+        .withColumn("receipt", F.min("receipt").over(earlier_slots))
+        .where("receipt IS NOT NULL")
+        .withColumn("event_time", F.expr("timestamp_micros(-receipt.minus_time)"))
     )
 
 

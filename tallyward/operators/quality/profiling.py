@@ -111,9 +111,17 @@ def profile_text(rows: DataFrame) -> DataFrame:
 
 
 def preview(rows: DataFrame, key: Sequence[str] = (), count: int = 500) -> DataFrame:
-    """The newest rows of any layer, the same ones every time. Ties go by ``key``, or else by all columns."""
-    newest_first = [F.desc(name) for name in _TIME_COLUMNS if name in rows.columns][:1]
-    return rows.orderBy(*newest_first, *(key or rows.columns)).limit(count)
+    """The newest rows of any layer, the same ones every time. Ties go by ``key``, or else by all columns.
+
+    A pass over the time column alone finds how far back they can reach, so older rows are never built.
+    """
+    time = next((name for name in _TIME_COLUMNS if name in rows.columns), None)
+    order = list(key or rows.columns)
+    if time is None:
+        return rows.orderBy(*order).limit(count)
+    reach = rows.select(time).distinct().orderBy(F.desc(time)).limit(count).select(F.min(time)).scalar()
+    recent = rows.where((F.col(time) >= reach) | F.isnull(time))
+    return recent.orderBy(F.desc(time), *order).limit(count)
 
 
 def repeatable_sample(rows: DataFrame, key: Sequence[str], rate: float = 0.001, seed: int = 0) -> DataFrame:

@@ -3,8 +3,11 @@
 from __future__ import annotations
 
 from collections import Counter, defaultdict
+from datetime import timedelta
 from itertools import combinations, pairwise
 
+import pytest
+
 from tallyward.operators.facts import transfers
 from tallyward.operators.graph.cases import assemble_cases, suspicious_payments
 from tallyward.operators.graph.communities import find_communities
@@ -14,8 +17,9 @@ from tallyward.operators.monitoring.cycles import find_round_trips
 from tallyward.operators.monitoring.flows import find_pass_through, find_scatter_gather
 from tallyward.queries import network
 from tallyward.queries.common import load_facts
+from tallyward.queries.patterns_sql import RAPID_PASS_THROUGH
 from tests.builders import at, facts_of, on, payment
-from tests.compare import assert_same_rows, rows_of
+from tests.compare import assert_matches_sql, assert_same_rows, rows_of
 
 
 def chain(accounts, amount: float = 100, day: int = 0, **changes) -> list[dict]:
@@ -43,7 +47,8 @@ def modularity(links, group: dict[str, str]) -> float:
     return inside / len(links) - sum((volume / (2 * len(links))) ** 2 for volume in volumes.values())
 
 
-def test_only_the_last_receipt_can_be_passed_through(spark):
+@pytest.mark.parametrize("busy_from", [1, 100])
+def test_only_the_last_receipt_can_be_passed_through(spark, busy_from):
     facts = facts_of(
         spark,
         [
@@ -55,10 +60,17 @@ def test_only_the_last_receipt_can_be_passed_through(spark):
             payment("M", "too late", 180, at(2, microseconds=1)),
         ],
     )
-    found = find_pass_through(facts).select("counterparty_id", "source_id")
+    found = find_pass_through(facts, busy_from=busy_from).select("counterparty_id", "source_id")
     assert_same_rows(found, [("same moment", "early"), ("just in time", "b")])
 
 
+@pytest.mark.parametrize(("busy_from", "minutes"), [(1, 10), (300, 90), (300, 3000)])
+def test_cutting_timelines_into_slots_changes_no_pass_through(spark, awkward_data, busy_from, minutes):
+    found = find_pass_through(load_facts(spark, awkward_data), busy_from=busy_from, slot=timedelta(minutes=minutes))
+    assert_matches_sql(found, RAPID_PASS_THROUGH, awkward_data)
+    assert not found.where("customer_id = 'HUB'").isEmpty()
+
+
 def test_hubs_count_as_go_betweens_without_being_expanded(spark):
     crowd = [payment(f"in{n}", hub, 1, at(0)) for n in range(3000) for hub in "HG"]
     crowd += [payment(hub, f"out{n}", 1, at(1)) for n in range(3000) for hub in "HG"]
