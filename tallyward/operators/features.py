@@ -157,7 +157,9 @@ def affected_features(facts: DataFrame, batch: DataFrame, stored: DataFrame) ->
     starts = changed.groupBy("customer_id").agg(F.min("feature_date").alias("first_change"))
     history = stored.select(*key, *DAILY_VALUES).join(starts, "customer_id")
     in_reach = in_reach_of(F.col("first_change"))
-    unchanged = history.where(in_reach).join(changed, key, "left_anti")
+    # The bound of the whole batch adds nothing to each customer's own, but it lets the scan skip old partitions.
+    in_anyones_reach = in_reach_of(changed.select(F.min("feature_date")).scalar())
+    unchanged = history.where(in_reach & in_anyones_reach).join(changed, key, "left_anti")
     daily = fresh.withColumn("change", F.col("feature_date")).unionByName(unchanged, allowMissingColumns=True)
 
     last_change = F.max("change").over(by_day().rangeBetween(Window.unboundedPreceding, 0))

@@ -137,7 +137,7 @@ def clean_feeds(landing: LandingZone) -> DataFrame:
         if not cleaning.Layout.of(names).describes_payments:
             log.warning("Passing over %d files without a sender, receiver or amount: %s", len(files), header)
             continue
-        records = split_fields(landing.lines(files), names, feed.alias("_feed")).where("_feed IS NOT NULL")
+        records = split_fields(landing.lines(files, header), names, feed.alias("_feed")).where("_feed IS NOT NULL")
         kept = cleaning.kept_records(cleaning.tally_records(records, within=["_feed"]))
         cleaned.append(cleaning.by_role(kept, unescaped(F.col("_feed")).alias("feed")))
     return reduce(DataFrame.unionByName, cleaned)

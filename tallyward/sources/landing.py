@@ -15,10 +15,15 @@ from urllib.parse import unquote, urlparse
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
+from pyspark.sql.types import StringType, StructType
 
+from tallyward.functions.text import quoted_column
+from tallyward.schemas import PAYMENT_HEADER
 from tallyward.session import configure
 from tallyward.sources.files import Folder, escape_glob
 
+Reader = DataFrameReader | DataStreamReader
+
 HISTORY_FOLDER = "raw"
 DAILY_FOLDER = "partitions"
 FEEDS_FOLDER = "feeds"
@@ -30,8 +35,7 @@ CSV_ENDING = ".csv"
 _CSV_FILES = {"recursiveFileLookup": "true", "pathGlobFilter": f"*{CSV_ENDING}"}
 
 # The CSV reader drops the first line of each file and blank lines, and here does nothing else. Should a
-# line hold the separator after all, it counts as malformed and turns up whole in the second column.
-_LINE_SCHEMA = "line_text string, malformed_line string"
+# line hold the separator after all, it counts as malformed and turns up whole in a column of its own.
 _WHOLE_LINES = {"header": "true", "sep": "\x1f", "quote": "", "columnNameOfCorruptRecord": "malformed_line"}
 
 
@@ -96,9 +100,9 @@ class LandingZone:
         lines = self._blank_lines(self.spark.read, self._locate(folder))
         return lines.where(is_payment_file(F.col("file_path")))
 
-    def lines(self, paths: Sequence[str]) -> DataFrame:
-        """The record lines of these CSV files, or of all those in these folders."""
-        return self._record_lines(self.spark.read, [self._locate(path) for path in paths])
+    def lines(self, paths: Sequence[str], header: str = PAYMENT_HEADER) -> DataFrame:
+        """The record lines of these CSV files or folders. Spark warns of each file with another ``header``."""
+        return self._record_lines(self.spark.read, [self._locate(path) for path in paths], header)
 
     def stream_payment_lines(self, max_files_per_batch: int = 1000) -> DataFrame:
         """The record lines and blank lines of the daily payment files, as a stream that takes each file once."""
@@ -109,7 +113,7 @@ class LandingZone:
 
         self.folder.make(DAILY_FOLDER)
         folder, path = self._locate(DAILY_FOLDER), F.col("file_path")
-        lines = self._record_lines(reader(), folder).union(self._blank_lines(reader(), folder))
+        lines = self._record_lines(reader(), folder, PAYMENT_HEADER).union(self._blank_lines(reader(), folder))
         return lines.where(is_payment_file(path) & subfolder(path, DAILY_FOLDER).isNotNull())
 
     def files_by_header(self, folder: str) -> dict[str, list[str]]:
@@ -138,10 +142,12 @@ class LandingZone:
     def _relative_path(self) -> Column:
         return F.substr("_metadata.file_path", F.lit(len(self.folder.uri) + 2)).alias("file_path")
 
-    def _record_lines(self, reader: DataFrameReader | DataStreamReader, location: str | list[str]) -> DataFrame:
-        rows = reader.schema(_LINE_SCHEMA).options(**_CSV_FILES, **_WHOLE_LINES).csv(location)
-        return rows.select(self._relative_path(), F.coalesce("malformed_line", "line_text").alias("line_text"))
+    def _record_lines(self, reader: Reader, location: str | list[str], header: str) -> DataFrame:
+        schema = StructType().add(header, StringType()).add("malformed_line", StringType())
+        rows = reader.schema(schema).options(**_CSV_FILES, **_WHOLE_LINES).csv(location)
+        line = F.coalesce("malformed_line", quoted_column(header))
+        return rows.select(self._relative_path(), line.alias("line_text"))
 
-    def _blank_lines(self, reader: DataFrameReader | DataStreamReader, location: str) -> DataFrame:
+    def _blank_lines(self, reader: Reader, location: str) -> DataFrame:
         rows = reader.options(**_CSV_FILES).text(location).where("value != ''").where(is_blank(F.col("value")))
         return rows.select(self._relative_path(), F.col("value").alias("line_text"))
