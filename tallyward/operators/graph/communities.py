@@ -14,8 +14,8 @@ def find_communities(facts: DataFrame, min_gain: float = 0.005) -> DataFrame:
     """Every linked account with its community, found by greedy agglomeration on modularity.
 
     In each step every community picks the neighbour with which modularity gains most, and joins it if that
-    neighbour is larger and stays put. Only neighbours merge, so communities are connected, and nothing is
-    left to chance. The steps end once all wishes together would gain less than ``min_gain``.
+    neighbour is larger and stays put. Only neighbours merge, so communities are connected, and the same
+    payments always give the same ones. The steps end once all wishes together would gain less than ``min_gain``.
     """
     with Scratch(facts.sparkSession, "communities") as scratch:
         payments = transfers(facts).selectExpr("customer_id AS a", "counterparty_id AS b", "1 AS weight")
@@ -23,7 +23,7 @@ def find_communities(facts: DataFrame, min_gain: float = 0.005) -> DataFrame:
         levels, gain = [], float("inf")
         while gain and gain >= min_gain:
             wishes, gain = scratch.save_measured(_wishes(edges, total), F.sum("gain"))
-            levels.append(_granted(wishes))
+            levels.append(scratch.save(_granted(wishes, len(levels))))
             edges = scratch.save(_contract(relabel(edges, levels[-1], "a", "b")))
         levels.append(_undo_poor_splits(edges, total, scratch))
         return materialize(name_groups(compose(levels), "community"), "communities")
@@ -61,9 +61,17 @@ def _wishes(edges: DataFrame, total: int) -> DataFrame:
     return best.selectExpr("node", f"IF({moves}, neighbour, node) AS parent", f"IF({moves}, gain, 0) AS gain")
 
 
-def _granted(wishes: DataFrame) -> DataFrame:
-    staying = wishes.where("node = parent").selectExpr("parent", "true AS granted")
-    return wishes.join(staying, "parent", "left").selectExpr("node", "IF(granted, parent, node) AS parent")
+def _granted(wishes: DataFrame, step: int) -> DataFrame:
+    """Where each community ends up. It moves only to one that does not move itself.
+
+    In a chain whose members all wish to join the next, that alone would let just one of them move per step.
+    So half of those that are kept waiting, picked by a hash, agree to stay and take in the others.
+    """
+    content = wishes.where("node = parent").selectExpr("parent", "true AS is_content")
+    checked = wishes.join(content, "parent", "left").withColumn("yields", F.xxhash64(F.lit(step), "node") < 0)
+    hosts = checked.where("is_content IS NULL AND yields").selectExpr("node AS parent", "true AS is_host")
+    moves = "is_content OR is_host AND NOT yields"
+    return checked.join(hosts, "parent", "left").selectExpr("node", f"IF({moves}, parent, node) AS parent")
 
 
 def _undo_poor_splits(edges: DataFrame, total: int, scratch: Scratch) -> DataFrame:

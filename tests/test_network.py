@@ -9,6 +9,7 @@ from itertools import combinations, pairwise
 import pytest
 
 from tallyward.operators.facts import transfers
+from tallyward.operators.graph import communities
 from tallyward.operators.graph.cases import assemble_cases, suspicious_payments
 from tallyward.operators.graph.communities import find_communities
 from tallyward.operators.graph.components import find_networks
@@ -107,6 +108,20 @@ def test_cliques_joined_by_one_payment_are_separate_communities(spark):
     assert_same_rows(found, [(member, group[0], len(group)) for group in ("ABCD", "EFGH", "XY") for member in group])
 
 
+def test_a_long_chain_is_cut_into_communities_in_few_steps(spark, monkeypatch):
+    steps, grant = [], communities._granted
+
+    def count_and_grant(wishes, step):
+        steps.append(step)
+        assert len(steps) < 30
+        return grant(wishes, step)
+
+    monkeypatch.setattr(communities, "_granted", count_and_grant)
+    accounts = [f"c{n:04}" for n in range(1000)]
+    found = rows_of(find_communities(facts_of(spark, chain(accounts))))
+    assert modularity(list(pairwise(accounts)), {account: name for account, name, _ in found}) > 0.9
+
+
 def test_communities_are_connected_modular_and_independent_of_row_order(spark, sample_data):
     facts = load_facts(spark, sample_data)
     links = rows_of(transfers(facts).select("customer_id", "counterparty_id"))
