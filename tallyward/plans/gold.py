@@ -44,6 +44,11 @@ def refresh_store(computed: DataFrame, warehouse: Warehouse, names: Sequence[str
     warehouse.store.replace(publish(computed, names))
 
 
+def republish_store(warehouse: Warehouse) -> None:
+    """Replace the serving table from the stored features. The two are laid out alike, so nothing is shuffled."""
+    warehouse.store.replace(publish(warehouse.features.read()), shuffle=False)
+
+
 def refresh_rolling(facts: DataFrame, table: Table, specs: Sequence[Rolling], version: str) -> None:
     """Replace a table of declared features."""
     table.replace(rolling_features(facts, specs).withColumn("feature_version", F.lit(version)))
@@ -76,7 +81,7 @@ def update_store(warehouse: Warehouse, written_by_run: Column) -> None:
     if warehouse.store.exists():
         warehouse.store.merge(publish(warehouse.features.read(written_by_run)))
     else:
-        refresh_store(warehouse.features.read(), warehouse)
+        republish_store(warehouse)
 
 
 def lookback_bound(table: Table, lookback_days: int, day: Column | str = "feature_date") -> date | None:

@@ -67,20 +67,19 @@ def build_models(
     tables over their look-back. Unlike ``run`` it therefore cuts windows and lifetime totals at that bound.
     """
     mode, run_time = RunMode(mode), run_time or now()
-    fact_rows, feature_rows = warehouse.fact.read, warehouse.features.read
     if mode is RunMode.FULL_REFRESH:
         steps = {
             "fact": lambda: facts.refresh(warehouse.silver.read(), warehouse),
-            "pairs": lambda: gold.refresh_pairs(fact_rows(), warehouse),
-            "features": lambda: gold.refresh_features(fact_rows(), warehouse, run_time),
-            "store": lambda: gold.refresh_store(feature_rows(), warehouse),
+            "pairs": lambda: gold.refresh_pairs(warehouse.fact.read(), warehouse),
+            "features": lambda: gold.refresh_features(warehouse.fact.read(), warehouse, run_time),
+            "store": lambda: gold.republish_store(warehouse),
         }
     else:
         steps = {
             "fact": lambda: facts.merge_new(warehouse.silver.read(), warehouse),
-            "pairs": lambda: gold.merge_recent_pairs(fact_rows(), warehouse, lookback_days),
-            "features": lambda: gold.merge_recent_features(fact_rows(), warehouse, run_time, lookback_days),
-            "store": lambda: gold.merge_recent_store(feature_rows(), warehouse, lookback_days),
+            "pairs": lambda: gold.merge_recent_pairs(warehouse.fact.read(), warehouse, lookback_days),
+            "features": lambda: gold.merge_recent_features(warehouse.fact.read(), warehouse, run_time, lookback_days),
+            "store": lambda: gold.merge_recent_store(warehouse.features.read(), warehouse, lookback_days),
         }
     _run_models(warehouse, {name: steps[name] for name in models}, mode, run_time.date())
 

@@ -72,11 +72,14 @@ class Table:
         schema = self._schema()
         return self.spark.read.schema(schema).parquet(escape_glob(self.path)).to(schema)
 
-    def replace(self, rows: DataFrame) -> None:
-        """Make ``rows`` the whole table. They must not be read from it."""
+    def replace(self, rows: DataFrame, shuffle: bool = True) -> None:
+        """Make ``rows`` the whole table. They must not be read from it.
+
+        Rows that come straight from a table with the same partitions need no ``shuffle``.
+        """
         self._refuse_foreign_content()
         rows = self._with_layout(rows)
-        self._write(rows, "static")
+        self._write(rows, "static", shuffle)
         self._record_schema(rows.schema)
 
     def overwrite_partitions(self, rows: DataFrame, scope: Column | None = None) -> None:
@@ -165,10 +168,11 @@ class Table:
         for partition in vacated:
             rows.drop(*self.partition_by).limit(0).write.mode("overwrite").parquet(f"{self.path}/{partition}")
 
-    def _write(self, rows: DataFrame, overwrite_mode: str) -> None:
+    def _write(self, rows: DataFrame, overwrite_mode: str, shuffle: bool = True) -> None:
         if self.cluster_by:
             # Like ``repartition`` this brings the rows of a partition together, but it splits the large ones.
-            rows = rows.hint("rebalance", *self.partition_by).sortWithinPartitions(*self.partition_by, *self.cluster_by)
+            grouped = rows.hint("rebalance", *self.partition_by) if shuffle else rows
+            rows = grouped.sortWithinPartitions(*self.partition_by, *self.cluster_by)
         writer = rows.write.partitionBy(*self.partition_by).option("partitionOverwriteMode", overwrite_mode)
         writer.mode("overwrite").parquet(self.path)
 
