@@ -188,10 +188,10 @@ def test_a_saved_classifier_scores_as_it_did_after_training(spark, warehouse, tm
     assert scored.select("probability").distinct().count() > 1
 
 
-def test_the_layers_can_be_queried_in_sql(operated, capsys):
-    statement = "SELECT 'n=' || count(*) FROM fact JOIN store USING (customer_id, feature_date)"
-    cli.main(["sql", statement, "--warehouse", operated.root])
-    assert "n=6" in capsys.readouterr().out
+def test_the_layers_can_be_queried_in_sql(spark, operated, tmp_path):
+    unserved = "SELECT feature_date FROM fact ANTI JOIN store USING (customer_id, feature_date)"
+    cli.main(["sql", unserved, "--warehouse", operated.root, "--output", str(tmp_path / "unserved")])
+    assert rows_of(spark.read.parquet(str(tmp_path / "unserved"))) == [(on(60),)]
 
 
 def test_previews_and_customer_histories_are_printed(operated, capsys):
