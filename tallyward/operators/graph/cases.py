@@ -50,7 +50,7 @@ def suspicious_payments(facts: DataFrame) -> DataFrame:
     return labelled.union(implicated).distinct()
 
 
-def assemble_cases(payments: DataFrame, max_gap_days: int = 3) -> DataFrame:
+def assemble_cases(payments: DataFrame, max_gap_days: int = 2) -> DataFrame:
     """One row per case and account in it, with the account's role and the case's shape.
 
     Two payments belong together if they involve one account in the same spell of activity, which ends after
@@ -71,6 +71,7 @@ def assemble_cases(payments: DataFrame, max_gap_days: int = 3) -> DataFrame:
 
 
 def _spells(payments: DataFrame, max_gap_days: int) -> DataFrame:
+    """Each account day with the name of its spell, made of the spell's first day and the account."""
     days = payments.select(F.explode(F.array(*PAIR_KEY)).alias("account"), "day").distinct()
     continues = days_since_previous("account", "day") <= max_gap_days
     so_far = by_day("account", "day").rowsBetween(Window.unboundedPreceding, 0)
@@ -79,6 +80,7 @@ def _spells(payments: DataFrame, max_gap_days: int) -> DataFrame:
 
 
 def _roles(payments: DataFrame) -> DataFrame:
+    """What each account of a case received and sent within it, and its role."""
     links = payments.groupBy("component", *PAIR_KEY).agg(
         F.count("*").alias("payments"),
         F.sum("amount").alias("amount"),
@@ -103,13 +105,18 @@ def _roles(payments: DataFrame) -> DataFrame:
 
 
 def _shapes(roles: DataFrame) -> DataFrame:
+    """One row per case, named after its first day and the least account that was active on it."""
     cases = roles.groupBy("component").agg(
         F.expr("min(concat_ws('/', to_date(first_at), account_id)) AS case_id"),
         F.expr("count(*) AS case_accounts"),
         F.expr("sum(payments_out) AS case_payments"),
+        F.expr("sum(amount_out) AS case_amount"),
+        F.expr("min(first_at) AS case_started_at"),
+        F.expr("max(last_at) AS case_ended_at"),
         F.expr("sum(payees) AS links"),
         F.expr("count_if(payees > 1) AS forks"),
         F.expr("count_if(payers > 1) AS joins"),
         *(F.expr(f"count_if(role = '{role}') AS {role}s") for role in ("source", "sink", "hub", "relay")),
     )
-    return cases.selectExpr("component", "case_id", f"{_SHAPE} AS shape", "case_accounts", "case_payments")
+    extent = ["case_accounts", "case_payments", "case_amount", "case_started_at", "case_ended_at"]
+    return cases.selectExpr("component", "case_id", f"{_SHAPE} AS shape", *extent)
