@@ -7,15 +7,16 @@ Spark pools the blocks.
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyward.sources.datasets import literal_table
 
+# What a block says of the columns at positions a and b. Squares and products are summed around its own means.
 _BLOCK_SCHEMA = (
     "a bigint, b bigint, n bigint, mean_a double, mean_b double, squares_a double, squares_b double, products double"
 )
@@ -28,21 +29,7 @@ def pairwise_moments(rows: DataFrame, columns: Sequence[str], block_rows: int =
     and ``correlation`` Pearson's coefficient, which is null if either column is constant.
     """
     values = rows.selectExpr(*(f"CAST({name} AS double)" for name in columns))
-    blocks = values.mapInArrow(_block_summariser(block_rows), _BLOCK_SCHEMA)
-    # Means are pooled as offsets from the least of them, so that equal means leave no rounding noise.
-    pair = "OVER (PARTITION BY a, b)"
-    pooled = (
-        blocks.selectExpr("*", *(f"mean_{side} - min(mean_{side}) {pair} AS above_{side}" for side in "ab"))
-        .selectExpr("*", *(f"above_{s} - sum(n * above_{s}) {pair} / sum(n) {pair} AS offset_{s}" for s in "ab"))
-        .groupBy("a", "b")
-        .agg(
-            F.expr("sum(n) AS n"),
-            F.expr("sum(n * mean_a) / sum(n) AS mean_a"),
-            F.expr("sum(squares_a + n * offset_a * offset_a) AS squares_a"),
-            F.expr("sum(squares_b + n * offset_b * offset_b) AS squares_b"),
-            F.expr("sum(products + n * (offset_a * offset_b)) AS products"),
-        )
-    )
+    pooled = _pool(values.mapInArrow(_block_summariser(block_rows), _BLOCK_SCHEMA))
     names = [(a, b, first, second) for a, first in enumerate(columns) for b, second in enumerate(columns)]
     pairs = literal_table(rows.sparkSession, names, "a bigint, b bigint, feature_a string, feature_b string")
     coefficient = "IF(a = b, 1D, greatest(-1D, least(1D, products / (sqrt(squares_a) * sqrt(squares_b)))))"
@@ -56,10 +43,34 @@ def pairwise_moments(rows: DataFrame, columns: Sequence[str], block_rows: int =
     )
 
 
-def _block_summariser(block_rows: int):
+def _pool(blocks: DataFrame) -> DataFrame:
+    """Combine the blocks of each pair. A block adds its own sums, and the offset of its means from the overall ones."""
+    pair, n = Window.partitionBy("a", "b"), F.col("n")
+    # Means are first measured from the least of them, so that equal means leave no rounding noise.
+    above = {f"above_{side}": F.col(f"mean_{side}") - F.min(f"mean_{side}").over(pair) for side in "ab"}
+    offsets = {
+        f"offset_{side}": F.col(f"above_{side}") - F.sum(n * F.col(f"above_{side}")).over(pair) / F.sum(n).over(pair)
+        for side in "ab"
+    }
+    return (
+        blocks.withColumns(above)
+        .withColumns(offsets)
+        .groupBy("a", "b")
+        .agg(
+            F.expr("sum(n) AS n"),
+            F.expr("sum(n * mean_a) / sum(n) AS mean_a"),
+            F.expr("sum(squares_a + n * offset_a * offset_a) AS squares_a"),
+            F.expr("sum(squares_b + n * offset_b * offset_b) AS squares_b"),
+            F.expr("sum(products + n * (offset_a * offset_b)) AS products"),
+        )
+    )
+
+
+def _block_summariser(block_rows: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     """Build the task function. It is self-contained, so executors need numpy but not this package."""
 
     def summarise(block: np.ndarray) -> Iterator[pa.RecordBatch]:
+        # Rows that lack the same columns form a block of their own, in which nothing is missing.
         while len(block):
             present = ~np.isnan(block)
             alike = (present == present[0]).all(axis=1)

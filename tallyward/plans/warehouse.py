@@ -64,6 +64,7 @@ class Warehouse:
         self.alerts = by_customer("alerts", key=["customer_id"])
         # Streaming jobs append to these folders.
         self.checkpoints_path = f"{root}/checkpoints"
+        self.alert_inputs_path = f"{root}/alert_inputs"
         self.daily_totals_path = f"{root}/daily_totals"
         self.late_rows_path = f"{root}/late_rows"
         self.bursts_path = f"{root}/bursts"

@@ -18,26 +18,31 @@ SERVED_COLUMNS = """days_since_last_tx, tx_count_7d, tx_count_30d, tx_count_90d,
 
 
 def tidied(column: str) -> str:
+    """A format or currency without padding, or 'UNKNOWN'."""
     stripped = f"regexp_replace({column}, '^{WHITE_SPACE_CLASS}+|{WHITE_SPACE_CLASS}+$', '', 'g')"
     return f"CASE WHEN {stripped} <> '' THEN {stripped} ELSE 'UNKNOWN' END"
 
 
 def rounded(value: str, digits: int) -> str:
+    """The value rounded half up, with a tolerance for floating-point noise."""
     return f"floor((({value}) + 1e-9) * 1e{digits} + 0.5) / 1e{digits}"
 
 
 def ledger_time(text: str) -> str:
+    """The time that a text in the ledger format states, or null."""
     return rf"""CASE WHEN regexp_full_match({text}, '\d{{4}}/\d\d/\d\d \d\d:\d\d')
         THEN try_strptime({text}, '%Y/%m/%d %H:%M') END"""
 
 
 def any_time(text: str) -> str:
+    """The time that a text in the ledger format or in ISO form states, or null."""
     return rf"""coalesce({ledger_time(text)},
         CASE WHEN regexp_full_match({text}, '\d{{4}}-\d\d-\d\d([ T]([01]\d|2[0-3]):\d\d(:\d\d(\.\d+)?)?)?')
         THEN try_cast({text} AS TIMESTAMP) END)"""
 
 
 def within_days(days: int, earlier: str = "e", later: str = "d") -> str:
+    """Whether the earlier row lies in the window that ends on the later one's day."""
     return f"{later}.feature_date - {earlier}.feature_date BETWEEN 0 AND {days - 1}"
 
 
@@ -52,6 +57,7 @@ FROM silver_transactions WHERE {IS_VALID}
 
 
 def facts_where(condition: str) -> str:
+    """The winning version of each payment, among the versions that meet the condition."""
     return f"""
     SELECT DISTINCT ON (customer_id, counterparty_id, amount, event_time) *
     FROM ({PAYMENT_VERSIONS}) WHERE {condition}
@@ -98,6 +104,7 @@ def features_of(facts: str, run_time: str = RUN_TIME) -> str:
 
 
 def store_of(features: str) -> str:
+    """The serving rows of a feature table."""
     return f"""
     SELECT customer_id, feature_date, {SERVED_COLUMNS}, feature_version, source_model, feature_created_at
     FROM (SELECT * REPLACE (ifnull(days_since_last_tx, -1) AS days_since_last_tx) FROM ({features}))
@@ -105,6 +112,7 @@ def store_of(features: str) -> str:
 
 
 def upserted(stored: str, batch: str, key: str) -> str:
+    """The stored rows after the batch has replaced or joined them by key."""
     return f"""
     WITH batch AS ({batch})
     SELECT * FROM ({stored}) ANTI JOIN batch USING ({key}) UNION ALL BY NAME SELECT * FROM batch

@@ -32,6 +32,7 @@ FROM ({PAYMENT_VERSIONS}) GROUP BY ALL HAVING format_differs OR currency_differs
 
 
 def pairs_of(facts: str) -> str:
+    """The totals of each pair of accounts in these facts."""
     return f"""
     SELECT customer_id, counterparty_id, len(amounts) AS transaction_count, list_sum(amounts) AS total_amount,
            list_avg(amounts) AS avg_amount, amounts[1] AS min_amount, amounts[-1] AS max_amount,

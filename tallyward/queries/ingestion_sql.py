@@ -8,15 +8,18 @@ _IN_HISTORY = "file_path LIKE 'raw/%'"
 
 
 def amount(text: str) -> str:
+    """The finite decimal number that a text states, or null."""
     return rf"""CASE WHEN regexp_full_match({text}, '[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?')
         AND isfinite(try_cast({text} AS DOUBLE)) THEN try_cast({text} AS DOUBLE) END"""
 
 
 def label(text: str) -> str:
+    """The integer that a text states, or null."""
     return rf"CASE WHEN regexp_full_match({text}, '[+-]?\d+') THEN try_cast({text} AS BIGINT) END"
 
 
 def delivered_on(day: str) -> str:
+    """Whether a line belongs to the delivery of a day; the day may be a LIKE pattern."""
     return f"file_path LIKE 'partitions/{day}/%'"
 
 
@@ -41,12 +44,14 @@ FROM ({SPLIT_LINES}) WHERE line_no > 1 AND {IS_PAYMENT_FILE}
 
 
 def bronze_of(files: str) -> str:
+    """The good records of the files that meet a condition."""
     return f"""
     SELECT * EXCLUDE (file_path, line_text, defect) FROM ({PAYMENT_RECORDS}) WHERE defect IS NULL AND ({files})
     """
 
 
 def silver_of(files: str, run_time: str) -> str:
+    """The cleaned records of the files that meet a condition, taken as one batch."""
     return f"""
     SELECT * REPLACE ({any_time("tx_time")} AS tx_time) RENAME (from_id AS account2, to_id AS account4),
            {run_time} AS ingested_at

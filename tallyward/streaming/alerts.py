@@ -7,12 +7,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tallyward.functions.scoring import HIGH_SCORE
-from tallyward.operators.facts import build_facts
+from tallyward.operators.facts import VERSION_ORDER, build_facts, is_valid_row
 from tallyward.operators.features import compute_features, in_reach_of
 from tallyward.operators.monitoring.risk import score_days
 from tallyward.operators.serving import latest_per_customer
 from tallyward.plans import facts
 from tallyward.plans.warehouse import Warehouse
+from tallyward.schemas import SILVER_KEY
+from tallyward.sources.files import escape_glob
 from tallyward.sources.scratch import Scratch
 from tallyward.streaming.runner import Runner
 
@@ -20,24 +22,30 @@ from tallyward.streaming.runner import Runner
 def maintain_alerts(
     silver: DataFrame, warehouse: Warehouse, runner: Runner, threshold: float = HIGH_SCORE
 ) -> list[StreamingQuery]:
-    """Keep the fact table and the alert table current from a stream of silver rows."""
+    """Keep the alert table current from a stream of silver rows, none of which is ever too late.
+
+    The job remembers the rows that it has seen by appending them to a folder. Versions and copies, those of
+    a batch that comes twice included, are resolved on reading, so a batch never rewrites older days.
+    """
 
     def absorb(rows: DataFrame, _: int) -> None:
-        facts.merge_versions(rows, warehouse)
-        rescore(build_facts(rows), warehouse, threshold)
+        relevant = rows.where(is_valid_row()).select(*SILVER_KEY, *VERSION_ORDER)
+        relevant.write.mode("append").parquet(warehouse.alert_inputs_path)
+        seen = warehouse.spark.read.schema(relevant.schema).parquet(escape_glob(warehouse.alert_inputs_path))
+        rescore(build_facts(seen), build_facts(relevant), warehouse, threshold)
 
     return [runner.for_each_batch("alerts", silver, absorb)]
 
 
-def rescore(batch: DataFrame, warehouse: Warehouse, threshold: float = HIGH_SCORE) -> None:
-    """Raise, update or withdraw the alerts of the customers in a batch that the fact table has taken in.
+def rescore(facts: DataFrame, batch: DataFrame, warehouse: Warehouse, threshold: float = HIGH_SCORE) -> None:
+    """Raise, update or withdraw the alerts of the customers in ``batch``, from ``facts``, which includes it.
 
     A customer's latest day is no earlier than their latest in the batch, which bounds the facts to read.
     """
     touched = batch.groupBy("customer_id").agg(F.max("feature_date").alias("batch_day"))
     with Scratch(warehouse.spark, "rescore") as scratch:
         touched, earliest = scratch.save_measured(touched, F.min("batch_day"))
-        stored = warehouse.fact.read(in_reach_of(earliest) if earliest else F.lit(False))
-        needed = stored.join(touched, "customer_id").where(in_reach_of(F.col("batch_day")))
+        recent = facts.where(in_reach_of(earliest) if earliest else F.lit(False))
+        needed = recent.join(touched, "customer_id").where(in_reach_of(F.col("batch_day")))
         scores = score_days(latest_per_customer(compute_features(needed)))
         warehouse.alerts.merge(scores, delete=F.col("risk_score") < threshold)
