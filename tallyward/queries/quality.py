@@ -13,11 +13,11 @@ from tallyward.operators.pairs import summarise_pairs
 from tallyward.operators.quality import audits, profiling
 from tallyward.operators.quality.checks import run_checks
 from tallyward.operators.serving import publish
+from tallyward.operators.snapshots import facts_of_customers
 from tallyward.queries.common import RUN_TIME, load_bronze, load_facts, load_silver, load_store, served
 from tallyward.schemas import FACT_BUSINESS_COLUMNS, FEATURE_KEY, PAYMENT_KEY
 from tallyward.sources.archive import record_lines
 from tallyward.sources.datasets import read_extract
-from tallyward.sources.scratch import materialize
 
 # The span over which a delivery is expected every day.
 FIRST_DELIVERY_DAY = date(2024, 1, 1)
@@ -78,9 +78,7 @@ def feature_sample(spark: SparkSession, data_dir: str, rate: float = 0.001, seed
     """
     silver = load_silver(spark, data_dir)
     drawn = profiling.repeatable_sample(build_facts(silver), FEATURE_KEY, rate, seed)
-    senders = materialize(drawn.selectExpr("customer_id AS account2").distinct(), "drawn-senders")
-    store = served(build_facts(silver.join(senders, "account2", "left_semi")))
-    return profiling.repeatable_sample(store, FEATURE_KEY, rate, seed)
+    return profiling.repeatable_sample(served(facts_of_customers(silver, drawn)), FEATURE_KEY, rate, seed)
 
 
 def timestamp_profile(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,23 +5,19 @@ from __future__ import annotations
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tallyward.operators.facts import build_facts, last_day
-from tallyward.operators.features import features_since, labelled_features
+from tallyward.operators.facts import build_facts
+from tallyward.operators.features import labelled_features
 from tallyward.operators.monitoring import register, risk
 from tallyward.operators.quality import score_quality
-from tallyward.operators.serving import publish
+from tallyward.operators.snapshots import last_customer_rows, newest_day_rows
 from tallyward.queries.common import FIRST_BUILD_TIME, ingested_before, load_facts, load_silver, load_store, served
 from tallyward.sources.datasets import read_extract
 
 SNAPSHOT_DAY = date(2024, 8, 31)
 
 
-def _latest_snapshot(facts: DataFrame) -> DataFrame:
-    """The serving rows of the newest day, for which only the last 90 days of facts are aggregated."""
-    return publish(features_since(facts, last_day(facts)))
-
-
 def risk_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """The score from 0 to 100, the alert level and the main reason of every customer day."""
     return risk.score_days(load_store(spark, data_dir))
@@ -34,30 +30,30 @@ def risk_score_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_suspicious_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 20 riskiest accounts of the latest day, with the features that explain each."""
-    return risk.most_suspicious(_latest_snapshot(load_facts(spark, data_dir)))
+    return risk.most_suspicious(newest_day_rows(load_silver(spark, data_dir)))
 
 
 def alert_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The alerts of the latest day, counted by severity."""
-    return risk.summarise_alerts(_latest_snapshot(load_facts(spark, data_dir)))
+    return risk.summarise_alerts(newest_day_rows(load_silver(spark, data_dir)))
 
 
 def alert_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five most urgent alerts of the latest day, in words."""
-    return risk.word_alerts(_latest_snapshot(load_facts(spark, data_dir)))
+    return risk.word_alerts(newest_day_rows(load_silver(spark, data_dir)))
 
 
 def behaviour_evolution(spark: SparkSession, data_dir: str, customer_id: str | None = None) -> DataFrame:
     """Weekly activity against its baseline over time, for one customer or for the 20 most suspicious."""
-    facts = load_facts(spark, data_dir)
-    customers = risk.suspect_ids(_latest_snapshot(facts)) if customer_id is None else customer_id
-    return risk.behaviour_history(served(facts), customers)
+    silver = load_silver(spark, data_dir)
+    customers = risk.suspect_ids(newest_day_rows(silver)) if customer_id is None else customer_id
+    return risk.behaviour_history(served(build_facts(silver)), customers)
 
 
 def asof_risk_snapshot(spark: SparkSession, data_dir: str, day: date = SNAPSHOT_DAY) -> DataFrame:
     """Every customer's last known risk on a given day, whether or not they paid on it."""
-    facts = load_facts(spark, data_dir)
-    return risk.risk_as_of(served(facts.where(facts.feature_date <= day)), day)
+    paid_by_then = load_silver(spark, data_dir).where(F.to_date("tx_time") <= day)
+    return risk.risk_as_of(last_customer_rows(paid_by_then), day)
 
 
 def alert_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -93,7 +89,8 @@ def alert_restatements(spark: SparkSession, data_dir: str, since: datetime = FIR
 
 def entity_risk_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """The risk of each account holder, from the latest scores of their accounts."""
-    return risk.holder_risk(load_store(spark, data_dir), read_extract(spark, data_dir, "bank_accounts"))
+    accounts = read_extract(spark, data_dir, "bank_accounts")
+    return risk.holder_risk(last_customer_rows(load_silver(spark, data_dir)), accounts)
 
 
 def unknown_holder_accounts(spark: SparkSession, data_dir: str) -> DataFrame:

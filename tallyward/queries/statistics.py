@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyward.operators.features import labelled_features
 from tallyward.operators.models import behaviour, classifier
 from tallyward.operators.quality import correlation, feature_quality
-from tallyward.queries.common import load_facts, load_store, served
+from tallyward.operators.snapshots import last_customer_rows
+from tallyward.queries.common import load_facts, load_silver, load_store, served
 from tallyward.sources.scratch import Scratch
 
 # Models learn from the days before this one and score those from it on.
@@ -48,7 +49,7 @@ def customer_day_anomalies(spark: SparkSession, data_dir: str, cutoff: date = TR
 
 def behaviour_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each customer's peer group, by their most recent behaviour."""
-    return behaviour.segment_customers(load_store(spark, data_dir))
+    return behaviour.segment_customers(last_customer_rows(load_silver(spark, data_dir)))
 
 
 def laundering_classifier(spark: SparkSession, data_dir: str, cutoff: date = TRAINING_CUTOFF) -> DataFrame:
