@@ -21,9 +21,8 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
         "local[*]",
         {
             "spark.driver.memory": "4g",
-            # The tests run thousands of tiny jobs, which gain nothing from large pages or from optimised code.
+            # The tests run thousands of tiny jobs, which gain nothing from large memory pages.
             "spark.buffer.pageSize": "2m",
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
             "spark.default.parallelism": "3",
             "spark.sql.shuffle.partitions": "3",
             "spark.ui.showConsoleProgress": "false",
