@@ -14,7 +14,7 @@ import numpy as np
 
 from tallyward.llm.arrays import mix
 
-_HEADER = struct.Struct("<II")
+_HEADER = "<II"
 
 
 @dataclass(frozen=True)
@@ -42,11 +42,11 @@ class FuseFilter:
     @classmethod
     def from_bytes(cls, stored: bytes) -> FuseFilter:
         """The inverse of ``to_bytes``."""
-        return cls(*_HEADER.unpack_from(stored), np.frombuffer(stored, "<u2", offset=_HEADER.size))
+        return cls(*struct.unpack_from(_HEADER, stored), np.frombuffer(stored, "<u2", offset=struct.calcsize(_HEADER)))
 
     def to_bytes(self) -> bytes:
         """The filter as it is stored."""
-        return _HEADER.pack(self.seed, self.segment_length) + self.table.astype("<u2").tobytes()
+        return struct.pack(_HEADER, self.seed, self.segment_length) + self.table.astype("<u2").tobytes()
 
     def may_contain(self, keys: np.ndarray) -> np.ndarray:
         """False for the keys that are certainly not among the filter's."""

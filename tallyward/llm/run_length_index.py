@@ -22,7 +22,8 @@ class RunLengthIndex:
         symbols = np.insert(data.astype(np.int32) + count, offsets[1:], np.arange(count))
         suffixes, prefix_ranks = _sort_suffixes(symbols)
         transform = symbols[suffixes - 1]
-        self._run_rows = runs(transform)
+        # The terminators' rows, at which all walks begin, share no run with the rows after them.
+        self._run_rows = runs(transform, np.arange(len(symbols)) < count)
         tops, bottoms = self._run_rows[:-1], self._run_rows[1:] - 1
 
         # A step back in the text moves each run as a whole, to its place among the runs sorted by symbol.

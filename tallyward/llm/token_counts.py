@@ -30,6 +30,7 @@ _ENTRY = "digest binary, n_tokens long"
 
 # True for the bytes with which no UTF-8 white space begins.
 _OPENS_VISIBLE = np.array([byte > 0x20 and byte not in (0xC2, 0xE1, 0xE2, 0xE3) for byte in range(256)])
+_IS_LETTER = np.array([bytes([byte]).isalpha() for byte in range(256)])
 
 
 class CountCache:
@@ -82,8 +83,10 @@ def count_tokens(documents: DataFrame, tokenizer_path: str, cache_dir: str) -> D
         counts = looked_up.where("n_tokens IS NOT NULL").select("digest", "n_tokens", F.lit(True).alias("from_cache"))
         if missing:
             # Joined by row and not by digest, the copies of one text stay spread over all tasks.
-            misses = texts.join(looked_up.where("n_tokens IS NULL").hint("shuffle_hash"), "row_key", "left_semi")
-            counted = cache.append(misses.select(digest, "text").mapInArrow(partial(_count, library, vocabulary), _ENTRY))
+            chosen = scratch.save(looked_up.where("n_tokens IS NULL").select("row_key"))
+            misses = texts.join(chosen, "row_key", "left_semi").select("row_key", digest, "text")
+            misses = misses.dropDuplicates(["row_key", "digest"])
+            counted = cache.append(misses.mapInArrow(partial(_count, library, vocabulary), _ENTRY))
             fresh = counted.dropDuplicates(["digest"]).withColumn("from_cache", F.lit(False))
             counts = scratch.save(counts.union(fresh.join(counts, "digest", "left_anti")))
         return materialize(rows.join(counts, "digest").select("doc_id", "n_bytes", "n_tokens", "from_cache"), "tokens")
@@ -106,6 +109,9 @@ def _json_counter(vocabulary: bytes) -> Callable[[pa.Array], np.ndarray]:
     tokenizer = Tokenizer.from_buffer(vocabulary)
     tokenizer.no_truncation()
     tokenizer.no_padding()
+    # To the pattern, an added token is not a word but the end of the text before it.
+    opens_word = _OPENS_VISIBLE.copy()
+    opens_word[[token.content.encode()[0] for token in tokenizer.get_added_tokens_decoder().values()]] = False
 
     def count_whole(texts: pa.Array) -> np.ndarray:
         counts = []
@@ -115,22 +121,33 @@ def _json_counter(vocabulary: bytes) -> Callable[[pa.Array], np.ndarray]:
 
     def count_by_word(texts: pa.Array) -> np.ndarray:
         data, offsets = flat_bytes(texts)
-        spaces = np.flatnonzero(data[:-1] == ord(" "))
-        cuts = np.zeros(len(data), bool)
-        cuts[spaces[_OPENS_VISIBLE[data[spaces + 1]]]] = True
-        cuts[offsets[offsets > 0] - 1] = False
-        words, sequence, word_offsets = distinct_fragments(data, offsets, cuts)
+        words, sequence, word_offsets = distinct_fragments(data, offsets, _word_boundaries(data, offsets, opens_word))
         return np.diff(offsets_of(count_whole(words)[sequence])[word_offsets])
 
     return count_by_word if _splits_before_words(tokenizer) else count_whole
 
 
 def _splits_before_words(tokenizer: Tokenizer) -> bool:
-    """Whether a token always starts at the space before a word, so that each distinct word can be encoded once."""
+    """Whether no token crosses one of the ``_word_boundaries``, so that each distinct word can be encoded once."""
     splitter = json.loads(tokenizer.pre_tokenizer.__getstate__()) if tokenizer.pre_tokenizer else {}
     added = tokenizer.get_added_tokens_decoder().values()
     return (
         tokenizer.normalizer is None
         and (splitter.get("type"), splitter.get("use_regex"), splitter.get("add_prefix_space")) == ("ByteLevel", True, False)
-        and not any(" " in token.content or token.lstrip or token.rstrip for token in added)
+        and not any(set(token.content) & set(" \n,.") or token.lstrip or token.rstrip for token in added)
     )
+
+
+def _word_boundaries(data: np.ndarray, offsets: np.ndarray, opens_word: np.ndarray) -> np.ndarray:
+    """Places where the byte-level pattern splits whatever else stands around them.
+
+    These are the start of a space or newline before a word, the end of such a newline, and the place between
+    a letter and a comma or full stop.
+    """
+    goes_on, cuts = np.ones(len(data) + 1, bool), np.zeros(len(data), bool)
+    goes_on[offsets] = False
+    gaps = np.flatnonzero(((data == ord(" ")) | (data == ord("\n"))) & goes_on[1:])
+    gaps = gaps[opens_word[data[gaps + 1]]]
+    stops = np.flatnonzero(((data == ord(",")) | (data == ord("."))) & goes_on[:-1])
+    cuts[gaps] = cuts[gaps[data[gaps] == ord("\n")] + 1] = cuts[stops[_IS_LETTER[data[stops - 1]]]] = True
+    return cuts
