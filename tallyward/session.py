@@ -12,6 +12,8 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # A small batch can span hundreds of day folders; writing them should not fall to a single task.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "8k",
+    # Python tasks hold a batch, and arrays of several times its size, outside the memory that Spark manages.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
     # Unlike INT96, this type has Parquet statistics, so high-water-mark filters skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Each task merges its own payments into bursts first, so a busy customer reaches the shuffle as few rows.
