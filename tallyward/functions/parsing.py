@@ -25,10 +25,14 @@ def _shaped(text: Column, pattern: str) -> Column:
     return F.when(text.rlike(rf"\A{pattern}\z"), text)
 
 
+def finite(number: Column) -> Column:
+    """The number, or null in place of NaN and the infinities."""
+    return F.when(F.abs(number) < math.inf, number)
+
+
 def parse_amount(text: Column) -> Column:
     """A finite decimal number."""
-    number = _shaped(text, _DECIMAL).try_cast("double")
-    return F.when(F.abs(number) < math.inf, number)
+    return finite(_shaped(text, _DECIMAL).try_cast("double"))
 
 
 def parse_label(text: Column) -> Column:

@@ -3,14 +3,14 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tallyward.functions.clock import instant
-from tallyward.functions.parsing import parse_amount, parse_label, parse_time
+from tallyward.functions.parsing import finite, parse_amount, parse_label, parse_time
 from tallyward.functions.text import quoted_column
 from tallyward.operators.records import normalise_names
 from tallyward.schemas import LABEL
@@ -40,6 +40,13 @@ class Layout:
         roles = (SENDER_NAMES, RECEIVER_NAMES, AMOUNT_NAMES, TIME_NAMES)
         return cls(*(next((name for name in names if name in columns), None) for names in roles))
 
+    @classmethod
+    def of_table(cls, columns: Sequence[str]) -> Layout:
+        """Like ``of``, but a stored table may also have only the amount received, and bronze's name for the time."""
+        usual = cls.of(columns)
+        amount, time = (name if name in columns else None for name in ("amount_received", "tx_time"))
+        return replace(usual, amount=usual.amount or amount, time=usual.time or time)
+
     @property
     def describes_payments(self) -> bool:
         """Whether there are both accounts and an amount. A time is optional."""
@@ -51,45 +58,59 @@ def tally_records(records: DataFrame, within: Sequence[str] = (), earliest: Sequ
 
     Times are compared as text and parsed afterwards. The columns in ``within`` and ``earliest`` say where
     a record came from and are not part of it: copies are sought only within equal values of the former,
-    and a record takes the least value of the latter among its copies.
+    and a record takes the least value of the latter among its copies. The sign of an amount received is
+    never tested, even where there is no other amount.
     """
     fields = [name for name in records.columns if name not in (*within, *earliest)]
-    layout = Layout.of(fields)
+    layout, kinds = Layout.of_table(fields), dict(records.dtypes)
     if not layout.describes_payments:
         raise ValueError(f"no sender, receiver and amount among the columns {fields}")
-    distinct = records.groupBy(*within, *map(_typed, fields)).agg(
+    distinct = records.groupBy(*within, *(_typed(name, kinds[name]) for name in fields)).agg(
         F.count("*").alias("_copies"), *(F.min(name).alias(name) for name in earliest)
     )
     incomplete = F.isnull(layout.sender) | F.isnull(layout.receiver) | F.isnull(layout.amount)
-    outcome = F.when(incomplete, "missing_field").when(F.col(layout.amount) <= 0, "not_positive").otherwise("kept")
+    not_positive = (F.col(layout.amount) <= 0) & F.lit(layout.amount in AMOUNT_NAMES)
+    outcome = F.when(incomplete, "missing_field").when(not_positive, "not_positive").otherwise("kept")
     tally = distinct.withColumn("_outcome", outcome)
     return tally.withColumn(layout.time, parse_time(F.col(layout.time))) if layout.time else tally
 
 
-def _typed(name: str) -> Column:
-    text = quoted_column(name).cast("string")
-    return (_READERS[name](text) if name in _READERS else text).alias(name)
+def _typed(name: str, kind: str) -> Column:
+    value, reader = quoted_column(name), _READERS.get(name)
+    if reader is parse_amount and kind == "double":
+        value = finite(value)
+    elif reader is None:
+        value = value.cast("string")
+    elif (reader, kind) != (parse_label, "bigint"):
+        value = reader(value.cast("string"))
+    return value.alias(name)
 
 
 def kept_records(tally: DataFrame) -> DataFrame:
-    """The records that name both accounts and have a positive amount. Their time may be null."""
+    """The records that name both accounts and have an acceptable amount. Their time may be null."""
     return tally.where("_outcome = 'kept'").drop("_copies", "_outcome")
 
 
-def tally_metrics(time_column: str) -> list[Column]:
+def tally_metrics(time_column: str | None) -> list[Column]:
     """Aggregates of a tally that account for every record read."""
+    timeless = F.isnull(time_column) if time_column else F.lit(True)
     return [
         F.expr("coalesce(sum(_copies), 0) AS records_read"),
         F.expr("coalesce(sum(_copies - 1), 0) AS duplicates"),
         *(F.count_if(F.col("_outcome") == name).alias(name) for name in ("missing_field", "not_positive", "kept")),
-        F.count_if((F.col("_outcome") == "kept") & F.isnull(time_column)).alias("kept_without_time"),
+        F.count_if((F.col("_outcome") == "kept") & timeless).alias("kept_without_time"),
     ]
 
 
-def clean_payments(records: DataFrame, run_time: datetime) -> DataFrame:
-    """Clean any table of payments in one step, whatever its column names and types, and stamp it."""
-    named = records.toDF(*normalise_names(records.columns))
-    return kept_records(tally_records(named)).withColumn("ingested_at", instant(run_time))
+def clean_payments(records: DataFrame, run_time: datetime, metrics: Observation | None = None) -> DataFrame:
+    """Clean any table of payments in one step, whatever its column names and types, and stamp it.
+
+    Once the result has been computed, ``metrics`` holds the ``tally_metrics``.
+    """
+    tally = tally_records(records.toDF(*normalise_names(records.columns)))
+    if metrics:
+        tally = tally.observe(metrics, *tally_metrics(Layout.of_table(tally.columns).time))
+    return kept_records(tally).withColumn("ingested_at", instant(run_time))
 
 
 def by_role(records: DataFrame, *carried: Column | str) -> DataFrame:

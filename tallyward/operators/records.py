@@ -49,7 +49,7 @@ def split_fields(lines: DataFrame, names: Sequence[str], *carried: Column | str)
 
 
 def check_records(lines: DataFrame) -> DataFrame:
-    """Read ``lines`` under the bronze schema, and add a ``defect`` that is null for a good record."""
+    """Read ``lines`` under the bronze schema. Only a bad record has a ``defect`` and keeps its ``line_text``."""
     typed = {name: _READERS[kind](F.col(name)) for name, kind in BRONZE_SCHEMA.items() if kind != "string"}
     unreadable = {name: F.col(name).isNotNull() & value.isNull() for name, value in typed.items()}
     defect = (
@@ -57,7 +57,8 @@ def check_records(lines: DataFrame) -> DataFrame:
         .when(unreadable["amount_received"] | unreadable["amount_paid"], "amount")
         .when(unreadable[LABEL], "label")
     )
-    return lines.select("*", _fields(BRONZE_COLUMNS)).withColumns({**typed, "defect": defect}).drop(_MISCOUNTED)
+    checked = lines.select("*", _fields(BRONZE_COLUMNS)).withColumns({**typed, "defect": defect}).drop(_MISCOUNTED)
+    return checked.withColumn("line_text", F.when(F.col("defect").isNotNull(), F.col("line_text")))
 
 
 def good_records(checked: DataFrame) -> DataFrame:

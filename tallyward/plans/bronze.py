@@ -16,7 +16,8 @@ from tallyward.functions.clock import yesterday
 from tallyward.operators.records import bad_records, check_records, good_records
 from tallyward.plans.concurrency import run_together
 from tallyward.plans.warehouse import Warehouse
-from tallyward.sources.landing import HISTORY_FOLDER, LandingZone, daily_folder, unescaped
+from tallyward.sources.landing import HISTORY_FOLDER, LandingZone, as_delivered, daily_folder
+from tallyward.sources.scratch import Scratch
 from tallyward.sources.table import Table
 
 log = logging.getLogger(__name__)
@@ -35,7 +36,8 @@ class LoadReport:
 
 def load_history(landing: LandingZone, warehouse: Warehouse) -> LoadReport:
     """Replace bronze with the payment files of the history folder. Without any, nothing changes."""
-    return _load(landing, HISTORY_FOLDER, warehouse, HISTORY_FOLDER, {}, Table.replace)
+    with Scratch(warehouse.spark, "records") as scratch:
+        return replace(parse_files(landing, HISTORY_FOLDER, scratch), warehouse)
 
 
 def load_day(
@@ -51,33 +53,39 @@ def load_day(
     ``extra_columns`` are added to the table, and older rows read null in them.
     """
     day = day or yesterday()
-    load_id = load_id or f"{day}-{uuid.uuid4().hex}"
-    append = partial(Table.overwrite_partitions, scope=F.col("load_id") == load_id)
-    return _load(landing, daily_folder(day), warehouse, load_id, extra_columns or {}, append)
+    with Scratch(warehouse.spark, "records") as scratch:
+        records = parse_files(landing, daily_folder(day), scratch).withColumns(dict(extra_columns or {}))
+        return append(records, warehouse, load_id or f"{day}-{uuid.uuid4().hex}")
 
 
-def sort_out(lines: DataFrame, load_id: str) -> tuple[DataFrame, DataFrame]:
-    """The rows that ``lines`` give for bronze, and those that they give for its quarantine."""
-    checked = check_records(lines)
-    bad = bad_records(checked).withColumn("file_path", unescaped(F.col("file_path")))
-    return good_records(checked).withColumn("load_id", F.lit(load_id)), bad.withColumn("load_id", F.lit(load_id))
+def parse_files(landing: LandingZone, folder: str, scratch: Scratch) -> DataFrame:
+    """The checked records of a folder's payment files, parsed once for all the tables that they go into."""
+    return scratch.save(check_records(landing.payment_lines([folder]).union(landing.blank_payment_lines(folder))))
 
 
-def _load(
-    landing: LandingZone,
-    folder: str,
-    warehouse: Warehouse,
-    load_id: str,
-    extra_columns: Mapping[str, Column],
-    write: Callable[[Table, DataFrame], None],
-) -> LoadReport:
-    good, bad = sort_out(landing.payment_lines([folder]), load_id)
-    _, blank = sort_out(landing.blank_payment_lines(folder), load_id)
+def replace(records: DataFrame, warehouse: Warehouse) -> LoadReport:
+    """Make checked records the whole of bronze and of its quarantine."""
+    return _store(records, warehouse, HISTORY_FOLDER, Table.replace)
+
+
+def append(records: DataFrame, warehouse: Warehouse, load_id: str) -> LoadReport:
+    """Add checked records to bronze and its quarantine, in place of any earlier load with this id."""
+    return _store(records, warehouse, load_id, partial(Table.overwrite_partitions, scope=F.col("load_id") == load_id))
+
+
+def sort_out(records: DataFrame, load_id: str) -> tuple[DataFrame, DataFrame]:
+    """The rows that checked records give for bronze, and those that they give for its quarantine."""
+    bad = bad_records(records).withColumn("file_path", as_delivered(F.col("file_path")))
+    return good_records(records).withColumn("load_id", F.lit(load_id)), bad.withColumn("load_id", F.lit(load_id))
+
+
+def _store(records: DataFrame, warehouse: Warehouse, load_id: str, write: Callable[[Table, DataFrame], None]) -> LoadReport:
+    good, bad = sort_out(records, load_id)
     loaded, quarantined, count = Observation(), Observation(), F.count("*").alias("rows")
     run_together(
         warehouse.spark,
-        partial(write, warehouse.bronze_quarantine, bad.union(blank).observe(quarantined, count)),
-        partial(write, warehouse.bronze, good.withColumns(dict(extra_columns)).observe(loaded, count)),
+        partial(write, warehouse.bronze_quarantine, bad.observe(quarantined, count)),
+        partial(write, warehouse.bronze, good.observe(loaded, count)),
     )
 
     stored = warehouse.bronze.read()

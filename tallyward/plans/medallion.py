@@ -6,7 +6,7 @@ import logging
 import time
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 from enum import Enum
 from functools import partial
 
@@ -17,7 +17,8 @@ from tallyward.operators.facts import build_facts
 from tallyward.plans import bronze, facts, gold, silver
 from tallyward.plans.concurrency import run_together
 from tallyward.plans.warehouse import MODEL_LAYERS, Warehouse
-from tallyward.sources.landing import LandingZone
+from tallyward.sources.landing import HISTORY_FOLDER, LandingZone, daily_folder
+from tallyward.sources.scratch import Scratch
 
 log = logging.getLogger(__name__)
 
@@ -36,16 +37,20 @@ def run(
     day: date | None = None,
     run_time: datetime | None = None,
     use_manifest: bool = True,
+    reload_deliveries: bool = False,
 ) -> None:
     """Replace every layer from the history folder, or take one day's delivery through all of them.
 
     The day defaults to yesterday. A failed stage stops the run, and running it again is always safe: every
     stage replaces its own earlier output, and the day is logged as done only after the last one.
+
+    A full refresh drops the daily deliveries loaded so far and names them in a warning, since the manifest keeps
+    listing them as done. With ``reload_deliveries`` it loads those again whose files are still there.
     """
     if RunMode(mode) is RunMode.FULL_REFRESH:
         if day:
             raise ValueError("a full refresh reads the history folder and takes no date")
-        _refresh_all(landing, warehouse, run_time or now())
+        _refresh_all(landing, warehouse, run_time or now(), use_manifest, reload_deliveries)
         return
     day = day or yesterday()
     if use_manifest and not warehouse.manifest.pending([day]):
@@ -84,24 +89,45 @@ def build_models(
     _run_models(warehouse, {name: steps[name] for name in models}, mode, run_time.date())
 
 
-def _refresh_all(landing: LandingZone, warehouse: Warehouse, run_time: datetime) -> None:
+def _refresh_all(
+    landing: LandingZone, warehouse: Warehouse, run_time: datetime, use_manifest: bool, reload_deliveries: bool
+) -> None:
     stage = partial(_stage, RunMode.FULL_REFRESH, run_time.date())
-    with stage("bronze"):
-        bronze.load_history(landing, warehouse)
-    with stage("silver"):
-        silver.clean(landing, warehouse, full_refresh=True, run_time=run_time)
+    # The manifest still knows the deliveries when a stopped refresh has already taken them out of silver.
+    delivered = landing.delivery_days() if use_manifest else []
+    loaded = sorted({*delivered} - {*warehouse.manifest.pending(delivered)} | {*silver.stored_deliveries(warehouse)})
+    reloaded = [day for day in loaded if reload_deliveries and any(landing.payment_files(daily_folder(day)))]
+    if dropped := [day.isoformat() for day in loaded if day not in reloaded]:
+        log.warning("This refresh drops the deliveries of %s; see --reload-deliveries", ", ".join(dropped))
+
+    with Scratch(warehouse.spark, "records") as scratch:
+        with stage("bronze"):
+            records = bronze.parse_files(landing, HISTORY_FOLDER, scratch)
+            bronze.replace(records, warehouse)
+        with stage("silver"):
+            silver.replace(records, warehouse, run_time)
+    for place, day in enumerate(reloaded, start=1):
+        # Each keeps its place in the order of loads, by which the newest version of a payment is chosen.
+        _append_delivery(landing, warehouse, RunMode.FULL_REFRESH, day, run_time + timedelta(microseconds=place))
     build_models(warehouse, RunMode.FULL_REFRESH, run_time)
 
 
+def _append_delivery(
+    landing: LandingZone, warehouse: Warehouse, mode: RunMode, day: date, run_time: datetime
+) -> silver.CleaningReport:
+    with Scratch(warehouse.spark, "records") as scratch:
+        with _stage(mode, day, "bronze"):
+            records = bronze.parse_files(landing, daily_folder(day), scratch)
+            bronze.append(records, warehouse, load_id=day.isoformat())
+        with _stage(mode, day, "silver"):
+            return silver.append(records, warehouse, [day], run_time)
+
+
 def _load_delivery(landing: LandingZone, warehouse: Warehouse, day: date, run_time: datetime) -> None:
-    stage = partial(_stage, RunMode.INCREMENTAL, day)
-    with stage("bronze"):
-        bronze.load_day(landing, warehouse, day, load_id=day.isoformat())
-    with stage("silver"):
-        report = silver.clean(landing, warehouse, day, use_manifest=False, run_time=run_time)
-        # Later stages go by what was delivered and not by what changed, which a second attempt cannot tell.
-        delivered = warehouse.silver_copy.read(silver.delivered_on([day]))
-        versions = delivered if warehouse.fact.exists() else warehouse.silver.read()
+    report = _append_delivery(landing, warehouse, RunMode.INCREMENTAL, day, run_time)
+    # Later stages go by what was delivered and not by what changed, which a second attempt cannot tell.
+    delivered = warehouse.silver_copy.read(silver.delivered_on([day]))
+    versions = delivered if warehouse.fact.exists() else warehouse.silver.read()
     batch = build_facts(delivered)
     steps = {
         "fact": lambda: facts.merge_versions(versions, warehouse),
@@ -110,7 +136,7 @@ def _load_delivery(landing: LandingZone, warehouse: Warehouse, day: date, run_ti
         "store": lambda: gold.update_store(warehouse, F.col("feature_created_at") == instant(run_time)),
     }
     _run_models(warehouse, steps, RunMode.INCREMENTAL, day)
-    with stage("manifest"):
+    with _stage(RunMode.INCREMENTAL, day, "manifest"):
         warehouse.manifest.record_success({day: report.kept}, run_time)
 
 

@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date, datetime
 from functools import reduce
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, Observation, Row
 from pyspark.sql import functions as F
@@ -16,18 +17,18 @@ from tallyward.operators import cleaning, repair
 from tallyward.operators.quality.profiling import profile_times
 from tallyward.operators.records import header_names, split_fields
 from tallyward.plans.warehouse import Warehouse
-from tallyward.schemas import PAYMENT_HEADER, SILVER_FIELDS, SILVER_SCHEMA
+from tallyward.schemas import BRONZE_COLUMNS, PAYMENT_HEADER, SILVER_FIELDS, SILVER_SCHEMA
 from tallyward.sources.datasets import literal_table
 from tallyward.sources.landing import (
     DAILY_FOLDER,
     FEEDS_FOLDER,
     HISTORY_FOLDER,
     LandingZone,
+    as_delivered,
     daily_folder,
     subfolder,
-    unescaped,
 )
-from tallyward.sources.scratch import Scratch
+from tallyward.sources.scratch import Scratch, materialize
 
 log = logging.getLogger(__name__)
 
@@ -77,11 +78,8 @@ def clean(
     if full_refresh:
         if days:
             raise ValueError("a full refresh reads the history folder and takes no dates")
-        report = _clean_history(landing, warehouse, run_time)
-    else:
-        report = _clean_deliveries(landing, warehouse, days or [yesterday()], use_manifest, run_time)
-    log.info("Silver: %s", report)
-    return report
+        return replace(_records(landing, [HISTORY_FOLDER]), warehouse, run_time)
+    return _clean_deliveries(landing, warehouse, days or [yesterday()], use_manifest, run_time)
 
 
 def delivered_on(days: Sequence[date]) -> Column:
@@ -89,37 +87,57 @@ def delivered_on(days: Sequence[date]) -> Column:
     return F.col("delivery").isin([day.isoformat() for day in days])
 
 
-def _clean_history(landing: LandingZone, warehouse: Warehouse, run_time: datetime) -> CleaningReport:
-    rows, metrics = _cleaned(landing.payment_lines([HISTORY_FOLDER]), run_time)
+def replace(records: DataFrame, warehouse: Warehouse, run_time: datetime) -> CleaningReport:
+    """Make the usable ones of the history's records, in bronze's columns, the whole of silver and of its copy."""
+    rows, metrics = _cleaned(records, run_time)
     warehouse.silver_copy.replace(rows)
     warehouse.silver.replace(warehouse.silver_copy.scan())
-    return CleaningReport(**metrics.get)
+    return _reported(metrics)
+
+
+def append(records: DataFrame, warehouse: Warehouse, days: Sequence[date], run_time: datetime) -> CleaningReport:
+    """Add the usable records of the deliveries of ``days``, in place of any earlier load of those."""
+    rows, metrics = _cleaned(records, run_time)
+    warehouse.silver_copy.overwrite_partitions(rows, delivered_on(days))
+    warehouse.silver.overwrite_partitions(warehouse.silver_copy.scan().where(delivered_on(days)), delivered_on(days))
+    return _reported(metrics, days)
+
+
+def stored_deliveries(warehouse: Warehouse) -> list[date]:
+    """The dates of the daily deliveries of which silver holds rows."""
+    if not warehouse.silver_copy.exists():
+        return []
+    warehouse.silver_copy.recover()
+    days = warehouse.silver_copy.scan().select(F.col("delivery").try_cast("date")).dropna().distinct()
+    return sorted(day for (day,) in days.collect())
 
 
 def _clean_deliveries(
     landing: LandingZone, warehouse: Warehouse, days: Sequence[date], use_manifest: bool, run_time: datetime
 ) -> CleaningReport:
     pending = warehouse.manifest.pending(days) if use_manifest else days
-    days = [day for day in pending if landing.payment_files(daily_folder(day))]
+    days = [day for day in pending if any(landing.payment_files(daily_folder(day)))]
     if not days:
+        log.info("Silver: no delivery is waiting")
         return CleaningReport()
-    rows, metrics = _cleaned(landing.payment_lines([daily_folder(day) for day in days]), run_time)
-    warehouse.silver_copy.overwrite_partitions(rows, delivered_on(days))
-    batch = warehouse.silver_copy.scan().where(delivered_on(days))
-    warehouse.silver.overwrite_partitions(batch, delivered_on(days))
+    report = append(_records(landing, [daily_folder(day) for day in days]), warehouse, days, run_time)
     if use_manifest:
-        counts = dict(batch.groupBy("delivery").count().collect())
+        counts = dict(warehouse.silver_copy.scan().where(delivered_on(days)).groupBy("delivery").count().collect())
         warehouse.manifest.record_success({day: counts.get(day.isoformat(), 0) for day in days}, run_time)
-    return CleaningReport(days, **metrics.get)
+    return report
 
 
-def _cleaned(lines: DataFrame, run_time: datetime) -> tuple[DataFrame, Observation]:
+def _records(landing: LandingZone, folders: Sequence[str]) -> DataFrame:
+    return split_fields(landing.payment_lines(folders), BRONZE_COLUMNS, "file_path")
+
+
+def _cleaned(records: DataFrame, run_time: datetime) -> tuple[DataFrame, Observation]:
     """Silver rows, each credited to the first delivery that held it, and the metrics of writing them."""
     names = header_names(PAYMENT_HEADER)
     time = cleaning.Layout.of(names).time
-    delivered = subfolder(F.col("file_path"), DAILY_FOLDER).cast("date").alias("delivered")
-    tally = cleaning.tally_records(split_fields(lines, names, delivered), earliest=["delivered"])
-    metrics = Observation()
+    delivered = subfolder(F.col("file_path"), DAILY_FOLDER).cast("date")
+    named = records.select(*BRONZE_COLUMNS, delivered).toDF(*names, "delivered")
+    tally, metrics = cleaning.tally_records(named, earliest=["delivered"]), Observation()
     kept = cleaning.kept_records(tally.observe(metrics, *cleaning.tally_metrics(time)))
     delivery = F.coalesce(F.col("delivered").cast("string"), F.lit(HISTORY_FOLDER))
     rows = kept.withColumnRenamed(time, "tx_time").select(
@@ -128,18 +146,37 @@ def _cleaned(lines: DataFrame, run_time: datetime) -> tuple[DataFrame, Observati
     return rows, metrics
 
 
+def _reported(metrics: Observation, days: Sequence[date] = ()) -> CleaningReport:
+    report = CleaningReport(days, **metrics.get)
+    log.info("Silver: %s", report)
+    return report
+
+
+def clean_table(records: DataFrame, run_time: datetime | None = None) -> tuple[DataFrame, CleaningReport]:
+    """The cleaned rows of any table of payments, and what became of its records. Its columns decide the rules."""
+    metrics = Observation()
+    return materialize(cleaning.clean_payments(records, run_time or now(), metrics), "cleaned"), _reported(metrics)
+
+
 def clean_feeds(landing: LandingZone) -> DataFrame:
-    """The payments of all other senders, each file read by the column names in its own header."""
-    feed = subfolder(F.col("file_path"), FEEDS_FOLDER)
+    """The payments of all other senders, each file read by the column names in its own header.
+
+    Only the distinct headers and their feeds leave the cluster. A header line has no amount, so cleaning drops it.
+    """
     cleaned = [literal_table(landing.spark, [], _FEED_SCHEMA)]
-    for header, files in landing.files_by_header(FEEDS_FOLDER).items():
+    if not landing.folder.exists(FEEDS_FOLDER):
+        return cleaned[0]
+    feed = subfolder(F.col("file_path"), FEEDS_FOLDER)
+    headers = materialize(landing.headers(FEEDS_FOLDER).where(feed.isNotNull()), "headers")
+    for header, feeds in headers.groupBy("header").agg(F.collect_set(feed)).collect():
         names = header_names(header)
         if not cleaning.Layout.of(names).describes_payments:
-            log.warning("Passing over %d files without a sender, receiver or amount: %s", len(files), header)
+            log.warning("Passing over files of %s without a sender, receiver or amount: %s", feeds, header)
             continue
-        records = split_fields(landing.lines(files, header), names, feed.alias("_feed")).where("_feed IS NOT NULL")
-        kept = cleaning.kept_records(cleaning.tally_records(records, within=["_feed"]))
-        cleaned.append(cleaning.by_role(kept, unescaped(F.col("_feed")).alias("feed")))
+        lines = landing.all_lines([f"{FEEDS_FOLDER}/{unquote(name)}" for name in feeds])
+        lines = lines.join(headers.where(F.col("header") == header), "file_path", "left_semi")
+        tally = cleaning.tally_records(split_fields(lines, names, feed.alias("_feed")), within=["_feed"])
+        cleaned.append(cleaning.by_role(cleaning.kept_records(tally), as_delivered(F.col("_feed")).alias("feed")))
     return reduce(DataFrame.unionByName, cleaned)
 
 
@@ -172,7 +209,7 @@ def backfill_times(bronze: DataFrame, warehouse: Warehouse) -> BackfillReport:
         fixes, (changed, left, entered) = scratch.save_measured(repair.find_time_fixes(stored, bronze), extent)
         if changed:
             touched = F.col("tx_day").isin(sorted({*left, *entered})) | F.isnull("tx_day")
-            table.rewrite(repair.apply_time_fixes(stored.where(touched), fixes), touched)
+            table.overwrite_partitions(repair.apply_time_fixes(stored.where(touched), fixes), touched)
     report = BackfillReport(before, profile_times(table.read()).first(), changed or 0)
     log.info("Silver times backfilled: %s", report)
     return report

@@ -2,14 +2,13 @@
 
 from __future__ import annotations
 
-import posixpath
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyward.sources.files import WorkFolder
-from tallyward.sources.landing import LandingZone, is_blank
+from tallyward.sources.landing import LandingZone, is_blank, readable_path
 
 # Readers take the first line with text for the header, so a file whose header is lost or blank gets this one.
 _NO_HEADER = "unnamed"
@@ -21,10 +20,10 @@ def record_lines(archive: DataFrame) -> DataFrame:
 
 
 def restore_files(archive: DataFrame, landing: LandingZone, lines_per_file: int = 1_000_000) -> None:
-    """Write the archived files into a landing folder. Each appears whole, under its own path.
+    """Write the archived files into a landing folder. Each appears whole, under its ``readable_path``.
 
-    No task writes more than ``lines_per_file`` records of one file. A longer file continues beside its
-    first piece in ``part1-NAME``, ``part2-NAME`` and so on, each of which repeats the header.
+    No task writes more than ``lines_per_file`` records of one file. A longer file comes in several pieces, each
+    of which repeats the header. Loads report all of them under the file's own path.
     """
     numbered = archive.withColumn("piece", F.expr(f"greatest(line_no - 2, 0) div {lines_per_file:d}"))
     pieces = numbered.select("file_path", "piece").distinct()
@@ -51,6 +50,4 @@ def restore_files(archive: DataFrame, landing: LandingZone, lines_per_file: int
 def _piece_path(file_path: str, piece: int) -> str:
     if file_path.startswith("/") or ".." in file_path.split("/"):
         raise ValueError(f"the archived path {file_path!r} leads out of the landing folder")
-    folder, name = posixpath.split(file_path)
-    hidden_from_spark = name.startswith(("_", "."))
-    return posixpath.join(folder, f"part{piece}-{name}") if piece or hidden_from_spark else file_path
+    return readable_path(file_path, piece)

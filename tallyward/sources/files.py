@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 import uuid
+from collections.abc import Iterator
 
 from pyspark.sql import SparkSession
 
@@ -41,8 +42,18 @@ class Folder:
 
     def glob(self, pattern: str) -> list[str]:
         """The names that match ``pattern``, sorted."""
+        return sorted(self._matches(pattern))
+
+    def search(self, subfolder: str, pattern: str) -> Iterator[str]:
+        """The names at any depth of ``subfolder`` whose last part matches, fetched only as far as they are asked for."""
+        level = escape_glob(subfolder)
+        while any(self._matches(f"{level}/*")):
+            yield from self._matches(f"{level}/{pattern}")
+            level += "/*"
+
+    def _matches(self, pattern: str) -> Iterator[str]:
         found = self._fs.globStatus(self._path_class(f"{escape_glob(self.path)}/{pattern}")) or []
-        return sorted(status.getPath().toString()[len(self.path) + 1 :] for status in found)
+        return (status.getPath().toString()[len(self.path) + 1 :] for status in found)
 
     def read_text(self, name: str) -> str:
         """The content of a small file."""

@@ -7,10 +7,10 @@ record that turns out to be bad can be set aside with its exact text.
 
 from __future__ import annotations
 
-from collections import defaultdict
-from collections.abc import Sequence
+import re
+from collections.abc import Iterator, Sequence
+from contextlib import suppress
 from datetime import date
-from urllib.parse import unquote, urlparse
 
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
@@ -38,11 +38,29 @@ _CSV_FILES = {"recursiveFileLookup": "true", "pathGlobFilter": f"*{CSV_ENDING}"}
 # line hold the separator after all, it counts as malformed and turns up whole in a column of its own.
 _WHOLE_LINES = {"header": "true", "sep": "\x1f", "quote": "", "columnNameOfCorruptRecord": "malformed_line"}
 
+# A name may begin with the tag ~N~, which is no part of it as delivered. The tag tells the pieces of a long file
+# apart, and it makes a name readable that Spark would skip for its first character.
+_TAG, _HIDDEN = "~[0-9]+~", "[_.]"
+
 
 class NoPaymentFiles(FileNotFoundError):
     """A load found nothing to read."""
 
 
+class HiddenFile(ValueError):
+    """A file that should be loaded has a name, or lies in a folder, that Spark would pass over in silence."""
+
+
+def readable_path(file_path: str, piece: int = 0) -> str:
+    """Where a delivered file, or a further piece of it, must lie to be read. ``as_delivered`` undoes this."""
+
+    def tagged(name: str, number: int = 0) -> str:
+        return f"~{number}~{name}" if number or not name or re.match(f"{_HIDDEN}|{_TAG}", name) else name
+
+    *folders, name = file_path.split("/")
+    return "/".join([*map(tagged, folders), tagged(name, piece)])
+
+
 def daily_folder(day: date) -> str:
     """The folder of one day's delivery."""
     return f"{DAILY_FOLDER}/{day.isoformat()}"
@@ -69,40 +87,55 @@ def load_folder(file_path: Column) -> Column:
     return F.when(file_path.startswith(f"{HISTORY_FOLDER}/"), HISTORY_FOLDER).otherwise(daily)
 
 
-def unescaped(path: Column) -> Column:
-    """A percent-encoded path in plain text."""
-    return F.url_decode(F.replace(path, F.lit("+"), F.lit("%2B")))
+def as_delivered(path: Column) -> Column:
+    """A path as its sender named it: without percent-encoding and without tags."""
+    return F.regexp_replace(F.url_decode(F.replace(path, F.lit("+"), F.lit("%2B"))), f"(^|/){_TAG}", "$1")
 
 
 class LandingZone:
     """Reads the landing folder as ``(file_path, line_text)`` rows.
 
-    Paths are relative to the folder and percent-encoded; ``unescaped`` is for the few that get stored.
+    Paths are relative to the folder and percent-encoded; ``as_delivered`` is for the few that get stored.
     """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = configure(spark)
         self.folder = Folder(spark, root)
 
-    def payment_files(self, folder: str) -> list[str]:
-        """The paths of the payment files in ``folder``; none if it is missing."""
-        return [path for path in self._csv_files(folder) if PAYMENT_MARK in path]
+    def payment_files(self, folder: str) -> Iterator[str]:
+        """The paths of the payment files in ``folder``, one by one; none if it is missing."""
+        return (path for path in self.folder.search(folder, f"*{CSV_ENDING}") if PAYMENT_MARK in path)
+
+    def delivery_days(self) -> list[date]:
+        """The dates that have a folder of their own."""
+        days = []
+        for folder in self.folder.glob(f"{DAILY_FOLDER}/????-??-??"):
+            with suppress(ValueError):
+                days.append(date.fromisoformat(folder.removeprefix(f"{DAILY_FOLDER}/")))
+        return days
 
     def payment_lines(self, folders: Sequence[str]) -> DataFrame:
-        """The record lines of the payment files in ``folders``, each of which must have some."""
+        """The record lines of the payment files in ``folders``, each of which must have some.
+
+        Spark warns of each file with an unusual header.
+        """
         for folder in folders:
-            if not self.payment_files(folder):
+            if not any(self.payment_files(folder)):
                 raise NoPaymentFiles(f"no payment files in {self.folder.path}/{folder}")
-        return self.lines(folders).where(is_payment_file(F.col("file_path")))
+            self._refuse_hidden_files(folder, PAYMENT_MARK)
+        lines = self._record_lines(self.spark.read, [self._locate(folder) for folder in folders])
+        return lines.where(is_payment_file(F.col("file_path")))
 
     def blank_payment_lines(self, folder: str) -> DataFrame:
         """The lines of mere white space that ``payment_lines`` passes over, for callers that account for all."""
         lines = self._blank_lines(self.spark.read, self._locate(folder))
         return lines.where(is_payment_file(F.col("file_path")))
 
-    def lines(self, paths: Sequence[str], header: str = PAYMENT_HEADER) -> DataFrame:
-        """The record lines of these CSV files or folders. Spark warns of each file with another ``header``."""
-        return self._record_lines(self.spark.read, [self._locate(path) for path in paths], header)
+    def all_lines(self, folders: Sequence[str]) -> DataFrame:
+        """Every line of the CSV files in ``folders``, headers included, and whether it is in its file's first split."""
+        text = self.spark.read.options(**_CSV_FILES).text([self._locate(folder) for folder in folders])
+        opening = F.expr("_metadata.file_block_start = 0 AS in_first_split")
+        return text.select(self._relative_path(), F.col("value").alias("line_text"), opening)
 
     def stream_payment_lines(self, max_files_per_batch: int = 1000) -> DataFrame:
         """The record lines and blank lines of the daily payment files, as a stream that takes each file once."""
@@ -112,29 +145,22 @@ class LandingZone:
             return self.spark.readStream.options(maxFilesPerTrigger=max_files_per_batch, maxFileAge="36500d")
 
         self.folder.make(DAILY_FOLDER)
+        self._refuse_hidden_files(DAILY_FOLDER, PAYMENT_MARK)
         folder, path = self._locate(DAILY_FOLDER), F.col("file_path")
-        lines = self._record_lines(reader(), folder, PAYMENT_HEADER).union(self._blank_lines(reader(), folder))
+        lines = self._record_lines(reader(), folder).union(self._blank_lines(reader(), folder))
         return lines.where(is_payment_file(path) & subfolder(path, DAILY_FOLDER).isNotNull())
 
-    def files_by_header(self, folder: str) -> dict[str, list[str]]:
-        """The CSV files of ``folder``, grouped by their first line. Executors do the reading."""
-        if not self.folder.exists(folder):
-            return {}
-        text = self.spark.read.options(**_CSV_FILES).text(self._locate(folder))
-        opening = text.where("_metadata.file_block_start = 0").select(
-            self._relative_path(), "value", F.monotonically_increasing_id().alias("position")
-        )
-        files = defaultdict(list)
-        for path, header in sorted(opening.groupBy("file_path").agg(F.min_by("value", "position")).collect()):
-            files[header].append(unquote(path))
-        return dict(files)
-
-    def _csv_files(self, folder: str) -> list[str]:
-        if not self.folder.exists(folder):
-            return []
-        found = self.spark.read.options(**_CSV_FILES).text(self._locate(folder)).inputFiles()
-        skipped = len(urlparse(self.folder.uri).path) + 1
-        return sorted(unquote(urlparse(uri).path[skipped:]) for uri in found)
+    def headers(self, folder: str) -> DataFrame:
+        """``(file_path, header)`` with the first line of each CSV file in ``folder``."""
+        self._refuse_hidden_files(folder)
+        opening = self.all_lines([folder]).where("in_first_split").withColumn("position", F.monotonically_increasing_id())
+        return opening.groupBy("file_path").agg(F.min_by("line_text", "position").alias("header"))
+
+    def _refuse_hidden_files(self, folder: str, mark: str = "") -> None:
+        for hidden in self.folder.search(folder, f"{_HIDDEN}*"):
+            for path in (hidden, *self.folder.search(hidden, f"*{CSV_ENDING}")):
+                if mark in path and path.endswith(CSV_ENDING):
+                    raise HiddenFile(f"Spark would skip {path}; move it away, or to {readable_path(path)} to load it")
 
     def _locate(self, path: str) -> str:
         return escape_glob(f"{self.folder.path}/{path}")
@@ -142,10 +168,10 @@ class LandingZone:
     def _relative_path(self) -> Column:
         return F.substr("_metadata.file_path", F.lit(len(self.folder.uri) + 2)).alias("file_path")
 
-    def _record_lines(self, reader: Reader, location: str | list[str], header: str) -> DataFrame:
-        schema = StructType().add(header, StringType()).add("malformed_line", StringType())
+    def _record_lines(self, reader: Reader, location: str | list[str]) -> DataFrame:
+        schema = StructType().add(PAYMENT_HEADER, StringType()).add("malformed_line", StringType())
         rows = reader.schema(schema).options(**_CSV_FILES, **_WHOLE_LINES).csv(location)
-        line = F.coalesce("malformed_line", quoted_column(header))
+        line = F.coalesce("malformed_line", quoted_column(PAYMENT_HEADER))
         return rows.select(self._relative_path(), line.alias("line_text"))
 
     def _blank_lines(self, reader: Reader, location: str) -> DataFrame:

@@ -35,6 +35,8 @@ class Manifest:
 
     def pending(self, days: Sequence[date]) -> list[date]:
         """Those of ``days`` that no attempt has loaded. A later failure does not undo a success."""
+        if not days:
+            return []
         requested = {day.isoformat(): day for day in days}
         loaded = self.read().where(F.col("status") == LOAD_SUCCEEDED).select("partition_date")
         done = loaded.where(F.col("partition_date").isin(list(requested))).distinct().collect()

@@ -2,11 +2,16 @@
 
 Writing a result out cuts its lineage in a way that survives the loss of executors. Unlike a checkpointed
 RDD, a Parquet table also tells the optimizer its true size, on which the choice of a broadcast rests.
+
+Saving is also what lets Spark split a hot key in a join with an aggregate on that key. Joined directly, the
+aggregate is already partitioned and has no shuffle of its own, and then Spark leaves the key in one task.
 """
 
 from __future__ import annotations
 
+import atexit
 import itertools
+import shutil
 import tempfile
 from typing import Any
 
@@ -18,14 +23,16 @@ from tallyward.sources.files import WorkFolder, escape_glob
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The folder named by ``spark.checkpoint.dir``. Only a local session may do without one."""
+    """The folder named by ``spark.checkpoint.dir``. A local session without one gets one until it exits."""
     context = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if root:
         return root
     if not is_local(spark):
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="tallyward-"))
+    own_folder = tempfile.mkdtemp(prefix="tallyward-")
+    atexit.register(shutil.rmtree, own_folder, ignore_errors=True)
+    context.setCheckpointDir(own_folder)
     return context.getCheckpointDir()
 
 

@@ -1,13 +1,13 @@
 """Partitioned Parquet tables that can be replaced, added to and merged into.
 
-A table is an ordinary Hive-style folder that any engine can read. Spark has no MERGE for Parquet, so an
-update rewrites the partitions it touches with a dynamic partition overwrite. Two things lie beside the
-data, under names that readers skip:
+A table is an ordinary Hive-style folder that any engine can read. Spark has no MERGE for Parquet, so a change
+writes the partitions that it touches anew, once and in their final layout, and then renames them into place.
+Until that moment the table is as it was. Three things lie beside the data, under names that readers skip:
 
 * ``_schema-N.json`` holds the columns, so that an empty table can be read and an added column needs
   neither a rewrite of old partitions nor a scan of all file footers.
-* ``_pending/`` holds the new rows of an update until all of them are in place. Spark swaps partitions
-  one by one, and without this copy a stop half-way would lose rows.
+* ``_pending/`` holds the new partitions of a change, so that renaming can go on after a stop half-way.
+* ``_replaced/`` receives the old ones. The library never deletes stored rows; a retention rule should.
 
 A table has one writer at a time.
 """
@@ -22,15 +22,18 @@ from dataclasses import dataclass, field
 from functools import cached_property
 from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tallyward.functions.clock import now
 from tallyward.sources.files import Folder, WorkFolder, escape_glob
 from tallyward.sources.scratch import Scratch
 
 log = logging.getLogger(__name__)
 
+_VISIBLE = "[^_.]*"
+
 
 class TableError(RuntimeError):
     """A table is missing or incomplete, or does not fit the rows offered to it."""
@@ -42,6 +45,7 @@ class Table:
 
     ``derived`` maps partition columns to the SQL expressions that compute them from a row. ``hidden``
     names the columns that serve only the layout or later updates, and that ``read`` leaves out.
+    ``keys_move`` says that an update can take a key to another partition.
     """
 
     spark: SparkSession
@@ -51,13 +55,14 @@ class Table:
     cluster_by: Sequence[str] = ()
     derived: Mapping[str, str] = field(default_factory=dict)
     hidden: Sequence[str] = ()
+    keys_move: bool = False
 
     @cached_property
     def _folder(self) -> Folder:
         return Folder(self.spark, self.path)
 
     def exists(self) -> bool:
-        """Whether anything was ever written here. A half-built table exists, and raises when it is used."""
+        """Whether the table's folder exists. A first write that fails leaves none."""
         return self._folder.exists()
 
     def read(self, where: Column | None = None) -> DataFrame:
@@ -73,42 +78,36 @@ class Table:
         return self.spark.read.schema(schema).parquet(escape_glob(self.path)).to(schema)
 
     def replace(self, rows: DataFrame, shuffle: bool = True) -> None:
-        """Make ``rows`` the whole table. They must not be read from it.
+        """Make ``rows`` the whole table. The old one stays readable while they are written, and if that fails.
 
         Rows that come straight from a table with the same partitions need no ``shuffle``.
         """
-        self._refuse_foreign_content()
+        self.recover()
         rows = self._with_layout(rows)
-        self._write(rows, "static", shuffle)
-        self._record_schema(rows.schema)
+        if not self.exists():
+            self._create(rows, shuffle)
+            return
+        old = self._folder.glob(_VISIBLE)
+        if old and not self._schema_files():
+            raise TableError(f"{self.path} holds files that are not part of this table")
+        self._update(rows, rows.schema, depth=1, vacated=old, shuffle=shuffle)
 
     def overwrite_partitions(self, rows: DataFrame, scope: Column | None = None) -> None:
         """Make ``rows`` the content of the partitions they fall in, and empty the others in ``scope``.
 
         Doing so twice changes nothing, which makes this the repeatable way to append a load that has
-        partitions of its own. New columns are added to the table. The rows must not be read from it.
+        partitions of its own. New columns are added to the table. The rows may be computed from it.
         """
         self.recover()
         rows = self._with_layout(rows)
-        if scope is not None and self.exists() and not self.read(scope).isEmpty():
-            self.rewrite(rows, scope)
-            return
-        self.add_columns(rows.schema)
-        self._write(rows, "dynamic")
-
-    def rewrite(self, rows: DataFrame, scope: Column | None = None) -> None:
-        """Like ``overwrite_partitions``, for rows that are computed from the table itself."""
-        rows = self._with_layout(rows)
-        self.add_columns(rows.schema)
-        update = WorkFolder(self.spark, f"{self.path}/_pending", "update")
-        rows.write.parquet(f"{update.path}/rows")
-        vacated = self._vacated_partitions(self._pending_rows(update, rows.schema), scope)
-        update.write_text("ready.json", json.dumps({"schema": rows.schema.jsonValue(), "vacated": vacated}))
-        self._finish(update)
-        update.discard()
+        if self.exists():
+            vacated = [] if scope is None else self._folders_in(scope)
+            self._update(rows, self._widened(rows.schema), len(self.partition_by), vacated)
+        else:
+            self._create(rows)
 
     def merge(self, batch: DataFrame, newest_by: Sequence[str] = (), delete: Column | None = None) -> None:
-        """Upsert ``batch``, which has one row per key. A key must always fall in the same partition.
+        """Upsert ``batch``, which has one row per key, and leave all partitions alone that it does not touch.
 
         A batch row replaces the stored row of its key. With ``newest_by`` it does so only if it is
         greater in these columns. A batch row that meets ``delete`` removes its key instead.
@@ -116,65 +115,93 @@ class Table:
         self.recover()
         live = F.lit(True) if delete is None else ~F.coalesce(delete, F.lit(False))
         if not self.exists():
-            self.rewrite(batch.where(live))
+            self._create(self._with_layout(batch.where(live)))
             return
-        (partition,) = self.partition_by
+        key = list(self.key)
         with Scratch(self.spark, "merge") as scratch:
-            # Inside a struct, null is a partition value like any other.
-            batch, touched = scratch.save_measured(self._with_layout(batch), F.collect_set(F.struct(partition)))
+            batch, touched = scratch.save_measured(self._with_layout(batch), self._partition_values())
             if not touched:
                 self.add_columns(batch.schema)
                 return
-            values = [value for (value,) in touched]
-            scope = F.col(partition).isin(values) | (F.isnull(partition) & F.lit(None in values))
-            stored = self.scan().where(scope)
+            stored, keys = self.scan(), batch.select(*key)
+            if self.keys_move:
+                touched += stored.join(keys, key, "left_semi").agg(self._partition_values()).first()[0]
+            scope = self._in_partitions(touched)
+            stored, winners = stored.where(scope), batch
             if newest_by:
-                merged = self._newest(stored.unionByName(batch, allowMissingColumns=True), newest_by)
-            else:
-                kept = stored.join(batch, list(self.key), "left_anti")
-                merged = kept.unionByName(batch.where(live), allowMissingColumns=True)
-            self.rewrite(merged, None if delete is None else scope)
+                rivals = stored.join(keys, key, "left_semi")
+                winners = self._newest(rivals.unionByName(batch, allowMissingColumns=True), newest_by)
+            merged = stored.join(keys, key, "left_anti").unionByName(winners.where(live), allowMissingColumns=True)
+            self.overwrite_partitions(merged, scope if self.keys_move or delete is not None else None)
+
+    def delete(self, where: Column) -> None:
+        """Remove the rows that meet ``where``, and leave all partitions alone that hold none."""
+        self.recover()
+        if touched := self.scan().where(where).agg(self._partition_values()).first()[0]:
+            scope = self._in_partitions(touched)
+            self.overwrite_partitions(self.scan().where(scope & ~where.eqNullSafe(True)), scope)
 
     def add_columns(self, offered: StructType) -> None:
         """Add those of the columns that the table lacks, creating it if need be. No row is rewritten."""
-        stored = self._schema() if self.exists() else StructType()
-        for name in set(offered.names) & set(stored.names):
-            if offered[name].dataType.simpleString() != stored[name].dataType.simpleString():
-                raise TableError(f"{self.path} cannot take {offered[name].simpleString()}: the type differs")
-        added = [column for column in offered if column.name not in stored.names]
-        if added:
-            self._record_schema(StructType([*stored, *added]))
+        self._record_schema(self._widened(offered))
 
     def recover(self) -> None:
         """Complete an update that an earlier run began to put in place."""
         for marker in self._unfinished_updates():
             update = Folder(self.spark, f"{self.path}/{posixpath.dirname(marker)}")
-            self._finish(update)
+            self._swap_in(update)
             log.warning("Completed a stopped update; %s is no longer needed", update.path)
 
-    def _unfinished_updates(self) -> list[str]:
-        return self._folder.glob("_pending/*/ready.json")
-
-    def _pending_rows(self, update: Folder, schema: StructType) -> DataFrame:
-        return self.spark.read.schema(schema).parquet(escape_glob(f"{update.path}/rows"))
+    def _create(self, rows: DataFrame, shuffle: bool = True) -> None:
+        parent, name = posixpath.split(self._folder.path)
+        draft = WorkFolder(self.spark, parent, f"_new-{name}")
+        try:
+            self._write(rows, f"{draft.path}/rows", shuffle)
+            draft.write_text(f"rows/{_schema_file(0)}", rows.schema.toNullable().json())
+            draft.move("rows", Folder(self.spark, parent), name)
+        finally:
+            draft.discard()
+
+    def _update(self, rows: DataFrame, schema: StructType, depth: int, vacated: list[str], shuffle: bool = True) -> None:
+        """Swap the folders that ``rows`` make, ``depth`` levels down, for the stored ones and the ``vacated`` ones."""
+        update = WorkFolder(self.spark, f"{self.path}/_pending", f"{now():%Y%m%dT%H%M%S}")
+        try:
+            self._write(rows, f"{update.path}/rows", shuffle)
+        except Exception:
+            update.discard()
+            raise
+        written = Folder(self.spark, f"{update.path}/rows").glob("/".join([_VISIBLE] * depth))
+        plan = {"schema": schema.jsonValue(), "written": written, "vacated": sorted(set(vacated) - set(written))}
+        update.write_text("ready.json", json.dumps(plan))
+        self._swap_in(update)
+        update.discard()
 
-    def _finish(self, update: Folder) -> None:
-        plan = json.loads(update.read_text("ready.json"))
-        self._publish(self._pending_rows(update, StructType.fromJson(plan["schema"])), plan["vacated"])
+    def _swap_in(self, update: Folder) -> None:
+        """Only renames happen here, and those that an earlier attempt has made are passed over."""
+        plan, replaced = json.loads(update.read_text("ready.json")), f"_replaced/{posixpath.basename(update.path)}"
+
+        def set_aside(name: str) -> None:
+            if self._folder.exists(name):
+                self._folder.move(name, self._folder, f"{replaced}/{name}")
+
+        for name in plan["written"]:
+            if update.exists(f"rows/{name}"):
+                set_aside(name)
+                update.move(f"rows/{name}", self._folder, name)
+        for name in plan["vacated"]:
+            set_aside(name)
+        self._record_schema(StructType.fromJson(plan["schema"]))
         update.move("ready.json", update, "done.json")
 
-    def _publish(self, rows: DataFrame, vacated: Sequence[str]) -> None:
-        self._write(rows, "dynamic")
-        for partition in vacated:
-            rows.drop(*self.partition_by).limit(0).write.mode("overwrite").parquet(f"{self.path}/{partition}")
+    def _unfinished_updates(self) -> list[str]:
+        return self._folder.glob("_pending/*/ready.json")
 
-    def _write(self, rows: DataFrame, overwrite_mode: str, shuffle: bool = True) -> None:
+    def _write(self, rows: DataFrame, path: str, shuffle: bool) -> None:
         if self.cluster_by:
             # Like ``repartition`` this brings the rows of a partition together, but it splits the large ones.
             grouped = rows.hint("rebalance", *self.partition_by) if shuffle else rows
             rows = grouped.sortWithinPartitions(*self.partition_by, *self.cluster_by)
-        writer = rows.write.partitionBy(*self.partition_by).option("partitionOverwriteMode", overwrite_mode)
-        writer.mode("overwrite").parquet(self.path)
+        rows.write.partitionBy(*self.partition_by).parquet(path)
 
     def _with_layout(self, rows: DataFrame) -> DataFrame:
         return rows.withColumns({name: F.expr(formula) for name, formula in self.derived.items()})
@@ -184,19 +211,28 @@ class Table:
         ranked = versions.withColumn("_rank", F.row_number().over(newest_first))
         return ranked.where("_rank = 1").drop("_rank")
 
-    def _vacated_partitions(self, rows: DataFrame, scope: Column | None) -> list[str]:
-        """The folders in ``scope`` that hold rows now and that ``rows`` would leave untouched."""
-        if scope is None or not self.exists():
-            return []
+    def _partition_values(self) -> Column:
+        """The distinct values of the first partition column. Inside a struct, null is a value like any other."""
+        return F.collect_set(F.struct(self.partition_by[0]))
+
+    def _in_partitions(self, found: Sequence[Row]) -> Column:
+        partition, values = F.col(self.partition_by[0]), [value for (value,) in found]
+        return partition.isin(values) | (partition.isNull() & F.lit(None in values))
+
+    def _folders_in(self, scope: Column) -> list[str]:
+        """The folders that hold the rows in ``scope``."""
         stored = self.spark.read.schema(self._schema()).parquet(escape_glob(self.path)).where(scope)
-        if stored.isEmpty():
-            return []
-        partition = F.struct(*self.partition_by).alias("partition")
         depth = len(self.partition_by)
         folder = F.substring_index(F.substring_index("_metadata.file_path", "/", -depth - 1), "/", depth)
-        occupied = stored.select(partition, folder.alias("folder")).distinct()
-        vacated = occupied.join(rows.select(partition).distinct(), "partition", "left_anti")
-        return [unquote(row.folder) for row in vacated.select("folder").collect()]
+        return [unquote(name) for (name,) in stored.select(folder).distinct().collect()]
+
+    def _widened(self, offered: StructType) -> StructType:
+        """The table's columns, followed by those of ``offered`` that it lacks."""
+        stored = self._schema() if self.exists() else StructType()
+        for name in set(offered.names) & set(stored.names):
+            if offered[name].dataType.simpleString() != stored[name].dataType.simpleString():
+                raise TableError(f"{self.path} cannot take {offered[name].simpleString()}: the type differs")
+        return StructType([*stored, *(column for column in offered if column.name not in stored.names)])
 
     def _schema_files(self) -> list[str]:
         return self._folder.glob("_schema-*.json")
@@ -204,14 +240,14 @@ class Table:
     def _schema(self) -> StructType:
         versions = self._schema_files()
         if not versions:
-            raise TableError(f"{self.path} holds no complete table; build it with a full refresh")
+            raise TableError(f"{self.path} holds no table; build it with a full refresh")
         return StructType.fromJson(json.loads(self._folder.read_text(versions[-1])))
 
     def _record_schema(self, schema: StructType) -> None:
-        self._folder.write_text(f"_schema-{len(self._schema_files()):05d}.json", schema.toNullable().json())
+        versions = self._schema_files()
+        if not versions or self._schema() != schema.toNullable():
+            self._folder.write_text(_schema_file(len(versions)), schema.toNullable().json())
 
-    def _refuse_foreign_content(self) -> None:
-        """A mistyped path must not cost anybody their files."""
-        expected = ("_", ".", "part-", *(f"{name}=" for name in self.partition_by[:1]))
-        if not self._schema_files() and not all(name.startswith(expected) for name in self._folder.glob("*")):
-            raise TableError(f"{self.path} holds files that are not part of this table")
+
+def _schema_file(version: int) -> str:
+    return f"_schema-{version:05d}.json"

@@ -6,9 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tallyward.operators.records import check_records
 from tallyward.plans import bronze, facts
 from tallyward.plans.warehouse import Warehouse
-from tallyward.sources.landing import DAILY_FOLDER, LandingZone, subfolder
+from tallyward.sources.landing import DAILY_FOLDER, LandingZone, as_delivered, subfolder
+from tallyward.sources.scratch import Scratch
 from tallyward.streaming.runner import Runner
 
 
@@ -18,12 +20,15 @@ def ingest_files(landing: LandingZone, warehouse: Warehouse, runner: Runner) ->
     def store(lines: DataFrame, batch_number: int) -> None:
         # The query's id lasts as long as its checkpoint, so a batch that comes again replaces only itself.
         query_id = lines.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
-        good, bad = bronze.sort_out(lines, f"stream-{query_id}-{batch_number}")
-        warehouse.bronze_quarantine.overwrite_partitions(bad)
-        warehouse.bronze.overwrite_partitions(good)
-
-    lines = landing.stream_payment_lines().withColumn("partition_date", subfolder(F.col("file_path"), DAILY_FOLDER))
-    for table, rows in zip((warehouse.bronze, warehouse.bronze_quarantine), bronze.sort_out(lines, "stream")):
+        with Scratch(warehouse.spark, "records") as scratch:
+            good, bad = bronze.sort_out(scratch.save(check_records(lines)), f"stream-{query_id}-{batch_number}")
+            warehouse.bronze_quarantine.overwrite_partitions(bad)
+            warehouse.bronze.overwrite_partitions(good)
+
+    folder_date = as_delivered(subfolder(F.col("file_path"), DAILY_FOLDER))
+    lines = landing.stream_payment_lines().withColumn("partition_date", folder_date)
+    tables = warehouse.bronze, warehouse.bronze_quarantine
+    for table, rows in zip(tables, bronze.sort_out(check_records(lines), "stream")):
         table.add_columns(rows.schema)
     return [runner.for_each_batch("files", lines, store)]
 

@@ -14,7 +14,7 @@ from tallyward.plans import bronze, silver
 from tallyward.schemas import PAYMENT_HEADER
 from tallyward.sources.archive import restore_files
 from tallyward.sources.datasets import literal_table
-from tallyward.sources.landing import NoPaymentFiles
+from tallyward.sources.landing import HiddenFile, NoPaymentFiles
 from tallyward.sources.manifest import Manifest
 from tests.builders import RUN_TIME, at, csv_line, data_files, on, payment, silver_of, write_csv
 from tests.compare import assert_same_rows, rows_of
@@ -44,11 +44,29 @@ def test_restored_files_equal_their_lines_and_long_ones_come_in_pieces(spark, la
     assert found == {
         "short 100%.csv": files["raw/short 100%.csv"],
         "long.csv": ["head", *map(str, range(10))],
-        "part1-long.csv": ["head", *map(str, range(10, 20))],
-        "part2-long.csv": ["head", *map(str, range(20, 25))],
+        "~1~long.csv": ["head", *map(str, range(10, 20))],
+        "~2~long.csv": ["head", *map(str, range(20, 25))],
     }
 
 
+def test_a_bad_record_names_its_delivered_file_from_any_piece_or_folder(spark, landing, warehouse):
+    paths = ["raw/a_Trans.csv", "raw/_Trans.csv", "raw/_old/b_Trans.csv", "raw/~1~a_Trans.csv"]
+    records = [(1, PAYMENT_HEADER), (2, csv_line("A", "B", 5, at(0))), (1_000_002, "cut,short")]
+    restore_files(literal_table(spark, [(path, *record) for path in paths for record in records], ARCHIVE_COLUMNS), landing)
+    assert bronze.load_history(landing, warehouse).loaded == len(paths)
+    assert_same_rows(warehouse.bronze_quarantine.read(), [(path, "cut,short", "field_count") for path in paths])
+
+
+@pytest.mark.parametrize("hidden", ["raw/_old/2023/b_Trans.csv", "raw/new/.b_Trans.csv"])
+def test_a_payment_file_that_spark_would_skip_stops_the_load(landing, landing_dir, warehouse, hidden):
+    for path in "raw/a_Trans.csv", "raw/_notes/accounts.csv":
+        write_csv(landing_dir / path, [csv_line("A", "B", 5, at(0))])
+    assert landing.payment_lines(["raw"]).count() == 1
+    write_csv(landing_dir / hidden, [csv_line("A", "B", 6, at(0))])
+    with pytest.raises(HiddenFile, match=hidden):
+        bronze.load_history(landing, warehouse)
+
+
 def test_an_archived_path_cannot_leave_the_landing_folder(spark, landing):
     with pytest.raises(ValueError, match="leads out"):
         restore_files(literal_table(spark, [("raw/../../x.csv", 1, "head")], ARCHIVE_COLUMNS), landing)
@@ -144,6 +162,13 @@ def test_a_table_with_inferred_types_can_be_cleaned(spark, tmp_path):
     assert_same_rows(by_role(clean_payments(inferred, RUN_TIME)), [("1", "2", 12e6, at(1))])
 
 
+def test_a_table_with_only_the_amount_received_keeps_any_finite_amount(spark):
+    rows = [("A", "B", amount) for amount in (5.0, 5.0, 0.0, -1.0, None, float("nan"), float("inf"))] + [("", "B", 1.0)]
+    cleaned, report = silver.clean_table(literal_table(spark, rows, "from_id string, to_id string, amount_received double"))
+    assert_same_rows(cleaned.select("amount_received"), [(5.0,), (0.0,), (-1.0,), (1.0,)])
+    assert (report.duplicates, report.missing_field, report.kept) == (3, 1, 4)
+
+
 def test_a_backfill_moves_rows_to_their_day_and_leaves_other_days_alone(spark, landing, landing_dir, warehouse):
     write_csv(landing_dir / "raw/a_Trans.csv", [csv_line("A", "B", 5, at(day)) for day in (3, 3, 2, 4)])
     bronze.load_history(landing, warehouse)

@@ -2,16 +2,19 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
 from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
 from tallyward.sources.datasets import literal_table
+from tallyward.sources.files import Folder
 from tallyward.sources.scratch import Scratch
 from tallyward.sources.table import Table, TableError
 from tests.builders import data_files
 from tests.compare import assert_same_rows
+from tests.events import recorded_work
 
 COLUMNS = "id string, day int, value int"
 FIRST_ROWS = [("a", 1, 10), ("b", 1, 20), ("c", 2, 30), ("d", 3, 40)]
@@ -67,13 +70,44 @@ def test_a_column_cannot_change_its_type(spark, table):
     assert_same_rows(table.read(), FIRST_ROWS)
 
 
+def test_a_merge_writes_its_partitions_once_and_keeps_the_old_ones_aside(spark, table, tmp_path):
+    with recorded_work(spark, tmp_path / "log") as work:
+        table.merge(literal_table(spark, [("a", 1, 11)], COLUMNS), newest_by=["value"])
+    assert sum("InsertIntoHadoopFsRelation" in plan and "my table" in plan for plan in work.plans) == 1
+    assert [path.name for path in Path(table.path).glob("_replaced/*/*")] == ["day=1"]
+
+
+@pytest.mark.parametrize("partition_by", [["day"], []])
+def test_a_replacement_that_fails_leaves_the_old_table_and_needs_no_cleaning_up(spark, tmp_path, partition_by):
+    table = Table(spark, str(tmp_path / "table"), partition_by=partition_by)
+    failing = spark.range(9, numPartitions=3).selectExpr("'x' AS id", "1 AS day", "IF(id = 8, raise_error('stop'), id) AS other")
+    with pytest.raises(Exception, match="stop"):
+        table.replace(failing)
+    assert not table.exists()
+
+    table.replace(literal_table(spark, FIRST_ROWS, COLUMNS))
+    with pytest.raises(Exception, match="stop"):
+        table.replace(failing)
+    assert_same_rows(table.read(), FIRST_ROWS)
+    table.replace(table.read().where("day = 2").drop("id"))
+    assert_same_rows(table.read(), [(2, 30)])
+
+
+def test_a_key_that_moves_leaves_no_copy_behind(spark, table):
+    replace(table, keys_move=True).merge(literal_table(spark, [("a", 5, 11), ("c", 5, 31)], COLUMNS))
+    assert_same_rows(table.read(), [("a", 5, 11), ("b", 1, 20), ("c", 5, 31), ("d", 3, 40)])
+
+
 def test_a_merge_that_stops_with_a_partition_gone_is_completed_by_the_next(spark, table, monkeypatch):
-    def lose_partition_and_stop(self, rows, _):
-        rows.drop("day").limit(0).write.mode("overwrite").parquet(f"{self.path}/day=1")
-        raise InterruptedError
+    move = Folder.move
+
+    def lose_partition_and_stop(folder, name, target, new_name):
+        move(folder, name, target, new_name)
+        if name == "day=2":
+            raise InterruptedError
 
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(Table, "_write", lose_partition_and_stop)
+        patch.setattr(Folder, "move", lose_partition_and_stop)
         table.merge(literal_table(spark, [("a", 1, 11), ("c", 2, 31)], COLUMNS))
     with pytest.raises(TableError, match="middle of an update"):
         table.read()
