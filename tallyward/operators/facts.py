@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tallyward.functions.numeric import is_positive_amount
 from tallyward.functions.text import category
 from tallyward.operators.numbering import number_rows
-from tallyward.schemas import CATEGORY_COLUMNS, FACT_COLUMNS, LABEL, PAYMENT_KEY, SILVER_KEY
+from tallyward.schemas import CATEGORY_COLUMNS, FACT_COLUMNS, LABEL, PAIR_KEY, PAYMENT_KEY, SILVER_KEY
 
 # Of several versions of a payment, the one that is greatest in these columns wins; null is lowest.
 VERSION_ORDER = ("ingested_at", LABEL, *CATEGORY_COLUMNS)
@@ -36,8 +36,14 @@ def payment_versions(silver: DataFrame) -> DataFrame:
 
 
 def transaction_key() -> Column:
-    """The surrogate key of a payment. Time counts in microseconds, so no session setting affects it."""
-    return F.expr("md5(concat_ws('|', customer_id, counterparty_id, amount, unix_micros(event_time)))")
+    """The surrogate key of a payment. Time counts in microseconds, so no session setting affects it.
+
+    The separator and its escape are escaped inside ids, so that no two payments are spelled alike.
+    """
+    ids = [F.col(name) for name in PAIR_KEY]
+    for special in "\\|":
+        ids = [F.replace(account, F.lit(special), F.lit(f"\\{special}")) for account in ids]
+    return F.md5(F.concat_ws("|", *ids, "amount", F.unix_micros("event_time")))
 
 
 def build_facts(silver: DataFrame) -> DataFrame:
@@ -75,8 +81,7 @@ def rejected_rows(silver: DataFrame) -> DataFrame:
         .otherwise("bad_amount")
     )
     ranking = [category(name) if name in CATEGORY_COLUMNS else F.col(name) for name in VERSION_ORDER]
-    tie_breakers = [F.col(name) for name in silver.columns if name not in SILVER_KEY]
-    order = [column.desc_nulls_last() for column in ranking + tie_breakers]
+    order = [*ranking, *(name for name in silver.columns if name not in SILVER_KEY)]
     superseded = number_rows(silver.where(is_valid_row()), SILVER_KEY[::-1], order, skip=1).drop("row_num")
     return silver.where(reason != "superseded").unionByName(superseded).withColumn("reason", reason)
 
@@ -86,7 +91,7 @@ def number_deliveries(silver: DataFrame) -> DataFrame:
     payment = ("tx_time", "amount_paid", "from_bank", "account2", "to_bank", "account4")
     order = ("ingested_at", "amount_received", "receiving_currency", "payment_currency", "payment_format", LABEL)
     paid = silver.where(is_positive_amount(F.col("amount_paid")))
-    return number_rows(paid, payment, [F.desc_nulls_last(name) for name in order])
+    return number_rows(paid, payment, order)
 
 
 def conflicting_versions(silver: DataFrame) -> DataFrame:

@@ -148,10 +148,10 @@ def affected_features(facts: DataFrame, batch: DataFrame, stored: DataFrame) ->
     A fact on day D enters its customer's windows from D to D + 89, and sets the recency of the next active
     day however far off that is. Only the customer days of the batch are aggregated from ``facts``, which
     includes the batch. All other days come from the ``stored`` rows. Like the result, these have the
-    working columns.
+    working columns. The batch is best given as a saved table of its distinct customer days.
     """
     key = list(FEATURE_KEY)
-    changed = batch.select(*key).distinct()
+    changed = batch.select(*key)
     fresh = aggregate_days(facts.join(changed, key, "left_semi")).select(*key, *DAILY_VALUES)
 
     starts = changed.groupBy("customer_id").agg(F.min("feature_date").alias("first_change"))

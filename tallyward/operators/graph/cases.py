@@ -60,14 +60,14 @@ def assemble_cases(payments: DataFrame, max_gap_days: int = 2) -> DataFrame:
     """
     with Scratch(payments.sparkSession, "cases") as scratch:
         dated = scratch.save(transfers(payments).select(*PAYMENT_KEY, F.to_date("event_time").alias("day")))
-        spells = _spells(dated, max_gap_days)
+        spells = scratch.save(_spells(dated, max_gap_days))
         linked = scratch.save(
             dated.join(spells.toDF("customer_id", "day", "node"), ["customer_id", "day"])
             .join(spells.toDF("counterparty_id", "day", "other_node"), ["counterparty_id", "day"])
         )
         members = connected_components(linked.select("node", "other_node"), scratch)
         roles = scratch.save(_roles(linked.join(members, "node")))
-        return materialize(_shapes(roles).join(roles, "component").drop("component"), "cases")
+        return materialize(scratch.save(_shapes(roles)).join(roles, "component").drop("component"), "cases")
 
 
 def _spells(payments: DataFrame, max_gap_days: int) -> DataFrame:
@@ -76,7 +76,8 @@ def _spells(payments: DataFrame, max_gap_days: int) -> DataFrame:
     continues = days_since_previous("account", "day") <= max_gap_days
     so_far = by_day("account", "day").rowsBetween(Window.unboundedPreceding, 0)
     opened_on = F.max(F.expr("IF(continues, NULL, day)")).over(so_far)
-    return days.withColumn("continues", continues).select("account", "day", F.concat_ws("/", opened_on, "account"))
+    spell = F.concat_ws("/", opened_on, "account").alias("spell")
+    return days.withColumn("continues", continues).select("account", "day", spell)
 
 
 def _roles(payments: DataFrame) -> DataFrame:

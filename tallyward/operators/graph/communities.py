@@ -22,11 +22,12 @@ def find_communities(facts: DataFrame, min_gain: float = 0.005) -> DataFrame:
         edges, total = scratch.save_measured(_contract(payments), F.expr("coalesce(sum(weight), 1)"))
         levels, gain = [], float("inf")
         while gain and gain >= min_gain:
-            wishes, gain = scratch.save_measured(_wishes(edges, total), F.sum("gain"))
+            volumes = scratch.save(_volumes(edges).select("node", "volume"))
+            wishes, gain = scratch.save_measured(_wishes(edges, volumes, total), F.sum("gain"))
             levels.append(scratch.save(_granted(wishes, len(levels))))
             edges = scratch.save(_contract(relabel(edges, levels[-1], "a", "b")))
         levels.append(_undo_poor_splits(edges, total, scratch))
-        return materialize(name_groups(compose(levels), "community"), "communities")
+        return materialize(name_groups(compose(levels), "community", scratch), "communities")
 
 
 def _contract(edges: DataFrame) -> DataFrame:
@@ -45,9 +46,8 @@ def _volumes(edges: DataFrame) -> DataFrame:
     )
 
 
-def _wishes(edges: DataFrame, total: int) -> DataFrame:
+def _wishes(edges: DataFrame, volumes: DataFrame, total: int) -> DataFrame:
     """For every community the one that it would join, itself if none, and the modularity this gains."""
-    volumes = _volumes(edges).select("node", "volume")
     gain = f"IF(node = neighbour, 0, weight / {total} - (volume / {total}) * (other_volume / {total}) / 2)"
     best = (
         _both_ways(edges)
@@ -76,10 +76,10 @@ def _granted(wishes: DataFrame, step: int) -> DataFrame:
 
 def _undo_poor_splits(edges: DataFrame, total: int, scratch: Scratch) -> DataFrame:
     """Keep a connected network whole if that has more modularity than its communities have together."""
-    members = connected_components(edges.select("a", "b"), scratch)
+    members = scratch.save(connected_components(edges.select("a", "b"), scratch))
     share = f"(volume / {2 * total})"
     as_split = f"sum(inner_volume / {2 * total} - {share} * {share})"
     as_whole = f"sum({share}) * (1 - sum({share}))"
     networks = members.join(_volumes(edges), "node").groupBy("component")
-    verdicts = networks.agg(F.expr(f"{as_whole} > {as_split} AS whole"))
+    verdicts = scratch.save(networks.agg(F.expr(f"{as_whole} > {as_split} AS whole")))
     return members.join(verdicts, "component").selectExpr("node", "IF(whole, component, node) AS parent")

@@ -55,14 +55,15 @@ def compose(levels: Sequence[DataFrame]) -> DataFrame:
     return roots
 
 
-def name_groups(members: DataFrame, kind: str) -> DataFrame:
+def name_groups(members: DataFrame, kind: str, scratch: Scratch) -> DataFrame:
     """Give each ``(account, group)`` row its group's smallest account as an id, and its group's size."""
-    members = members.toDF("account_id", "group")
+    members = scratch.save(members.toDF("account_id", "group"))
     groups = members.groupBy("group").agg(F.min("account_id").alias(f"{kind}_id"), F.count("*").alias(f"{kind}_size"))
-    return members.join(groups, "group").drop("group")
+    return members.join(scratch.save(groups), "group").drop("group")
 
 
 def find_networks(facts: DataFrame) -> DataFrame:
     """Every account with the network of accounts to which any chain of payments links it."""
     with Scratch(facts.sparkSession, "networks") as scratch:
-        return materialize(name_groups(connected_components(facts.select(*PAIR_KEY), scratch), "network"), "networks")
+        members = connected_components(facts.select(*PAIR_KEY), scratch)
+        return materialize(name_groups(members, "network", scratch), "networks")

@@ -12,37 +12,33 @@ from tallyward.operators.facts import transfers
 from tallyward.schemas import LABEL, PAIR_KEY
 from tallyward.sources.scratch import Scratch, materialize
 
-# The node that stands for the score which is on its way back to the seeds.
-_POOL = -1
 
-
-def propagate_risk(facts: DataFrame, steps: int = 20, damping: float = 0.85, steps_per_save: int = 5) -> DataFrame:
+def propagate_risk(facts: DataFrame, steps: int = 20, damping: float = 0.85) -> DataFrame:
     """Each account's share of a score that starts at the senders of laundering payments.
 
     This is PageRank personalised to those seeds: in each step an account passes ``damping`` of its score
-    along its payments, and what is not passed on returns to the seeds in equal parts. The returning part
-    is held by a node of its own that pays out as the average seed does. A step is then one join and one
-    aggregate, with no total to fetch in between.
+    along its payments, and what is not passed on returns to the seeds in equal parts. A step is one join and
+    one aggregate; the total that it has passed on is taken while it is saved.
     """
     with Scratch(facts.sparkSession, "exposure") as scratch:
         pairs = scratch.save(
             facts.groupBy(*PAIR_KEY).agg(F.count("*").alias("weight"), F.expr(f"bool_or({LABEL} <=> 1) AS flagged"))
         )
-        accounts, seeds = scratch.save_measured(_number_accounts(pairs), F.count_if("is_seed"))
-        if not seeds:
+        accounts, seed_count = scratch.save_measured(_number_accounts(pairs), F.count_if("is_seed"))
+        if not seed_count:
             return materialize(accounts.selectExpr("account_id", "is_seed", "0D AS exposure").limit(0), "exposure")
-        links = scratch.save(_links(pairs, accounts, seeds, damping))
-
-        scores = facts.sparkSession.range(_POOL, _POOL + 1, numPartitions=1).selectExpr("id AS node", "1D AS score")
-        for step in range(1, steps + 1):
-            passed_on = links.join(scores, "node").selectExpr("target AS node", "score * share AS score")
-            scores = passed_on.groupBy("node").agg(F.expr("sum(score) AS score"))
-            if step % steps_per_save == 0 or step == steps:
-                scores = scratch.save(scores)
-
-        pooled = scores.where(F.col("node") == _POOL).select(F.expr("coalesce(sum(score), 0D)")).scalar()
-        exposure = F.coalesce("score", F.lit(0.0)) + F.when(F.col("is_seed"), pooled / seeds).otherwise(0.0)
-        ranked = accounts.join(scores, "node", "left").select("account_id", "is_seed", exposure.alias("exposure"))
+        links = scratch.save(_links(pairs, accounts, damping))
+        seeds = scratch.save(accounts.where("is_seed").select("node"))
+
+        received, returned = seeds.withColumn("score", F.lit(0.0)).limit(0), F.lit(1 / seed_count)
+        for _ in range(steps):
+            scores = received.union(seeds.withColumn("score", returned))
+            passed_on = links.join(scores, "node").groupBy(F.col("target").alias("node"))
+            received, total = scratch.save_measured(passed_on.agg(F.expr("sum(score * share) AS score")), F.sum("score"))
+            returned = F.lit((1.0 - (total or 0.0)) / seed_count)
+
+        exposure = F.coalesce("score", F.lit(0.0)) + F.when(F.col("is_seed"), returned).otherwise(0.0)
+        ranked = accounts.join(received, "node", "left").select("account_id", "is_seed", exposure.alias("exposure"))
         return materialize(ranked, "exposure")
 
 
@@ -56,18 +52,14 @@ def _number_accounts(pairs: DataFrame) -> DataFrame:
     return accounts.withColumn("node", F.monotonically_increasing_id())
 
 
-def _links(pairs: DataFrame, accounts: DataFrame, seeds: int, damping: float) -> DataFrame:
-    """``(node, target, share)``, where the shares of every node, the pool included, add up to 1."""
-    onward = (
+def _links(pairs: DataFrame, accounts: DataFrame, damping: float) -> DataFrame:
+    """``(node, target, share)``, where the shares of an account that pays others add up to ``damping``."""
+    return (
         transfers(pairs)
         .join(accounts.withColumnRenamed("account_id", "customer_id"), "customer_id")
         .join(accounts.selectExpr("account_id AS counterparty_id", "node AS target"), "counterparty_id")
-        .select("node", "is_seed", "target", (F.expr("weight / sent") * damping).alias("share"))
+        .select("node", "target", (F.expr("weight / sent") * damping).alias("share"))
     )
-    returning = accounts.select("node", "is_seed", F.lit(_POOL), F.when(F.col("sent") > 0, 1 - damping).otherwise(1.0))
-    links = onward.union(returning)
-    from_pool = links.where("is_seed").groupBy("target").agg((F.sum("share") / seeds).alias("share"))
-    return links.drop("is_seed").unionByName(from_pool.withColumn("node", F.lit(_POOL)))
 
 
 def trace_funds(facts: DataFrame, max_hops: int = 6) -> DataFrame:

@@ -32,47 +32,91 @@ class Continuation:
         return F.floor(F.log(amount) / (1e-6 - hops * math.log(self.min_share)))
 
 
-def find_round_trips(facts: DataFrame, rule: Continuation = Continuation(), max_length: int = 6) -> DataFrame:
+def find_round_trips(
+    facts: DataFrame, rule: Continuation = Continuation(), max_length: int = 6, hub_pairs: int = 100_000
+) -> DataFrame:
     """The payments that start a round trip, with the length and the end of their shortest one.
 
-    Chains grow by one payment per step, and routes that reach the same payment are merged. Three things
-    keep a busy account from multiplying them: payments meet only in the same time slot and amount band;
-    a chain starts only if its sender later receives a similar sum, and goes on only through payments that
-    are continued in turn; and the payment that closes it is looked up by both its accounts.
+    Chains grow by one payment per step, and payments meet only in the same time slot and amount band. A chain
+    starts only if its sender later receives a similar sum, and it ends once no longer one could do better.
+
+    A hub is an account whose receipts and payments of two days form over ``hub_pairs`` pairs. Where each of its
+    payments can lead before meeting a hub again is worked out once. A chain that reaches a hub looks up the ways
+    that end at its own sender, and is expanded only by payments that lead on to a hub. The limit changes no result.
     """
     with Scratch(facts.sparkSession, "round-trips") as scratch:
         payments = scratch.save(transfers(facts).select(*PAYMENT_KEY))
         continued = scratch.save(_followed_at("counterparty_id", payments, "customer_id", payments, rule, 1))
+        hubs, hub_count = scratch.save_counted(_hubs(payments, rule, hub_pairs))
+        ways_home, onward = _as_chains(payments), _as_chains(continued)
+        if hub_count:
+            detours, onward = _around_hubs(ways_home, onward, hubs, rule, max_length - 1, scratch)
+            ways_home = reduce(DataFrame.unionByName, detours, ways_home)
+
         starts = _followed_at("customer_id", continued, "counterparty_id", payments, rule, max_length - 1)
-        chains, count = scratch.save_counted(
-            starts.selectExpr("*", "counterparty_id AS holder", "amount AS held", "event_time AS since", "1 AS length")
-        )
-        grown = [chains]
-        while count and len(grown) < max_length - 1:
-            longer = _extend(chains, continued, rule).where("holder != customer_id").distinct()
-            chains, count = scratch.save_counted(longer)
-            grown.append(chains)
-
-        closed = _extend(reduce(DataFrame.unionByName, grown), payments, rule).where("holder = customer_id")
-        shortest = F.expr("min(struct(length AS trip_length, since AS returned_at)) AS trip")
-        return materialize(closed.groupBy(*PAYMENT_KEY).agg(shortest).select(*PAYMENT_KEY, "trip.*"), "round-trips")
-
-
-def _extend(chains: DataFrame, payments: DataFrame, rule: Continuation) -> DataFrame:
-    """Add to each chain every payment that continues it."""
-    waiting = (
-        chains.withColumn("slot", F.explode(F.array(rule.slot("since"), rule.slot("since") + 1)))
-        .withColumn("band", F.explode(F.array(rule.band("held"), rule.band("held") - 1)))
-    )
-    offered = payments.select(*PAYMENT_KEY, rule.slot("event_time"), rule.band("amount")).toDF(
-        "holder", "next_holder", "next_amount", "next_time", "slot", "band"
+        chains, trips = scratch.save(_as_chains(starts)), []
+        for length in range(2, max_length + 1):
+            closed = _joined(chains, ways_home, rule).where(f"holder = customer_id AND length <= {max_length:d}")
+            trips.append(scratch.save(_shortest(closed)))
+            if length == max_length:
+                break
+            settled = reduce(DataFrame.union, trips).where(F.col("length") <= length)
+            chains = _joined(chains.join(settled, list(PAYMENT_KEY), "left_anti"), onward, rule)
+            chains, count = scratch.save_counted(chains.distinct())
+            if not count:
+                break
+        shortest = _shortest(reduce(DataFrame.union, trips))
+        return materialize(shortest.toDF(*PAYMENT_KEY, "trip_length", "returned_at"), "round-trips")
+
+
+def _as_chains(payments: DataFrame) -> DataFrame:
+    """A chain is its first payment, and the ``holder`` who has ``held`` an amount ``since`` its last one."""
+    return payments.selectExpr("*", "counterparty_id AS holder", "amount AS held", "event_time AS since", "1 AS length")
+
+
+def _shortest(trips: DataFrame) -> DataFrame:
+    return trips.groupBy(*PAYMENT_KEY).agg(F.expr("min(struct(length, since)) AS trip")).select(*PAYMENT_KEY, "trip.*")
+
+
+def _hubs(payments: DataFrame, rule: Continuation, hub_pairs: int) -> DataFrame:
+    sides = payments.selectExpr("event_time", "stack(2, customer_id, true, counterparty_id, false) AS (hub, sent)")
+    slots = sides.groupBy("hub", rule.slot("event_time", 2)).agg(F.expr("count_if(sent) * count_if(NOT sent) AS pairs"))
+    return slots.where(F.col("pairs") > hub_pairs).select("hub").distinct()
+
+
+def _around_hubs(
+    payments: DataFrame, continued: DataFrame, hubs: DataFrame, rule: Continuation, max_length: int, scratch: Scratch
+) -> tuple[list[DataFrame], DataFrame]:
+    """The chains of two or more payments from a hub through other accounts, and the payments left to expand by."""
+    from_hub, at_hub = F.expr("customer_id = hub"), F.expr("holder = hub")
+    quiet = scratch.save(continued.join(hubs, from_hub, "left_anti"))
+    chains, detours, count = continued.join(hubs, from_hub, "left_semi"), [], True
+    while count and len(detours) + 1 < max_length:
+        chains, count = scratch.save_counted(_joined(chains, quiet, rule).distinct())
+        detours.append(chains)
+    reaching_hub = reduce(DataFrame.unionByName, detours, payments.join(hubs, from_hub, "left_semi"))
+    bridges = reaching_hub.join(hubs, at_hub, "left_semi").select(*PAYMENT_KEY).distinct()
+    return detours, quiet.unionByName(_as_chains(scratch.save(bridges)))
+
+
+def _joined(chains: DataFrame, sequels: DataFrame, rule: Continuation) -> DataFrame:
+    """Add to each chain every other chain whose first payment continues it."""
+    slots, bands = F.array(rule.slot("since"), rule.slot("since") + 1), F.array(rule.band("held"), rule.band("held") - 1)
+    waiting = chains.withColumn("slot", F.explode(slots)).withColumn("band", F.explode(bands))
+    offered = sequels.select(
+        F.col("customer_id").alias("holder"),
+        rule.slot("event_time").alias("slot"),
+        rule.band("amount").alias("band"),
+        *(F.col(name).alias(f"next_{name}") for name in ("event_time", "amount", "holder", "held", "since", "length")),
     )
     return (
         waiting.join(offered, ["holder", "slot", "band"])
-        .where((F.col("next_time") > F.col("since")) & (F.col("next_time") <= F.col("since") + rule.within))
+        .where((F.col("next_event_time") > F.col("since")) & (F.col("next_event_time") <= F.col("since") + rule.within))
         .where(F.expr("next_amount / held").between(rule.min_share, 1.0))
         .selectExpr(
-            *PAYMENT_KEY, "next_holder AS holder", "next_amount AS held", "next_time AS since", "length + 1 AS length"
+            *PAYMENT_KEY,
+            *(f"next_{name} AS {name}" for name in ("holder", "held", "since")),
+            "length + next_length AS length",
         )
     )
 

@@ -7,6 +7,7 @@ large share of both. Neither search here forms those pairs.
 from __future__ import annotations
 
 from datetime import timedelta
+from functools import reduce
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -22,6 +23,10 @@ _RECEIPT = "struct(-unix_micros(event_time) AS minus_time, -amount AS minus_amou
 # This bounds the broadcast of busy accounts. An account beyond it has under a 100,000th of all events.
 _MAX_SPLIT_ACCOUNTS = 100_000
 
+_SIDES = ("source", "target")
+_LEG_OWNER = ("account", "week_start", "side")
+_ROUTE = ("source_id", "target_id", "week_start")
+
 
 def find_pass_through(
     facts: DataFrame,
@@ -80,47 +85,51 @@ def _carried_receipts(events: DataFrame) -> DataFrame:
     )
 
 
-def find_scatter_gather(facts: DataFrame, min_go_betweens: int = 3) -> DataFrame:
+def find_scatter_gather(facts: DataFrame, min_go_betweens: int = 3, hub_paths: int = 100_000) -> DataFrame:
     """Weeks in which one account pays several go-betweens, each of which later pays the same other account.
 
     Candidates come from prefix filtering (Chaudhuri, Ganti and Kaushik, 2006). Each source and each target
-    sets aside its ``min_go_betweens - 1`` busiest go-betweens. A pair that qualifies still shares one that
-    neither has set aside, so hubs are not expanded; they are only looked up for the pairs that turn up.
+    sets aside its ``min_go_betweens - 1`` busiest go-betweens; a pair that qualifies still shares one that
+    neither has set aside. A go-between with over ``hub_paths`` paths is a hub and is not expanded even then: its
+    sources meet its targets only if they share further hubs. What was not expanded is looked up for the pairs
+    that turn up. The limit changes no result.
     """
     with Scratch(facts.sparkSession, "scatter-gather") as scratch:
-        legs = scratch.save(_legs_around_go_betweens(facts))
-        busiest_first = Window.partitionBy("account", "week_start", "side").orderBy(F.desc("traffic"), "middle")
+        legs = _with_traffic(_weekly_legs(facts), "middle", scratch)
+        legs, busiest = scratch.save_measured(legs, F.max("traffic"))
+        busiest_first = Window.partitionBy(*_LEG_OWNER).orderBy(F.desc("traffic"), F.desc("middle"))
         set_aside = scratch.save(
             legs.withColumn("rank", F.row_number().over(busiest_first)).where(F.col("rank") < min_go_betweens)
         )
-        quiet = legs.join(set_aside, ["account", "middle", "week_start", "side"], "left_anti")
-        paths = _side(quiet, "source").join(_side(quiet, "target"), ["middle", "week_start"])
-        route = ["source_id", "target_id", "week_start"]
-        in_order = paths.where("source_time < target_time AND source_id != target_id")
-        candidates = scratch.save(in_order.groupBy(*route).count())
-
-        source_hubs, target_hubs = [
-            candidates.join(_side(set_aside, side), [f"{side}_id", "week_start"]).select(*route, "middle")
-            for side in ("source", "target")
-        ]
-        through_hubs = (
-            source_hubs.union(target_hubs)
+        prefixes, is_hub = legs.join(set_aside, [*_LEG_OWNER, "middle"], "left_anti"), F.col("traffic") > hub_paths
+        paths = _paths(prefixes.where(~is_hub), "middle").withColumn("count", F.lit(1))
+        has_hubs = (busiest or 0) > hub_paths
+        if has_hubs:
+            sharing = _sharing_hubs(prefixes.where(is_hub), legs.where(is_hub), min_go_betweens, hub_paths, scratch)
+            paths = paths.union(_paths(sharing, "hubs").withColumn("count", F.lit(0)))
+        candidates = scratch.save(paths.groupBy(*_ROUTE).agg(F.sum("count").alias("count")))
+
+        unexpanded = [_with_legs(candidates, set_aside.where(~is_hub), side) for side in _SIDES]
+        if has_hubs:
+            unexpanded += _with_fewer_hubs(candidates, legs.where(is_hub), scratch)
+        looked_up = (
+            reduce(DataFrame.union, unexpanded)
             .distinct()
             .join(_side(legs, "source"), ["source_id", "middle", "week_start"])
             .join(_side(legs, "target"), ["target_id", "middle", "week_start"])
             .where("source_time < target_time")
-            .selectExpr(*route, "1 AS count")
+            .selectExpr(*_ROUTE, "1 AS count")
         )
-        totals = candidates.union(through_hubs).groupBy(*route).agg(F.sum("count").alias("go_betweens"))
+        totals = candidates.union(looked_up).groupBy(*_ROUTE).agg(F.sum("count").alias("go_betweens"))
         return materialize(totals.where(F.col("go_betweens") >= min_go_betweens), "scatter-gather")
 
 
-def _legs_around_go_betweens(facts: DataFrame) -> DataFrame:
-    """Per week, each account that paid a ``middle`` account or was paid by it, and the paths it could make.
+def _weekly_legs(facts: DataFrame) -> DataFrame:
+    """Per week, each account that paid a ``middle`` account or was paid by it.
 
     A source's first payment and a target's last one decide whether the two are in the right order.
     """
-    legs = (
+    return (
         transfers(facts)
         .groupBy(*PAIR_KEY, week_start("feature_date").alias("week_start"))
         .agg(F.min("event_time").alias("first"), F.max("event_time").alias("last"))
@@ -130,11 +139,56 @@ def _legs_around_go_betweens(facts: DataFrame) -> DataFrame:
             " AS (side, account, middle, time)",
         )
     )
-    paths = F.expr("count_if(side = 'source') * count_if(side = 'target') AS traffic")
-    return legs.join(legs.groupBy("middle", "week_start").agg(paths).where("traffic > 0"), ["middle", "week_start"])
 
 
-def _side(legs: DataFrame, side: str) -> DataFrame:
-    return legs.where(F.col("side") == side).selectExpr(
-        f"account AS {side}_id", "middle", "week_start", f"time AS {side}_time"
+def _with_traffic(legs: DataFrame, via: str, scratch: Scratch) -> DataFrame:
+    """Add how many paths the week's legs with the same ``via`` could make, and drop those that can be in none."""
+    legs = scratch.save(legs)
+    junctions = legs.groupBy(via, "week_start").agg(
+        F.expr("count_if(side = 'source') * count_if(side = 'target') AS traffic"),
+        F.expr("min(IF(side = 'source', time, NULL)) AS opens"),
+        F.expr("max(IF(side = 'target', time, NULL)) AS closes"),
     )
+    timely = legs.join(scratch.save(junctions.where("opens < closes")), [via, "week_start"])
+    return timely.where("IF(side = 'source', time < closes, time > opens)").drop("opens", "closes")
+
+
+def _sharing_hubs(prefixes: DataFrame, hub_legs: DataFrame, wanted: int, hub_paths: int, scratch: Scratch) -> DataFrame:
+    """Legs keyed by a hash of some of their account's ``hubs``, such that accounts with ``wanted`` common hubs meet.
+
+    A key takes on one busier hub after another, until few paths lead through it or it holds as many as wanted.
+    """
+    rank = F.struct("traffic", "middle")
+    further = hub_legs.select(*_LEG_OWNER, "time", rank.alias("busier"))
+    crowded = prefixes.select(*_LEG_OWNER, "time", F.xxhash64("middle").alias("hubs"), rank.alias("last_hub"))
+    settled = []
+    for _ in range(wanted - 1):
+        longer = crowded.drop("time").join(further, list(_LEG_OWNER)).where("busier > last_hub")
+        longer = longer.selectExpr(*_LEG_OWNER, "time", "xxhash64(hubs, busier.middle) AS hubs", "busier AS last_hub")
+        longer = _with_traffic(longer, "hubs", scratch)
+        settled.append(longer.where(F.col("traffic") <= hub_paths).drop("traffic"))
+        crowded = longer.where(F.col("traffic") > hub_paths).drop("traffic")
+    return scratch.save(reduce(DataFrame.unionByName, settled, crowded))
+
+
+def _paths(legs: DataFrame, via: str) -> DataFrame:
+    paths = _side(legs, "source", via).join(_side(legs, "target", via), [via, "week_start"])
+    return paths.where("source_time < target_time AND source_id != target_id").select(*_ROUTE)
+
+
+def _with_legs(candidates: DataFrame, legs: DataFrame, side: str) -> DataFrame:
+    return candidates.join(_side(legs, side), [f"{side}_id", "week_start"]).select(*_ROUTE, "middle")
+
+
+def _with_fewer_hubs(candidates: DataFrame, hub_legs: DataFrame, scratch: Scratch) -> list[DataFrame]:
+    """Each candidate with the hubs of whichever of its two accounts has fewer of them."""
+    counts = scratch.save(hub_legs.groupBy(*_LEG_OWNER).count())
+    for side in _SIDES:
+        own = counts.where(F.col("side") == side).selectExpr(f"account AS {side}_id", "week_start", f"count AS {side}_hubs")
+        candidates = candidates.join(own, [f"{side}_id", "week_start"])
+    fewer = F.expr("IF(source_hubs <= target_hubs, 'source', 'target')")
+    return [_with_legs(candidates.where(fewer == side), hub_legs, side) for side in _SIDES]
+
+
+def _side(legs: DataFrame, side: str, via: str = "middle") -> DataFrame:
+    return legs.where(F.col("side") == side).selectExpr(f"account AS {side}_id", via, "week_start", f"time AS {side}_time")

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tallyward.operators.facts import transfers
 from tallyward.schemas import LABEL, PAIR_KEY
+from tallyward.sources.scratch import materialize
 
 
 def holdings(register: DataFrame) -> DataFrame:
@@ -41,8 +42,8 @@ def find_own_account_transfers(facts: DataFrame, register: DataFrame) -> DataFra
     Of the two accounts of a pair, the one with fewer holders is expanded and the other only looked up, so
     a busy account with very many holders does not multiply its pairs.
     """
-    held = holdings(register)
-    holder_counts = held.groupBy("account_id").count()
+    held = materialize(holdings(register), "holdings")
+    holder_counts = materialize(held.groupBy("account_id").count(), "holder-counts")
     pairs = (
         transfers(facts)
         .groupBy(*PAIR_KEY)

@@ -14,29 +14,26 @@ def top_rows(rows: DataFrame, order: Sequence[Column], count: int, rank: str) ->
 
 
 def number_rows(
-    rows: DataFrame, group: Sequence[str], order: Sequence[Column], skip: int = 0, block_size: int = 10_000
+    rows: DataFrame, group: Sequence[str], order: Sequence[Column | str], skip: int = 0, block_size: int = 10_000
 ) -> DataFrame:
     """Add ``row_num``, counting from 1 within each group, and leave out the first ``skip`` rows of each.
 
-    A plain ``row_number`` sends each group to one task, so it is used only once a count has shown that none
-    exceeds ``block_size``. That count shuffles a hash per row, where the other way shuffles whole rows thrice.
+    Rows that are greater in ``order`` come first, nulls last. Copies are counted before the shuffle and written
+    out again in blocks on all tasks. A group is sorted in parts, one per value of the first column of the order,
+    such as the time of a load; only the sizes of its parts meet in one task.
     """
-    sizes = rows.groupBy(F.xxhash64(*group)).count()
-    if sizes.where(F.col("count") > block_size).count():
-        return _number_copies_in_blocks(rows, group, order, skip, block_size)
-    number = F.row_number().over(Window.partitionBy(*group).orderBy(*order))
-    return rows.withColumn("row_num", number.cast("bigint")).where(F.col("row_num") > skip)
-
-
-def _number_copies_in_blocks(
-    rows: DataFrame, group: Sequence[str], order: Sequence[Column], skip: int, block_size: int
-) -> DataFrame:
-    """Count copies before the shuffle, sort only distinct rows, and write the copies out again on all tasks."""
-    so_far = Window.partitionBy(*group).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    lead, *rest = order
+    spans = rows.groupBy(*rows.columns).agg(F.count("*").alias("_copies"))
+    spans = spans.withColumn("_part", F.named_struct(F.lit("group"), F.struct(*group), F.lit("lead"), lead))
+
+    earlier_parts = Window.partitionBy("_part.group").orderBy(F.desc("_part.lead"))
+    before = F.sum("_size").over(earlier_parts.rowsBetween(Window.unboundedPreceding, -1)).alias("_before")
+    offsets = spans.groupBy("_part").agg(F.sum("_copies").alias("_size")).select("_part", before)
+    so_far = Window.partitionBy("_part").orderBy(*map(F.desc, rest)).rowsBetween(Window.unboundedPreceding, 0)
     spans = (
-        rows.groupBy(*rows.columns)
-        .agg(F.count("*").alias("_copies"))
-        .withColumn("_last", F.sum("_copies").over(so_far))
+        spans.withColumn("_last", F.sum("_copies").over(so_far))
+        .join(offsets.where("_before IS NOT NULL"), "_part", "left")
+        .withColumn("_last", F.expr("_last + coalesce(_before, 0)"))
         .where(F.col("_last") > skip)
     )
     block_starts = f"sequence(greatest(_last - _copies, {skip:d}) + 1, _last, {block_size:d})"

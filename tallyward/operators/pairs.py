@@ -21,9 +21,9 @@ def summarise_pairs(facts: DataFrame) -> DataFrame:
     )
 
 
-def resummarise_pairs(facts: DataFrame, batch: DataFrame) -> DataFrame:
-    """The summaries of the pairs that occur in ``batch``, taken afresh from all their ``facts``.
+def resummarise_pairs(facts: DataFrame, touched: DataFrame) -> DataFrame:
+    """The summaries of the pairs in the saved table ``touched``, taken afresh from all their ``facts``.
 
     Adding the batch to stored totals would count a re-sent payment, or a repeated batch, twice.
     """
-    return summarise_pairs(facts.join(batch.select(*PAIR_KEY).distinct(), list(PAIR_KEY), "left_semi"))
+    return summarise_pairs(facts.join(touched.select(*PAIR_KEY), list(PAIR_KEY), "left_semi"))

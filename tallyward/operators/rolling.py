@@ -54,10 +54,9 @@ def rolling_features(
 
 def _numeric_features(rows: DataFrame, specs: Sequence[Rolling], entity: str, day: str) -> DataFrame:
     summaries = {"count": F.count, "sum": F.sum, "min": F.min, "max": F.max, "variance": F.var_pop}
-    columns = sorted({spec.column for spec in specs})
-    daily = rows.groupBy(entity, day).agg(
-        *(summary(column).alias(f"_{column}_{part}") for column in columns for part, summary in summaries.items())
-    )
+    parts_of = {"mean": ("count", "sum"), "std": tuple(summaries)}
+    needed = sorted({(spec.column, part) for spec in specs for part in parts_of.get(spec.aggregate, [spec.aggregate])})
+    daily = rows.groupBy(entity, day).agg(*(summaries[part](name).alias(f"_{name}_{part}") for name, part in needed))
     return daily.withColumns({spec.name: _combine(spec, trailing_days(spec.days, entity, day)) for spec in specs})
 
 

@@ -29,6 +29,19 @@ def newest_day_rows(silver: DataFrame) -> DataFrame:
     return publish(features_since(facts_of_customers(silver, active), day))
 
 
+def newest_rows(silver: DataFrame, count: int) -> DataFrame:
+    """The serving rows of as few of the newest days as hold ``count`` rows between them."""
+    facts = build_facts(silver)
+    per_day = facts.groupBy("feature_date").agg(F.count_distinct("customer_id")).orderBy(F.desc("feature_date"))
+    first_day, found = None, 0
+    for first_day, rows in per_day.take(count):
+        found += rows
+        if found >= count:
+            break
+    active = facts.where(F.col("feature_date") >= first_day)
+    return publish(features_since(facts_of_customers(silver, active), first_day))
+
+
 def last_customer_rows(silver: DataFrame) -> DataFrame:
     """Each customer's newest serving row, however old. Recency, which reaches beyond every window, is left out."""
     last_days = build_facts(silver).groupBy("customer_id").agg(F.max("feature_date").alias("last_day"))

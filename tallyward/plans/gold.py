@@ -18,7 +18,7 @@ from tallyward.operators.facts import last_day
 from tallyward.operators.rolling import Rolling, rolling_features
 from tallyward.operators.serving import SERVED_FEATURES, publish
 from tallyward.plans.warehouse import Warehouse
-from tallyward.schemas import FEATURE_KEY
+from tallyward.schemas import FEATURE_KEY, PAIR_KEY
 from tallyward.sources.scratch import Scratch
 from tallyward.sources.table import Table
 
@@ -56,10 +56,11 @@ def refresh_rolling(facts: DataFrame, table: Table, specs: Sequence[Rolling], ve
 
 def update_pairs(facts: DataFrame, batch: DataFrame, warehouse: Warehouse) -> None:
     """Bring the pairs that occur in ``batch`` up to date with ``facts``, which includes the batch."""
-    if warehouse.pairs.exists():
-        warehouse.pairs.merge(pairs.resummarise_pairs(facts, batch))
-    else:
+    if not warehouse.pairs.exists():
         refresh_pairs(facts, warehouse)
+        return
+    with Scratch(warehouse.spark, "touched-pairs") as scratch:
+        warehouse.pairs.merge(pairs.resummarise_pairs(facts, scratch.save(batch.select(*PAIR_KEY).distinct())))
 
 
 def update_features(facts: DataFrame, batch: DataFrame, warehouse: Warehouse, run_time: datetime) -> None:
@@ -114,6 +115,14 @@ def merge_recent_store(computed: DataFrame, warehouse: Warehouse, lookback_days:
     warehouse.store.merge(publish(_since(computed, lookback_bound(warehouse.store, lookback_days))))
 
 
+def recompute_recent_store(
+    facts: DataFrame, warehouse: Warehouse, run_time: datetime, lookback_days: int = LOOKBACK_DAYS
+) -> None:
+    """``merge_recent_store`` without stored features: only the days of the look-back are computed, with full windows."""
+    recent = features.features_since(facts, lookback_bound(warehouse.store, lookback_days))
+    warehouse.store.merge(publish(features.stamp(recent, run_time)))
+
+
 def merge_recent_rolling(
     facts: DataFrame, table: Table, specs: Sequence[Rolling], version: str, lookback_days: int = LOOKBACK_DAYS
 ) -> None:

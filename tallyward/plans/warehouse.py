@@ -13,10 +13,8 @@ from tallyward.session import configure
 from tallyward.sources.manifest import Manifest
 from tallyward.sources.table import Table
 
-# Tables without a day that stays put are partitioned by a hash of the customer, so that an updated row
-# never leaves a stale copy behind. A bucket takes as many files as it needs. Changing the number of
-# buckets calls for a full refresh.
-CUSTOMER_BUCKETS = 16
+# The alerts are partitioned by a hash of the customer. Changing the number of buckets calls for a fresh table.
+ALERT_BUCKETS = 16
 
 # The tables that derive from silver, and all tables from the files to the served features, in build order.
 MODEL_LAYERS = ("fact", "pairs", "features", "store")
@@ -35,13 +33,10 @@ class Warehouse:
 
         by_load = partial(table, partition_by=["load_id"], hidden=["load_id"])
         by_day = partial(table, partition_by=["feature_date"], cluster_by=["customer_id"], key=FEATURE_KEY)
-        by_customer = partial(
-            table,
-            partition_by=["bucket"],
-            cluster_by=["customer_id"],
-            derived={"bucket": f"pmod(xxhash64(customer_id), {CUSTOMER_BUCKETS})"},
-            hidden=["bucket"],
-        )
+
+        def by_formula(name: str, partition: str, formula: str, **layout) -> Table:
+            hidden = {"partition_by": [partition], "derived": {partition: formula}, "hidden": [partition]}
+            return table(name, cluster_by=["customer_id"], **hidden, **layout)
 
         self.manifest = Manifest(spark, f"{root}/manifest")
         self.bronze = by_load("bronze")
@@ -58,10 +53,13 @@ class Warehouse:
         self.silver_staging = table("silver_staging")
         self.fact_quarantine = table("fact_quarantine")
         self.fact = by_day("fact", key=["transaction_key"], cluster_by=["customer_id", "payment_format"])
-        self.pairs = by_customer("pairs", key=PAIR_KEY)
+        # Active pairs gather in the newest weeks, so an update leaves the weeks alone in which no pair wakes up.
+        self.pairs = by_formula("pairs", "last_week", "trunc(last_transaction_at, 'week')", key=PAIR_KEY, keys_move=True)
         self.features = by_day("features", hidden=WORKING_COLUMNS)
         self.store = by_day("store")
-        self.alerts = by_customer("alerts", key=["customer_id"])
+        self.alerts = by_formula("alerts", "bucket", f"pmod(xxhash64(customer_id), {ALERT_BUCKETS})", key=["customer_id"])
+        self.rates = table("rates")
+        self.case_evidence = table("case_evidence")
         # Streaming jobs append to these folders.
         self.checkpoints_path = f"{root}/checkpoints"
         self.alert_inputs_path = f"{root}/alert_inputs"

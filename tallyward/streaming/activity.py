@@ -19,7 +19,7 @@ from tallyward.functions.clock import micros
 from tallyward.operators.facts import is_valid_row, payment_versions
 from tallyward.plans.warehouse import Warehouse
 from tallyward.schemas import FEATURE_KEY, PAYMENT_KEY
-from tallyward.sources.files import escape_glob
+from tallyward.sources.files import Folder, escape_glob
 from tallyward.streaming.runner import Runner
 
 MAX_DELAY = timedelta(hours=72)
@@ -115,6 +115,9 @@ def detect_bursts(
     max_delay: timedelta = MAX_DELAY,
 ) -> list[StreamingQuery]:
     """Write out each run of payments at most ``gap`` apart as soon as no timely payment can extend it."""
+    # Open bursts are read from the state, and Spark's state reader cannot find a path that needs percent-encoding.
+    if "%" in (checkpoint := Folder(warehouse.spark, runner.checkpoint(_BURST_QUERY))).uri:
+        raise ValueError(f"bursts need a checkpoint path without spaces or special characters, not {checkpoint.path}")
     runs = (
         timely_payments(silver, max_delay)
         .groupBy("customer_id", F.session_window("event_time", _interval(gap)))
@@ -126,10 +129,7 @@ def detect_bursts(
 def read_bursts(
     warehouse: Warehouse, runner: Runner, gap: timedelta = BURST_GAP, min_payments: int = BURST_SIZE
 ) -> DataFrame:
-    """All bursts that a stopped ``detect_bursts`` has seen: those it wrote, and the open ones in its state.
-
-    Spark's state reader cannot find a checkpoint whose path needs percent-encoding, such as one with a space.
-    """
+    """All bursts that a stopped ``detect_bursts`` has seen: those it wrote, and the open ones in its state."""
     spark = warehouse.spark
     state = spark.read.format("statestore").load(runner.checkpoint(_BURST_QUERY)).select("value.*")
     still_open = _as_bursts(state, gap, min_payments)

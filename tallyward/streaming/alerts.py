@@ -11,7 +11,6 @@ from tallyward.operators.facts import VERSION_ORDER, build_facts, is_valid_row
 from tallyward.operators.features import compute_features, in_reach_of
 from tallyward.operators.monitoring.risk import score_days
 from tallyward.operators.serving import latest_per_customer
-from tallyward.plans import facts
 from tallyward.plans.warehouse import Warehouse
 from tallyward.schemas import SILVER_KEY
 from tallyward.sources.files import escape_glob
@@ -24,28 +23,31 @@ def maintain_alerts(
 ) -> list[StreamingQuery]:
     """Keep the alert table current from a stream of silver rows, none of which is ever too late.
 
-    The job remembers the rows that it has seen by appending them to a folder. Versions and copies, those of
-    a batch that comes twice included, are resolved on reading, so a batch never rewrites older days.
+    The job remembers the rows that it has seen by appending them to a folder per day. Versions and copies, those
+    of a batch that comes twice included, are resolved on reading, so a batch never rewrites older days.
     """
 
     def absorb(rows: DataFrame, _: int) -> None:
-        relevant = rows.where(is_valid_row()).select(*SILVER_KEY, *VERSION_ORDER)
-        relevant.write.mode("append").parquet(warehouse.alert_inputs_path)
+        day = F.to_date("tx_time").alias("feature_date")
+        relevant = rows.where(is_valid_row()).select(*SILVER_KEY, *VERSION_ORDER, day)
+        laid_out = relevant.hint("rebalance", "feature_date").sortWithinPartitions("feature_date", "account2")
+        laid_out.write.mode("append").partitionBy("feature_date").parquet(warehouse.alert_inputs_path)
         seen = warehouse.spark.read.schema(relevant.schema).parquet(escape_glob(warehouse.alert_inputs_path))
-        rescore(build_facts(seen), build_facts(relevant), warehouse, threshold)
+        rescore(seen, relevant, warehouse, threshold)
 
     return [runner.for_each_batch("alerts", silver, absorb)]
 
 
-def rescore(facts: DataFrame, batch: DataFrame, warehouse: Warehouse, threshold: float = HIGH_SCORE) -> None:
-    """Raise, update or withdraw the alerts of the customers in ``batch``, from ``facts``, which includes it.
+def rescore(seen: DataFrame, batch: DataFrame, warehouse: Warehouse, threshold: float = HIGH_SCORE) -> None:
+    """Raise, update or withdraw the alerts of the senders in ``batch``, from the rows ``seen``, which include it.
 
-    A customer's latest day is no earlier than their latest in the batch, which bounds the facts to read.
+    A customer's latest day is no earlier than their latest in the batch. Each customer's rows are picked by that
+    bound of their own before versions are resolved, so a late row costs its sender's history and nobody else's.
     """
-    touched = batch.groupBy("customer_id").agg(F.max("feature_date").alias("batch_day"))
+    touched = batch.groupBy(F.col("account2").alias("sender")).agg(F.max("feature_date").alias("batch_day"))
     with Scratch(warehouse.spark, "rescore") as scratch:
         touched, earliest = scratch.save_measured(touched, F.min("batch_day"))
-        recent = facts.where(in_reach_of(earliest) if earliest else F.lit(False))
-        needed = recent.join(touched, "customer_id").where(in_reach_of(F.col("batch_day")))
-        scores = score_days(latest_per_customer(compute_features(needed)))
+        recent = seen.where(in_reach_of(earliest) if earliest else F.lit(False))
+        needed = recent.join(touched, F.expr("account2 = sender") & in_reach_of(F.col("batch_day")), "left_semi")
+        scores = score_days(latest_per_customer(compute_features(build_facts(needed))))
         warehouse.alerts.merge(scores, delete=F.col("risk_score") < threshold)

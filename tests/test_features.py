@@ -41,7 +41,7 @@ def test_the_key_tells_the_closest_amounts_and_times_apart(spark):
 @pytest.mark.parametrize("block_size", [1, 3, 100])
 def test_copies_are_numbered_without_gaps_across_blocks(spark, block_size):
     rows = literal_table(spark, [("x", 2)] * 7 + [("x", 1)] * 3 + [(None, 1)] * 2, "name string, version int")
-    numbered = number_rows(rows, ["name"], [F.desc("version")], skip=1, block_size=block_size)
+    numbered = number_rows(rows, ["name"], ["version"], skip=1, block_size=block_size)
     assert_same_rows(numbered, [("x", 2 if number < 8 else 1, number) for number in range(2, 11)] + [(None, 1, 2)])
 
 
@@ -105,6 +105,12 @@ def test_declared_features_take_any_entity_and_keep_their_precision(spark):
     )
 
 
+def test_times_and_texts_can_be_rolled_where_the_aggregate_allows(spark):
+    specs = [Rolling("latest", "max", "event_time", 7), Rolling("times", "count", "event_time", 7), Rolling("first", "min", "counterparty_id", 7)]
+    rolled = rolling_features(facts_of(spark, [payment("A", "B", 1, at(0.5)), payment("A", "C", 1, at(6.5))]), specs)
+    assert_same_rows(rolled, [("A", on(0), at(0.5), 1, "B"), ("A", on(6), at(6.5), 2, "B")])
+
+
 def test_an_unknown_aggregate_is_refused():
     with pytest.raises(ValueError, match="median"):
         Rolling("middle", "median", "amount", 7)

@@ -18,9 +18,11 @@ from tallyward.operators.monitoring.cycles import find_round_trips
 from tallyward.operators.monitoring.flows import find_pass_through, find_scatter_gather
 from tallyward.queries import network
 from tallyward.queries.common import load_facts
-from tallyward.queries.patterns_sql import RAPID_PASS_THROUGH
-from tests.builders import at, facts_of, on, payment
+from tallyward.queries.patterns_sql import RAPID_PASS_THROUGH, ROUND_TRIP_CYCLES, SCATTER_GATHER
+from tests.awkward import write_extracts
+from tests.builders import at, facts_of, on, payment, random_payments
 from tests.compare import assert_matches_sql, assert_same_rows, rows_of
+from tests.events import recorded_work
 
 
 def chain(accounts, amount: float = 100, day: int = 0, **changes) -> list[dict]:
@@ -79,6 +81,36 @@ def test_hubs_count_as_go_betweens_without_being_expanded(spark):
     assert rows_of(found) == [("in7", "out9", on(0), 3)]
 
 
+def test_sources_and_targets_that_share_one_of_their_three_hubs_never_meet(spark, tmp_path):
+    def crowd(name: str, hubs: str, size: int) -> list[dict]:
+        paying = name.startswith("in")
+        return [payment(*(f"{name}{n}", hub)[:: 1 if paying else -1], 1, at(0 if paying else 1)) for n in range(size) for hub in hubs]
+
+    payments = crowd("in", "ABC", 500) + crowd("out", "CDE", 500) + crowd("out of AB", "AB", 600) + crowd("into DE", "DE", 600)
+    with recorded_work(spark, tmp_path / "log") as work:
+        found = rows_of(find_scatter_gather(facts_of(spark, payments + crowd("inside", "CDE", 1))))
+    assert sorted(found) == sorted(("inside0", f"out{n}", on(0), 3) for n in range(500))
+    assert sum(work.shuffled_rows) < 500 * 500
+
+
+@pytest.mark.parametrize("limit", [0, 60])
+def test_what_counts_as_a_hub_changes_no_scatter_gather_and_no_round_trip(spark, sample_data, tmp_path, limit):
+    accounts = [*"HGF" * 6, *(f"q{n}" for n in range(25))]
+    data = write_extracts(tmp_path, sample_data, {"silver_transactions": random_payments(3, 900, accounts, range(9))})
+    trips = find_round_trips(load_facts(spark, data), hub_pairs=limit)
+    assert_matches_sql(trips, ROUND_TRIP_CYCLES, data)
+    assert trips.select("trip_length").distinct().count() == 5
+    assert_matches_sql(find_scatter_gather(load_facts(spark, data), hub_paths=3 * limit), SCATTER_GATHER, data)
+
+
+def test_chains_are_not_multiplied_by_the_payments_of_a_two_way_hub(spark, tmp_path):
+    payments = [row for n in range(1000) for row in chain([f"a{n}", "hub", f"b{n}", f"a{n}"])]
+    with recorded_work(spark, tmp_path / "log") as work:
+        found = rows_of(find_round_trips(facts_of(spark, payments)).select("customer_id", "trip_length"))
+    assert sorted(found) == sorted((f"a{n}", 3) for n in range(1000))
+    assert sum(work.shuffled_rows) < 100 * 1000
+
+
 def test_round_trips_have_at_most_six_payments_and_may_revisit_accounts(spark):
     trips = chain("ABCDEFA") + chain("GHIJKLMG") + chain("NOPON", day=5)
     slow = [payment(a, b, 1000 * 0.901**hop, at(hop)) for hop, (a, b) in enumerate(pairwise("UVWXYZU"))]

@@ -115,6 +115,12 @@ def test_a_later_arrival_joins_two_bursts_and_closed_ones_leave_the_state(spark,
     assert state_rows(spark, runner, "bursts") == [1, 1]
 
 
+def test_bursts_refuse_to_start_where_their_state_could_not_be_read(spark, warehouse, tmp_path):
+    stream = spark.readStream.schema(SILVER_SCHEMA).parquet(str(tmp_path))
+    with pytest.raises(ValueError, match="without spaces"):
+        activity.detect_bursts(stream, warehouse, Runner(warehouse.checkpoints_path))
+
+
 def test_alerts_are_raised_and_withdrawn_but_outlast_silence(warehouse, feed):
     def alerted() -> list[str]:
         return sorted(customer for (customer,) in rows_of(warehouse.alerts.read().select("customer_id")))
