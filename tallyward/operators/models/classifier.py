@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Sequence
 from dataclasses import dataclass
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.ml.feature import CountVectorizer, VectorAssembler
+from pyspark.ml.feature import TargetEncoder, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -33,21 +34,28 @@ ACCOUNT_FEATURES = (
     "velocity_spike_ratio_7d",
 )
 
-# Each level of depth costs a pass over the payments. Each tree draws its own bootstrap of them, and between
-# them the trees see practically all.
-FOREST = {
-    "numTrees": 20,
-    "maxDepth": 6,
-    "minInstancesPerNode": 20,
-    "subsamplingRate": 0.35,
-    "featureSubsetStrategy": "0.3",
-    "impurity": "entropy",
-}
+# Formats and currencies are hashed to this many codes, which bounds the model and leaves no value out.
+_CATEGORY_CODES = 2**16
+# The laundering rate of a code is drawn towards the overall one as if by this many further payments.
+_PRIOR_PAYMENTS = 50.0
 
 # Below every real value, so that a tree can tell an account without history from all others.
 _NO_HISTORY = -2
 
 
+@dataclass(frozen=True)
+class Forest:
+    """The size of a random forest. Each tree draws a bootstrap of ``sample_share`` times all labelled payments."""
+
+    trees: int = 24
+    depth: int = 8
+    sample_share: float = 1.0
+
+
+# The sizes among which the month before the cutoff decides; the first is taken if that month cannot tell.
+FORESTS = (Forest(depth=8), Forest(depth=6))
+
+
 @dataclass(frozen=True)
 class Scoring:
     """The scored payments, and how well the labelled ones among them are ranked; ``None`` if untold."""
@@ -57,7 +65,7 @@ class Scoring:
 
 
 def model_inputs(facts: DataFrame, store: DataFrame) -> DataFrame:
-    """Each payment with its own ``tags`` and ``input_*`` columns that use only strictly earlier days."""
+    """Each payment with the ``code_*`` of its categories, and ``input_*`` columns that use only strictly earlier days."""
     known = with_sender_features(facts, store, ACCOUNT_FEATURES, "sender")
     receiver, day = F.col("counterparty_id"), F.col("feature_date")
     known = with_prior_features(known, store, receiver, day, ACCOUNT_FEATURES, "receiver")
@@ -70,29 +78,55 @@ def model_inputs(facts: DataFrame, store: DataFrame) -> DataFrame:
         *PAYMENT_KEY,
         "feature_date",
         LABEL,
-        F.array(*(F.concat(F.lit(f"{name}="), name) for name in CATEGORY_COLUMNS)).alias("tags"),
+        *(F.expr(f"double(pmod(xxhash64({name}), {_CATEGORY_CODES})) AS code_{name}") for name in CATEGORY_COLUMNS),
         *(F.expr(f"double(coalesce({sql}, {_NO_HISTORY})) AS input_{name}") for name, sql in inputs.items()),
     )
 
 
-def train_model(inputs: DataFrame, model_path: str, seed: int = 0) -> None:
-    """Fit a random forest to labelled ``model_inputs`` and save it at ``model_path``, which must be new."""
+def fit_model(inputs: DataFrame, forest: Forest = Forest(), seed: int = 0) -> PipelineModel:
+    """Fit a random forest to labelled ``model_inputs``. It sees each category as its past rate of laundering."""
     numbers = [name for name in inputs.columns if name.startswith("input_")]
+    codes, rates = ([f"{kind}_{name}" for name in CATEGORY_COLUMNS] for kind in ("code", "rate"))
     stages = [
-        CountVectorizer(inputCol="tags", outputCol="common_tags", vocabSize=32, binary=True),
-        VectorAssembler(inputCols=[*numbers, "common_tags"], outputCol="features"),
-        RandomForestClassifier(labelCol=LABEL, seed=seed, **FOREST),
+        TargetEncoder(inputCols=codes, outputCols=rates, labelCol=LABEL, handleInvalid="keep", smoothing=_PRIOR_PAYMENTS),
+        VectorAssembler(inputCols=[*numbers, *rates], outputCol="features"),
+        RandomForestClassifier(
+            labelCol=LABEL,
+            numTrees=forest.trees,
+            maxDepth=forest.depth,
+            subsamplingRate=forest.sample_share,
+            minInstancesPerNode=20,
+            featureSubsetStrategy="0.3",
+            impurity="entropy",
+            seed=seed,
+        ),
     ]
-    Pipeline(stages=stages).fit(inputs).save(model_path)
+    return Pipeline(stages=stages).fit(inputs)
+
+
+def choose_forest(past: DataFrame, cutoff: date, forests: Sequence[Forest], validation_days: int = 31) -> Forest:
+    """The forest that best ranks the last ``validation_days`` before ``cutoff`` when fitted to the days before those."""
+    is_recent = F.col("feature_date") >= cutoff - timedelta(days=validation_days)
+    if len(forests) == 1 or past.select(is_recent, LABEL).distinct().count() < 4:
+        return forests[0]
+    earlier, recent = past.where(~is_recent), past.where(is_recent)
+    quality = {forest: ranking_quality(_scored(recent, fit_model(earlier, forest))) for forest in forests}
+    log.info("Area under the ROC curve on the %d days before %s: %s", validation_days, cutoff, quality)
+    return max(forests, key=quality.get)
 
 
 def score_payments(inputs: DataFrame, model_path: str) -> DataFrame:
     """The probability of laundering that a saved model gives to each row of ``model_inputs``."""
-    scored = PipelineModel.load(model_path).transform(inputs)
-    return scored.select(*PAYMENT_KEY, LABEL, vector_to_array("probability")[1].alias("probability"))
+    return _scored(inputs, PipelineModel.load(model_path))
+
+
+def _scored(inputs: DataFrame, model: PipelineModel) -> DataFrame:
+    return model.transform(inputs).select(*PAYMENT_KEY, LABEL, vector_to_array("probability")[1].alias("probability"))
 
 
-def train_and_score(facts: DataFrame, store: DataFrame, cutoff: date, model_path: str) -> Scoring:
+def train_and_score(
+    facts: DataFrame, store: DataFrame, cutoff: date, model_path: str, forests: Sequence[Forest] = FORESTS
+) -> Scoring:
     """Train on the labelled payments before ``cutoff``, and score all from then on with the saved model.
 
     If the past lacks one of the two labels there is nothing to learn, and all get its share of laundering.
@@ -105,7 +139,8 @@ def train_and_score(facts: DataFrame, store: DataFrame, cutoff: date, model_path
         if past_share in (None, 0, 1):
             scored = inputs.where(~is_past).select(*PAYMENT_KEY, LABEL, F.lit(past_share or 0.0).alias("probability"))
         else:
-            train_model(inputs.where(is_past & is_labelled), model_path)
+            past = inputs.where(is_past & is_labelled)
+            fit_model(past, choose_forest(past, cutoff, forests)).save(model_path)
             scored = score_payments(inputs.where(~is_past), model_path)
         scored = materialize(scored, "scored-payments")
     quality = ranking_quality(scored)
