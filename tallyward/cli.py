@@ -16,7 +16,7 @@ from tallyward.operators.models import classifier
 from tallyward.operators.monitoring.risk import behaviour_history
 from tallyward.operators.quality.audits import unloaded_dates
 from tallyward.operators.quality.profiling import preview
-from tallyward.plans import bronze, gold, medallion, reports, silver
+from tallyward.plans import bronze, gold, medallion, reports, rollback, silver
 from tallyward.plans.warehouse import LAYERS, MODEL_LAYERS, Warehouse
 from tallyward.queries.catalog import QUERIES
 from tallyward.schemas import SILVER_SCHEMA
@@ -52,7 +52,7 @@ _OPTIONS = {
 def _run(spark: SparkSession, args: Namespace) -> None:
     """Take the history, or one day's delivery, through every layer and test the result."""
     landing, warehouse = LandingZone(spark, args.landing), Warehouse(spark, args.warehouse)
-    medallion.run(landing, warehouse, args.mode, args.date, args.run_time, use_manifest=not args.skip_manifest)
+    medallion.run(landing, warehouse, args.mode, args.date, args.run_time, not args.skip_manifest, args.reload_deliveries)
 
 
 def _load_bronze(spark: SparkSession, args: Namespace) -> None:
@@ -98,6 +98,11 @@ def _backfill_times(spark: SparkSession, args: Namespace) -> None:
     silver.backfill_times(warehouse.bronze.read(), warehouse)
 
 
+def _withdraw_load(spark: SparkSession, args: Namespace) -> None:
+    """Take the rows ingested on one day out of silver and the model tables, and restore what they overwrote."""
+    rollback.withdraw_load(Warehouse(spark, args.warehouse), args.ingested_on, args.run_time)
+
+
 def _test(spark: SparkSession, args: Namespace) -> None:
     """Test the four model tables, and fail if any test does."""
     Warehouse(spark, args.warehouse).test(*MODEL_LAYERS)
@@ -197,7 +202,8 @@ def build_parser() -> ArgumentParser:
         return subparser
 
     places, result = ("--landing", "--warehouse"), ("--output", "--rows")
-    command("run", _run, *places, "--mode", "--date", "--run-time", "--skip-manifest")
+    run = command("run", _run, *places, "--mode", "--date", "--run-time", "--skip-manifest")
+    run.add_argument("--reload-deliveries", action="store_true", help="keep the daily deliveries through a full refresh")
 
     what = command("load-bronze", _load_bronze, *places).add_mutually_exclusive_group()
     what.add_argument("--full-refresh", **_OPTIONS["--full-refresh"])
@@ -224,6 +230,9 @@ def build_parser() -> ArgumentParser:
     lookup = command("lookup", _lookup, "--warehouse", *result)
     lookup.add_argument("--requests", required=True, help="Parquet rows of request_id, customer_id and requested_at")
 
+    withdrawal = command("withdraw-load", _withdraw_load, "--warehouse", "--run-time")
+    withdrawal.add_argument("--ingested-on", required=True, type=date.fromisoformat, help="the day on which it ran")
+
     command("clean-feeds", _clean_feeds, "--landing", *result)
     command("rebuild-silver", _rebuild_silver, "--warehouse", "--run-time")
     command("backfill-times", _backfill_times, "--warehouse")

@@ -103,15 +103,16 @@ def arrival_delays(silver: DataFrame, lookback_days: int = LONGEST_WINDOW) -> Da
     )
 
 
-def volume_against_usual(facts: DataFrame, weeks: int = 4, factor: float = 1.5) -> DataFrame:
+def volume_against_usual(facts: DataFrame, expected_until: date, weeks: int = 4, factor: float = 1.5) -> DataFrame:
     """Each day's payments against the median of the same weekday in the ``weeks`` before it.
 
-    A day is ``low`` or ``high`` if it is off by more than ``factor``. Days without any payment get a row
-    too, since they are the clearest sign of a lost delivery.
+    A day is ``low`` or ``high`` if it is off by more than ``factor``, and has no verdict in the first week. Days
+    without any payment get a row too, up to ``expected_until``, since they are the clearest sign of a lost delivery.
     """
     counts = facts.groupBy("feature_date").count()
     # One row per day, so a single window partition is small.
-    gap_end = F.coalesce(F.date_sub(F.lead("feature_date").over(Window.orderBy("feature_date")), 1), "feature_date")
+    next_day = F.lead("feature_date").over(Window.orderBy("feature_date"))
+    gap_end = F.coalesce(F.date_sub(next_day, 1), F.greatest("feature_date", F.lit(expected_until)))
     calendar = (
         counts.withColumn("gap_end", gap_end)
         .withColumn("day", F.explode(F.sequence("feature_date", "gap_end")))
@@ -119,7 +120,7 @@ def volume_against_usual(facts: DataFrame, weeks: int = 4, factor: float = 1.5)
     )
     weeks_before = Window.partitionBy(F.weekday("feature_date")).orderBy("feature_date").rowsBetween(-weeks, -1)
     count, usual = F.col("tx_count"), F.col("usual_count")
-    verdict = F.when(count * factor < usual, "low").when(count > usual * factor, "high").otherwise("normal")
+    verdict = F.when(count * factor < usual, "low").when(count > usual * factor, "high").when(usual >= 0, "normal")
     return calendar.withColumn("usual_count", F.percentile(count, 0.5).over(weeks_before)).withColumn("volume", verdict)
 
 

@@ -7,11 +7,12 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
+from tallyward.functions.clock import yesterday
 from tallyward.operators import facts
 from tallyward.operators.features import compute_features, with_day_labels
-from tallyward.operators.graph import cases, communities, components, exposure
+from tallyward.operators.graph import cases, communities, components, exposure, neighbourhoods
 from tallyward.operators.models import behaviour
-from tallyward.operators.monitoring import cycles, flows, patterns, risk
+from tallyward.operators.monitoring import case_files, cycles, flows, patterns, risk
 from tallyward.operators.quality import audits, correlation, feature_quality, profiling, runs, score_quality, sketches
 from tallyward.operators.quality.checks import run_checks
 from tallyward.operators.serving import latest_day
@@ -31,6 +32,19 @@ def _labelled_features(warehouse: Warehouse) -> DataFrame:
     return with_day_labels(warehouse.features.read(), warehouse.fact.read())
 
 
+def _episodes(warehouse: Warehouse) -> DataFrame:
+    return risk.find_episodes(risk.score_days(warehouse.store.read()))
+
+
+def _case_evidence(warehouse: Warehouse) -> DataFrame:
+    return case_files.gather_evidence(_episodes(warehouse), warehouse.fact.read())
+
+
+def _case_files(warehouse: Warehouse) -> DataFrame:
+    scores = risk.score_days(warehouse.store.read())
+    return case_files.summarise_evidence(_episodes(warehouse), _case_evidence(warehouse), scores)
+
+
 # What analysts look at after every run. All of these results are small.
 DASHBOARD: dict[str, Report] = {
     "top-accounts": lambda w: risk.most_suspicious(latest_day(w.store.read())),
@@ -63,7 +77,7 @@ DATA_QUALITY: dict[str, Report] = {
     "rejects": lambda w: facts.rejected_rows(w.silver.read()),
     "deliveries": lambda w: facts.number_deliveries(w.silver.read()),
     "resend-conflicts": lambda w: facts.conflicting_versions(w.silver.read()),
-    "daily-volume": lambda w: audits.volume_against_usual(w.fact.read()),
+    "daily-volume": lambda w: audits.volume_against_usual(w.fact.read(), yesterday()),
     "id-variants": lambda w: audits.id_variants(w.fact.read()),
     "active-accounts": lambda w: sketches.estimate_active_accounts(w.fact.read()),
     "heavy-accounts": lambda w: sketches.estimate_heavy_accounts(w.silver.read()),
@@ -87,7 +101,9 @@ MODEL_QUALITY: dict[str, Report] = {
 INVESTIGATIONS: dict[str, Report] = {
     "scores": lambda w: risk.score_days(w.store.read()),
     "alert-breakdown": lambda w: risk.explain_alerts(latest_day(w.store.read())),
-    "alert-episodes": lambda w: risk.find_episodes(risk.score_days(w.store.read())),
+    "alert-episodes": _episodes,
+    "case-evidence": _case_evidence,
+    "case-files": _case_files,
     "segments": lambda w: behaviour.segment_customers(w.store.read()),
     "unusual-days": lambda w: patterns.find_unusual_days(w.fact.read()),
     "structuring": lambda w: patterns.find_structuring(w.fact.read()),
@@ -100,6 +116,7 @@ INVESTIGATIONS: dict[str, Report] = {
     "round-trips": lambda w: cycles.find_round_trips(w.fact.read()),
     "networks": lambda w: components.find_networks(w.pairs.read()),
     "communities": lambda w: communities.find_communities(w.fact.read()),
+    "neighbourhoods": lambda w: neighbourhoods.describe_neighbourhoods(w.fact.read()),
     "exposure": lambda w: exposure.propagate_risk(w.fact.read()),
     "funds-trace": lambda w: exposure.trace_funds(w.fact.read()),
     "cases": lambda w: cases.assemble_cases(cases.suspicious_payments(w.fact.read())),

@@ -2,18 +2,24 @@
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyward.operators.currencies import daily_rates, in_base_currency
 from tallyward.operators.facts import build_facts, conflicting_versions, rejected_rows
-from tallyward.plans import facts, gold
-from tallyward.queries.common import fresh_warehouse, ingested_before, ingested_since, load_facts, load_silver
-from tallyward.schemas import SILVER_KEY
+from tallyward.plans import facts, gold, medallion
+from tallyward.plans.rollback import withdraw_load
+from tallyward.plans.silver import adopt
+from tallyward.queries.common import RUN_TIME, fresh_warehouse, ingested_before, ingested_since, load_facts, load_silver
+from tallyward.schemas import FEATURE_METADATA, SILVER_KEY
 
 # When the first of the two incremental fact runs takes place.
 FIRST_MERGE_TIME = datetime(2024, 9, 28)
 
+BAD_LOAD = date(2024, 9, 28)
+BASE_CURRENCY = "North Crown"
+
 
 def transaction_fact(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored and tested fact table: one row per payment, the newest delivery winning."""
@@ -66,3 +72,19 @@ def pair_summary_incremental_exact(spark: SparkSession, data_dir: str) -> DataFr
     gold.refresh_pairs(build_facts(ingested_before(silver)), warehouse)
     gold.update_pairs(build_facts(silver), build_facts(ingested_since(silver)), warehouse)
     return warehouse.pairs.read()
+
+
+def load_rollback(spark: SparkSession, data_dir: str, load_date: date = BAD_LOAD) -> DataFrame:
+    """The served features after one load has been withdrawn from all stored tables; they equal a rebuild without it."""
+    warehouse = fresh_warehouse(spark)
+    adopt(load_silver(spark, data_dir), warehouse)
+    medallion.build_models(warehouse, medallion.RunMode.FULL_REFRESH, RUN_TIME)
+    withdraw_load(warehouse, load_date, RUN_TIME)
+    return warehouse.store.read().drop(*FEATURE_METADATA)
+
+
+def base_currency_facts(spark: SparkSession, data_dir: str, base: str = BASE_CURRENCY) -> DataFrame:
+    """Every payment valued in one currency, at stored daily rates that the cross-currency payments reveal."""
+    silver, rates = load_silver(spark, data_dir), fresh_warehouse(spark).rates
+    rates.replace(daily_rates(silver, base))
+    return in_base_currency(build_facts(silver), rates.read(), base)

@@ -1,6 +1,18 @@
 """The fact and pair queries in DuckDB SQL."""
 
-from tallyward.queries.common_sql import FACTS, FIRST_BUILD_FACTS, IS_VALID, LOOKBACK_FACTS, PAYMENT_VERSIONS, upserted
+from tallyward.queries.common_sql import (
+    FACTS,
+    FIRST_BUILD_FACTS,
+    IS_VALID,
+    LOOKBACK_FACTS,
+    PAYMENT_VERSIONS,
+    SERVED_COLUMNS,
+    facts_where,
+    features_of,
+    store_of,
+    tidied,
+    upserted,
+)
 
 # Spark spells a double below 0.001 or from ten million on in scientific notation.
 _DIGITS = "trim(replace(split_part(amount::VARCHAR, 'e', 1), '.', ''), '0')"
@@ -8,8 +20,10 @@ _AMOUNT_TEXT = f"""if(amount >= 1e-3 AND amount < 1e7, amount::VARCHAR,
     {_DIGITS}[1] || '.' || ifnull(nullif({_DIGITS}[2:], ''), '0')
     || 'E' || split_part(printf('%.14e', amount), 'e', 2)::INT)"""
 
+_ESCAPED_IDS = ", ".join(rf"regexp_replace({name}, '[\\|]', '\\\0', 'g')" for name in ("customer_id", "counterparty_id"))
+
 TRANSACTION_FACT = f"""
-SELECT md5(concat_ws('|', customer_id, counterparty_id, {_AMOUNT_TEXT}, epoch_us(event_time))) AS transaction_key, *
+SELECT md5(concat_ws('|', {_ESCAPED_IDS}, {_AMOUNT_TEXT}, epoch_us(event_time))) AS transaction_key, *
 FROM ({FACTS})
 """
 
@@ -47,3 +61,26 @@ PAIR_SUMMARY = pairs_of(FACTS)
 PAIR_SUMMARY_LOOKBACK_MERGE = upserted(
     pairs_of(FIRST_BUILD_FACTS), pairs_of(LOOKBACK_FACTS), "customer_id, counterparty_id"
 )
+
+_REMAINING_FACTS = facts_where("ingested_at::DATE <> DATE '2024-09-28'")
+
+LOAD_ROLLBACK = f"SELECT customer_id, feature_date, {SERVED_COLUMNS} FROM ({store_of(features_of(_REMAINING_FACTS))})"
+
+BASE_CURRENCY_FACTS = f"""
+WITH terms AS (
+    SELECT DISTINCT account2, account4, amount_received, tx_time, amount_paid,
+           {tidied("payment_currency")} AS paid_in, {tidied("receiving_currency")} AS received_in
+    FROM silver_transactions WHERE {IS_VALID}),
+agreed AS (SELECT * FROM terms QUALIFY count(*) OVER (PARTITION BY account2, account4, amount_received, tx_time) = 1),
+quotes AS (
+    SELECT *, received_in AS currency, amount_paid / amount_received AS quote FROM agreed WHERE paid_in = 'North Crown'
+    UNION ALL SELECT *, paid_in, amount_received / amount_paid FROM agreed WHERE received_in = 'North Crown'),
+facts AS ({FACTS}),
+rates AS (
+    SELECT currency, tx_time::DATE AS rate_date, median(quote) AS rate FROM quotes
+    WHERE currency NOT IN ('North Crown', 'UNKNOWN') AND isfinite(amount_paid) AND amount_paid > 0 GROUP BY ALL
+    UNION SELECT 'North Crown', feature_date, 1 FROM facts)
+SELECT customer_id, counterparty_id, amount, event_time, receiving_currency, rate_date, rate,
+       amount * rate AS base_amount
+FROM facts ASOF LEFT JOIN rates ON receiving_currency = currency AND feature_date >= rate_date
+"""

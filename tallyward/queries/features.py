@@ -8,6 +8,7 @@ from tallyward.operators import asof
 from tallyward.operators.facts import build_facts
 from tallyward.operators.features import aggregate_days, compute_features, stamp
 from tallyward.operators.quality.audits import foresee_lookback_errors
+from tallyward.operators.quality.hindsight import replay_lookups
 from tallyward.operators.rolling import Rolling, novelty_features, rolling_features, two_way_features
 from tallyward.plans import gold
 from tallyward.queries.common import (
@@ -89,7 +90,7 @@ def feature_store_lookback_merge(spark: SparkSession, data_dir: str) -> DataFram
     silver, warehouse = load_silver(spark, data_dir), fresh_warehouse(spark)
     first = compute_features(build_facts(ingested_before(silver)))
     gold.refresh_store(stamp(first, FIRST_BUILD_TIME), warehouse)
-    gold.merge_recent_store(stamp(compute_features(build_facts(silver)), RUN_TIME), warehouse)
+    gold.recompute_recent_store(build_facts(silver), warehouse, RUN_TIME)
     return warehouse.store.read()
 
 
@@ -131,3 +132,8 @@ def labelled_facts_point_in_time(spark: SparkSession, data_dir: str) -> DataFram
 def feature_lookup_asof(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each scoring request, the customer's last complete day of features and its risk score."""
     return asof.answer_lookups(read_extract(spark, data_dir, "scoring_requests"), load_store(spark, data_dir))
+
+
+def training_serving_skew(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each scoring request, what the rows loaded by then gave against what all rows give today."""
+    return replay_lookups(read_extract(spark, data_dir, "scoring_requests"), load_silver(spark, data_dir))

@@ -6,6 +6,7 @@ from tallyward.queries.common_sql import (
     FIRST_BUILD_FACTS,
     FIRST_BUILD_TIME,
     IN_LOOKBACK,
+    IS_VALID,
     LOOKBACK_FACTS,
     SCORED_STORE,
     SERVED_COLUMNS,
@@ -137,3 +138,21 @@ FROM scoring_requests r LEFT JOIN ({SCORED_STORE}) s
     ON r.customer_id = s.customer_id AND feature_date < requested_at::DATE
 ORDER BY feature_date DESC
 """
+
+# Every request becomes a customer of its own, who has just the rows that were known to it and can reach its windows.
+TRAINING_SERVING_SKEW = f"""
+WITH known AS (
+    SELECT s.* REPLACE (request_id AS account2) FROM scoring_requests JOIN silver_transactions s
+        ON account2 = customer_id AND ingested_at <= requested_at AND tx_time < requested_at::DATE
+    WHERE {IS_VALID} QUALIFY max(tx_time::DATE) OVER (PARTITION BY request_id) - tx_time::DATE < 90),
+served AS (
+    WITH silver_transactions AS (FROM known)
+    SELECT DISTINCT ON (customer_id) * FROM ({SCORED_STORE}) ORDER BY feature_date DESC)
+SELECT request_id, s.feature_date AS served_as_of, s.tx_count_30d AS served_tx_count_30d,
+       s.tx_amount_sum_30d AS served_tx_amount_sum_30d, s.risk_score AS served_risk_score,
+       r.features_as_of AS rebuilt_as_of, r.tx_count_30d AS rebuilt_tx_count_30d,
+       r.tx_amount_sum_30d AS rebuilt_tx_amount_sum_30d, r.risk_score AS rebuilt_risk_score,
+       (s.feature_date, s.tx_count_30d, s.risk_score)
+           IS DISTINCT FROM (r.features_as_of, r.tx_count_30d, r.risk_score) AS skewed
+FROM ({FEATURE_LOOKUP_ASOF}) r LEFT JOIN served s ON s.customer_id = request_id
+"""

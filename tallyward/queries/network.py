@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyward.operators.graph import cases, communities, components, exposure
+from tallyward.operators.graph import cases, communities, components, exposure, neighbourhoods
 from tallyward.queries.common import load_facts
 
 
@@ -31,3 +31,8 @@ def funds_trace(spark: SparkSession, data_dir: str) -> DataFrame:
 def layering_cases(spark: SparkSession, data_dir: str) -> DataFrame:
     """Suspicious payments assembled into cases, with the shape of each case and the role of each account."""
     return cases.assemble_cases(cases.suspicious_payments(load_facts(spark, data_dir)))
+
+
+def account_graph_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each account's reach, reciprocity and closed triangles in the payment network of each month."""
+    return neighbourhoods.describe_neighbourhoods(load_facts(spark, data_dir))

@@ -44,3 +44,20 @@ trails AS (
     FROM trails JOIN payments ON customer_id = account_id AND event_time > reached_at WHERE hops < 6)
 SELECT account_id, min(hops) AS min_hops, min(reached_at) AS first_reached_at FROM trails GROUP BY account_id
 """
+
+ACCOUNT_GRAPH_FEATURES = f"""
+WITH paid AS (SELECT customer_id, counterparty_id, date_trunc('month', feature_date)::DATE AS month FROM ({TRANSFERS})),
+contacts AS (
+    SELECT account, other, month, bool_or(pays) AS pays, bool_or(NOT pays) AS is_paid
+    FROM (SELECT customer_id AS account, counterparty_id AS other, month, true AS pays FROM paid
+          UNION SELECT counterparty_id, customer_id, month, false FROM paid) GROUP BY ALL),
+closed AS (
+    SELECT x.account, x.month, count(*) AS found
+    FROM contacts x JOIN contacts y ON x.account = y.account AND x.month = y.month AND x.other < y.other
+    JOIN contacts z ON z.account = x.other AND z.other = y.other AND z.month = x.month GROUP BY ALL)
+SELECT account AS account_id, month AS month_start, count(*) FILTER (pays) AS payees,
+       count(*) FILTER (is_paid) AS payers, count(*) AS neighbours,
+       count(*) FILTER (pays AND is_paid) AS mutual_neighbours, ifnull(max(found), 0) AS triangles,
+       2 * triangles / nullif(neighbours * (neighbours - 1), 0) AS clustering
+FROM contacts LEFT JOIN closed USING (account, month) GROUP BY account, month
+"""

@@ -13,7 +13,7 @@ from tallyward.operators.pairs import summarise_pairs
 from tallyward.operators.quality import audits, profiling
 from tallyward.operators.quality.checks import run_checks
 from tallyward.operators.serving import publish
-from tallyward.operators.snapshots import facts_of_customers
+from tallyward.operators.snapshots import facts_of_customers, newest_rows
 from tallyward.queries.common import RUN_TIME, load_bronze, load_facts, load_silver, load_store, served
 from tallyward.schemas import FACT_BUSINESS_COLUMNS, FEATURE_KEY, PAYMENT_KEY
 from tallyward.sources.archive import record_lines
@@ -68,7 +68,7 @@ def fact_preview(spark: SparkSession, data_dir: str, count: int = 500) -> DataFr
 
 def feature_store_preview(spark: SparkSession, data_dir: str, count: int = 500) -> DataFrame:
     """The newest serving rows, the same ones every time."""
-    return profiling.preview(load_store(spark, data_dir), FEATURE_KEY, count)
+    return profiling.preview(newest_rows(load_silver(spark, data_dir), count), FEATURE_KEY, count)
 
 
 def feature_sample(spark: SparkSession, data_dir: str, rate: float = 0.001, seed: int = 0) -> DataFrame:
@@ -119,9 +119,9 @@ def bronze_silver_reconciliation(spark: SparkSession, data_dir: str) -> DataFram
     return audits.reconcile(load_bronze(spark, data_dir), load_silver(spark, data_dir))
 
 
-def daily_volume_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
+def daily_volume_monitor(spark: SparkSession, data_dir: str, last: date = LAST_DELIVERY_DAY) -> DataFrame:
     """Each day's number of payments against what is usual for its weekday, to spot lost deliveries and surges."""
-    return audits.volume_against_usual(load_facts(spark, data_dir))
+    return audits.volume_against_usual(load_facts(spark, data_dir), last)
 
 
 def account_id_variants(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -141,12 +141,13 @@ FROM bronze b FULL JOIN silver s USING (account2, account4, amount_received, tx_
 DAILY_VOLUME_MONITOR = f"""
 WITH facts AS ({FACTS}),
 calendar AS (
-    SELECT unnest(generate_series(min(feature_date), max(feature_date), INTERVAL 1 DAY))::DATE AS feature_date
+    SELECT unnest(generate_series(
+        min(feature_date), greatest(max(feature_date), DATE '2024-09-30'), INTERVAL 1 DAY))::DATE AS feature_date
     FROM facts),
 days AS (SELECT feature_date, count(amount) AS tx_count FROM calendar LEFT JOIN facts USING (feature_date) GROUP BY ALL)
 SELECT d.feature_date, d.tx_count, median(e.tx_count) AS usual_count,
        CASE WHEN 3 * d.tx_count < 2 * usual_count THEN 'low'
-            WHEN 2 * d.tx_count > 3 * usual_count THEN 'high' ELSE 'normal' END AS volume
+            WHEN 2 * d.tx_count > 3 * usual_count THEN 'high' WHEN usual_count IS NOT NULL THEN 'normal' END AS volume
 FROM days d LEFT JOIN days e ON d.feature_date - e.feature_date IN (7, 14, 21, 28) GROUP BY d.feature_date, d.tx_count
 """
 

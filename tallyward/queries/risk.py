@@ -7,13 +7,22 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyward.operators.facts import build_facts
+from tallyward.operators.facts import build_facts, last_day
 from tallyward.operators.features import labelled_features
-from tallyward.operators.monitoring import register, risk
+from tallyward.operators.monitoring import case_files, register, risk
 from tallyward.operators.quality import score_quality
 from tallyward.operators.snapshots import last_customer_rows, newest_day_rows
-from tallyward.queries.common import FIRST_BUILD_TIME, ingested_before, load_facts, load_silver, load_store, served
+from tallyward.queries.common import (
+    FIRST_BUILD_TIME,
+    fresh_warehouse,
+    ingested_before,
+    load_facts,
+    load_silver,
+    load_store,
+    served,
+)
 from tallyward.sources.datasets import read_extract
+from tallyward.sources.scratch import materialize
 
 SNAPSHOT_DAY = date(2024, 8, 31)
 
@@ -61,6 +70,14 @@ def alert_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     return risk.find_episodes(risk_scores(spark, data_dir))
 
 
+def alert_case_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each alert episode, a summary of the 90 days of payments that are stored as its evidence."""
+    scores, evidence = materialize(risk_scores(spark, data_dir), "scores"), fresh_warehouse(spark).case_evidence
+    episodes = materialize(risk.find_episodes(scores), "episodes")
+    evidence.replace(case_files.gather_evidence(episodes, load_facts(spark, data_dir)))
+    return case_files.summarise_evidence(episodes, evidence.read(), scores)
+
+
 def risk_score_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """How precisely and how completely each score threshold finds labelled laundering."""
     return score_quality.backtest(labelled_features(load_facts(spark, data_dir)))
@@ -77,12 +94,15 @@ def alert_level_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def alert_restatements(spark: SparkSession, data_dir: str, since: datetime = FIRST_BUILD_TIME) -> DataFrame:
-    """The alerts on days before ``since`` that late and corrected payments have raised or withdrawn since then."""
+    """The alerts on days before ``since`` that late and corrected payments have raised or withdrawn since then.
+
+    A day's regular load runs on the next day, so only the days before that of the last load by then are compared.
+    """
     silver = load_silver(spark, data_dir)
+    last_load = last_day(ingested_before(silver, since), F.to_date("ingested_at"))
 
     def past_scores(rows: DataFrame) -> DataFrame:
-        facts = build_facts(rows)
-        return risk.score_days(served(facts.where(facts.feature_date < since.date())))
+        return risk.score_days(served(build_facts(rows).where(F.col("feature_date") < last_load)))
 
     return score_quality.restated_alerts(past_scores(ingested_before(silver, since)), past_scores(silver))
 

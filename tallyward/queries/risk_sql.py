@@ -113,7 +113,8 @@ earlier AS (WITH silver_transactions AS (FROM known) {RISK_SCORES})
 SELECT customer_id, feature_date, earlier.risk_score AS earlier_score, later.risk_score AS current_score,
        if(current_score >= 70, 'raised', 'withdrawn') AS change
 FROM ({RISK_SCORES}) later LEFT JOIN earlier USING (customer_id, feature_date)
-WHERE feature_date < {FIRST_BUILD_TIME} AND (ifnull(earlier_score, 0) >= 70) <> (current_score >= 70)
+WHERE feature_date < (SELECT max(ingested_at)::DATE FROM known)
+  AND (ifnull(earlier_score, 0) >= 70) <> (current_score >= 70)
 """
 
 ENTITY_RISK_ROLLUP = f"""
@@ -143,3 +144,24 @@ SELECT s.entity_id, count(DISTINCT (customer_id, counterparty_id)) AS account_pa
 FROM ({TRANSFERS}) JOIN holdings s ON s.account_id = customer_id
 JOIN holdings r ON r.account_id = counterparty_id AND r.entity_id = s.entity_id GROUP BY ALL
 """
+
+ALERT_CASE_FILES = f"""
+WITH episodes AS (SELECT customer_id AS who, start_date, end_date, peak_score FROM ({ALERT_EPISODES})),
+alerts AS (SELECT customer_id AS alerted, feature_date AS day FROM ({RISK_SCORES}) WHERE risk_score >= 70),
+evidence AS (
+    SELECT episodes.*, amount, customer_id = who AS sent, counterparty_id = who AS received,
+           CASE WHEN NOT received THEN counterparty_id WHEN NOT sent THEN customer_id END AS other
+    FROM episodes JOIN (SELECT *, unnest(list_distinct([customer_id, counterparty_id])) AS party FROM ({FACTS}))
+        ON party = who AND end_date - feature_date BETWEEN 0 AND 89),
+weighed AS (
+    SELECT *, count(*) OVER (PARTITION BY who, start_date, other, sent) AS times,
+           EXISTS (FROM alerts WHERE alerted = other AND end_date - day BETWEEN 0 AND 89) AS other_alerted
+    FROM evidence)
+SELECT who AS customer_id, start_date, end_date, peak_score,
+       count(*) FILTER (sent) AS out_count, ifnull(sum(amount) FILTER (sent), 0) AS out_amount,
+       count(*) FILTER (received) AS in_count, ifnull(sum(amount) FILTER (received), 0) AS in_amount,
+       first(other ORDER BY times DESC, other) FILTER (NOT received) AS main_payee,
+       first(other ORDER BY times DESC, other) FILTER (NOT sent) AS main_payer,
+       count(DISTINCT other) AS contacts, count(DISTINCT other) FILTER (other_alerted) AS alerted_contacts
+FROM weighed GROUP BY ALL
+"""

@@ -86,6 +86,8 @@ def _silver(draw: random.Random) -> list[dict]:
     rows += [payment("A", "7", 5, at(7, microseconds=tick)) for tick in (0, 1, -1)]
     rows += [payment(None, "7", 5, at(7)), payment("A", None, 5, None), payment("A", "7", 100, None)] * 2
     rows += [payment("self", "self", 5, at(7)), payment("early", "7", 5, at(30), ingested_at=at(29))]
+    rows += [payment(a, b, 5, at(7), ingested_at=at(day)) for a, b, day in (("A|B", "C", 8), ("A", "B|C", 272))]
+    rows += [payment("A\\", "|B", 5, at(7)), payment("A\\|", "B", 5, at(7))]
     return rows + [payment("HUB", "007", 42, at(90))] * 400
 
 
@@ -118,6 +120,8 @@ def _landing() -> list[dict]:
     payment_files = {
         "raw/main_Trans.csv": sound(3, 80) + damaged,
         "raw/Transfers/nested.csv": sound(3, 20),
+        "raw/_old/b_Trans.csv": [*sound(12, 5), "cut,short"],
+        "raw/.1/~1~/_Trans.csv": [*sound(13, 5), "cut,short"],
         "raw/empty_Trans.csv": [],
         "raw/main_Trans.csv.bak": sound(4, 5),
         "raw/main_trans.csv": sound(5, 5),
@@ -135,7 +139,7 @@ def _landing() -> list[dict]:
         "feeds/mixed/b.csv": ["from_id,to_id,usd_amount,AMOUNT PAID,Date Time", "A,B,1,2,2024-01-05", "A,B,1,0,"],
         "feeds/mixed/c.csv": ["from_id,amount", "A,5"],
         "raw/headless_Trans.csv": ["", *sound(11, 3)],
-        "feeds/other/a.csv": ['ToID,FromID,"USD Amount",Note.1', "B,A,5,x"],
+        "feeds/_other/a.csv": ['ToID,FromID,"USD Amount",Note.1', "B,A,5,x"],
     }
     return [
         {"file_path": path, "line_no": number, "line_text": text}

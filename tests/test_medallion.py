@@ -6,6 +6,7 @@ import logging
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from tallyward import cli
 from tallyward.operators.facts import build_facts
@@ -13,7 +14,7 @@ from tallyward.operators.features import compute_features
 from tallyward.operators.pairs import summarise_pairs
 from tallyward.operators.quality.checks import ChecksFailed
 from tallyward.operators.serving import publish
-from tallyward.plans import facts, gold, medallion, silver
+from tallyward.plans import facts, gold, medallion, rollback, silver
 from tallyward.plans.reports import DASHBOARD, REPORTS
 from tallyward.plans.warehouse import MODEL_LAYERS, Warehouse
 from tallyward.schemas import FEATURE_METADATA
@@ -21,8 +22,9 @@ from tallyward.sources.datasets import literal_table
 from tallyward.sources.landing import NoPaymentFiles
 from tallyward.sources.manifest import Manifest
 from tallyward.sources.table import Table
-from tests.builders import at, csv_line, data_files, on, payment, random_payments, silver_of, write_csv
+from tests.builders import at, csv_line, data_files, facts_of, on, payment, random_payments, silver_of, write_csv
 from tests.compare import assert_same_rows, rows_of
+from tests.events import recorded_work
 
 DAY = on(201)
 HISTORY = [csv_line("A", "B", 10 + day, at(day)) for day in (0, 50, 200)] + [csv_line("C", "A", 5, at(10))]
@@ -76,9 +78,70 @@ def test_a_missing_delivery_stops_the_run_at_once(landing, warehouse):
     assert not any(table.exists() for table in warehouse.layers.values())
 
 
-def test_a_failed_test_fails_the_run(spark, warehouse):
-    # Ids that contain the separator of the surrogate key make two payments share one.
-    rows = silver_of(spark, [payment("A|B", "C", 5, at(0)), payment("A", "B|C", 5, at(0))])
+def test_a_full_refresh_names_the_deliveries_that_it_drops_or_loads_them_again(landing, landing_dir, warehouse, caplog):
+    deliver(landing_dir)
+    medallion.run(landing, warehouse, "incremental", DAY)
+    medallion.run(landing, warehouse, "full-refresh")
+    assert f"drops the deliveries of {DAY}" in caplog.text
+    assert warehouse.silver.read().count() == len(HISTORY)
+
+    caplog.clear()
+    medallion.run(landing, warehouse, "full-refresh", reload_deliveries=True)
+    assert "drops" not in caplog.text
+    assert warehouse.bronze.read().count() == warehouse.silver.read().count() == len(HISTORY + DELIVERY)
+    assert_equals_rebuild(warehouse)
+
+
+def test_a_run_parses_its_files_once(spark, landing, landing_dir, warehouse, tmp_path):
+    deliver(landing_dir)
+    with recorded_work(spark, tmp_path / "log") as work:
+        medallion.run(landing, warehouse, "full-refresh")
+    assert sum("Scan csv" in plan for plan in work.plans) == sum("from_csv" in plan for plan in work.plans) == 1
+
+
+def test_a_withdrawn_load_leaves_no_trace_even_after_a_stop(spark, warehouse, monkeypatch):
+    def stop(*_):
+        raise InterruptedError
+
+    kept = [payment("A", "B", 1, at(0)), payment("A", "B", 2, at(300)), payment("untouched", "B", 3, at(40))]
+    bad = [payment("A", "B", 1, at(0), payment_currency="Mark"), payment("A", "C", 4, at(100)), payment("D", "B", 5, at(150))]
+    bad = [row | {"ingested_at": at(200, hours=2)} for row in (*bad, payment("A", "B", 6, None))]
+    silver.adopt(silver_of(spark, kept + bad), warehouse)
+    medallion.build_models(warehouse, "full-refresh")
+    untouched = {name for name in data_files(warehouse.root) if str(on(40)) in name}
+
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(rollback, "_restore_features", stop)
+        rollback.withdraw_load(warehouse, on(200))
+    cli.main(["withdraw-load", "--warehouse", warehouse.root, "--ingested-on", str(on(200))])
+    assert_same_rows(warehouse.silver.read(), silver_of(spark, kept))
+    assert_equals_rebuild(warehouse)
+
+    files = data_files(warehouse.root)
+    assert rollback.withdraw_load(warehouse, on(200)) == 0
+    assert untouched < files == data_files(warehouse.root)
+
+
+def test_a_small_batch_leaves_the_files_of_dormant_pairs_in_place(spark, warehouse):
+    stored = [payment(f"c{day}", "B", 1, at(day)) for day in range(0, 70, 7)]
+    batch = [payment("c63", "B", 2, at(70)), payment("c7", "B", 2, at(70))]
+    gold.refresh_pairs(facts_of(spark, stored), warehouse)
+    files = data_files(warehouse.pairs.path)
+    gold.update_pairs(facts_of(spark, stored + batch), facts_of(spark, batch), warehouse)
+    assert len(files & data_files(warehouse.pairs.path)) == len(files) - 2
+    assert_same_rows(warehouse.pairs.read(), summarise_pairs(facts_of(spark, stored + batch)))
+
+
+@pytest.mark.parametrize("merge", [facts.merge_new, facts.merge_versions])
+def test_payments_whose_ids_hold_the_separator_of_the_key_both_survive_a_merge(spark, warehouse, merge):
+    for day, (sender, receiver) in enumerate([("A|B", "C"), ("A", "B|C")], start=1):
+        merge(silver_of(spark, [payment(sender, receiver, 5, at(0), ingested_at=at(day))]), warehouse)
+    assert warehouse.fact.read().select("transaction_key").distinct().count() == 2
+
+
+def test_a_failed_test_fails_the_run(spark, warehouse, monkeypatch):
+    monkeypatch.setattr("tallyward.operators.facts.transaction_key", lambda: F.lit("the same for all"))
+    rows = silver_of(spark, [payment("A", "B", 5, at(0)), payment("A", "C", 5, at(0))])
     warehouse.silver.replace(rows.selectExpr("*", "'raw' AS delivery"))
     with pytest.raises(ChecksFailed, match=r"fact: unique\(key\)"):
         medallion.build_models(warehouse, "full-refresh")
@@ -147,7 +210,7 @@ def test_every_report_runs_on_stored_tables(spark, operated, tmp_path, name):
     calm = {
         *("alert-messages", "alert-breakdown", "alert-episodes", "quarantine", "sample", "id-variants"),
         *("unusual-days", "structuring", "fans", "corridors", "standing-orders"),
-        *("pass-through", "scatter-gather", "round-trips"),
+        *("pass-through", "scatter-gather", "round-trips", "case-evidence", "case-files"),
     }
     assert bool(rows_of(spark.read.parquet(str(tmp_path / "report")))) == (name not in calm)
 
