@@ -89,19 +89,20 @@ def _around_hubs(
 ) -> tuple[list[DataFrame], DataFrame]:
     """The chains of two or more payments from a hub through other accounts, and the payments left to expand by."""
     from_hub, at_hub = F.expr("customer_id = hub"), F.expr("holder = hub")
-    quiet = scratch.save(continued.join(hubs, from_hub, "left_anti"))
+    quiet = scratch.save(payments.join(hubs, from_hub, "left_anti"))
     chains, detours, count = continued.join(hubs, from_hub, "left_semi"), [], True
     while count and len(detours) + 1 < max_length:
         chains, count = scratch.save_counted(_joined(chains, quiet, rule).distinct())
         detours.append(chains)
     reaching_hub = reduce(DataFrame.unionByName, detours, payments.join(hubs, from_hub, "left_semi"))
     bridges = reaching_hub.join(hubs, at_hub, "left_semi").select(*PAYMENT_KEY).distinct()
-    return detours, quiet.unionByName(_as_chains(scratch.save(bridges)))
+    return detours, scratch.save(continued.join(hubs, from_hub, "left_anti").unionByName(_as_chains(bridges)))
 
 
 def _joined(chains: DataFrame, sequels: DataFrame, rule: Continuation) -> DataFrame:
     """Add to each chain every other chain whose first payment continues it."""
-    slots, bands = F.array(rule.slot("since"), rule.slot("since") + 1), F.array(rule.band("held"), rule.band("held") - 1)
+    slots = F.array(rule.slot("since"), rule.slot("since") + 1)
+    bands = F.array(rule.band("held"), rule.band("held") - 1)
     waiting = chains.withColumn("slot", F.explode(slots)).withColumn("band", F.explode(bands))
     offered = sequels.select(
         F.col("customer_id").alias("holder"),
