@@ -67,11 +67,11 @@ def _granted(wishes: DataFrame, step: int) -> DataFrame:
     In a chain whose members all wish to join the next, that alone would let just one of them move per step.
     So half of those that are kept waiting, picked by a hash, agree to stay and take in the others.
     """
-    content = wishes.where("node = parent").selectExpr("parent", "true AS is_content")
-    checked = wishes.join(content, "parent", "left").withColumn("yields", F.xxhash64(F.lit(step), "node") < 0)
-    hosts = checked.where("is_content IS NULL AND yields").selectExpr("node AS parent", "true AS is_host")
-    moves = "is_content OR is_host AND NOT yields"
-    return checked.join(hosts, "parent", "left").selectExpr("node", f"IF({moves}, parent, node) AS parent")
+    wishes = wishes.withColumn("yields", F.xxhash64(F.lit(step), "node") < 0)
+    content = wishes.where("node = parent").selectExpr("parent", "false AS is_host")
+    hosts = wishes.where("yields").join(content, "parent", "left_anti").selectExpr("node AS parent", "true AS is_host")
+    staying, moves = content.union(hosts), "NOT is_host OR is_host AND NOT yields"
+    return wishes.join(staying, "parent", "left").selectExpr("node", f"IF({moves}, parent, node) AS parent")
 
 
 def _undo_poor_splits(edges: DataFrame, total: int, scratch: Scratch) -> DataFrame:

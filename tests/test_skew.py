@@ -20,13 +20,14 @@ from tests.events import recorded_work
 
 HOT_ROWS = 12_000
 
+# Spark goes by compressed bytes, of which a hot key has few here, so it is told to split whatever it can.
 SETTINGS = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
     "spark.sql.shuffle.partitions": "16",
     "spark.sql.files.minPartitionNum": "16",
-    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "0",
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "8k",
-    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "8k",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "24k",
 }
 
 
@@ -39,7 +40,7 @@ def session(spark) -> SparkSession:
 
 
 def made_up_silver(session: SparkSession, **changes: str) -> DataFrame:
-    """Even rows come from one hub on one day and odd rows from a sender of their own; ``changes`` are SQL over ``id``."""
+    """Even rows come from one hub on one day and odd ones from senders of their own; ``changes`` are SQL."""
     columns = {
         "tx_time": "timestamp_seconds(id)",
         "account2": "IF(id % 2 = 0, 'hub', md5(string(-id)))",
@@ -73,7 +74,9 @@ def spread_out(session, tmp_path):
 
 @pytest.mark.parametrize("find", [components.find_networks, communities.find_communities])
 def test_a_giant_group_of_accounts(facts, spread_out, find):
-    assert sorted(size for *_, size in spread_out(lambda: find(facts))) == [2] * 2 * HOT_ROWS + [HOT_ROWS + 1] * (HOT_ROWS + 1)
+    assert sorted(
+        size for *_, size in spread_out(lambda: find(facts))
+    ) == [2] * 2 * HOT_ROWS + [HOT_ROWS + 1] * (HOT_ROWS + 1)
 
 
 def test_a_giant_case(facts, spread_out):
@@ -121,14 +124,20 @@ def test_numbering_differing_deliveries_of_one_payment(session, spread_out, tmp_
     with recorded_work(session, tmp_path / "planning") as work:
         numbered = number_deliveries(silver)
     assert not work.plans
-    found = {amount: number for sender, amount, number in spread_out(lambda: numbered.select("account2", "amount_received", "row_num")) if sender == "hub"}
+    found = {
+        amount: number
+        for sender, amount, number in spread_out(lambda: numbered.select("account2", "amount_received", "row_num"))
+        if sender == "hub"
+    }
     assert found == {2.0 * place: HOT_ROWS - place for place in range(HOT_ROWS)}
 
 
 def test_one_late_row_brings_only_its_senders_history_to_a_shuffle(spark, warehouse, tmp_path):
     history = [payment(f"c{number}", "B", 5, at(day)) for number in range(100) for day in range(0, 300, 10)]
     late = payment("c7", "B", 9, at(1), ingested_at=at(400))
-    seen, batch = (silver_of(spark, rows).withColumn("feature_date", F.to_date("tx_time")) for rows in ([*history, late], [late]))
+    seen, batch = (
+        silver_of(spark, rows).withColumn("feature_date", F.to_date("tx_time")) for rows in ([*history, late], [late])
+    )
     seen = materialize(seen, "seen")
     with recorded_work(spark, tmp_path / "log") as work:
         rescore(seen, batch, warehouse, threshold=0)
