@@ -33,20 +33,22 @@ def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of the documents that are equal but for white space, keep the longest, then that with the smallest id."""
-    return _only(_documents(docs), deduplicate(docs.where("doc_id IS NOT NULL")).where("kept"))
+    docs = _documents(docs).where("doc_id IS NOT NULL")
+    return _only(docs, deduplicate(docs).where("kept"))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of each group of similar documents, keep that with the smallest id."""
-    return _only(_documents(docs), similar_groups(docs).where("doc_id = component_id"))
+    docs = _documents(docs)
+    return _only(docs, similar_groups(docs).where("doc_id = component_id"))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Repeat or leave out documents, so that every source comes to its target; a copy keeps its document's id."""
-    plan = plan_mix(docs.where("doc_id IS NOT NULL"), **MIX)
-    copies = plan.groupBy("doc_id").agg(F.max("copies").alias("copies")).where("copies > 0")
-    repeated = _one_row_per_id(_documents(docs).join(copies, "doc_id")).withColumn("copy", F.explode(F.sequence(F.lit(1), "copies")))
-    return repeated.select(*DOCUMENT_COLUMNS)
+    docs = _documents(docs).where("doc_id IS NOT NULL")
+    copies = plan_mix(docs, **MIX).groupBy("doc_id").agg(F.max("copies").alias("copies"))
+    taken = _one_row_per_id(docs.join(copies.where("copies > 0"), "doc_id"))
+    return taken.withColumn("copy", F.explode(F.sequence(F.lit(1), "copies"))).select(*DOCUMENT_COLUMNS)
 
 
 def encode_pieces(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

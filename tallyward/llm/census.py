@@ -21,7 +21,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyward.llm.arrays import changes, pack, runs, sort_with_order, unpack
+from tallyward.llm.arrays import changes, owners, pack, runs, sort_with_order, unpack
 
 _KEYS_PER_BLOCK = 600_000
 _BLOCKS_PER_BUCKET = 2
@@ -85,6 +85,7 @@ def with_census(
 
 
 def _send(block: pa.Scalar, found: Fingerprints, bucket_bits: int) -> pa.Table:
+    """One parcel per bucket, with the block's distinct keys, their numbers of documents and their smallest tags."""
     keys, order = sort_with_order(found.keys >> (32 - bucket_bits))
     firsts = runs(keys)[:-1]
     holders = np.add.reduceat(changes(keys, found.documents[order]), firsts, dtype=np.uint32)
@@ -95,15 +96,17 @@ def _send(block: pa.Scalar, found: Fingerprints, bucket_bits: int) -> pa.Table:
 
 
 def _answer(parcels: pa.Table) -> pa.Table:
+    """One parcel back per block, with the totals over all blocks for those of its keys that are shared."""
     keys, holders, tags, lengths = _open(parcels)
     sorted_keys, order = sort_with_order(keys)
     opens = changes(sorted_keys)
-    order = order[~opens | ~np.roll(opens, -1) | (holders[order] > 1)]
+    in_one_block = opens & np.roll(opens, -1)
+    order = order[~in_one_block | (holders[order] > 1)]
     groups = runs(keys[order])
     totals = np.minimum(np.add.reduceat(holders[order], groups[:-1], dtype=np.int64), np.iinfo(np.uint32).max)
     smallest = np.minimum.reduceat(tags[order], groups[:-1])
     shared, back = sort_with_order(order)
-    shared, group = shared.view(np.int64), np.repeat(np.arange(len(totals)), np.diff(groups))[back]
+    shared, group = shared.view(np.int64), owners(np.diff(groups))[back]
     blocks = np.repeat(parcels["block"].to_numpy(), lengths)[shared]
     offsets = runs(blocks)
     buckets = pa.repeat(parcels["bucket"][0], len(offsets) - 1)
@@ -116,5 +119,6 @@ def _parcels(buckets, blocks, offsets: np.ndarray, *contents: np.ndarray) -> pa.
 
 
 def _open(parcels: pa.Table) -> tuple[np.ndarray, ...]:
-    (keys, offsets), (holders, _), (tags, _) = (unpack(parcels[name], np.uint32) for name in ("keys", "holders", "tags"))
+    keys, offsets = unpack(parcels["keys"], np.uint32)
+    holders, tags = (unpack(parcels[name], np.uint32)[0] for name in ("holders", "tags"))
     return keys, holders, tags, np.diff(offsets)

@@ -52,7 +52,8 @@ def workspace(spark: SparkSession, label: str) -> Iterator[Scratch]:
 def usable_labels(labels: DataFrame, column: str, documents: DataFrame) -> DataFrame:
     """``(doc_id, label)`` for those of ``documents`` that ``column`` marks with 0 or with 1, and not with both."""
     marks = labels.select(F.col("doc_id").cast("long").alias("doc_id"), F.col(column).try_cast("int").alias("label"))
-    votes = marks.where("label IN (0, 1)").groupBy("doc_id").agg(F.min("label").alias("label"), F.max("label").alias("top"))
+    extremes = F.min("label").alias("label"), F.max("label").alias("top")
+    votes = marks.where("label IN (0, 1)").groupBy("doc_id").agg(*extremes)
     return votes.where("label = top").drop("top").join(documents.select("doc_id"), "doc_id", "left_semi")
 
 

@@ -129,10 +129,10 @@ def elect_keepers(entries: DataFrame) -> DataFrame:
     """Among ingested rows with the same stored text, keep that with the most code points, then the smallest id."""
     text = ["snapshot", "text_sha256"]
     merit = F.struct(-F.col("n_chars"), F.isnull("doc_id"), "doc_id", "batch", "row")
-    # Spark can split the join for a text with very many copies only if the groups come from a table.
-    groups = materialize(entries.groupBy(*text).agg(F.min(merit).alias("best"), F.count("*").alias("group_size")), "copies")
+    groups = entries.groupBy(*text).agg(F.min(merit).alias("best"), F.count("*").alias("group_size"))
     kept = (F.col("batch") == F.col("best.batch")) & (F.col("row") == F.col("best.row"))
-    return entries.join(groups, text).select(
+    # Spark can split the join for a text with very many copies only if the groups come from a table.
+    return entries.join(materialize(groups, "copies"), text).select(
         "doc_id", F.col("best.doc_id").alias("keep_id"), "group_size", kept.alias("kept"), "text_sha256"
     )
 

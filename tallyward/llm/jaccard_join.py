@@ -43,7 +43,7 @@ _PLACED = "doc_id long, n_shingles long, largest_partner long, buckets array<lon
 
 
 class Links(NamedTuple):
-    """``members`` is ``(doc_id, n_shingles, set_id)``; ``pairs`` is ``(left_id, right_id, similarity)`` over set ids."""
+    """``members`` is ``(doc_id, n_shingles, set_id)``; ``pairs`` is ``(left_id, right_id, similarity)`` of sets."""
 
     members: DataFrame
     pairs: DataFrame
@@ -90,7 +90,9 @@ def similar_pairs(
 class _Join:
     """The tables of one run. ``sets`` holds the representatives that may have a partner, with their buckets."""
 
-    def __init__(self, documents: DataFrame, threshold: float, shingle_words: int, chunk_shingles: int, scratch: Scratch):
+    def __init__(
+        self, documents: DataFrame, threshold: float, shingle_words: int, chunk_shingles: int, scratch: Scratch
+    ):
         if not 0.01 <= threshold <= 1 or shingle_words < 1 or chunk_shingles < 1:
             raise ValueError("threshold must be from 0.01 to 1, and shingle_words and chunk_shingles at least 1")
         self.threshold, self._scratch = Fraction(threshold).limit_denominator(10_000), scratch
@@ -106,8 +108,9 @@ class _Join:
         self.representatives = distinct.drop("n_shingles")
 
         chosen = suspects.join(distinct.select(F.col("set_id").alias("doc_id")), "doc_id", "left_semi")
+        chosen = chosen.select("doc_id", "shingles")
         blocks = block_count(spark, _FINE_KEYS_PER_SHINGLE * (shingles or 0))
-        placed = with_census(chosen.select("doc_id", "shingles"), blocks, signer.fine_fingerprints, signer.place, _PLACED)
+        placed = with_census(chosen, blocks, signer.fine_fingerprints, signer.place, _PLACED)
         load = F.greatest(F.octet_length("shingles") / 8 / chunk_shingles, F.lit(1 / _SETS_PER_CHUNK))
         self.sets = scratch.save(placed.withColumn("load", F.least(load, F.lit(0.5))))
 
@@ -153,8 +156,8 @@ class _Join:
         others, chunks = F.col("others"), F.col("others") + F.col("mains")
         own = F.when(is_other, _chunk(others)).otherwise(others + _chunk(F.col("mains")))
         partners = F.sequence(F.lit(0).cast("long"), F.when(is_other, chunks).otherwise(others) - 1)
-        partners = F.filter(partners, lambda partner: (partner != own) | (chunks == 1))
-        tiles = F.transform(partners, lambda partner: F.xxhash64("main", F.least(own, partner), F.greatest(own, partner)))
+        partners = F.filter(partners, lambda chunk: (chunk != own) | (chunks == 1))
+        tiles = F.transform(partners, lambda chunk: F.xxhash64("main", F.least(own, chunk), F.greatest(own, chunk)))
         laid_out = unsettled.join(save(layout.where("others > 0")), "main")
         return _dealt(laid_out.join(self.sets.select("doc_id", "n_shingles", "shingles"), "doc_id"), tiles)
 
@@ -183,7 +186,8 @@ class _Signer:
 
     def coarse_fingerprints(self, block: pa.Table) -> Fingerprints:
         signatures = Signatures(*self._shingle_sets(one_text_per_id(block)), self.threshold, _COARSE)
-        return Fingerprints(signatures.keys, signatures.sets[signatures.entries], np.zeros(len(signatures.keys), np.uint32))
+        no_tags = np.zeros(len(signatures.keys), np.uint32)
+        return Fingerprints(signatures.keys, signatures.sets[signatures.entries], no_tags)
 
     def screen(self, block: pa.Table, shared: Shared) -> pa.Table:
         """Every document with the size of its set, and with the set itself if it may have a partner."""
@@ -260,7 +264,8 @@ def _verified_tiles(threshold: Fraction, table: pa.Table) -> Iterator[tuple[np.n
         if end - begin > 1:
             common = _overlaps(all_shingles[offsets[begin] : offsets[end]], np.diff(offsets[begin : end + 1]))
             union = np.add.outer(all_sizes[begin:end], all_sizes[begin:end]) - common
-            yield all_groups[begin:end], (common * threshold.denominator >= union * threshold.numerator) * common / union
+            reached = common * threshold.denominator >= union * threshold.numerator
+            yield all_groups[begin:end], reached * common / union
 
 
 def _overlaps(shingles: np.ndarray, lengths: np.ndarray) -> np.ndarray:

@@ -25,7 +25,9 @@ class Linear(NamedTuple):
         return features @ self.weights + self.bias
 
 
-def fit_logistic(features: np.ndarray, targets: np.ndarray, ridge: float, row_weights: np.ndarray | float = 1.0) -> Linear:
+def fit_logistic(
+    features: np.ndarray, targets: np.ndarray, ridge: float, row_weights: np.ndarray | float = 1.0
+) -> Linear:
     """Minimise the penalised log loss by damped Newton steps. Targets may be soft; no rows give even odds."""
     design = np.column_stack([features, np.ones(len(features))])
     penalty = np.append(np.full(features.shape[1], ridge), 0.01)

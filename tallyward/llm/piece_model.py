@@ -157,12 +157,16 @@ class Segmenter:
             text = text[1:]
         if text not in self._suffixes:
             if text[-1] not in self._edges:
-                spelled = tuple(self._byte_ids[byte] for byte in text[-1].encode()[::-1] if self._byte_ids)
-                self._edges[text[-1]] = _Edge(1, self._unknown_score, {"": True}, text[-1], spelled or (self._unknown_id,))
+                self._edges[text[-1]] = self._fallback(text[-1])
             endings = (text[start:] for start in range(len(text)))
             self._suffixes[text] = _Suffix(self, text, [self._edges[end] for end in endings if end in self._edges])
         return self._suffixes[text]
 
+    def _fallback(self, character: str) -> _Edge:
+        """The step over a character that is no piece: its bytes if the model has byte pieces, or else unknown."""
+        ids = [self._byte_ids[byte] for byte in character.encode()] if self._byte_ids else [self._unknown_id]
+        return _Edge(1, self._unknown_score, {"": True}, character, tuple(reversed(ids)))
+
     def _compatible(self, before: str, edge: _Edge) -> bool:
         """Whether merging the characters of two pieces, best and then leftmost pair first, gives those pieces."""
         symbols, merit_of, none = list(before + edge.text), self._scores.get, -math.inf

@@ -10,6 +10,7 @@ import codecs
 from collections.abc import Iterable, Iterator
 from functools import partial
 from itertools import pairwise
+from os.path import commonprefix
 
 import numpy as np
 import pyarrow as pa
@@ -26,6 +27,8 @@ from tallyward.llm.words import distinct_fragments
 
 _TEXT_AT_ONCE = 8 * MEGABYTE
 _IDS_AT_ONCE = 1_000_000
+# So few words are compared faster one by one than all together, byte by byte.
+_FEW_WORDS = 16
 # A new segmenter after this many portions bounds the memory of its tables.
 _PORTIONS_PER_SEGMENTER = 32
 
@@ -79,7 +82,9 @@ def _uncrossable(model: PieceModel) -> np.ndarray:
     return table.ravel()
 
 
-def _marked_words(data: np.ndarray, offsets: np.ndarray, uncrossable: np.ndarray) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+def _marked_words(
+    data: np.ndarray, offsets: np.ndarray, uncrossable: np.ndarray
+) -> tuple[pa.Array, np.ndarray, np.ndarray]:
     """Cut before every run of word marks. Punctuation that no piece joins to its word is cut off as well."""
     mark = WORD_MARK.encode()
     marks = np.flatnonzero(data[: 1 - len(mark)] == mark[0])
@@ -94,7 +99,8 @@ def _segment_distinct(segmenter: Segmenter, words: pa.Array) -> pa.ListArray:
     """The ids of each word, found in the order of the words' trie."""
     order = pc.sort_indices(words).to_numpy()
     in_trie_order = words.take(order)
-    backwards, ends = segmenter.segment(in_trie_order.to_numpy(False).tolist(), _shared_prefixes(in_trie_order).tolist())
+    shared = _shared_prefixes(in_trie_order).tolist()
+    backwards, ends = segmenter.segment(in_trie_order.to_numpy(zero_copy_only=False).tolist(), shared)
     last, counts = np.empty((2, len(words)), np.int64)
     last[order], counts[order] = np.array(ends) - 1, np.diff(ends, prepend=0)
     return pa.ListArray.from_arrays(offsets_of(counts), np.array(backwards, np.int32)[-ranges(-last, counts)])
@@ -107,11 +113,13 @@ def _shared_prefixes(words: pa.Array) -> np.ndarray:
     comparable = np.minimum(lengths, np.append(0, lengths[:-1]))
     characters, agreeing, depth = np.zeros(len(words), np.int64), np.flatnonzero(comparable), 0
     ends_character = np.append(data[1:] & 0xC0 != 0x80, True)
-    while len(agreeing):
+    while len(agreeing) > _FEW_WORDS:
         agreeing = agreeing[data[starts[agreeing] + depth] == data[starts[agreeing - 1] + depth]]
         characters[agreeing] += ends_character[starts[agreeing] + depth]
         depth += 1
         agreeing = agreeing[comparable[agreeing] > depth]
+    for word in agreeing.tolist():
+        characters[word] = len(commonprefix(words[word - 1 : word + 1].to_pylist()))
     return characters
 
 

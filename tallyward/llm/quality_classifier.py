@@ -64,7 +64,9 @@ class _Examples(NamedTuple):
     labels: np.ndarray
 
 
-def classify(documents: DataFrame, labels: DataFrame, threshold: float = 0.5, settings: CoTraining = CoTraining()) -> DataFrame:
+def classify(
+    documents: DataFrame, labels: DataFrame, threshold: float = 0.5, settings: CoTraining = CoTraining()
+) -> DataFrame:
     """Train on ``labels.quality`` and score all documents, reading the texts once.
 
     Returns ``doc_id``, the ``score`` from 0 to 1, each view's own score, and ``kept`` from ``threshold`` on.
@@ -130,17 +132,22 @@ def _fit(view: str, labelled: _Examples, lent: _Examples) -> Linear:
 
 def _most_certain(nominees: DataFrame, quotas: list[int]) -> dict[str, _Examples]:
     """For each view, its quota of the nominees of each label."""
+    best_first = F.desc("certainty"), "doc_id"
     lists = [
-        nominees.where((F.col("student") == view) & (F.col("label") == label)).orderBy(F.desc("certainty"), "doc_id").limit(quota)
+        nominees.where((F.col("student") == view) & (F.col("label") == label)).orderBy(*best_first).limit(quota)
         for view in _WIDTHS
         for label, quota in enumerate(quotas)
     ]
     winners = reduce(DataFrame.union, lists).toArrow().sort_by("doc_id")
     lessons = {view: winners.filter(winners["student"].to_numpy() == view) for view in _WIDTHS}
-    return {view: _Examples(_matrix(rows["features"], view), rows["label"].to_numpy()) for view, rows in lessons.items()}
+    return {
+        view: _Examples(_matrix(rows["features"], view), rows["label"].to_numpy()) for view, rows in lessons.items()
+    }
 
 
-def _calibrate_and_combine(labelled: dict[str, _Examples], lent: dict[str, _Examples], truth: np.ndarray) -> QualityModel:
+def _calibrate_and_combine(
+    labelled: dict[str, _Examples], lent: dict[str, _Examples], truth: np.ndarray
+) -> QualityModel:
     # Platt's softened targets keep the calibration finite where a view separates the sample completely.
     targets = np.where(truth == 1, (truth.sum() + 1) / (truth.sum() + 2), 1 / (len(truth) - truth.sum() + 2))
     folds = np.empty(len(truth), np.int64)
@@ -189,7 +196,8 @@ def _nominate(
                 }
                 rows = pa.table(columns).filter(offered)
                 rows = pa.concat_tables([best.get((student, label), rows[:0]), rows])
-                best[student, label] = rows.sort_by([("certainty", "descending"), ("doc_id", "ascending")])[: quotas[label]]
+                rows = rows.sort_by([("certainty", "descending"), ("doc_id", "ascending")])
+                best[student, label] = rows[: quotas[label]]
     for rows in best.values():
         yield from rows.to_batches()
 
@@ -200,4 +208,5 @@ def _score(model: QualityModel, batches: Iterable[pa.RecordBatch]) -> Iterator[p
         combined = model.combination.margins(np.column_stack(list(opinions.values())))
         margins = {"score": combined, **{f"{view}_score": opinion for view, opinion in opinions.items()}}
         has_words = batch["has_words"].to_numpy(zero_copy_only=False)
-        yield pa.record_batch({"doc_id": batch["doc_id"], **{name: has_words * sigmoid(each) for name, each in margins.items()}})
+        scores = {name: has_words * sigmoid(margin) for name, margin in margins.items()}
+        yield pa.record_batch({"doc_id": batch["doc_id"], **scores})

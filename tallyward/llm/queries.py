@@ -76,8 +76,9 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def document_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the tokens of every document, starting from an empty cache, and flag those beyond the context."""
+    documents = read_extract(spark, data_dir, "documents")
     with Scratch(spark, "token-cache") as cache:
-        counts = count_tokens(read_extract(spark, data_dir, "documents"), tokenizer_file(COUNTING_TOKENIZER), cache.path)
+        counts = count_tokens(documents, tokenizer_file(COUNTING_TOKENIZER), cache.path)
     return counts.select("doc_id", "n_bytes", "n_tokens", (F.col("n_tokens") > CONTEXT_TOKENS).alias("over_limit"))
 
 
@@ -113,7 +114,7 @@ def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Mix the sources by the weights 3, 1 and 2 to one and a half times the corpus, using no document more than twice."""
+    """Mix the sources by the weights 3, 1 and 2 to 150% of the corpus, using no document more than twice."""
     return plan_mix(read_extract(spark, data_dir, "documents"), **MIX).select(
         "doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"), "source", "copies"
     )

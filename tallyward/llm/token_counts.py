@@ -71,12 +71,14 @@ def count_tokens(documents: DataFrame, tokenizer_path: str, cache_dir: str) -> D
     if not library:
         raise ValueError(f"expected a tokenizer file ending in one of {sorted(_LIBRARIES)}: {tokenizer_path}")
     spark, vocabulary = documents.sparkSession, Path(tokenizer_path).read_bytes()
-    cache = CountCache(spark, cache_dir, hashlib.sha256(f"{library} {version(library)}\n".encode() + vocabulary).hexdigest())
+    tokenizer_digest = hashlib.sha256(f"{library} {version(library)}\n".encode() + vocabulary).hexdigest()
+    cache = CountCache(spark, cache_dir, tokenizer_digest)
     texts = id_and_text(documents).withColumn("row_key", F.xxhash64("doc_id", "text"))
     digest = F.unhex(F.sha2("text", 256)).alias("digest")
+    n_bytes = F.octet_length("text").cast("long").alias("n_bytes")
 
     with workspace(spark, "token-counts") as scratch:
-        rows = scratch.save(texts.select("doc_id", "row_key", digest, F.octet_length("text").cast("long").alias("n_bytes")))
+        rows = scratch.save(texts.select("doc_id", "row_key", digest, n_bytes))
         wanted = rows.groupBy("digest").agg(F.min("row_key").alias("row_key"))
         looked_up = wanted.join(cache.read(), "digest", "left").dropDuplicates(["digest"])
         looked_up, missing = scratch.save_measured(looked_up, F.count_if(F.isnull("n_tokens")))
@@ -133,7 +135,7 @@ def _splits_before_words(tokenizer: Tokenizer) -> bool:
     added = tokenizer.get_added_tokens_decoder().values()
     return (
         tokenizer.normalizer is None
-        and (splitter.get("type"), splitter.get("use_regex"), splitter.get("add_prefix_space")) == ("ByteLevel", True, False)
+        and splitter.items() >= {"type": "ByteLevel", "use_regex": True, "add_prefix_space": False}.items()
         and not any(set(token.content) & set(" \n,.") or token.lstrip or token.rstrip for token in added)
     )
 

@@ -80,7 +80,7 @@ class _Uses(NamedTuple):
 
 
 def train(documents: DataFrame, confirmed: DataFrame, prior: float, settings: Training = Training()) -> ToxicityModel:
-    """Learn from ``documents``, of which the share ``prior`` is toxic and those in ``confirmed.doc_id`` are known to be.
+    """Learn from ``documents``, of which the share ``prior`` is toxic and the ``confirmed`` ids are known to be.
 
     Only texts are features. Rows are read as by ``score``. Null, repeated and foreign confirmed ids do no harm.
     Without a confirmed document or a cue, the model gives every text the prior.
@@ -107,7 +107,8 @@ def train(documents: DataFrame, confirmed: DataFrame, prior: float, settings: Tr
 
         fit = partial(_fit_shard, _in_id_order(uses(positives).toArrow()), prior, len(cues), settings)
         shard = F.pmod(F.xxhash64("doc_id"), F.lit(math.ceil(total / settings.shard_documents)))
-        fitted = uses(texts).groupBy(shard.alias("shard")).applyInArrow(lambda rows: fit(rows), "place long, value double")
+        shards = uses(texts).groupBy(shard.alias("shard"))
+        fitted = shards.applyInArrow(lambda rows: fit(rows), "place long, value double")
         mean = fitted.groupBy("place").agg(F.avg("value").alias("value")).toArrow().sort_by("place")["value"].to_numpy()
     return ToxicityModel(cues, Linear(mean[:-1].round(9), round(float(mean[-1]), 9)))
 
@@ -121,16 +122,21 @@ def score(documents: DataFrame, model: ToxicityModel) -> DataFrame:
     return id_and_text(documents).mapInArrow(partial(_score, model), "doc_id long, score double")
 
 
-def _choose_cues(positives: DataFrame, count: int, texts: DataFrame, total: int, prior: float, settings: Training) -> np.ndarray:
+def _choose_cues(
+    positives: DataFrame, count: int, texts: DataFrame, total: int, prior: float, settings: Training
+) -> np.ndarray:
     """The terms whose holders are, by the prior, mostly toxic, and confirmed too often for that to be chance."""
-    held = "term long, holders long"
-    support = positives.mapInArrow(partial(_count_holders, None), held).groupBy("term").agg(F.sum("holders").alias("holders"))
-    common = support.where(F.col("holders") >= _MIN_SUPPORT).orderBy(F.desc("holders"), "term").limit(settings.max_candidates)
-    candidates = common.toArrow().sort_by("term")
+
+    def counted(rows: DataFrame, vocabulary: np.ndarray | None) -> DataFrame:
+        partial_counts = rows.mapInArrow(partial(_count_holders, vocabulary), "term long, holders long")
+        return partial_counts.groupBy("term").agg(F.sum("holders").alias("holders"))
+
+    supported = counted(positives, None).where(F.col("holders") >= _MIN_SUPPORT)
+    candidates = supported.orderBy(F.desc("holders"), "term").limit(settings.max_candidates).toArrow().sort_by("term")
     terms, confirmed = candidates["term"].to_numpy(), candidates["holders"].to_numpy()
-    overall = texts.mapInArrow(partial(_count_holders, terms), held).groupBy("term").agg(F.sum("holders").alias("holders"))
-    holders = overall.toArrow().sort_by("term")["holders"].to_numpy()
+    holders = counted(texts, terms).toArrow().sort_by("term")["holders"].to_numpy()
 
+    # The evidence is the log-likelihood ratio of a term's own rate of confirmation against the usual one.
     usual = min(count / total, 1 - 1e-9)
     purity = np.minimum(confirmed / holders / usual * prior, 1)
     rate = np.minimum(purity * usual / prior, 1 - 1e-9)
@@ -182,7 +188,8 @@ def _count_holders(vocabulary: np.ndarray | None, batches: Iterable[pa.RecordBat
 def _uses(texts: pa.Array, cues: np.ndarray) -> _Uses:
     _, text, cue, uses = _count_uses(texts, cues)
     counted = np.minimum(uses, _MOST_USES)
-    return _Uses(np.repeat(cue, counted).astype(np.int32), np.searchsorted(np.repeat(text, counted), np.arange(len(texts) + 1)))
+    offsets = np.searchsorted(np.repeat(text, counted), np.arange(len(texts) + 1))
+    return _Uses(np.repeat(cue, counted).astype(np.int32), offsets)
 
 
 def _list_uses(cues: np.ndarray, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -201,14 +208,19 @@ def _in_id_order(rows: pa.Table) -> _Uses:
 
 
 def _fit_shard(positives: _Uses, prior: float, width: int, settings: Training, shard: pa.Table) -> pa.Table:
-    """Minimise the non-negative risk under the sigmoid loss by Adam. A cue can only raise a score."""
+    """Minimise the non-negative risk under the sigmoid loss by Adam. A cue can only raise a score.
+
+    The risk is ``prior * (1 - caught) + max(0, flagged - prior * caught)``, where ``caught`` is the mean score of the
+    confirmed documents and ``flagged`` that of the unlabelled ones.
+    """
     unlabelled = _in_id_order(shard)
     price = np.append(np.full(width, settings.sparsity * prior / (len(positives.offsets) - 1)), 0)
     parameters = np.append(np.zeros(width), math.log(prior / (1 - prior)))
     moments = np.zeros((2, width + 1))
     for step in range(1, settings.steps + 1):
         classifier = Linear(parameters[:-1], parameters[-1])
-        (caught, caught_slope), (flagged, flagged_slope) = positives.mean_score(classifier), unlabelled.mean_score(classifier)
+        caught, caught_slope = positives.mean_score(classifier)
+        flagged, flagged_slope = unlabelled.mean_score(classifier)
         clean_risk, clean_slope = flagged - prior * caught, flagged_slope - prior * caught_slope
         # A negative estimate of the risk on clean text comes from overfitting, so it is not followed further.
         gradient = price - prior * caught_slope + (clean_slope if clean_risk >= 0 else 0)

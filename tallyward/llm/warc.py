@@ -20,7 +20,7 @@ class Record(NamedTuple):
 
 
 def format_http_record(fields: Mapping[str, object], payload_bytes: int, payload: bytes) -> bytes:
-    """The record of an HTML response. A revisit states the size of the payload but passes none; null fields are left out."""
+    """The record of an HTML response, without its null fields. A revisit gives the payload's size but no payload."""
     http = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {payload_bytes}\r\n\r\n"
     block = http.encode() + payload
     fields = {**fields, "Content-Type": "application/http; msgtype=response", "Content-Length": len(block)}

@@ -38,7 +38,7 @@ _RECORDS = "page_id long, url string, record_type string, refers_to long, payloa
 _INDEX_TYPES = (pa.string(), pa.int64(), pa.int64(), pa.string(), pa.string(), pa.bool_())
 _RECORD_TYPES = (pa.int64(), pa.string(), pa.string(), pa.int64(), pa.binary())
 
-_ARCHIVE_NAME, _PAGE_ID = "data.warc.gz", "WARC-Page-ID"
+_ARCHIVE_NAME, _INDEX_PATH, _PAGE_ID = "data.warc.gz", "indexes/index.cdxj", "WARC-Page-ID"
 _RECORDS_PER_PACKAGE = 200_000
 # Tasks are dealt stretches of this length; within one, records less than the gap apart share a read.
 _STRETCH_BYTES, _GAP_BYTES = MEGABYTE, 64 * 1024
@@ -88,7 +88,7 @@ def find_packages(spark: SparkSession, folder: str, pattern: str = "*.{wacz,zip}
 
 
 def read_index(packages: DataFrame) -> DataFrame:
-    """One row per indexed record: its ``package``, ``start`` and ``length`` there, ``url``, ``digest`` and ``is_revisit``.
+    """One row per indexed record: ``package, start, length, url, digest, is_revisit``.
 
     A damaged package, one without an index, and a deflated WARC member are errors that name the package.
     """
@@ -103,10 +103,12 @@ def read_records(index: DataFrame, wanted: DataFrame | None = None) -> DataFrame
     """
     wanted = index if wanted is None else wanted
     revisits = wanted.where("is_revisit")
-    responses = index.where("NOT is_revisit").groupBy("digest").agg(F.min(F.struct("package", "start", "length")).alias("original"))
+    first_place = F.min(F.struct("package", "start", "length")).alias("original")
+    responses = index.where("NOT is_revisit").groupBy("digest").agg(first_place)
     # Spark can split the join for a payload with very many revisits only if the responses come from a table.
     revisited = materialize(responses.join(revisits.select("digest").distinct(), "digest", "left_semi"), "revisited")
-    ranges = wanted.where("NOT is_revisit").unionByName(revisits.join(revisited, "digest", "left"), allowMissingColumns=True)
+    resolved = revisits.join(revisited, "digest", "left")
+    ranges = resolved.unionByName(wanted.where("NOT is_revisit"), allowMissingColumns=True)
     stretch = F.xxhash64("package", F.floor(F.col("start") / _STRETCH_BYTES)).alias("stretch")
     dealt = ranges.select(stretch, "package", "start", "length", "original").repartition("stretch")
     return dealt.sortWithinPartitions("stretch", "start").mapInArrow(_read_ranges, _RECORDS)
@@ -117,7 +119,9 @@ def _locate(path: str) -> tuple[pyarrow.fs.FileSystem, str]:
     return pyarrow.fs.FileSystem.from_uri(path if path.startswith("/") else quote(path, safe="/:@"))
 
 
-def _batches(rows: Iterable[tuple], columns: str, types: tuple[pa.DataType, ...], size: int) -> Iterator[pa.RecordBatch]:
+def _batches(
+    rows: Iterable[tuple], columns: str, types: tuple[pa.DataType, ...], size: int
+) -> Iterator[pa.RecordBatch]:
     rows, names = iter(rows), [column.split()[0] for column in columns.split(",")]
     while chunk := list(islice(rows, size)):
         yield pa.record_batch([pa.array(values, kind) for values, kind in zip(zip(*chunk), types)], names=names)
@@ -130,7 +134,8 @@ def _write_packages(
     for first in pages:
         path = f"{folder}/{uuid.uuid4().hex}.wacz"
         file_system, inner_path = _locate(path)
-        with file_system.open_output_stream(inner_path, buffer_size=MEGABYTE) as file, zipfile.ZipFile(file, "w") as package:
+        file = file_system.open_output_stream(inner_path, buffer_size=MEGABYTE)
+        with file, zipfile.ZipFile(file, "w") as package:
             _fill_package(package, chain([first], pages), package_bytes, fetched_at)
         yield pa.record_batch({"package": [path]})
 
@@ -149,13 +154,14 @@ def _fill_package(package: zipfile.ZipFile, pages: Iterable[dict], package_bytes
             if written >= package_bytes or len(lines) == _RECORDS_PER_PACKAGE:
                 break
     index = "".join(sorted(lines)).encode()
-    package.writestr("indexes/index.cdxj", index, zipfile.ZIP_DEFLATED, 1)
-    contents = (f"archive/{_ARCHIVE_NAME}", checksum, written), ("indexes/index.cdxj", hashlib.sha256(index), len(index))
+    package.writestr(_INDEX_PATH, index, zipfile.ZIP_DEFLATED, 1)
+    contents = (f"archive/{_ARCHIVE_NAME}", checksum, written), (_INDEX_PATH, hashlib.sha256(index), len(index))
     resources = [
         {"name": path.rpartition("/")[2], "path": path, "hash": f"sha256:{digest.hexdigest()}", "bytes": size}
         for path, digest, size in contents
     ]
-    package.writestr("datapackage.json", json.dumps({"profile": "data-package", "created": date, "resources": resources}))
+    description = {"profile": "data-package", "created": date, "resources": resources}
+    package.writestr("datapackage.json", json.dumps(description))
 
 
 def _record_of(
@@ -178,7 +184,8 @@ def _record_of(
     }
     if is_revisit:
         fields.update({"WARC-Profile": warc.IDENTICAL_PAYLOAD, "WARC-Refers-To": record_id(original_id)})
-    entry = {"url": url, "mime": "warc/revisit" if is_revisit else "text/html", "status": 200, "digest": f"sha256:{digest}"}
+    mime = "warc/revisit" if is_revisit else "text/html"
+    entry = {"url": url, "mime": mime, "status": 200, "digest": f"sha256:{digest}"}
     return warc.format_http_record(fields, len(payload), b"" if is_revisit else payload), entry
 
 
@@ -215,7 +222,8 @@ def _index_entries(path: str, file: pa.NativeFile) -> Iterator[tuple]:
             offset, length = int(entry["offset"]), int(entry["length"])
             if not 0 <= offset <= offset + length <= room:
                 raise ValueError(f"no stored member {entry['filename']} holds bytes {offset} to {offset + length}")
-            yield path, start + offset, length, entry.get("url"), entry.get("digest"), entry.get("mime") == "warc/revisit"
+            is_revisit = entry.get("mime") == "warc/revisit"
+            yield path, start + offset, length, entry.get("url"), entry.get("digest"), is_revisit
 
 
 def _lines(member: Member, file: pa.NativeFile) -> Iterator[bytes]:
@@ -251,9 +259,9 @@ def _read_stretch(path: str, entries: list[dict]) -> Iterator[tuple]:
     for place, pairs in groupby(sorted(zip(entries, _fetch(path, entries)), key=origin), origin):
         (original,) = _fetch(place[0], [{"start": place[1], "length": place[2]}]) if place else (None,)
         for _, record in pairs:
-            kind = record.fields.get("warc-type")
+            kind, url = record.fields.get("warc-type"), record.fields.get("warc-target-uri")
             source = original if kind == "revisit" else record
-            yield _page_id(record), record.fields.get("warc-target-uri"), kind, _page_id(original), source and source.payload
+            yield _page_id(record), url, kind, _page_id(original), source and source.payload
 
 
 def _page_id(record: warc.Record | None) -> int | None:

@@ -66,7 +66,9 @@ class Words:
         return mix(rolled[ranges(padded_starts, counts)]), offsets_of(counts)
 
 
-def distinct_fragments(data: np.ndarray, offsets: np.ndarray, cuts: np.ndarray) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+def distinct_fragments(
+    data: np.ndarray, offsets: np.ndarray, cuts: np.ndarray
+) -> tuple[pa.Array, np.ndarray, np.ndarray]:
     """Cut UTF-8 texts before every byte at which ``cuts`` is true.
 
     Returns the distinct fragments, the texts as one sequence of fragment numbers, and its offsets per text.

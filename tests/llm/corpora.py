@@ -32,7 +32,9 @@ def prose(rng: random.Random, count: int) -> str:
     """``count`` invented words, a third of them function words, in lines."""
 
     def word() -> str:
-        return rng.choice(_FUNCTION_WORDS) if rng.random() < 0.33 else "".join(rng.choices(_SYLLABLES, k=rng.randint(1, 4)))
+        return rng.choice(_FUNCTION_WORDS) if rng.random() < 0.33 else "".join(
+            rng.choices(_SYLLABLES, k=rng.randint(1, 4))
+        )
 
     return "".join(word() + (".\n" if rng.random() < 0.03 else " ") for _ in range(count)).strip()
 

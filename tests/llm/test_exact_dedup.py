@@ -40,10 +40,25 @@ def test_a_filter_holds_all_its_keys_and_hardly_any_other(count):
 def test_the_longest_of_equal_texts_stays_then_the_smallest_id(spark, batches):
     long = "long text " * 300_000
     rows = [(1, "a b"), (2, " a\tb\r\n"), (3, "a\v\f  b"), (4, "A b"), (5, "a b"), (6, None), (7, ""), (8, " ")]
-    rows += [(9, "twice"), (9, "twice"), (None, "twice"), (None, "alone"), (10, long), (11, f"{long} "), (12, f"{long}!")]
+    rows += [
+        (9, "twice"),
+        (9, "twice"),
+        (None, "twice"),
+        (None, "alone"),
+        (10, long),
+        (11, f"{long} "),
+        (12, f"{long}!"),
+    ]
     rows += [(100 + n, "crowd") for n in range(300)]
     expected = [(1, 2, 3, False), (2, 2, 3, True), (3, 2, 3, False), (4, 4, 1, True), (5, 5, 1, True)]
-    expected += [(6, 8, 3, False), (7, 8, 3, False), (8, 8, 3, True), (9, 9, 3, True), (9, 9, 3, False), (None, 9, 3, False)]
+    expected += [
+        (6, 8, 3, False),
+        (7, 8, 3, False),
+        (8, 8, 3, True),
+        (9, 9, 3, True),
+        (9, 9, 3, False),
+        (None, 9, 3, False),
+    ]
     expected += [(None, None, 1, True), (10, 11, 2, False), (11, 11, 2, True), (12, 12, 1, True)]
     expected += [(100 + n, 100, 300, n == 0) for n in range(300)]
     found = deduplicate(table_of(spark, rows), batches)
@@ -58,7 +73,9 @@ def test_a_text_is_stored_once_and_earlier_snapshots_never_change(spark, tmp_pat
     assert homes(store, spark, ["o ne", "three"]) == [0, 1]
     assert homes(SnapshotStore(spark, str(tmp_path / "the store [1]")), spark, ["three", "two", "four"]) == [1, 0, 2]
     assert all(path.read_bytes() == content for path, content in first.items())
-    stored = [body for file in tmp_path.rglob("texts/*/*.parquet") for body in pq.ParquetFile(file).read()["body"].to_pylist()]
+    stored = [
+        body for file in tmp_path.rglob("texts/*/*.parquet") for body in pq.ParquetFile(file).read()["body"].to_pylist()
+    ]
     assert sorted(stored) == [b"four", b"one", b"three", b"two"]
 
 

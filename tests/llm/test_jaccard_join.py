@@ -42,7 +42,9 @@ def hard_corpus() -> list[str | None]:
     base, boilerplate, chain = prose(rng, 120), prose(rng, 40), [prose(rng, 90)]
     for _ in range(25):
         chain.append(edited(rng, chain[-1], 2))
-    texts = [edited(rng, base, rng.randint(0, 8)) for _ in range(90)] + [base.upper(), base, base] + chain + ODD_TEXTS * 2
+    texts = [
+        edited(rng, base, rng.randint(0, 8)) for _ in range(90)
+    ] + [base.upper(), base, base] + chain + ODD_TEXTS * 2
     texts += [" ".join(words_of(boilerplate)[:count]) for count in (1, 4, 5, 6, 7, 8, 10, 12, 16, 20, 28, 36)]
     texts += [f"{boilerplate} {prose(rng, rng.randint(3, 30))}" for _ in range(40)]
     texts += [" ".join(rng.choices("ab", k=rng.randint(1, 12))) for _ in range(40)]
@@ -89,7 +91,9 @@ def test_the_threshold_is_inclusive_and_long_texts_are_compared_whole(spark):
     rows += [(5, long), (2**62, edited(rng, long, 500)), (6, f"{long[:200_000]} {prose(rng, 30_000)}")]
     rows += [(None, long), (5, long), (4, "")]
     found = by_id(similar_groups(table_of(spark, rows)))
-    assert {doc_id: row["component_id"] for doc_id, row in found.items()} == {-7: -7, 2: -7, 3: 3, 4: 4, 5: 5, 2**62: 5, 6: 6}
+    assert {
+        doc_id: row["component_id"] for doc_id, row in found.items()
+    } == {-7: -7, 2: -7, 3: 3, 4: 4, 5: 5, 2**62: 5, 6: 6}
 
 
 def test_no_rows_give_no_rows(spark):
@@ -97,4 +101,6 @@ def test_no_rows_give_no_rows(spark):
 
 
 def test_the_query_matches_its_sql(spark, sample_data):
-    assert_matches_sql(queries.near_duplicate_groups(spark, sample_data), queries_sql.NEAR_DUPLICATE_GROUPS, sample_data)
+    assert_matches_sql(
+        queries.near_duplicate_groups(spark, sample_data), queries_sql.NEAR_DUPLICATE_GROUPS, sample_data
+    )

@@ -79,6 +79,8 @@ def test_named_weights_repeated_rows_null_ids_and_no_rows(spark):
 
 def test_the_query_meets_its_targets_on_the_sample(spark, sample_data):
     found, texts = by_id(queries.source_mix(spark, sample_data)), column_by_id(sample_data, "documents", "text")
-    assert {doc_id: row["size"] for doc_id, row in found.items()} == {n: len(words_of(text)) for n, text in texts.items()}
+    assert {
+        doc_id: row["size"] for doc_id, row in found.items()
+    } == {n: len(words_of(text)) for n, text in texts.items()}
     assert all(row["taken"] == row["size"] * row["copies"] <= 2 * row["size"] for row in found.values())
     assert_meets_targets(list(found.values()), (3, 1, 2), 1.5)

@@ -34,8 +34,16 @@ def write_unigram_model(path: Path, scores: dict[str, float]) -> str:
     def field(number: int, content: bytes) -> bytes:
         return bytes([8 * number + 2, len(content)]) + content
 
-    entries = [("<unk>", 0.0, 2), ("<s>", 0.0, 3), ("</s>", 0.0, 3), *((piece, score, 1) for piece, score in scores.items())]
-    listed = [field(1, field(1, piece.encode()) + struct.pack("<BfBB", 0x15, score, 0x18, kind)) for piece, score, kind in entries]
+    entries = [
+        ("<unk>", 0.0, 2),
+        ("<s>", 0.0, 3),
+        ("</s>", 0.0, 3),
+        *((piece, score, 1) for piece, score in scores.items()),
+    ]
+    listed = [
+        field(1, field(1, piece.encode()) + struct.pack("<BfBB", 0x15, score, 0x18, kind))
+        for piece, score, kind in entries
+    ]
     path.write_bytes(b"".join(listed) + field(2, b"\x18\x01") + field(3, field(1, b"identity")))
     return str(path)
 
@@ -56,7 +64,11 @@ def test_odd_and_long_texts_get_the_library_ids_and_come_back(spark, model_path,
 
 def test_a_unigram_model_gets_its_best_scoring_pieces(spark, tmp_path):
     rng = random.Random(3)
-    spellings = ["▁", *"abc", *(rng.choice(["▁", ""]) + "".join(rng.choices("abc", k=rng.randint(2, 5))) for _ in range(90))]
+    spellings = [
+        "▁",
+        *"abc",
+        *(rng.choice(["▁", ""]) + "".join(rng.choices("abc", k=rng.randint(2, 5))) for _ in range(90)),
+    ]
     path = write_unigram_model(tmp_path / "unigram.model", {piece: -rng.randint(64, 640) / 64 for piece in spellings})
     texts = ["".join(rng.choices("aaabbbccc ?!", k=rng.randint(0, 50))) for _ in range(400)]
     expected = list(enumerate(SentencePieceProcessor(model_file=path).encode(texts)))
@@ -65,7 +77,9 @@ def test_a_unigram_model_gets_its_best_scoring_pieces(spark, tmp_path):
 
 def test_a_shared_prefix_is_not_read_again(model_path):
     segmenter = Segmenter(PieceModel.load(model_path))
-    assert segmenter.segment(["▁internal", "??????est"], [0, 6]) == segmenter.segment(["▁internal", "▁interest"], [0, 0])
+    assert segmenter.segment(
+        ["▁internal", "??????est"], [0, 6]
+    ) == segmenter.segment(["▁internal", "▁interest"], [0, 0])
 
 
 def test_pieces_that_span_words_are_refused(tmp_path):
@@ -79,8 +93,14 @@ def test_any_ids_decode_as_in_the_library(spark, model_path, library):
     # The library does not join bytes across a control piece into a character.
     lists = [ids for ids in lists if not any(n in (1, 2) for n in ids[1:-1])]
     rows = [*enumerate(lists), (-1, None), (-2, [None, -5, 32_000])]
-    expected = [*((n, library.decode(ids) if ids else "") for n, ids in enumerate(lists)), (-1, ""), (-2, library.decode([0] * 3))]
-    assert_same_rows(pieces.decode(literal_table(spark, rows, "doc_id long, token_ids array<int>"), model_path), expected)
+    expected = [
+        *((n, library.decode(ids) if ids else "") for n, ids in enumerate(lists)),
+        (-1, ""),
+        (-2, library.decode([0] * 3)),
+    ]
+    assert_same_rows(
+        pieces.decode(literal_table(spark, rows, "doc_id long, token_ids array<int>"), model_path), expected
+    )
 
 
 def test_rows_pass_through_one_by_one(spark, model_path, library):

@@ -30,7 +30,11 @@ def rows() -> list[tuple]:
     clean = [prose(rng, 150) for _ in range(20)]
     texts = [*clean, *(prose(rng, 80).replace(" ", "$$$ ") for _ in range(10))]
     texts += [f"{clean[0]}\n", clean[1], edited(rng, clean[2], 1), prose(rng, 100_000), None, ""]
-    return [*(document(n, text) for n, text in enumerate(texts)), document(5, clean[5]), document(None, f"{clean[6]}  ")]
+    return [
+        *(document(n, text) for n, text in enumerate(texts)),
+        document(5, clean[5]),
+        document(None, f"{clean[6]}  "),
+    ]
 
 
 @pytest.mark.parametrize(
@@ -49,7 +53,9 @@ def test_a_filtering_stage_drops_what_it_should_and_leaves_the_rest_unchanged(sp
 
 
 def test_the_mix_repeats_documents_by_the_weight_of_their_source(spark):
-    rows = [document(n, "one two", "first" if n < 10 else None) for n in range(20)] + [document(None, "x"), document(20, None)]
+    rows = [
+        document(n, "one two", "first" if n < 10 else None) for n in range(20)
+    ] + [document(None, "x"), document(20, None)]
     mixed = corpus_pipeline.mix_sources(spark, table_of(spark, rows, COLUMNS), "")
     assert_same_rows(mixed, rows[:10] * 2 + rows[10:20])
 

@@ -29,7 +29,9 @@ def test_held_out_labels_are_predicted_with_calibrated_scores(spark, large_data)
     model = quality_classifier.train(documents, labels.where("doc_id % 2 = 0"), CoTraining(max_labelled=400))
     assert min(model.pseudo_labels.values()) > 1000
     found = by_id(quality_classifier.score(documents, model))
-    held_out = [(found[doc_id], label) for doc_id, label in column_by_id(large_data, "labels", "quality").items() if doc_id % 2]
+    held_out = [
+        (found[doc_id], label) for doc_id, label in column_by_id(large_data, "labels", "quality").items() if doc_id % 2
+    ]
     for wanted, least in ((1, 0.99), (0, 0.95)):
         assert np.mean([row["kept"] == label for row, label in held_out if label == wanted]) >= least
     errors = {name: np.mean([(row[name] - label) ** 2 for row, label in held_out]) for name in ("score", "page_score")}
@@ -79,4 +81,6 @@ def test_without_labels_of_junk_nothing_is_rejected(spark):
 def test_the_query_scores_every_document(spark, sample_data):
     found = by_id(queries.quality_scores(spark, sample_data))
     assert found.keys() == column_by_id(sample_data, "documents", "text").keys()
-    assert np.mean([found[n]["kept"] == label for n, label in column_by_id(sample_data, "labels", "quality").items()]) > 0.98
+    assert np.mean(
+        [found[n]["kept"] == label for n, label in column_by_id(sample_data, "labels", "quality").items()]
+    ) > 0.98

@@ -49,12 +49,16 @@ def test_each_default_rule_catches_its_kind_of_junk(spark):
         "ellipsis_lines": "\n".join(f"{line}... " for line in lines),
     }
     found = by_id(apply_rules(documents_of(spark, [*cases.values(), " ".join(words[:20])])))
-    assert [(found[n]["broken"], found[n]["kept"]) for n in range(10)] == [*(([name], False) for name in cases), ([], True)]
+    assert [
+        (found[n]["broken"], found[n]["kept"]) for n in range(10)
+    ] == [*(([name], False) for name in cases), ([], True)]
 
 
 def test_a_ratio_right_at_its_threshold_passes(spark):
     rule = Rule("symbols", "n_symbols", per="word_chars", low=0.07, high=0.29)
-    found = by_id(apply_rules(documents_of(spark, [("#" * count).ljust(100, "x") for count in (6, 7, 29, 30)] + [""]), [rule]))
+    found = by_id(
+        apply_rules(documents_of(spark, [("#" * count).ljust(100, "x") for count in (6, 7, 29, 30)] + [""]), [rule])
+    )
     assert [found[n]["kept"] for n in range(5)] == [False, True, True, False, True]
 
 

@@ -41,7 +41,9 @@ def index_of(passages: list[bytes]) -> RunLengthIndex:
 
 
 @settings(max_examples=150, deadline=None, database=None)
-@given(st.lists(st.tuples(st.text("ab\x00", max_size=20), st.integers(0, 4)), min_size=1, max_size=8), st.integers(1, 4))
+@given(
+    st.lists(st.tuples(st.text("ab\x00", max_size=20), st.integers(0, 4)), min_size=1, max_size=8), st.integers(1, 4)
+)
 def test_matching_statistics_are_the_longest_matches_with_older_passages(aged, shortest):
     expected = []
     for text, age in aged:

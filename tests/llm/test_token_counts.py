@@ -33,7 +33,10 @@ def test_counts_equal_those_of_the_library(spark, tmp_path, name):
     parts = [*"    \n\t\r \u0085 　\x1cab1.'é日", "'s", "'ll", "<|endoftext|>", "<s>"]
     texts = [*ODD_TEXTS, prose(rng, 50_000), *("".join(rng.choices(parts, k=rng.randint(1, 14))) for _ in range(3000))]
     filled = [text or "" for text in texts]
-    expected = [(n, len(text.encode()), count, False) for n, (text, count) in enumerate(zip(filled, library_counts(name, filled)))]
+    expected = [
+        (n, len(text.encode()), count, False)
+        for n, (text, count) in enumerate(zip(filled, library_counts(name, filled)))
+    ]
     assert_same_rows(count_tokens(documents_of(spark, texts), tokenizer_file(name), str(tmp_path)), expected)
 
 
@@ -43,7 +46,9 @@ def test_only_distinct_misses_are_encoded_and_appended(spark, tmp_path):
 
     assert counted([]).collect() == []
     first = [(1, "a b"), (1, "a b"), (2, "a b"), (None, "c"), (3, None), (4, "")]
-    assert_same_rows(counted(first), [(1, 2, False), (1, 2, False), (2, 2, False), (None, 1, False), (3, 0, False), (4, 0, False)])
+    assert_same_rows(
+        counted(first), [(1, 2, False), (1, 2, False), (2, 2, False), (None, 1, False), (3, 0, False), (4, 0, False)]
+    )
     assert entries_in(tmp_path) == 3
     assert_same_rows(counted([(7, "a b"), (7, "a b c")]), [(7, 2, True), (7, 3, False)])
     assert_same_rows(counted([(8, "a b c")]), [(8, 3, True)])
@@ -54,5 +59,7 @@ def test_only_distinct_misses_are_encoded_and_appended(spark, tmp_path):
 def test_the_query_flags_documents_beyond_the_context(spark, sample_data):
     texts = column_by_id(sample_data, "documents", "text")
     counts = library_counts(queries.COUNTING_TOKENIZER, list(texts.values()))
-    expected = [(doc_id, len(text.encode()), count, count > 1024) for (doc_id, text), count in zip(texts.items(), counts)]
+    expected = [
+        (doc_id, len(text.encode()), count, count > 1024) for (doc_id, text), count in zip(texts.items(), counts)
+    ]
     assert_same_rows(queries.document_token_counts(spark, sample_data), expected)

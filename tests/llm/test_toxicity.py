@@ -31,16 +31,22 @@ def is_held_out(doc_id: int) -> bool:
 def corpus(spark):
     """Every fifth document is toxic."""
     rng = random.Random(5)
-    return documents_of(spark, [" ".join([prose(rng, 40), *rng.choices(INSULTS, k=2 * (n % 5 == 0))]) for n in range(1500)])
+    return documents_of(
+        spark, [" ".join([prose(rng, 40), *rng.choices(INSULTS, k=2 * (n % 5 == 0))]) for n in range(1500)]
+    )
 
 
 @pytest.fixture(scope="module")
 def model(spark, corpus):
-    return toxicity.train(corpus, ids_of(spark, [*range(0, 300, 5), 0, None, -1]), 0.2, toxicity.Training(shard_documents=500))
+    return toxicity.train(
+        corpus, ids_of(spark, [*range(0, 300, 5), 0, None, -1]), 0.2, toxicity.Training(shard_documents=500)
+    )
 
 
 def test_toxic_documents_are_found_although_four_in_five_are_unlabelled(corpus, model):
-    assert {n for n, row in by_id(toxicity.score(corpus, model)).items() if row["score"] >= 0.7} == set(range(0, 1500, 5))
+    assert {
+        n for n, row in by_id(toxicity.score(corpus, model)).items() if row["score"] >= 0.7
+    } == set(range(0, 1500, 5))
 
 
 def test_odd_rows_are_scored_and_long_texts_are_read_to_their_end(spark, model):
@@ -51,7 +57,9 @@ def test_odd_rows_are_scored_and_long_texts_are_read_to_their_end(spark, model):
     assert {row.doc_id for row in found if row.score >= 0.7} == {21, None}
 
 
-@pytest.mark.parametrize(("texts", "confirmed"), [([], [0]), (["a", "b"], []), ([None, "", "b"], [0, 1]), (["a", "a"], [0, 1])])
+@pytest.mark.parametrize(
+    ("texts", "confirmed"), [([], [0]), (["a", "b"], []), ([None, "", "b"], [0, 1]), (["a", "a"], [0, 1])]
+)
 def test_with_nothing_to_learn_from_every_text_scores_the_prior(spark, texts, confirmed):
     documents = documents_of(spark, texts)
     found = toxicity.score(documents, toxicity.train(documents, ids_of(spark, confirmed), 0.25))
@@ -60,7 +68,9 @@ def test_with_nothing_to_learn_from_every_text_scores_the_prior(spark, texts, co
 
 def test_the_query_finds_held_out_toxic_documents(spark, large_data):
     found = by_id(queries.toxicity_scores(spark, large_data))
-    assert all(row["held_out"] == is_held_out(n) and row["predicted"] == (row["score"] >= 0.7) for n, row in found.items())
+    assert all(
+        row["held_out"] == is_held_out(n) and row["predicted"] == (row["score"] >= 0.7) for n, row in found.items()
+    )
     labels = {n: label for n, label in column_by_id(large_data, "labels", "toxic").items() if is_held_out(n)}
     assert np.mean([found[n]["predicted"] for n, label in labels.items() if label]) >= 0.9
     assert np.mean([found[n]["predicted"] for n, label in labels.items() if not label]) <= 0.01

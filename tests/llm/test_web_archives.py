@@ -35,7 +35,13 @@ def write_foreign_package(path: Path, members: dict[str, list[tuple]], method: i
             content = b""
             for kind, url, digest, payload in captures:
                 record = (gzip.compress if name.endswith(".gz") else bytes)(plain_record(kind, url, payload))
-                entry = {"url": url, "digest": digest, "filename": name, "offset": str(len(content)), "length": str(len(record))}
+                entry = {
+                    "url": url,
+                    "digest": digest,
+                    "filename": name,
+                    "offset": str(len(content)),
+                    "length": str(len(record)),
+                }
                 lines.append(f"key 2024 {json.dumps({**entry, 'mime': f'warc/{kind}'})}\n".encode())
                 content += record
             package.writestr(f"archive/{name}", content, method)
@@ -73,14 +79,21 @@ def test_damaged_records_are_refused():
 def test_odd_pages_survive_the_round_trip(spark, tmp_path):
     hundred, long, url = "é" * 50, prose(random.Random(3), 600_000), "http://example.org/a"
     tricky = "\r\n\r\nWARC/1.1\r\nContent-Length: 0\r\n\r\nPK\x05\x06\x00"
-    pages = [(5, url, hundred), (-2, url, hundred), (-2, url, hundred), (None, url, hundred), (6, url, "x" * 99), (7, url, "x" * 99)]
+    pages = [
+        (5, url, hundred),
+        (-2, url, hundred),
+        (-2, url, hundred),
+        (None, url, hundred),
+        (6, url, "x" * 99),
+        (7, url, "x" * 99),
+    ]
     pages += [(8, None, None), (9, "http://example.org/a b\r\nX: ü", tricky), (10, url, long), (11, url, long)]
     pages += [(100 + n, url, hundred) for n in range(200)]
     originals = {5: -2, 11: 10, **{100 + n: -2 for n in range(200)}}
     urls = {8: "urn:page:8", 9: "http://example.org/a%20b%0D%0AX:%20ü"}
     expected = [
-        (page_id, urls.get(page_id, url), "revisit" if page_id in originals else "response", originals.get(page_id), (html or "").encode())
-        for page_id, _, html in pages
+        (n, urls.get(n, url), "revisit" if n in originals else "response", originals.get(n), (html or "").encode())
+        for n, _, html in pages
     ]
     folder = tmp_path / "web 100% [é]"
     packages = write_packages(table_of(spark, pages, COLUMNS), str(folder), package_bytes=20_000)
@@ -95,7 +108,10 @@ def test_odd_pages_survive_the_round_trip(spark, tmp_path):
 
 def test_foreign_packages_are_read_and_a_filter_on_the_index_spares_the_rest(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(zipfile, "ZIP64_LIMIT", 100)
-    first = {"a.warc": [("response", "u1", "d1", b"one"), ("response", "u2", "d2", b"two")], "b.warc.gz": [("revisit", "u3", "lost", b"")]}
+    first = {
+        "a.warc": [("response", "u1", "d1", b"one"), ("response", "u2", "d2", b"two")],
+        "b.warc.gz": [("revisit", "u3", "lost", b"")],
+    }
     write_foreign_package(tmp_path / "first.wacz", first)
     write_foreign_package(tmp_path / "second.zip", {"a.warc.gz": [("revisit", "u4", "d2", b"")]})
     write_foreign_package(tmp_path / "third.wacz", {"a.warc.gz": [("response", "u5", "d5", b"five")]})
