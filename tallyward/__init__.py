@@ -1,3 +1,3 @@
 """Tallyward: payment ingestion, behavioural features and money-laundering monitoring on Spark."""
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"

@@ -52,7 +52,9 @@ _OPTIONS = {
 def _run(spark: SparkSession, args: Namespace) -> None:
     """Take the history, or one day's delivery, through every layer and test the result."""
     landing, warehouse = LandingZone(spark, args.landing), Warehouse(spark, args.warehouse)
-    medallion.run(landing, warehouse, args.mode, args.date, args.run_time, not args.skip_manifest, args.reload_deliveries)
+    medallion.run(
+        landing, warehouse, args.mode, args.date, args.run_time, not args.skip_manifest, args.reload_deliveries
+    )
 
 
 def _load_bronze(spark: SparkSession, args: Namespace) -> None:
@@ -203,7 +205,9 @@ def build_parser() -> ArgumentParser:
 
     places, result = ("--landing", "--warehouse"), ("--output", "--rows")
     run = command("run", _run, *places, "--mode", "--date", "--run-time", "--skip-manifest")
-    run.add_argument("--reload-deliveries", action="store_true", help="keep the daily deliveries through a full refresh")
+    run.add_argument(
+        "--reload-deliveries", action="store_true", help="keep the daily deliveries through a full refresh"
+    )
 
     what = command("load-bronze", _load_bronze, *places).add_mutually_exclusive_group()
     what.add_argument("--full-refresh", **_OPTIONS["--full-refresh"])

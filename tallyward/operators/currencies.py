@@ -24,12 +24,15 @@ def daily_rates(silver: DataFrame, base: str) -> DataFrame:
 
 def _quotes(silver: DataFrame, base: str) -> DataFrame:
     """One ``value`` per payment between the base and another currency, unless its versions disagree on the terms."""
-    terms = F.struct(category("payment_currency").alias("paid_in"), category("receiving_currency").alias("received_in"), "amount_paid")
-    payments = silver.where(is_valid_row()).groupBy(*reversed(SILVER_KEY)).agg(F.min(terms).alias("terms"), F.max(terms).alias("rival"))
+    currencies = category("payment_currency").alias("paid_in"), category("receiving_currency").alias("received_in")
+    terms = F.struct(*currencies, "amount_paid")
     pays_base, receives_base = F.col("paid_in") == base, F.col("received_in") == base
     paid, received = F.col("amount_paid"), F.col("amount_received")
     return (
-        payments.where("terms = rival")
+        silver.where(is_valid_row())
+        .groupBy(*reversed(SILVER_KEY))
+        .agg(F.min(terms).alias("terms"), F.max(terms).alias("rival"))
+        .where("terms = rival")
         .select("*", "terms.*")
         .where((pays_base != receives_base) & is_positive_amount(paid))
         .select(
@@ -66,7 +69,8 @@ def in_base_currency(facts: DataFrame, rates: DataFrame, base: str) -> DataFrame
     quoted = rates.select("currency", "rate_date", F.struct("rate_date", "rate")).toDF(*lookup, "quote")
     so_far = by_day(*lookup).rangeBetween(Window.unboundedPreceding, 0)
     at_par = F.struct(F.col("feature_date").alias("rate_date"), F.lit(1.0).alias("rate"))
-    latest = F.when(F.col("receiving_currency") == base, at_par).otherwise(F.last("quote", ignorenulls=True).over(so_far))
+    last_quote = F.last("quote", ignorenulls=True).over(so_far)
+    latest = F.when(F.col("receiving_currency") == base, at_par).otherwise(last_quote)
     days = quoted.unionByName(facts.select(*lookup).distinct(), allowMissingColumns=True).withColumn("latest", latest)
     in_force = materialize(days.where("quote IS NULL").select(*lookup, "latest.*"), "rates-in-force")
     return facts.join(in_force, lookup).selectExpr(

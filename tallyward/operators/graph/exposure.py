@@ -33,8 +33,9 @@ def propagate_risk(facts: DataFrame, steps: int = 20, damping: float = 0.85) ->
         received, returned = seeds.withColumn("score", F.lit(0.0)).limit(0), F.lit(1 / seed_count)
         for _ in range(steps):
             scores = received.union(seeds.withColumn("score", returned))
-            passed_on = links.join(scores, "node").groupBy(F.col("target").alias("node"))
-            received, total = scratch.save_measured(passed_on.agg(F.expr("sum(score * share) AS score")), F.sum("score"))
+            passed_on = links.join(scores, "node").selectExpr("target AS node", "score * share AS score")
+            received = passed_on.groupBy("node").agg(F.sum("score").alias("score"))
+            received, total = scratch.save_measured(received, F.sum("score"))
             returned = F.lit((1.0 - (total or 0.0)) / seed_count)
 
         exposure = F.coalesce("score", F.lit(0.0)) + F.when(F.col("is_seed"), returned).otherwise(0.0)

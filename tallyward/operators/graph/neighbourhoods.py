@@ -11,16 +11,18 @@ from tallyward.sources.scratch import Scratch, materialize
 
 
 def describe_neighbourhoods(facts: DataFrame) -> DataFrame:
-    """Per account and month, how many accounts it deals with, in which directions, and how many deal with each other."""
+    """Per account and month, its neighbours in either direction, and how many of them deal with each other."""
     with Scratch(facts.sparkSession, "neighbourhoods") as scratch:
         ends = F.least(*PAIR_KEY).alias("a"), F.greatest(*PAIR_KEY).alias("b")
+        a_pays = F.expr("customer_id < counterparty_id")
         edges = scratch.save(
             transfers(facts)
             .groupBy(F.trunc("feature_date", "month").alias("month_start"), *ends)
-            .agg(*(F.expr(f"bool_or(customer_id {sign} counterparty_id) AS {end}_pays") for end, sign in zip("ab", "<>")))
+            .agg(F.bool_or(a_pays).alias("a_pays"), F.bool_or(~a_pays).alias("b_pays"))
         )
+        each_end = "stack(2, a, a_pays, b_pays, b, b_pays, a_pays) AS (account_id, pays, is_paid)"
         degrees = scratch.save(
-            edges.selectExpr("month_start", "stack(2, a, a_pays, b_pays, b, b_pays, a_pays) AS (account_id, pays, is_paid)")
+            edges.selectExpr("month_start", each_end)
             .groupBy("account_id", "month_start")
             .agg(
                 F.expr("count_if(pays) AS payees"),
@@ -37,10 +39,12 @@ def describe_neighbourhoods(facts: DataFrame) -> DataFrame:
 
 def _towards_busier(edges: DataFrame, degrees: DataFrame) -> DataFrame:
     """Point every edge at the end with more neighbours. A hub then has next to no edges that leave it."""
+    ranked = degrees.select("account_id", "month_start", F.struct("neighbours", "account_id"))
     for end in "ab":
-        ranked = degrees.selectExpr(f"account_id AS {end}", "month_start", f"struct(neighbours, account_id) AS {end}_rank")
-        edges = edges.join(ranked, [end, "month_start"])
-    return edges.selectExpr("month_start", "least(a_rank, b_rank).account_id AS tail", "greatest(a_rank, b_rank) AS head")
+        edges = edges.join(ranked.toDF(end, "month_start", f"{end}_rank"), [end, "month_start"])
+    return edges.selectExpr(
+        "month_start", "least(a_rank, b_rank).account_id AS tail", "greatest(a_rank, b_rank) AS head"
+    )
 
 
 def _triangles(arrows: DataFrame) -> DataFrame:

@@ -65,7 +65,7 @@ class Scoring:
 
 
 def model_inputs(facts: DataFrame, store: DataFrame) -> DataFrame:
-    """Each payment with the ``code_*`` of its categories, and ``input_*`` columns that use only strictly earlier days."""
+    """Each payment with the ``code_*`` of its categories, and ``input_*`` columns from strictly earlier days."""
     known = with_sender_features(facts, store, ACCOUNT_FEATURES, "sender")
     receiver, day = F.col("counterparty_id"), F.col("feature_date")
     known = with_prior_features(known, store, receiver, day, ACCOUNT_FEATURES, "receiver")
@@ -88,7 +88,9 @@ def fit_model(inputs: DataFrame, forest: Forest = Forest(), seed: int = 0) -> Pi
     numbers = [name for name in inputs.columns if name.startswith("input_")]
     codes, rates = ([f"{kind}_{name}" for name in CATEGORY_COLUMNS] for kind in ("code", "rate"))
     stages = [
-        TargetEncoder(inputCols=codes, outputCols=rates, labelCol=LABEL, handleInvalid="keep", smoothing=_PRIOR_PAYMENTS),
+        TargetEncoder(
+            inputCols=codes, outputCols=rates, labelCol=LABEL, handleInvalid="keep", smoothing=_PRIOR_PAYMENTS
+        ),
         VectorAssembler(inputCols=[*numbers, *rates], outputCol="features"),
         RandomForestClassifier(
             labelCol=LABEL,
@@ -105,7 +107,7 @@ def fit_model(inputs: DataFrame, forest: Forest = Forest(), seed: int = 0) -> Pi
 
 
 def choose_forest(past: DataFrame, cutoff: date, forests: Sequence[Forest], validation_days: int = 31) -> Forest:
-    """The forest that best ranks the last ``validation_days`` before ``cutoff`` when fitted to the days before those."""
+    """The forest that best ranks the last ``validation_days`` before ``cutoff`` when fitted to earlier days."""
     is_recent = F.col("feature_date") >= cutoff - timedelta(days=validation_days)
     if len(forests) == 1 or past.select(is_recent, LABEL).distinct().count() < 4:
         return forests[0]

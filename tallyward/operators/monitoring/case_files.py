@@ -57,7 +57,8 @@ def summarise_evidence(
         F.count("contact").alias("contacts"),
         F.count_if(alerted).alias("alerted_contacts"),
     )
-    return episodes.select("customer_id", "start_date", "end_date", "peak_score").join(summaries, ["customer_id", "start_date"])
+    key = ["customer_id", "start_date"]
+    return episodes.select(*key, "end_date", "peak_score").join(summaries, key)
 
 
 def _stretch(day: str, days: int) -> Column:

@@ -184,11 +184,13 @@ def _with_fewer_hubs(candidates: DataFrame, hub_legs: DataFrame, scratch: Scratc
     """Each candidate with the hubs of whichever of its two accounts has fewer of them."""
     counts = scratch.save(hub_legs.groupBy(*_LEG_OWNER).count())
     for side in _SIDES:
-        own = counts.where(F.col("side") == side).selectExpr(f"account AS {side}_id", "week_start", f"count AS {side}_hubs")
+        own = counts.where(F.col("side") == side).drop("side").toDF(f"{side}_id", "week_start", f"{side}_hubs")
         candidates = candidates.join(own, [f"{side}_id", "week_start"])
     fewer = F.expr("IF(source_hubs <= target_hubs, 'source', 'target')")
     return [_with_legs(candidates.where(fewer == side), hub_legs, side) for side in _SIDES]
 
 
 def _side(legs: DataFrame, side: str, via: str = "middle") -> DataFrame:
-    return legs.where(F.col("side") == side).selectExpr(f"account AS {side}_id", via, "week_start", f"time AS {side}_time")
+    return legs.where(F.col("side") == side).selectExpr(
+        f"account AS {side}_id", via, "week_start", f"time AS {side}_time"
+    )

@@ -40,12 +40,12 @@ def replay_lookups(requests: DataFrame, silver: DataFrame) -> DataFrame:
 
 def _day_versions(silver: DataFrame) -> DataFrame:
     """The daily values that the risk score needs, for each customer day from each of its loads until the next."""
-    winners = payment_versions(silver).groupBy(*reversed(PAYMENT_KEY), "ingested_at").agg(F.max(F.struct(*VERSION_ORDER)).alias("won"))
+    best = F.max(F.struct(*VERSION_ORDER)).alias("won")
+    winners = payment_versions(silver).groupBy(*reversed(PAYMENT_KEY), "ingested_at").agg(best)
     exchanged = F.expr("int(won.payment_currency != won.receiving_currency)")
     was_exchanged = F.lag(exchanged).over(Window.partitionBy(*reversed(PAYMENT_KEY)).orderBy("ingested_at"))
-    payments = winners.withColumns(
-        {"new_amount": F.when(was_exchanged.isNull(), F.col("amount")), "exchanges": exchanged - F.coalesce(was_exchanged, F.lit(0))}
-    )
+    payments = winners.withColumn("new_amount", F.when(was_exchanged.isNull(), F.col("amount")))
+    payments = payments.withColumn("exchanges", exchanged - F.coalesce(was_exchanged, F.lit(0)))
     pairs = payments.groupBy(*PAIR_KEY, F.to_date("event_time").alias("feature_date"), "ingested_at").agg(
         F.count("new_amount").alias("tx_count"),
         F.sum("new_amount").alias("tx_amount_sum"),
@@ -102,7 +102,8 @@ def _answer(lookups: DataFrame, versions: DataFrame) -> DataFrame:
     return (
         placed.withColumn("month", F.explode(months))
         .join(versions.withColumn("month", F.trunc("feature_date", "month")), ["customer_id", "month"])
-        .where(age.between(0, LONGEST_WINDOW - 1) & F.expr(f"{begun} AND (valid_until IS NULL OR known_at < valid_until)"))
+        .where(age.between(0, LONGEST_WINDOW - 1))
+        .where(f"{begun} AND (valid_until IS NULL OR known_at < valid_until)")
         .groupBy(*_LOOKUP, "as_of")
         .agg(*windows)
         .selectExpr("*", *(f"{sql} AS {name}" for name, sql in RATIO_FEATURES.items()))

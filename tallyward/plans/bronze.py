@@ -79,7 +79,9 @@ def sort_out(records: DataFrame, load_id: str) -> tuple[DataFrame, DataFrame]:
     return good_records(records).withColumn("load_id", F.lit(load_id)), bad.withColumn("load_id", F.lit(load_id))
 
 
-def _store(records: DataFrame, warehouse: Warehouse, load_id: str, write: Callable[[Table, DataFrame], None]) -> LoadReport:
+def _store(
+    records: DataFrame, warehouse: Warehouse, load_id: str, write: Callable[[Table, DataFrame], None]
+) -> LoadReport:
     good, bad = sort_out(records, load_id)
     loaded, quarantined, count = Observation(), Observation(), F.count("*").alias("rows")
     run_together(

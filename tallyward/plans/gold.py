@@ -118,7 +118,7 @@ def merge_recent_store(computed: DataFrame, warehouse: Warehouse, lookback_days:
 def recompute_recent_store(
     facts: DataFrame, warehouse: Warehouse, run_time: datetime, lookback_days: int = LOOKBACK_DAYS
 ) -> None:
-    """``merge_recent_store`` without stored features: only the days of the look-back are computed, with full windows."""
+    """``merge_recent_store`` without stored features: only the look-back is computed, with full windows."""
     recent = features.features_since(facts, lookback_bound(warehouse.store, lookback_days))
     warehouse.store.merge(publish(features.stamp(recent, run_time)))
 

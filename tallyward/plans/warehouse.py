@@ -54,10 +54,14 @@ class Warehouse:
         self.fact_quarantine = table("fact_quarantine")
         self.fact = by_day("fact", key=["transaction_key"], cluster_by=["customer_id", "payment_format"])
         # Active pairs gather in the newest weeks, so an update leaves the weeks alone in which no pair wakes up.
-        self.pairs = by_formula("pairs", "last_week", "trunc(last_transaction_at, 'week')", key=PAIR_KEY, keys_move=True)
+        self.pairs = by_formula(
+            "pairs", "last_week", "trunc(last_transaction_at, 'week')", key=PAIR_KEY, keys_move=True
+        )
         self.features = by_day("features", hidden=WORKING_COLUMNS)
         self.store = by_day("store")
-        self.alerts = by_formula("alerts", "bucket", f"pmod(xxhash64(customer_id), {ALERT_BUCKETS})", key=["customer_id"])
+        self.alerts = by_formula(
+            "alerts", "bucket", f"pmod(xxhash64(customer_id), {ALERT_BUCKETS})", key=["customer_id"]
+        )
         self.rates = table("rates")
         self.case_evidence = table("case_evidence")
         # Streaming jobs append to these folders.

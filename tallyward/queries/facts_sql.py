@@ -20,7 +20,9 @@ _AMOUNT_TEXT = f"""if(amount >= 1e-3 AND amount < 1e7, amount::VARCHAR,
     {_DIGITS}[1] || '.' || ifnull(nullif({_DIGITS}[2:], ''), '0')
     || 'E' || split_part(printf('%.14e', amount), 'e', 2)::INT)"""
 
-_ESCAPED_IDS = ", ".join(rf"regexp_replace({name}, '[\\|]', '\\\0', 'g')" for name in ("customer_id", "counterparty_id"))
+_ESCAPED_IDS = ", ".join(
+    rf"regexp_replace({name}, '[\\|]', '\\\0', 'g')" for name in ("customer_id", "counterparty_id")
+)
 
 TRANSACTION_FACT = f"""
 SELECT md5(concat_ws('|', {_ESCAPED_IDS}, {_AMOUNT_TEXT}, epoch_us(event_time))) AS transaction_key, *

@@ -45,7 +45,7 @@ class Folder:
         return sorted(self._matches(pattern))
 
     def search(self, subfolder: str, pattern: str) -> Iterator[str]:
-        """The names at any depth of ``subfolder`` whose last part matches, fetched only as far as they are asked for."""
+        """The names at any depth of ``subfolder`` whose last part matches, fetched as they are asked for."""
         level = escape_glob(subfolder)
         while any(self._matches(f"{level}/*")):
             yield from self._matches(f"{level}/{pattern}")

@@ -153,7 +153,9 @@ class LandingZone:
     def headers(self, folder: str) -> DataFrame:
         """``(file_path, header)`` with the first line of each CSV file in ``folder``."""
         self._refuse_hidden_files(folder)
-        opening = self.all_lines([folder]).where("in_first_split").withColumn("position", F.monotonically_increasing_id())
+        opening = self.all_lines([folder]).where("in_first_split").withColumn(
+            "position", F.monotonically_increasing_id()
+        )
         return opening.groupBy("file_path").agg(F.min_by("line_text", "position").alias("header"))
 
     def _refuse_hidden_files(self, folder: str, mark: str = "") -> None:

@@ -162,7 +162,9 @@ class Table:
         finally:
             draft.discard()
 
-    def _update(self, rows: DataFrame, schema: StructType, depth: int, vacated: list[str], shuffle: bool = True) -> None:
+    def _update(
+        self, rows: DataFrame, schema: StructType, depth: int, vacated: list[str], shuffle: bool = True
+    ) -> None:
         """Swap the folders that ``rows`` make, ``depth`` levels down, for the stored ones and the ``vacated`` ones."""
         update = WorkFolder(self.spark, f"{self.path}/_pending", f"{now():%Y%m%dT%H%M%S}")
         try:

@@ -106,7 +106,11 @@ def test_declared_features_take_any_entity_and_keep_their_precision(spark):
 
 
 def test_times_and_texts_can_be_rolled_where_the_aggregate_allows(spark):
-    specs = [Rolling("latest", "max", "event_time", 7), Rolling("times", "count", "event_time", 7), Rolling("first", "min", "counterparty_id", 7)]
+    specs = [
+        Rolling("latest", "max", "event_time", 7),
+        Rolling("times", "count", "event_time", 7),
+        Rolling("first", "min", "counterparty_id", 7),
+    ]
     rolled = rolling_features(facts_of(spark, [payment("A", "B", 1, at(0.5)), payment("A", "C", 1, at(6.5))]), specs)
     assert_same_rows(rolled, [("A", on(0), at(0.5), 1, "B"), ("A", on(6), at(6.5), 2, "B")])
 

@@ -52,7 +52,9 @@ def test_restored_files_equal_their_lines_and_long_ones_come_in_pieces(spark, la
 def test_a_bad_record_names_its_delivered_file_from_any_piece_or_folder(spark, landing, warehouse):
     paths = ["raw/a_Trans.csv", "raw/_Trans.csv", "raw/_old/b_Trans.csv", "raw/~1~a_Trans.csv"]
     records = [(1, PAYMENT_HEADER), (2, csv_line("A", "B", 5, at(0))), (1_000_002, "cut,short")]
-    restore_files(literal_table(spark, [(path, *record) for path in paths for record in records], ARCHIVE_COLUMNS), landing)
+    restore_files(
+        literal_table(spark, [(path, *record) for path in paths for record in records], ARCHIVE_COLUMNS), landing
+    )
     assert bronze.load_history(landing, warehouse).loaded == len(paths)
     assert_same_rows(warehouse.bronze_quarantine.read(), [(path, "cut,short", "field_count") for path in paths])
 
@@ -164,7 +166,9 @@ def test_a_table_with_inferred_types_can_be_cleaned(spark, tmp_path):
 
 def test_a_table_with_only_the_amount_received_keeps_any_finite_amount(spark):
     rows = [("A", "B", amount) for amount in (5.0, 5.0, 0.0, -1.0, None, float("nan"), float("inf"))] + [("", "B", 1.0)]
-    cleaned, report = silver.clean_table(literal_table(spark, rows, "from_id string, to_id string, amount_received double"))
+    cleaned, report = silver.clean_table(
+        literal_table(spark, rows, "from_id string, to_id string, amount_received double")
+    )
     assert_same_rows(cleaned.select("amount_received"), [(5.0,), (0.0,), (-1.0,), (1.0,)])
     assert (report.duplicates, report.missing_field, report.kept) == (3, 1, 4)
 

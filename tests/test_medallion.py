@@ -104,7 +104,11 @@ def test_a_withdrawn_load_leaves_no_trace_even_after_a_stop(spark, warehouse, mo
         raise InterruptedError
 
     kept = [payment("A", "B", 1, at(0)), payment("A", "B", 2, at(300)), payment("untouched", "B", 3, at(40))]
-    bad = [payment("A", "B", 1, at(0), payment_currency="Mark"), payment("A", "C", 4, at(100)), payment("D", "B", 5, at(150))]
+    bad = [
+        payment("A", "B", 1, at(0), payment_currency="Mark"),
+        payment("A", "C", 4, at(100)),
+        payment("D", "B", 5, at(150)),
+    ]
     bad = [row | {"ingested_at": at(200, hours=2)} for row in (*bad, payment("A", "B", 6, None))]
     silver.adopt(silver_of(spark, kept + bad), warehouse)
     medallion.build_models(warehouse, "full-refresh")

@@ -83,10 +83,13 @@ def test_hubs_count_as_go_betweens_without_being_expanded(spark):
 
 def test_sources_and_targets_that_share_one_of_their_three_hubs_never_meet(spark, tmp_path):
     def crowd(name: str, hubs: str, size: int) -> list[dict]:
-        paying = name.startswith("in")
-        return [payment(*(f"{name}{n}", hub)[:: 1 if paying else -1], 1, at(0 if paying else 1)) for n in range(size) for hub in hubs]
+        if name.startswith("in"):
+            return [payment(f"{name}{n}", hub, 1, at(0)) for n in range(size) for hub in hubs]
+        return [payment(hub, f"{name}{n}", 1, at(1)) for n in range(size) for hub in hubs]
 
-    payments = crowd("in", "ABC", 500) + crowd("out", "CDE", 500) + crowd("out of AB", "AB", 600) + crowd("into DE", "DE", 600)
+    payments = crowd("in", "ABC", 500) + crowd("out", "CDE", 500) + crowd(
+        "out of AB", "AB", 600
+    ) + crowd("into DE", "DE", 600)
     with recorded_work(spark, tmp_path / "log") as work:
         found = rows_of(find_scatter_gather(facts_of(spark, payments + crowd("inside", "CDE", 1))))
     assert sorted(found) == sorted(("inside0", f"out{n}", on(0), 3) for n in range(500))

@@ -129,7 +129,10 @@ def test_the_classifier_ranks_held_out_laundering_high(spark, large_data, tmp_pa
 
 def test_the_hundredth_most_common_currency_reaches_the_model(spark):
     currencies = [f"currency {number}" for number in range(100) for _ in range(200 - number)]
-    rows = [payment(f"c{n}", "B", 1, at(0), payment_currency=name, is_laundering=int(name == "currency 99")) for n, name in enumerate(currencies)]
+    rows = [
+        payment(f"c{n}", "B", 1, at(0), payment_currency=name, is_laundering=int(name == "currency 99"))
+        for n, name in enumerate(currencies)
+    ]
     facts = materialize(facts_of(spark, rows), "facts")
     inputs = materialize(classifier.model_inputs(facts, served(facts)), "inputs")
     scored = classifier.fit_model(inputs).transform(inputs).withColumn("probability", vector_to_array("probability")[1])
@@ -139,9 +142,13 @@ def test_the_hundredth_most_common_currency_reaches_the_model(spark):
 def test_the_forest_is_chosen_on_the_month_before_the_cutoff(spark, tmp_path):
     def scores(later_label: int) -> list[tuple]:
         rows = [payment(f"c{n}", "B", n % 100 + 1, at(n % 61), is_laundering=int(n % 100 > 80)) for n in range(1500)]
-        facts = facts_of(spark, [*rows, *(payment("late", "B", amount, at(70), is_laundering=later_label) for amount in (5, 95))])
+        facts = facts_of(
+            spark, [*rows, *(payment("late", "B", amount, at(70), is_laundering=later_label) for amount in (5, 95))]
+        )
         forests = [classifier.Forest(trees=10, depth=0), classifier.Forest(trees=10, depth=2)]
-        scoring = classifier.train_and_score(facts, served(facts), on(62), str(tmp_path / f"model {later_label}"), forests)
+        scoring = classifier.train_and_score(
+            facts, served(facts), on(62), str(tmp_path / f"model {later_label}"), forests
+        )
         return sorted(rows_of(scoring.payments.select("amount", "probability")))
 
     (_, small), (_, large) = first = scores(0)
@@ -228,13 +235,16 @@ def test_heavy_accounts_include_all_above_the_share_and_none_far_below(spark, da
 
 def test_percentiles_keep_their_rank_with_fifty_times_more_amounts_than_the_sketch_resolves(spark):
     count = 500_009
-    facts = spark.range(count, numPartitions=7).selectExpr("'Crown' AS receiving_currency", f"double(id * 7919 % {count} + 1) AS amount")
+    facts = spark.range(count, numPartitions=7).selectExpr(
+        "'Crown' AS receiving_currency", f"double(id * 7919 % {count} + 1) AS amount"
+    )
     for _, percentile, size, amount in rows_of(sketches.estimate_amount_percentiles(facts)):
         assert size == count and abs(amount - percentile * count / 100) <= 0.001 * count + 1
 
 
 def test_heavy_accounts_stand_out_among_forty_times_more_accounts_than_counters(spark):
-    sender = "CASE WHEN id % 200 = 0 THEN 'at the share' WHEN id % 256 = 1 THEN 'below the slack' WHEN id % 10 = 2 THEN 'tenth' ELSE string(id) END"
+    sender = """CASE WHEN id % 200 = 0 THEN 'at the share' WHEN id % 256 = 1 THEN 'below the slack'
+        WHEN id % 10 = 2 THEN 'tenth' ELSE string(id) END"""
     silver = spark.range(400_000, numPartitions=7).selectExpr(f"{sender} AS account2", "string(id) AS account4")
     found = {(side, account): rows for side, account, rows in rows_of(sketches.estimate_heavy_accounts(silver))}
     assert found == pytest.approx({("sender", "at the share"): 2000, ("sender", "tenth"): 40_000}, abs=400)

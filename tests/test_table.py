@@ -80,7 +80,9 @@ def test_a_merge_writes_its_partitions_once_and_keeps_the_old_ones_aside(spark,
 @pytest.mark.parametrize("partition_by", [["day"], []])
 def test_a_replacement_that_fails_leaves_the_old_table_and_needs_no_cleaning_up(spark, tmp_path, partition_by):
     table = Table(spark, str(tmp_path / "table"), partition_by=partition_by)
-    failing = spark.range(9, numPartitions=3).selectExpr("'x' AS id", "1 AS day", "IF(id = 8, raise_error('stop'), id) AS other")
+    failing = spark.range(9, numPartitions=3).selectExpr(
+        "'x' AS id", "1 AS day", "IF(id = 8, raise_error('stop'), id) AS other"
+    )
     with pytest.raises(Exception, match="stop"):
         table.replace(failing)
     assert not table.exists()

@@ -5,7 +5,6 @@ from __future__ import annotations
 import math
 import statistics
 
-import pytest
 from pyspark.sql import functions as F
 
 from tallyward.operators import currencies
@@ -32,13 +31,17 @@ AT_70, UNDER_70, CALM = (12.0, 1.0, 2.0, 1.0, 1, 90), (10.0, 0.996, 2.0, 1.0, 1,
 
 
 def test_an_alert_is_broken_down_from_seventy_points_on(spark):
-    store = literal_table(spark, [("A", on(0), *AT_70), ("B", on(0), *UNDER_70), ("C", on(0), 5.0, 0.8, 9.0, 0.0, 1, 180)], SIGNALS)
+    store = literal_table(
+        spark, [("A", on(0), *AT_70), ("B", on(0), *UNDER_70), ("C", on(0), 5.0, 0.8, 9.0, 0.0, 1, 180)], SIGNALS
+    )
     expected = [("A", on(0), 70.0, 30.0, 25.0, 5.0, 0.0, 10.0), ("C", on(0), 75.0, 15.0, 20.0, 20.0, 15.0, 5.0)]
     assert_same_rows(risk.explain_alerts(store), expected)
 
 
 def test_a_signal_is_capped_from_its_limit_on_and_silent_only_at_zero(spark):
-    store = literal_table(spark, [("A", on(day), *signals) for day, signals in enumerate([AT_70, UNDER_70, CALM, CALM])], SIGNALS)
+    store = literal_table(
+        spark, [("A", on(day), *signals) for day, signals in enumerate([AT_70, UNDER_70, CALM, CALM])], SIGNALS
+    )
     expected = [("velocity", 0.5, 0.5, 0.5), ("cross_currency", 0.499, 0.5, 0.25), ("outlier", 0.125, 0.5, 0.0)]
     expected += [("concentration", 0.0, 1.0, 0.0), ("recent_share", 0.5, 0.5, 0.5)]
     assert_same_rows(score_quality.signal_saturation(store), expected)
@@ -46,13 +49,26 @@ def test_a_signal_is_capped_from_its_limit_on_and_silent_only_at_zero(spark):
 
 def test_a_backtest_counts_a_score_right_at_the_threshold_and_skips_unlabelled_days(spark):
     days = [(AT_70, 1), (AT_70, 0), (UNDER_70, 1), (CALM, 0), (AT_70, None)]
-    found = score_quality.backtest(literal_table(spark, [("A", on(0), *s, label) for s, label in days], f"{SIGNALS}, is_laundering long"))
-    expected = [(0, 2, 2, 0, 0.5, 1.0), *((limit, 2, 1, 0, 2 / 3, 1.0) for limit in range(5, 70, 5)), (70, 1, 1, 1, 0.5, 0.5)]
+    found = score_quality.backtest(
+        literal_table(spark, [("A", on(0), *s, label) for s, label in days], f"{SIGNALS}, is_laundering long")
+    )
+    expected = [
+        (0, 2, 2, 0, 0.5, 1.0),
+        *((limit, 2, 1, 0, 2 / 3, 1.0) for limit in range(5, 70, 5)),
+        (70, 1, 1, 1, 0.5, 0.5),
+    ]
     assert_same_rows(found, [*expected, *((limit, 0, 0, 2, None, 0.0) for limit in range(75, 101, 5))])
 
 
 def test_a_holder_gets_the_latest_score_of_each_of_their_accounts(spark):
-    days = [("B", 0, AT_70), ("A", 0, CALM), ("A", 1, AT_70), ("C", 0, AT_70), ("C", 1, UNDER_70), ("unlisted", 0, AT_70)]
+    days = [
+        ("B", 0, AT_70),
+        ("A", 0, CALM),
+        ("A", 1, AT_70),
+        ("C", 0, AT_70),
+        ("C", 1, UNDER_70),
+        ("unlisted", 0, AT_70),
+    ]
     store = literal_table(spark, [(account, on(day), *signals) for account, day, signals in days], SIGNALS)
     held = [("A", 1), ("A", 1), ("B", 1), ("C", 1), ("idle", 1), ("C", 2), ("idle", 3), ("A", None), (None, 4)]
     expected = [(1, 4, 3, 2, 70.0, "A"), (2, 1, 1, 0, 69.9, "C"), (3, 1, 0, 0, None, None)]
@@ -61,31 +77,57 @@ def test_a_holder_gets_the_latest_score_of_each_of_their_accounts(spark):
 
 def test_an_episode_bridges_seven_silent_days_but_not_eight_or_a_calm_one(spark):
     days = [(0, 70.0), (7, 90.0), (8, 90.0), (16, 71.0), (17, 69.9), (18, 72.0)]
-    found = risk.find_episodes(literal_table(spark, [("A", on(day), score, f"day {day}") for day, score in days], SCORES))
+    found = risk.find_episodes(
+        literal_table(spark, [("A", on(day), score, f"day {day}") for day, score in days], SCORES)
+    )
     expected = [(0, 8, 3, 90.0, 7), (16, 16, 1, 71.0, 16), (18, 18, 1, 72.0, 18)]
-    assert_same_rows(found, [("A", on(a), on(b), count, peak, on(day), f"day {day}") for a, b, count, peak, day in expected])
+    assert_same_rows(
+        found, [("A", on(a), on(b), count, peak, on(day), f"day {day}") for a, b, count, peak, day in expected]
+    )
 
 
 def test_transitions_follow_each_customer_across_any_gap(spark):
-    levels = [("A", 0, "High"), ("A", 1, "High"), ("A", 400, "Monitor"), ("B", 2, "High"), ("B", 3, "Monitor"), ("C", 4, "Critical")]
-    scores = literal_table(spark, [(who, on(day), level) for who, day, level in levels], "customer_id string, feature_date date, alert_level string")
-    assert_same_rows(score_quality.level_transitions(scores), [("High", "High", 1, 1 / 3), ("High", "Monitor", 2, 2 / 3)])
+    levels = [
+        ("A", 0, "High"),
+        ("A", 1, "High"),
+        ("A", 400, "Monitor"),
+        ("B", 2, "High"),
+        ("B", 3, "Monitor"),
+        ("C", 4, "Critical"),
+    ]
+    scores = literal_table(
+        spark,
+        [(who, on(day), level) for who, day, level in levels],
+        "customer_id string, feature_date date, alert_level string",
+    )
+    assert_same_rows(
+        score_quality.level_transitions(scores), [("High", "High", 1, 1 / 3), ("High", "Monitor", 2, 2 / 3)]
+    )
 
 
 def test_only_late_and_corrected_payments_restate_alerts(spark, sample_data, tmp_path):
     def two_payments(sender: str, day: int, loaded_on: int, currency: str) -> list[dict]:
         """They score 30 + 2.73 + 7.5 + 10 points, and 25 more if they are paid in another currency."""
-        return [payment(sender, "B", amount, at(day), payment_currency=currency, ingested_at=at(loaded_on, hours=2)) for amount in (5, 6)]
-
-    rows = two_payments("steady", 8, 9, "Mark") + two_payments("on time", 9, 10, "Mark") + two_payments("late", 8, 10, "Mark")
+        return [
+            payment(sender, "B", amount, at(day), payment_currency=currency, ingested_at=at(loaded_on, hours=2))
+            for amount in (5, 6)
+        ]
+
+    rows = two_payments("steady", 8, 9, "Mark") + two_payments(
+        "on time", 9, 10, "Mark"
+    ) + two_payments("late", 8, 10, "Mark")
     rows += two_payments("corrected", 7, 8, "Mark") + two_payments("corrected", 7, 11, "Crown")
-    found = alert_restatements(spark, write_extracts(tmp_path, sample_data, {"silver_transactions": rows}), since=at(10))
+    found = alert_restatements(
+        spark, write_extracts(tmp_path, sample_data, {"silver_transactions": rows}), since=at(10)
+    )
     assert_same_rows(found, [("late", on(8), None, 75.2, "raised"), ("corrected", on(7), 75.2, 50.2, "withdrawn")])
 
 
 def test_a_lost_last_day_reads_low_and_the_first_week_has_no_verdict(spark):
     counts = [6] * 7 + [4, 3, 9, 10, 0, 6]
-    facts = facts_of(spark, [payment("A", "B", 1 + n, at(day)) for day, count in enumerate(counts) for n in range(count)])
+    facts = facts_of(
+        spark, [payment("A", "B", 1 + n, at(day)) for day, count in enumerate(counts) for n in range(count)]
+    )
     verdicts = zip([*counts[7:], 0], ["normal", "low", "normal", "high", "low", "normal", "low"])
     expected = [(on(day), 6, None, None) for day in range(7)]
     expected += [(on(7 + day), count, 6.0, verdict) for day, (count, verdict) in enumerate(verdicts)]
@@ -100,8 +142,12 @@ def test_information_value_is_zero_unless_a_bin_edge_parts_the_labels(spark):
 
 
 def test_drift_needs_the_month_before_and_a_value_that_reaches_the_next_edge(spark):
-    store = literal_table(spark, [(on(30), 2.0), (on(31), 3.99), (on(60), 4.0), (on(121), 9.0)], "feature_date date, x double")
-    assert_same_rows(feature_quality.monthly_drift(store, ["x"]), [("x", on(31), 1, 0.0), ("x", on(60), 1, 2 / 16.5 * math.log(3))])
+    store = literal_table(
+        spark, [(on(30), 2.0), (on(31), 3.99), (on(60), 4.0), (on(121), 9.0)], "feature_date date, x double"
+    )
+    assert_same_rows(
+        feature_quality.monthly_drift(store, ["x"]), [("x", on(31), 1, 0.0), ("x", on(60), 1, 2 / 16.5 * math.log(3))]
+    )
 
 
 def test_freshness_tells_the_runs_of_a_day_apart(spark):
@@ -118,9 +164,14 @@ def test_a_standing_order_needs_four_days_and_is_steady_within_three(spark):
 
 
 def test_transfers_and_gaps_in_the_register(spark):
-    held = literal_table(spark, [("A", 1), ("A", 1), ("B", 1), ("B", 2), ("C", 2), ("C", None), ("orphan", None)], REGISTER)
+    held = literal_table(
+        spark, [("A", 1), ("A", 1), ("B", 1), ("B", 2), ("C", 2), ("C", None), ("orphan", None)], REGISTER
+    )
     payments = [payment(a, b, amount, at(0)) for amount, (a, b) in enumerate(("AB", "BA", "AA", "AC", "BC"), start=1)]
-    payments += [payment("A", "B", 6, at(6), is_laundering=1), payment("orphan", "orphan", 7, at(7), is_laundering=None)]
+    payments += [
+        payment("A", "B", 6, at(6), is_laundering=1),
+        payment("orphan", "orphan", 7, at(7), is_laundering=None),
+    ]
     facts = facts_of(spark, [*payments, payment("A", "stranger", 8, at(8), is_laundering=1)])
     assert_same_rows(register.find_own_account_transfers(facts, held), [(1, 2, 3, 9.0, 1), (2, 1, 1, 5.0, 0)])
     gaps = [("orphan", 1, 1, at(7), False, "no_holder"), ("stranger", 0, 1, at(8), True, "not_registered")]
@@ -141,8 +192,15 @@ def test_the_commonest_spelling_of_an_id_is_the_usual_one_and_then_the_smallest(
 
 def test_a_fan_needs_eight_other_accounts_between_monday_and_sunday(spark):
     payments = [payment("A", f"r{n}", 1, at(7)) for n in range(7)] + [payment("A", "r7", 1, at(14, microseconds=-1))]
-    payments += [payment("A", "r0", 2, at(8)), payment("A", "r0", 5, at(7, microseconds=-1)), payment("r1", "A", 5, at(0))]
-    payments += [payment(f"s{n}", "Z", 1, at(7)) for n in range(7)] + [payment("Z", "Z", 1, at(7)), payment("s7", "Z", 1, at(14))]
+    payments += [
+        payment("A", "r0", 2, at(8)),
+        payment("A", "r0", 5, at(7, microseconds=-1)),
+        payment("r1", "A", 5, at(0)),
+    ]
+    payments += [payment(f"s{n}", "Z", 1, at(7)) for n in range(7)] + [
+        payment("Z", "Z", 1, at(7)),
+        payment("s7", "Z", 1, at(14)),
+    ]
     assert_same_rows(patterns.find_fans(facts_of(spark, payments)), [("A", on(7), "out", 8, 7, 9, 10.0)])
 
 
@@ -155,10 +213,19 @@ def test_structuring_takes_three_payments_from_the_floor_to_under_the_limit_in_s
 def test_an_unusual_day_needs_five_varying_days_within_ninety_and_over_three_deviations(spark):
     usual = [8, 8, 10, 12, 12]
     assert statistics.stdev(usual) == 2
-    cases = {"flagged": (usual, 16.5, 90), "at three": (usual, 15.99, 90), "four days": (usual, 99, 91), "flat": ([10] * 4 + [10.02], 99, 90)}
-    payments = [payment(who, "B", amount, at(day)) for who, (base, *_) in cases.items() for day, amount in enumerate(base)]
+    cases = {
+        "flagged": (usual, 16.5, 90),
+        "at three": (usual, 15.99, 90),
+        "four days": (usual, 99, 91),
+        "flat": ([10] * 4 + [10.02], 99, 90),
+    }
+    payments = [
+        payment(who, "B", amount, at(day)) for who, (base, *_) in cases.items() for day, amount in enumerate(base)
+    ]
     payments += [payment(who, "B", amount, at(day)) for who, (_, amount, day) in cases.items()]
-    assert_same_rows(patterns.find_unusual_days(facts_of(spark, payments)), [("flagged", on(90), 16.5, 5, 10.0, 2.0, 3.25)])
+    assert_same_rows(
+        patterns.find_unusual_days(facts_of(spark, payments)), [("flagged", on(90), 16.5, 5, 10.0, 2.0, 3.25)]
+    )
 
 
 def test_a_reactivation_follows_ninety_days_without_sending(spark):
@@ -171,14 +238,25 @@ def test_risk_flows_by_the_number_of_payments_and_returns_from_dead_ends(spark):
     payments = [payment("S", "A", amount, at(0), is_laundering=int(amount == 1)) for amount in (1, 2, 3)]
     payments += [payment(a, b, 1, at(0)) for a, b in ("SB", "SS", "AC", "XS")]
     # After one step S holds 0.15, A 0.6375 and B 0.2125.
-    expected = [("S", True, 0.15 * 0.7875 + 0.2125), ("A", False, 0.095625), ("B", False, 0.031875), ("C", False, 0.541875)]
+    expected = [
+        ("S", True, 0.15 * 0.7875 + 0.2125),
+        ("A", False, 0.095625),
+        ("B", False, 0.031875),
+        ("C", False, 0.541875),
+    ]
     assert_same_rows(propagate_risk(facts_of(spark, payments), steps=2), [*expected, ("X", False, 0.0)])
 
 
 def test_triangles_close_within_a_month_in_any_direction(spark):
-    payments = [payment(a, b, 1, at(30)) for a, b in ("AB", "BA", "BC", "AC", "DA", "AA")] + [payment("D", "B", 1, at(31))]
+    payments = [
+        payment(a, b, 1, at(30)) for a, b in ("AB", "BA", "BC", "AC", "DA", "AA")
+    ] + [payment("D", "B", 1, at(31))]
     expected = [("A", on(0), 2, 2, 3, 1, 1, 1 / 3), ("B", on(0), 2, 1, 2, 1, 1, 1.0), ("C", on(0), 0, 2, 2, 0, 1, 1.0)]
-    expected += [("D", on(0), 1, 0, 1, 0, 0, None), ("D", on(31), 1, 0, 1, 0, 0, None), ("B", on(31), 0, 1, 1, 0, 0, None)]
+    expected += [
+        ("D", on(0), 1, 0, 1, 0, 0, None),
+        ("D", on(31), 1, 0, 1, 0, 0, None),
+        ("B", on(31), 0, 1, 1, 0, 0, None),
+    ]
     assert_same_rows(describe_neighbourhoods(facts_of(spark, payments)), expected)
 
 
@@ -186,8 +264,17 @@ def test_a_case_file_covers_the_ninety_days_that_end_with_its_episode(spark):
     days = [("A", 100, 80.0), ("B", 11, 70.0), ("C", 10, 99.0), ("C", 101, 99.0), ("D", 50, 69.9)]
     scores = literal_table(spark, [(who, on(day), score, "") for who, day, score in days], SCORES)
     episodes = risk.find_episodes(scores).where("customer_id = 'A'")
-    paid = [("A", "C", 1, 11), ("A", "B", 2, 100), ("A", "A", 4, 50), ("D", "A", 8, 50), ("A", "C", 16, 10), ("C", "A", 32, 101)]
-    evidence = case_files.gather_evidence(episodes, facts_of(spark, [payment(a, b, amount, at(day)) for a, b, amount, day in paid]))
+    paid = [
+        ("A", "C", 1, 11),
+        ("A", "B", 2, 100),
+        ("A", "A", 4, 50),
+        ("D", "A", 8, 50),
+        ("A", "C", 16, 10),
+        ("C", "A", 32, 101),
+    ]
+    evidence = case_files.gather_evidence(
+        episodes, facts_of(spark, [payment(a, b, amount, at(day)) for a, b, amount, day in paid])
+    )
     assert_same_rows(evidence.select("amount"), [(1.0,), (2.0,), (4.0,), (8.0,)])
     expected = [("A", on(100), on(100), 80.0, 3, 7.0, 2, 12.0, "B", "D", 3, 1)]
     assert_same_rows(case_files.summarise_evidence(episodes, evidence, scores), expected)
@@ -198,24 +285,45 @@ def test_a_rate_is_the_median_of_undisputed_quotes_and_holds_until_the_next(spar
         return payment("A", "B", amount, at(day), receiving_currency="Mark", **changes)
 
     rows = [marks(1, 1, amount_paid=2.0), payment("A", "B", 8, at(1), payment_currency="Mark", amount_paid=2.0)]
-    rows += [marks(5, 1, amount_paid=500.0), marks(5, 1, amount_paid=None), marks(6, 0, amount_paid=0.0), marks(7, 300, payment_currency="Mark")]
+    rows += [
+        marks(5, 1, amount_paid=500.0),
+        marks(5, 1, amount_paid=None),
+        marks(6, 0, amount_paid=0.0),
+        marks(7, 300, payment_currency="Mark"),
+    ]
     rates = currencies.daily_rates(silver_of(spark, rows), "Crown")
     assert_same_rows(rates, [("Mark", on(1), 3.0)])
-    valued = currencies.in_base_currency(facts_of(spark, rows), rates, "Crown").select("amount", "rate_date", "base_amount")
-    assert_same_rows(valued, [(1.0, on(1), 3.0), (8.0, on(1), 8.0), (5.0, on(1), 15.0), (6.0, None, None), (7.0, on(1), 21.0)])
+    valued = currencies.in_base_currency(
+        facts_of(spark, rows), rates, "Crown"
+    ).select("amount", "rate_date", "base_amount")
+    assert_same_rows(
+        valued, [(1.0, on(1), 3.0), (8.0, on(1), 8.0), (5.0, on(1), 15.0), (6.0, None, None), (7.0, on(1), 21.0)]
+    )
 
 
 def test_medians_stay_exact_far_beyond_the_size_of_their_sketch(spark):
-    rows = spark.range(50_001).selectExpr("id % 4 AS kind", "double(pmod(xxhash64(id), IF(id % 4 = 3, 3, 1e9))) AS value")
+    rows = spark.range(50_001).selectExpr(
+        "id % 4 AS kind", "double(pmod(xxhash64(id), IF(id % 4 = 3, 3, 1e9))) AS value"
+    )
     with Scratch(spark, "medians") as scratch:
-        assert_same_rows(currencies.exact_medians(rows, ["kind"], scratch, accuracy=50), rows.groupBy("kind").agg(F.median("value")))
+        assert_same_rows(
+            currencies.exact_medians(rows, ["kind"], scratch, accuracy=50), rows.groupBy("kind").agg(F.median("value"))
+        )
 
 
 def test_a_lookup_is_replayed_with_the_versions_loaded_by_its_very_moment(spark):
     first = payment("A", "B", 5, at(0), ingested_at=at(1, hours=2))
-    rows = [first, first | {"payment_currency": "Mark", "ingested_at": at(3)}, payment("A", "B", 6, at(0), ingested_at=at(5), payment_currency="Mark")]
+    rows = [
+        first,
+        first | {"payment_currency": "Mark", "ingested_at": at(3)},
+        payment("A", "B", 6, at(0), ingested_at=at(5), payment_currency="Mark"),
+    ]
     times = [at(0, hours=23), at(1, hours=2, microseconds=-1), at(1, hours=2), at(3), at(400), None]
-    requests = literal_table(spark, [(n, "A", time) for n, time in enumerate(times)], "request_id long, customer_id string, requested_at timestamp")
+    requests = literal_table(
+        spark,
+        [(n, "A", time) for n, time in enumerate(times)],
+        "request_id long, customer_id string, requested_at timestamp",
+    )
     nothing, final = (None,) * 4, (on(0), 2, 11.0, 75.2)
     served = [nothing, nothing, (on(0), 1, 5.0, 42.5), (on(0), 1, 5.0, 67.5), final, nothing]
     rebuilt = [nothing, final, final, final, final, nothing]
