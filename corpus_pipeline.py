@@ -52,9 +52,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def encode_pieces(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Turn every row into ``doc_id``, ``lang``, ``source``, its SentencePiece ``token_ids`` and their number."""
-    encoded = pieces.encode(_documents(docs), tokenizer_file(PIECE_MODEL), ["doc_id", "lang", "source"])
-    return encoded.withColumn("n_tokens", F.size("token_ids").cast("long"))
+    """Turn every row's text into SentencePiece ``token_ids``, and say whether decoding them gives it back."""
+    return pieces.encode_checked(_documents(docs), tokenizer_file(PIECE_MODEL), ["doc_id", "lang", "source"])
 
 
 STAGES = [

@@ -6,7 +6,7 @@ Ragged data is held as one flat array and ``offsets``: item ``i`` is ``flat[offs
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
-from itertools import pairwise
+from itertools import pairwise, starmap
 
 import numpy as np
 import pyarrow as pa
@@ -105,18 +105,20 @@ def eight_byte_loads(data: np.ndarray) -> np.ndarray:
     return np.ndarray(len(data), "<u8", padded, strides=(1,))
 
 
-def slices(rows: pa.RecordBatch | pa.Table, column: str, size: int) -> Iterator[pa.RecordBatch | pa.Table]:
-    """Cut between rows into pieces with about ``size`` bytes, or list elements, of ``column``."""
-    measure = pc.list_value_length if pa.types.is_nested(rows[column].type) else pc.binary_length
-    lengths = pc.fill_null(measure(rows[column]), 0).to_numpy()
-    for begin, end in pairwise(runs(offsets_of(lengths)[:-1] // size)):
-        yield rows.slice(begin, end - begin)
+def _spans(column: pa.Array, size: int) -> Iterator[slice]:
+    measure = pc.list_value_length if pa.types.is_nested(column.type) else pc.binary_length
+    starts = offsets_of(pc.fill_null(measure(column), 0).to_numpy())[:-1]
+    return starmap(slice, pairwise(runs(starts // size).tolist()))
+
+
+def portions(column: pa.Array, size: int = MEGABYTE) -> Iterator[pa.Array]:
+    """A column in pieces of about ``size`` bytes or list elements; no value is cut."""
+    return (column[span] for span in _spans(column, size))
 
 
 def sliced(batches: Iterable[pa.RecordBatch], column: str, size: int = MEGABYTE) -> Iterator[pa.RecordBatch]:
-    """A task's batches in pieces small enough to bound the memory of the arrays made from them."""
-    for batch in batches:
-        yield from slices(batch, column, size)
+    """A task's batches, cut like the ``portions`` of one column to bound the memory of the arrays made from them."""
+    return (batch[span] for batch in batches for span in _spans(batch[column], size))
 
 
 def whole_groups(batches: Iterable[pa.RecordBatch], key: str, size: int = MEGABYTE) -> Iterator[pa.Table]:

@@ -20,17 +20,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, IntegerType, StringType, StructType
 from sentencepiece import SentencePieceProcessor
 
-from tallyward.llm.arrays import MEGABYTE, flat_bytes, offsets_of, pack, ranges, sliced, slices
+from tallyward.llm.arrays import MEGABYTE, flat_bytes, offsets_of, pack, portions, ranges, sliced
 from tallyward.llm.corpus import text_or_empty
 from tallyward.llm.piece_model import BYTE, CONTROL, NORMAL, UNKNOWN, WORD_MARK, PieceModel, Segmenter
 from tallyward.llm.words import distinct_fragments
 
 _TEXT_AT_ONCE = 8 * MEGABYTE
-_IDS_AT_ONCE = 1_000_000
+_IDS_AT_ONCE = 250_000
 # So few words are compared faster one by one than all together, byte by byte.
 _FEW_WORDS = 16
-# A new segmenter after this many portions bounds the memory of its tables.
-_PORTIONS_PER_SEGMENTER = 32
+# A new segmenter after this many words bounds the memory of its tables.
+_WORDS_PER_SEGMENTER = 3_000_000
 
 
 def encode(documents: DataFrame, model_path: str, keep: Iterable[str] = ("doc_id",)) -> DataFrame:
@@ -40,7 +40,7 @@ def encode(documents: DataFrame, model_path: str, keep: Iterable[str] = ("doc_id
     Every row is encoded alone, so repeated rows and null ids pass through. A null or empty text has no ids, and
     texts and words may be of any length. Other columns are ignored, and no rows give no rows.
     """
-    rows = documents.select(*(name for name in keep if name != "token_ids"), text_or_empty().alias("token_ids"))
+    rows = _texts(documents, keep)
     return rows.mapInArrow(partial(_encode, PieceModel.load(model_path)), _retyped(rows, ArrayType(IntegerType())))
 
 
@@ -55,22 +55,68 @@ def decode(encoded: DataFrame, model_path: str, keep: Iterable[str] = ("doc_id",
     return rows.mapInArrow(partial(_decode, PieceModel.load(model_path)), _retyped(rows, StringType()))
 
 
+def encode_checked(documents: DataFrame, model_path: str, keep: Iterable[str] = ("doc_id",)) -> DataFrame:
+    """``encode``, with ``n_tokens`` and ``round_trip``: whether decoding, in the same task, gives the text back."""
+    rows = _texts(documents, [name for name in keep if name not in ("round_trip", "n_tokens")])
+    schema = _retyped(rows, ArrayType(IntegerType())).add("round_trip", "boolean")
+    checked = rows.mapInArrow(partial(_encode_checked, PieceModel.load(model_path)), schema)
+    return checked.withColumn("n_tokens", F.size("token_ids").cast("long"))
+
+
+def _texts(documents: DataFrame, keep: Iterable[str]) -> DataFrame:
+    """The text comes last, under the name of the column that takes its place."""
+    return documents.select(*(name for name in keep if name != "token_ids"), text_or_empty().alias("token_ids"))
+
+
 def _retyped(rows: DataFrame, last_type: DataType) -> StructType:
     return StructType(rows.schema.fields[:-1]).add(rows.columns[-1], last_type)
 
 
 def _encode(model: PieceModel, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    normalizer, uncrossable = SentencePieceProcessor(model_proto=model.serialized), _uncrossable(model)
-    for portion, batch in enumerate(sliced(batches, "token_ids", _TEXT_AT_ONCE)):
-        if portion % _PORTIONS_PER_SEGMENTER == 0:
-            segmenter = Segmenter(model)
-        marked = pa.array((normalizer.normalize(text.as_py()) for text in batch["token_ids"]), pa.large_string())
-        words, sequence, word_offsets = _marked_words(*flat_bytes(marked), uncrossable)
-        by_word = _segment_distinct(segmenter, words).take(sequence)
+    encoder = _Encoder(model)
+    for batch in sliced(batches, "token_ids", _TEXT_AT_ONCE):
+        yield _with_last(batch, encoder(batch["token_ids"]))
+
+
+def _decode(model: PieceModel, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    decoder = _Decoder(model)
+    for batch in sliced(batches, "text", _IDS_AT_ONCE):
+        yield _with_last(batch, decoder(batch["text"]))
+
+
+def _encode_checked(model: PieceModel, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    encoder, decoder = _Encoder(model), _Decoder(model)
+    for batch in sliced(batches, "token_ids", _TEXT_AT_ONCE):
+        ids = encoder(texts := batch["token_ids"])
+        decoded = pa.concat_arrays([decoder(part) for part in portions(ids, _IDS_AT_ONCE)])
+        yield _with_last(batch, ids).append_column("round_trip", pc.equal(decoded, texts))
+
+
+def _with_last(batch: pa.RecordBatch, column: pa.Array) -> pa.RecordBatch:
+    return pa.record_batch([*batch.columns[:-1], column], names=batch.schema.names)
+
+
+class _Encoder:
+    """Turns a column of texts into a column of id lists."""
+
+    def __init__(self, model: PieceModel):
+        self._model, self._uncrossable = model, _uncrossable(model)
+        self._normalize = SentencePieceProcessor(model_proto=model.serialized).normalize
+        self._segmenter, self._words_seen = Segmenter(model), 0
+
+    def __call__(self, texts: pa.Array) -> pa.ListArray:
+        marked = (pa.array(map(self._normalize, part.to_pylist())) for part in portions(texts))
+        words, sequence, word_offsets = distinct_fragments(
+            marked, lambda data, _: _word_starts(data, self._uncrossable)
+        )
+        if self._words_seen > _WORDS_PER_SEGMENTER:
+            self._segmenter, self._words_seen = Segmenter(self._model), 0
+        self._words_seen += len(words)
+        by_word = _segment_distinct(self._segmenter, words).take(sequence)
         ids, offsets = by_word.values.to_numpy(), by_word.offsets.to_numpy()[word_offsets]
-        if BYTE not in model.kinds:
-            ids, offsets = _fuse_unknown(ids, offsets, model.kinds.index(UNKNOWN))
-        yield batch.set_column(batch.num_columns - 1, "token_ids", pa.ListArray.from_arrays(offsets, ids))
+        if BYTE not in self._model.kinds:
+            ids, offsets = _fuse_unknown(ids, offsets, self._model.kinds.index(UNKNOWN))
+        return pa.ListArray.from_arrays(offsets, ids)
 
 
 def _uncrossable(model: PieceModel) -> np.ndarray:
@@ -82,9 +128,7 @@ def _uncrossable(model: PieceModel) -> np.ndarray:
     return table.ravel()
 
 
-def _marked_words(
-    data: np.ndarray, offsets: np.ndarray, uncrossable: np.ndarray
-) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+def _word_starts(data: np.ndarray, uncrossable: np.ndarray) -> np.ndarray:
     """Cut before every run of word marks. Punctuation that no piece joins to its word is cut off as well."""
     mark = WORD_MARK.encode()
     marks = np.flatnonzero(data[: 1 - len(mark)] == mark[0])
@@ -92,7 +136,7 @@ def _marked_words(
     cuts = np.zeros(len(data), bool)
     cuts[1:] = uncrossable[data[:-1].astype(np.uint16) << 8 | data[1:]]
     cuts[marks[np.diff(marks, prepend=-len(mark) - 1) > len(mark)]] = True
-    return distinct_fragments(data, offsets, cuts)
+    return cuts
 
 
 def _segment_distinct(segmenter: Segmenter, words: pa.Array) -> pa.ListArray:
@@ -131,19 +175,22 @@ def _fuse_unknown(ids: np.ndarray, offsets: np.ndarray, unknown: int) -> tuple[n
     return ids[~continues[:-1]], offsets_of(~continues[:-1])[offsets]
 
 
-def _decode(model: PieceModel, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    size, unknown = len(model.pieces), model.kinds.index(UNKNOWN)
-    spellings, is_spoken = _spellings(model), np.array(model.kinds) != CONTROL
-    for whole in batches:
-        for batch in slices(whole, "text", _IDS_AT_ONCE):
-            ids = batch["text"].flatten().fill_null(unknown).to_numpy()
-            ids = np.where((ids >= 0) & (ids < size), ids, unknown)
-            offsets = offsets_of(batch["text"].value_lengths().fill_null(0).to_numpy())
-            if not (spoken := is_spoken[ids]).all():
-                ids, offsets = ids[spoken], offsets_of(spoken)[offsets]
-            ids[offsets[:-1][np.diff(offsets) > 0]] += size
-            data, piece_offsets = flat_bytes(spellings.take(ids))
-            yield batch.set_column(batch.num_columns - 1, "text", _as_text(pack(data, piece_offsets[offsets])))
+class _Decoder:
+    """Turns a column of id lists into a column of texts."""
+
+    def __init__(self, model: PieceModel):
+        self._size, self._unknown = len(model.pieces), model.kinds.index(UNKNOWN)
+        self._spellings, self._is_spoken = _spellings(model), np.array(model.kinds) != CONTROL
+
+    def __call__(self, lists: pa.ListArray) -> pa.Array:
+        ids = lists.flatten().fill_null(self._unknown).to_numpy()
+        ids = np.where((ids >= 0) & (ids < self._size), ids, self._unknown)
+        offsets = offsets_of(lists.value_lengths().fill_null(0).to_numpy())
+        if not (spoken := self._is_spoken[ids]).all():
+            ids, offsets = ids[spoken], offsets_of(spoken)[offsets]
+        ids[offsets[:-1][np.diff(offsets) > 0]] += self._size
+        data, piece_offsets = flat_bytes(self._spellings.take(ids))
+        return _as_text(pack(data, piece_offsets[offsets]))
 
 
 def _spellings(model: PieceModel) -> pa.Array:

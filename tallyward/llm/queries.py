@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyward.llm import pieces, toxicity, web_archives
-from tallyward.llm.corpus import text_or_empty, tokenizer_file, usable_labels
+from tallyward.llm.corpus import tokenizer_file, usable_labels
 from tallyward.llm.exact_dedup import deduplicate
 from tallyward.llm.jaccard_join import similar_groups
 from tallyward.llm.mixing import plan_mix
@@ -30,15 +30,7 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def piece_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode every document into SentencePiece ids, and check that decoding gives its text back."""
-    model = tokenizer_file(PIECE_MODEL)
-    texts = read_extract(spark, data_dir, "documents").select("doc_id", text_or_empty())
-    encoded = pieces.encode(texts.withColumn("checksum", F.xxhash64("text")), model, ["doc_id", "checksum"])
-    return pieces.decode(encoded, model, encoded.columns).select(
-        "doc_id",
-        "token_ids",
-        F.size("token_ids").cast("long").alias("n_tokens"),
-        (F.xxhash64("text") == F.col("checksum")).alias("round_trip"),
-    )
+    return pieces.encode_checked(read_extract(spark, data_dir, "documents"), tokenizer_file(PIECE_MODEL))
 
 
 def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:

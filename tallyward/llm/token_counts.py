@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
-from tallyward.llm.arrays import MEGABYTE, flat_bytes, offsets_of, sliced, slices
+from tallyward.llm.arrays import MEGABYTE, offsets_of, portions, sliced
 from tallyward.llm.corpus import id_and_text, workspace
 from tallyward.llm.words import distinct_fragments
 from tallyward.sources.datasets import literal_table
@@ -117,13 +117,12 @@ def _json_counter(vocabulary: bytes) -> Callable[[pa.Array], np.ndarray]:
 
     def count_whole(texts: pa.Array) -> np.ndarray:
         counts = []
-        for part in slices(pa.record_batch({"text": texts}), "text", MEGABYTE // 16):
-            counts += map(len, tokenizer.encode_batch_fast(part["text"].to_pylist(), add_special_tokens=False))
+        for part in portions(texts, MEGABYTE // 16):
+            counts += map(len, tokenizer.encode_batch_fast(part.to_pylist(), add_special_tokens=False))
         return np.array(counts, np.int64)
 
     def count_by_word(texts: pa.Array) -> np.ndarray:
-        data, offsets = flat_bytes(texts)
-        words, sequence, word_offsets = distinct_fragments(data, offsets, _word_boundaries(data, offsets, opens_word))
+        words, sequence, word_offsets = distinct_fragments(portions(texts), partial(_word_boundaries, opens_word))
         return np.diff(offsets_of(count_whole(words)[sequence])[word_offsets])
 
     return count_by_word if _splits_before_words(tokenizer) else count_whole
@@ -140,7 +139,7 @@ def _splits_before_words(tokenizer: Tokenizer) -> bool:
     )
 
 
-def _word_boundaries(data: np.ndarray, offsets: np.ndarray, opens_word: np.ndarray) -> np.ndarray:
+def _word_boundaries(opens_word: np.ndarray, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     """Places where the byte-level pattern splits whatever else stands around them.
 
     These are the start of a space or newline before a word, the end of such a newline, and the place between

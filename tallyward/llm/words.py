@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterable
 from functools import cached_property
 
 import numpy as np
@@ -67,14 +68,18 @@ class Words:
 
 
 def distinct_fragments(
-    data: np.ndarray, offsets: np.ndarray, cuts: np.ndarray
+    portions: Iterable[pa.Array], find_cuts: Callable[[np.ndarray, np.ndarray], np.ndarray]
 ) -> tuple[pa.Array, np.ndarray, np.ndarray]:
-    """Cut UTF-8 texts before every byte at which ``cuts`` is true.
+    """Cut texts, a portion at a time, before every byte at which ``find_cuts(data, offsets)`` is true.
 
-    Returns the distinct fragments, the texts as one sequence of fragment numbers, and its offsets per text.
+    Returns the distinct fragments, all texts as one sequence of fragment numbers, and its offsets per text.
     """
-    cuts = np.append(cuts, True)
-    cuts[offsets] = True
-    bounds = np.flatnonzero(cuts)
-    encoded = pack(data, bounds).dictionary_encode()
-    return encoded.dictionary.cast(pa.string()), encoded.indices.to_numpy(), np.searchsorted(bounds, offsets)
+    fragments, counts = [], []
+    for data, offsets in map(flat_bytes, portions):
+        cuts = np.append(find_cuts(data, offsets), True)
+        cuts[offsets] = True
+        bounds = np.flatnonzero(cuts)
+        fragments.append(pack(data, bounds))
+        counts.append(np.diff(np.searchsorted(bounds, offsets)))
+    encoded = pa.concat_arrays(fragments).dictionary_encode()
+    return encoded.dictionary.cast(pa.string()), encoded.indices.to_numpy(), offsets_of(np.concatenate(counts))
