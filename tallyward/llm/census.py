@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from tallyward.llm.arrays import changes, owners, pack, runs, sort_with_order, unpack
 
-_KEYS_PER_BLOCK = 600_000
+_KEYS_PER_BLOCK, _BYTES_PER_BLOCK = 600_000, 3_500_000
 _BLOCKS_PER_BUCKET = 2
 _PARCEL = "bucket long, block long, keys binary, holders binary, tags binary"
 
@@ -51,9 +51,10 @@ class Shared:
         return self._holders[found], self._tags[found]
 
 
-def block_count(spark: SparkSession, expected_keys: float) -> int:
-    """Enough blocks to bound the fingerprints of each, and to keep all cores busy."""
-    return max(math.ceil(expected_keys / _KEYS_PER_BLOCK), 4 * spark.sparkContext.defaultParallelism)
+def block_count(spark: SparkSession, size: int, keys_per_byte: float) -> int:
+    """Enough blocks for ``size`` bytes to bound the bytes and the fingerprints of each, and to keep all cores busy."""
+    block_bytes = min(_BYTES_PER_BLOCK, _KEYS_PER_BLOCK / keys_per_byte)
+    return max(math.ceil(size / block_bytes), 4 * spark.sparkContext.defaultParallelism)
 
 
 def in_blocks(rows: DataFrame, blocks: int) -> DataFrame:

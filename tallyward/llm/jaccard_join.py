@@ -34,7 +34,7 @@ from tallyward.sources.scratch import Scratch, materialize
 # Partitions per allowed difference. More of them cost more signatures and are misled less by boilerplate.
 _COARSE, _FINE = 0.6, 1.5
 # Rough numbers of fingerprints, from which the number of blocks follows.
-_COARSE_KEYS_PER_BYTE, _FINE_KEYS_PER_SHINGLE = 0.17, 3
+_KEYS_PER_TEXT_BYTE, _KEYS_PER_SET_BYTE = 0.17, 0.375
 # A chunk holds about this many sets at most, however small they are.
 _SETS_PER_CHUNK = 400
 
@@ -99,7 +99,7 @@ class _Join:
         spark, signer = documents.sparkSession, _Signer(self.threshold, shingle_words)
         texts = id_and_text(documents).where("doc_id IS NOT NULL")
 
-        blocks = block_count(spark, _COARSE_KEYS_PER_BYTE * (texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0))
+        blocks = block_count(spark, texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0, _KEYS_PER_TEXT_BYTE)
         screened = with_census(texts, blocks, signer.coarse_fingerprints, signer.screen, _SCREENED)
         self._screened = scratch.save(screened.withColumn("digest", F.unhex(F.sha2("shingles", 256))))
         suspects = self._screened.where("digest IS NOT NULL")
@@ -109,7 +109,7 @@ class _Join:
 
         chosen = suspects.join(distinct.select(F.col("set_id").alias("doc_id")), "doc_id", "left_semi")
         chosen = chosen.select("doc_id", "shingles")
-        blocks = block_count(spark, _FINE_KEYS_PER_SHINGLE * (shingles or 0))
+        blocks = block_count(spark, 8 * (shingles or 0), _KEYS_PER_SET_BYTE)
         placed = with_census(chosen, blocks, signer.fine_fingerprints, signer.place, _PLACED)
         load = F.greatest(F.octet_length("shingles") / 8 / chunk_shingles, F.lit(1 / _SETS_PER_CHUNK))
         self.sets = scratch.save(placed.withColumn("load", F.least(load, F.lit(0.5))))

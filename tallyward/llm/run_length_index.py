@@ -70,10 +70,12 @@ class RunLengthIndex:
         position = self._terminators[row]
         neighbour = self._terminators.take([row - 1, row + 1], mode="wrap").astype(np.int32)
         match = np.zeros_like(neighbour)
+        # The walks visit every row, so a table for their duration is cheaper than a search per step.
+        run_of_row = np.repeat(np.arange(self.run_count, dtype=np.int32), np.diff(self._run_rows))
         for walking in len(row) - np.cumsum(np.bincount(self._lengths))[:-1]:
             row, position = row[:walking], position[:walking] - 1
             neighbour, match = neighbour[:, :walking] - 1, match[:, :walking] + 1
-            run = np.searchsorted(self._run_rows, row, "right") - 1
+            run = run_of_row[row]
             for side, at_end in enumerate((row == self._run_rows[run], row + 1 == self._run_rows[run + 1])):
                 restarted = np.flatnonzero(at_end)
                 neighbour[side][restarted] = self._samples[side][run[restarted]]

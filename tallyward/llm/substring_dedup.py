@@ -56,15 +56,16 @@ def remove_repeats(documents: DataFrame, min_bytes: int = 50, holders_per_shard:
     size = F.sum(F.octet_length("text"))
     router = _Router(min_bytes, holders_per_shard, 0)
     pending, pending_bytes = texts.withColumn("start", F.lit(0).cast("long")), texts.agg(size).first()[0] or 0
-    blocks = block_count(spark, pending_bytes * router.anchors_per_byte)
+    blocks = block_count(spark, pending_bytes, router.anchors_per_byte)
 
     with workspace(spark, "repeats") as scratch:
         found = []
         while pending_bytes or not found:
-            round_blocks = block_count(spark, pending_bytes * router.anchors_per_byte)
+            round_blocks = block_count(spark, pending_bytes, router.anchors_per_byte)
             routed = with_census(pending, round_blocks, router.fingerprint, router.route, _ROUTED)
             shards = routed.repartition("shard").sortWithinPartitions("shard")
-            matched, pending_bytes = scratch.save_measured(shards.mapInArrow(partial(_match, min_bytes), _MATCHED), size)
+            matched = shards.mapInArrow(partial(_match, min_bytes), _MATCHED)
+            matched, pending_bytes = scratch.save_measured(matched, size)
             found.append(matched.where("text IS NULL").drop("text"))
             pending = matched.where("text IS NOT NULL").drop("end")
             router = _Router(min_bytes, holders_per_shard, len(found))
@@ -184,9 +185,11 @@ def _match(window: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Record
 
 def _repeated_windows(passages: pa.Array, ids: np.ndarray, window: int) -> np.ndarray:
     """For every window of every passage, whether a passage with a smaller id holds it too."""
-    ages = np.unique(ids, return_inverse=True)[1]
-    # A document that says the same thing over and over is indexed once for each of its distinct passages.
-    variants = ages * len(ids) + passages.dictionary_encode().indices.to_numpy()
+    ages, spelling = np.unique(ids, return_inverse=True)[1], passages.dictionary_encode().indices.to_numpy()
+    oldest = np.full(len(ids), len(ids))
+    np.minimum.at(oldest, spelling, ages)
+    # Of identical passages, those of the oldest document fare alike, and so do all others; one of each is indexed.
+    variants = 2 * spelling + (ages > oldest[spelling])
     _, distinct, variant = np.unique(variants, return_index=True, return_inverse=True)
     data, offsets = flat_bytes(passages.take(distinct))
     matched = RunLengthIndex(data, offsets).matching_statistics(ages[distinct].astype(np.int32), window) > 0
