@@ -24,7 +24,7 @@ HOT_ROWS = 12_000
 SETTINGS = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
     "spark.sql.shuffle.partitions": "16",
-    "spark.sql.files.minPartitionNum": "16",
+    "spark.sql.files.maxPartitionBytes": "1m",
     "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "0",
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "8k",
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "24k",
