@@ -2,17 +2,21 @@
 
 A corpus has hundreds of fingerprints per document and nearly all are unique, so a Spark row for each would
 cost many times the corpus. Here documents are dealt into blocks of bounded size. Each block sends its distinct
-fingerprints, packed into one row per hash bucket, and each bucket answers only for those that are shared.
-However common a fingerprint is, its bucket hears of it once per block.
+fingerprints, packed into one parcel per hash bucket, and each bucket answers only for those that are shared.
+However common a fingerprint is, its bucket hears of it once per sender.
+
+With thousands of buckets, parcels would hold only a few fingerprints each. They then travel by way of relays,
+each of which adds up what many blocks send to a range of buckets, and passes the answers back.
 
 Fingerprints are compared by the bits that choose their bucket and 32 more. Two different ones may thus pass as
-one, about once in a thousand, but equal ones are never missed: the census screens, and callers verify.
+one, less than once in a thousand, but equal ones are never missed: the census screens, and callers verify.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Callable
+from dataclasses import dataclass
 from typing import NamedTuple
 
 import numpy as np
@@ -21,11 +25,13 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyward.llm.arrays import changes, owners, pack, runs, sort_with_order, unpack
+from tallyward.llm.arrays import changes, pack, runs, sort_with_order, unpack
 
 _KEYS_PER_BLOCK, _BYTES_PER_BLOCK = 600_000, 3_500_000
 _BLOCKS_PER_BUCKET = 2
-_PARCEL = "bucket long, block long, keys binary, holders binary, tags binary"
+# No block or relay sends to more than two to this power of places.
+_BITS_PER_HOP = 12
+_PARCEL = "bucket long, sender long, keys binary, holders binary, tags binary"
 
 
 class Fingerprints(NamedTuple):
@@ -36,18 +42,36 @@ class Fingerprints(NamedTuple):
     tags: np.ndarray
 
 
+class _Tally(NamedTuple):
+    """Shortened fingerprints, each with a number of documents and their smallest tag."""
+
+    keys: np.ndarray
+    holders: np.ndarray
+    tags: np.ndarray
+
+    def pick(self, chosen: np.ndarray) -> _Tally:
+        return _Tally(*(column[chosen] for column in self))
+
+    def merge_adjacent(self) -> _Tally:
+        firsts = runs(self.keys)[:-1]
+        holders = np.minimum(np.add.reduceat(self.holders, firsts, dtype=np.int64), np.iinfo(np.uint32).max)
+        return _Tally(self.keys[firsts], holders.astype(np.uint32), np.minimum.reduceat(self.tags, firsts))
+
+    def added_up(self) -> _Tally:
+        return self.pick(sort_with_order(self.keys - self.keys.min())[1]).merge_adjacent()
+
+
 class Shared:
     """What a block learns about those of its fingerprints that several documents hold."""
 
-    def __init__(self, answers: pa.Table, bucket_bits: int):
-        keys, holders, tags, lengths = _open(answers)
-        self._keys = pa.array(np.repeat(answers["bucket"].to_numpy().astype(np.uint64), lengths) << 32 | keys)
+    def __init__(self, tally: _Tally, unused_bits: int = 0):
+        keys, holders, tags = tally.pick(tally.holders > 1)
+        self._keys, self._unused_bits = pa.array(keys), unused_bits
         self._holders, self._tags = np.append(holders, np.uint32(1)), np.append(tags, np.uint32(0))
-        self._shift = 32 - bucket_bits
 
     def look_up(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """For each fingerprint, how many documents hold it and, if more than one does, its smallest tag."""
-        found = pc.index_in(pa.array(keys >> self._shift), self._keys).fill_null(-1).to_numpy()
+        found = pc.index_in(pa.array(keys >> self._unused_bits), self._keys).fill_null(-1).to_numpy()
         return self._holders[found], self._tags[found]
 
 
@@ -77,49 +101,73 @@ def with_census(
 ) -> DataFrame:
     """Count the ``fingerprint`` values of all blocks, then let ``conclude`` go over each block with the counts."""
     bucket_bits = (math.ceil(blocks / _BLOCKS_PER_BUCKET) - 1).bit_length()
+    hop, unused_bits = _Hop(bucket_bits).following(), 32 - bucket_bits
+
+    def send(block: pa.Table) -> pa.Table:
+        found = fingerprint(block)
+        keys, order = sort_with_order(found.keys >> unused_bits)
+        tally = _Tally(keys, changes(keys, found.documents[order]), found.tags[order])
+        return hop.send(block["block"][0], tally.merge_adjacent())
+
     by_block = in_blocks(rows, blocks).groupBy("block")
-    sent = by_block.applyInArrow(lambda block: _send(block["block"][0], fingerprint(block), bucket_bits), _PARCEL)
-    answered = sent.groupBy("bucket").applyInArrow(lambda parcels: _answer(parcels), _PARCEL)
-    return by_block.cogroup(answered.groupBy("block")).applyInArrow(
-        lambda block, answers: conclude(block, Shared(answers, bucket_bits)), schema
+    answered = _answered(by_block.applyInArrow(send, _PARCEL), hop)
+    return by_block.cogroup(answered.groupBy("sender")).applyInArrow(
+        lambda block, answers: conclude(block, Shared(hop.open(answers), unused_bits)), schema
     )
 
 
-def _send(block: pa.Scalar, found: Fingerprints, bucket_bits: int) -> pa.Table:
-    """One parcel per bucket, with the block's distinct keys, their numbers of documents and their smallest tags."""
-    keys, order = sort_with_order(found.keys >> (32 - bucket_bits))
-    firsts = runs(keys)[:-1]
-    holders = np.add.reduceat(changes(keys, found.documents[order]), firsts, dtype=np.uint32)
-    keys, tags = keys[firsts], np.minimum.reduceat(found.tags[order], firsts)
-    offsets = runs(keys >> 32)
-    buckets = (keys[offsets[:-1]] >> 32).view(np.int64)
-    return _parcels(buckets, pa.repeat(block, len(buckets)), offsets, keys, holders, tags)
-
-
-def _answer(parcels: pa.Table) -> pa.Table:
-    """One parcel back per block, with the totals over all blocks for those of its keys that are shared."""
-    keys, holders, tags, lengths = _open(parcels)
-    sorted_keys, order = sort_with_order(keys)
-    opens = changes(sorted_keys)
-    in_one_block = opens & np.roll(opens, -1)
-    order = order[~in_one_block | (holders[order] > 1)]
-    groups = runs(keys[order])
-    totals = np.minimum(np.add.reduceat(holders[order], groups[:-1], dtype=np.int64), np.iinfo(np.uint32).max)
-    smallest = np.minimum.reduceat(tags[order], groups[:-1])
-    shared, back = sort_with_order(order)
-    shared, group = shared.view(np.int64), owners(np.diff(groups))[back]
-    blocks = np.repeat(parcels["block"].to_numpy(), lengths)[shared]
-    offsets = runs(blocks)
-    buckets = pa.repeat(parcels["bucket"][0], len(offsets) - 1)
-    return _parcels(buckets, blocks[offsets[:-1]], offsets, keys[shared], totals[group], smallest[group])
-
-
-def _parcels(buckets, blocks, offsets: np.ndarray, *contents: np.ndarray) -> pa.Table:
-    packed = [pack(values.astype(np.uint32), offsets) for values in contents]
-    return pa.table([buckets, blocks, *packed], names=["bucket", "block", "keys", "holders", "tags"])
-
-
-def _open(parcels: pa.Table) -> tuple[np.ndarray, ...]:
-    keys, offsets = unpack(parcels["keys"], np.uint32)
-    holders, tags = (unpack(parcels[name], np.uint32)[0] for name in ("holders", "tags"))
-    return keys, holders, tags, np.diff(offsets)
+def _answered(parcels: DataFrame, hop: _Hop) -> DataFrame:
+    """For every parcel one back to its sender, with the corpus-wide totals of its shared keys."""
+    if not hop.bits_to_go:
+        return parcels.groupBy("bucket").applyInArrow(
+            lambda asked: hop.reply(asked, hop.open(asked).added_up()), _PARCEL
+        )
+    onward, relays_per_range = hop.following(), F.lit(1 << hop.bits_to_go)
+    relay = F.col("bucket") * relays_per_range + F.pmod(F.xxhash64("sender"), relays_per_range)
+    relays = parcels.withColumn("relay", relay).groupBy("relay")
+    passed_on = relays.applyInArrow(lambda asked: onward.send(asked["relay"][0], hop.open(asked).added_up()), _PARCEL)
+    return relays.cogroup(_answered(passed_on, onward).groupBy("sender")).applyInArrow(
+        lambda asked, answers: hop.reply(asked, onward.open(answers)), _PARCEL
+    )
+
+
+@dataclass(frozen=True)
+class _Hop:
+    """A leg of the journey, after which ``bits_to_go`` bits of the bucket are open. The last packs 32 bits per key."""
+
+    bits_to_go: int
+
+    def following(self) -> _Hop:
+        return _Hop(max(self.bits_to_go - _BITS_PER_HOP, 0))
+
+    def send(self, sender: pa.Scalar, tally: _Tally) -> pa.Table:
+        """The parcels for a sorted tally."""
+        return self._parcels(tally, np.broadcast_to(sender.as_py(), len(tally.keys)))
+
+    def reply(self, asked: pa.Table, totals: _Tally) -> pa.Table:
+        """The parcels that tell each sender the totals of its shared keys."""
+        keys = self.open(asked).keys
+        answer = _Tally(keys, *Shared(totals).look_up(keys))
+        shared = answer.holders > 1
+        return self._parcels(answer.pick(shared), self._per_key(asked, "sender")[shared])
+
+    def open(self, parcels: pa.Table) -> _Tally:
+        """The contents of all parcels, one after the other."""
+        keys = self._per_key(parcels, "bucket").view(np.uint64) << (32 + self.bits_to_go)
+        keys |= unpack(parcels["keys"], self._key_type)[0]
+        return _Tally(keys, *(unpack(parcels[name], np.uint32)[0] for name in ("holders", "tags")))
+
+    @property
+    def _key_type(self) -> type:
+        return np.uint64 if self.bits_to_go else np.uint32
+
+    def _parcels(self, tally: _Tally, senders: np.ndarray) -> pa.Table:
+        buckets = (tally.keys >> (32 + self.bits_to_go)).view(np.int64)
+        offsets = runs(buckets, senders)
+        contents = (pack(column, offsets) for column in (tally.keys.astype(self._key_type), tally.holders, tally.tags))
+        columns = [buckets[offsets[:-1]], senders[offsets[:-1]], *contents]
+        return pa.table(columns, names=["bucket", "sender", *_Tally._fields])
+
+    @staticmethod
+    def _per_key(parcels: pa.Table, column: str) -> np.ndarray:
+        return np.repeat(parcels[column].to_numpy(), pc.binary_length(parcels["tags"]).to_numpy() // 4)

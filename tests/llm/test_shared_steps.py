@@ -7,11 +7,14 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from tallyward import llm
-from tallyward.llm.arrays import sort_with_order, whole_groups
+from tallyward.llm import census
+from tallyward.llm.arrays import mix, sort_with_order, whole_groups
 from tallyward.llm.corpus import bounded_sample
 from tallyward.llm.words import Words
 from tests.compare import assert_same_rows
@@ -45,6 +48,25 @@ def test_words_get_equal_hashes_exactly_if_they_are_equal_but_for_ascii_case(tex
     assert len(set(zip(expected, found.hashes))) == len(set(expected)) == len(set(found.hashes))
 
 
+@pytest.mark.parametrize("bits_per_hop", [12, 2])
+def test_the_census_counts_holders_directly_and_through_two_layers_of_relays(spark, monkeypatch, bits_per_hop):
+    def fingerprint(block: pa.Table) -> census.Fingerprints:
+        block = block.sort_by("doc_id")
+        ids = block["doc_id"].to_numpy()
+        return census.Fingerprints(mix(block["key"].to_numpy()), ids, ids.astype(np.uint32))
+
+    def conclude(block: pa.Table, shared: census.Shared) -> pa.Table:
+        holders, tags = shared.look_up(mix(block["key"].to_numpy()))
+        return pa.table({"key": block["key"], "holders": holders.astype(int), "tag": tags.astype(int)})
+
+    monkeypatch.setattr(census, "_BITS_PER_HOP", bits_per_hop)
+    rows = spark.range(6000).selectExpr("id div 20 + 1 AS doc_id", "IF(id % 7 = 0, -1, xxhash64(id) % 3000) AS key")
+    holders = "count(DISTINCT doc_id)"
+    expected = rows.groupBy("key").agg(F.expr(holders), F.expr(f"IF({holders} > 1, min(doc_id), 0)"))
+    found = census.with_census(rows, 60, fingerprint, conclude, "key long, holders long, tag long")
+    assert_same_rows(found.distinct(), expected)
+
+
 def test_a_sample_has_the_size_of_its_bound_in_any_partitioning(spark):
     rows = spark.range(5000).toDF("doc_id")
     assert bounded_sample(rows, 5000, 100).count() == 100
