@@ -14,6 +14,7 @@ from tallyward.queries import features, patterns, quality, risk
 from tallyward.queries.common import load_store, served
 from tallyward.session import configure
 from tests.builders import RUN_TIME, at, facts_of, payment
+from tests.events import recorded_work
 
 
 @pytest.fixture
@@ -43,6 +44,14 @@ def test_date_and_customer_filters_reach_the_scan(spark, sample_data, plan_of):
     assert "EqualTo(account2,X)" in plan_of(risk.behaviour_evolution(spark, sample_data, "X"), "formatted")
 
 
+def test_a_preview_and_a_look_back_of_the_store_scan_only_days_in_reach_of_their_windows(spark, sample_data, tmp_path):
+    with recorded_work(spark, tmp_path / "log") as work:
+        quality.feature_store_preview(spark, sample_data).collect()
+        features.feature_store_lookback_merge(spark, sample_data)
+    windowed = [plan for plan in work.plans if "Window" in plan]
+    assert ["GreaterThanOrEqual(tx_time" in plan for plan in windowed] == [True, False, True]
+
+
 def test_the_latest_day_of_a_stored_table_is_a_partition_filter(spark, warehouse, plan_of):
     gold.refresh_features(facts_of(spark, [payment("A", "B", 1, at(day)) for day in (0, 1)]), warehouse, RUN_TIME)
     assert re.search(r"PartitionFilters: .*feature_date.* = Subquery", plan_of(latest_day(warehouse.features.read())))
