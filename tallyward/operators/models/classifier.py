@@ -8,10 +8,9 @@ from dataclasses import dataclass
 from datetime import date, timedelta
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.ml.feature import TargetEncoder, VectorAssembler
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.feature import SQLTransformer, TargetEncoder, VectorAssembler
+from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -83,27 +82,35 @@ def model_inputs(facts: DataFrame, store: DataFrame) -> DataFrame:
     )
 
 
-def fit_model(inputs: DataFrame, forest: Forest = Forest(), seed: int = 0) -> PipelineModel:
-    """Fit a random forest to labelled ``model_inputs``. It sees each category as its past rate of laundering."""
+def train_model(inputs: DataFrame, model_path: str, forest: Forest = Forest(), seed: int = 0) -> None:
+    """Fit a random forest to labelled ``model_inputs`` and save it at ``model_path``, which must be new.
+
+    The forest sees each format and currency as its past rate of laundering.
+    """
     numbers = [name for name in inputs.columns if name.startswith("input_")]
     codes, rates = ([f"{kind}_{name}" for name in CATEGORY_COLUMNS] for kind in ("code", "rate"))
+    # The encoder declares its rates to be categories, of which a tree takes only a few; arithmetic undoes that.
+    as_numbers = ", ".join(f"{name} + 0 AS input_{name}" for name in rates)
     stages = [
         TargetEncoder(
             inputCols=codes, outputCols=rates, labelCol=LABEL, handleInvalid="keep", smoothing=_PRIOR_PAYMENTS
         ),
-        VectorAssembler(inputCols=[*numbers, *rates], outputCol="features"),
-        RandomForestClassifier(
+        SQLTransformer(statement=f"SELECT *, {as_numbers} FROM __THIS__"),
+        VectorAssembler(inputCols=[*numbers, *(f"input_{name}" for name in rates)], outputCol="features"),
+        # Classification trees merge leaves with the same majority, which for a rare label is nearly all of them.
+        # The mean of the labels in a leaf is the same probability, and it is kept.
+        RandomForestRegressor(
             labelCol=LABEL,
             numTrees=forest.trees,
             maxDepth=forest.depth,
             subsamplingRate=forest.sample_share,
             minInstancesPerNode=20,
             featureSubsetStrategy="0.3",
-            impurity="entropy",
+            maxBins=128,
             seed=seed,
         ),
     ]
-    return Pipeline(stages=stages).fit(inputs)
+    Pipeline(stages=stages).fit(inputs).save(model_path)
 
 
 def choose_forest(past: DataFrame, cutoff: date, forests: Sequence[Forest], validation_days: int = 31) -> Forest:
@@ -111,19 +118,19 @@ def choose_forest(past: DataFrame, cutoff: date, forests: Sequence[Forest], vali
     is_recent = F.col("feature_date") >= cutoff - timedelta(days=validation_days)
     if len(forests) == 1 or past.select(is_recent, LABEL).distinct().count() < 4:
         return forests[0]
-    earlier, recent = past.where(~is_recent), past.where(is_recent)
-    quality = {forest: ranking_quality(_scored(recent, fit_model(earlier, forest))) for forest in forests}
+    quality = {}
+    for forest in forests:
+        with Scratch(past.sparkSession, "trial-model") as trial:
+            train_model(past.where(~is_recent), trial.path, forest)
+            quality[forest] = ranking_quality(score_payments(past.where(is_recent), trial.path))
     log.info("Area under the ROC curve on the %d days before %s: %s", validation_days, cutoff, quality)
     return max(forests, key=quality.get)
 
 
 def score_payments(inputs: DataFrame, model_path: str) -> DataFrame:
     """The probability of laundering that a saved model gives to each row of ``model_inputs``."""
-    return _scored(inputs, PipelineModel.load(model_path))
-
-
-def _scored(inputs: DataFrame, model: PipelineModel) -> DataFrame:
-    return model.transform(inputs).select(*PAYMENT_KEY, LABEL, vector_to_array("probability")[1].alias("probability"))
+    scored = PipelineModel.load(model_path).transform(inputs)
+    return scored.select(*PAYMENT_KEY, LABEL, F.col("prediction").alias("probability"))
 
 
 def train_and_score(
@@ -142,7 +149,7 @@ def train_and_score(
             scored = inputs.where(~is_past).select(*PAYMENT_KEY, LABEL, F.lit(past_share or 0.0).alias("probability"))
         else:
             past = inputs.where(is_past & is_labelled)
-            fit_model(past, choose_forest(past, cutoff, forests)).save(model_path)
+            train_model(past, model_path, choose_forest(past, cutoff, forests))
             scored = score_payments(inputs.where(~is_past), model_path)
         scored = materialize(scored, "scored-payments")
     quality = ranking_quality(scored)

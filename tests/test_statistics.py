@@ -8,7 +8,6 @@ from pathlib import Path
 import numpy as np
 import pandas as pd
 import pytest
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
 from tallyward.operators.features import with_day_labels
@@ -127,7 +126,7 @@ def test_the_classifier_ranks_held_out_laundering_high(spark, large_data, tmp_pa
     assert scoring.area_under_roc == pytest.approx(area, abs=0.005)
 
 
-def test_the_hundredth_most_common_currency_reaches_the_model(spark):
+def test_the_hundredth_most_common_currency_reaches_the_model(spark, tmp_path):
     currencies = [f"currency {number}" for number in range(100) for _ in range(200 - number)]
     rows = [
         payment(f"c{n}", "B", 1, at(0), payment_currency=name, is_laundering=int(name == "currency 99"))
@@ -135,8 +134,8 @@ def test_the_hundredth_most_common_currency_reaches_the_model(spark):
     ]
     facts = materialize(facts_of(spark, rows), "facts")
     inputs = materialize(classifier.model_inputs(facts, served(facts)), "inputs")
-    scored = classifier.fit_model(inputs).transform(inputs).withColumn("probability", vector_to_array("probability")[1])
-    assert classifier.ranking_quality(scored) > 0.99
+    classifier.train_model(inputs, str(tmp_path / "model"))
+    assert classifier.ranking_quality(classifier.score_payments(inputs, str(tmp_path / "model"))) > 0.99
 
 
 def test_the_forest_is_chosen_on_the_month_before_the_cutoff(spark, tmp_path):
