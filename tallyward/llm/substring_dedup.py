@@ -160,8 +160,9 @@ def _substring_hashes(data: np.ndarray, length: int) -> np.ndarray:
 
 
 def _excerpts(data: np.ndarray, begins: np.ndarray, lengths: np.ndarray) -> pa.Array:
-    view = memoryview(data)
-    return pa.array([view[begin:end] for begin, end in zip(begins.tolist(), (begins + lengths).tolist())], pa.binary())
+    # Slices of a memoryview would spare this copy, but Arrow never releases them, nor the block behind them.
+    raw = data.tobytes()
+    return pa.array([raw[begin:end] for begin, end in zip(begins.tolist(), (begins + lengths).tolist())], pa.binary())
 
 
 def _match(window: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
