@@ -58,8 +58,8 @@ def write_packages(
     succeeded are in the table; hand that table to the reader rather than a listing of the folder.
 
     Every row gets one record. Null html is an empty payload, of which any length is allowed, and a null url
-    becomes a URN. Rows with a null id or tied for the smallest are responses. Other columns are ignored, and no
-    rows give no packages.
+    becomes a URN. A null id counts as the greatest, and rows tied for the smallest are all responses. Other
+    columns are ignored, and no rows give no packages.
     """
     spark, target = pages.sparkSession, Folder(pages.sparkSession, folder)
     target.make("")
@@ -71,11 +71,11 @@ def write_packages(
     ).withColumn("digest", F.sha2("payload", 256))
     with workspace(spark, "archive") as scratch:
         originals = (
-            records.where(F.isnotnull("page_id") & (F.octet_length("payload") >= min_revisit_bytes))
+            records.where(F.octet_length("payload") >= min_revisit_bytes)
             .groupBy("digest")
-            .agg(F.min("page_id").alias("original_id"), F.max("page_id").alias("last_id"))
+            .agg(F.min("page_id").alias("original_id"), F.count("*").alias("pages"))
         )
-        originals = scratch.save(originals.where("original_id < last_id").drop("last_id"))
+        originals = scratch.save(originals.where("pages > 1").drop("pages"))
         fetched_at = (fetched_at or datetime.now(timezone.utc)).astimezone(timezone.utc)
         write = partial(_write_packages, target.path, package_bytes, fetched_at)
         return materialize(records.join(originals, "digest", "left").mapInArrow(write, "package string"), "packages")
@@ -172,7 +172,7 @@ def _record_of(
     def record_id(of_page: int | None) -> str:
         return f"<{uuid.uuid5(uuid.NAMESPACE_URL, f'urn:page:{of_page}:{digest}').urn}>"
 
-    is_revisit = page_id is not None and original_id is not None and page_id > original_id
+    is_revisit = original_id not in (None, page_id)
     url = re.sub(r"[\x00-\x20\x7f]", lambda control: quote(control[0]), url)
     fields = {
         "WARC-Type": "revisit" if is_revisit else "response",

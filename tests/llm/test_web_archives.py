@@ -89,7 +89,7 @@ def test_odd_pages_survive_the_round_trip(spark, tmp_path):
     ]
     pages += [(8, None, None), (9, "http://example.org/a b\r\nX: ü", tricky), (10, url, long), (11, url, long)]
     pages += [(100 + n, url, hundred) for n in range(200)]
-    originals = {5: -2, 11: 10, **{100 + n: -2 for n in range(200)}}
+    originals = {5: -2, None: -2, 11: 10, **{100 + n: -2 for n in range(200)}}
     urls = {8: "urn:page:8", 9: "http://example.org/a%20b%0D%0AX:%20ü"}
     expected = [
         (n, urls.get(n, url), "revisit" if n in originals else "response", originals.get(n), (html or "").encode())
