@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import zlib
 from collections.abc import Mapping
 from typing import NamedTuple
@@ -10,10 +11,14 @@ IDENTICAL_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-d
 GZIP_MAGIC, GZIP_WINDOW = b"\x1f\x8b", zlib.MAX_WBITS | 16
 
 _BLANK_LINE = b"\r\n\r\n"
+# Unlike a record's own lines, those of a captured response end however the server chose to end them.
+_END_OF_HEADERS = re.compile(rb"\r?\n\r?\n")
+_CHUNKED = re.compile(rb"^transfer-encoding:.*\bchunked[ \t]*\r?$", re.IGNORECASE | re.MULTILINE)
+_CHUNK_SIZE = re.compile(rb"(?:\A|\r?\n)([0-9A-Fa-f]+)[ \t]*(?:;[^\n]*)?\r?\n")
 
 
 class Record(NamedTuple):
-    """The named fields of a record, in lower case, and its payload as it was transferred."""
+    """The named fields of a record, in lower case, and its payload, still compressed if it was sent so."""
 
     fields: dict[str, str]
     payload: bytes
@@ -42,4 +47,28 @@ def parse_record(stored: bytes) -> Record:
         raise ValueError("damaged WARC record: wrong first line or length")
     block = rest[: int(length)]
     is_http = fields.get("content-type", "").startswith("application/http")
-    return Record(fields, block.partition(_BLANK_LINE)[2] if is_http else block)
+    return Record(fields, _http_payload(block) if is_http else block)
+
+
+def _http_payload(message: bytes) -> bytes:
+    blank_line = _END_OF_HEADERS.search(message)
+    if not blank_line:
+        return b""
+    body = message[blank_line.end() :]
+    return _unchunked(body) if _CHUNKED.search(message, 0, blank_line.start()) else body
+
+
+def _unchunked(body: bytes) -> bytes:
+    """The chunks of a body, joined.
+
+    Crawlers cut long bodies short, and some store a body joined but keep its header. Whatever is not a complete
+    series of chunks is therefore returned as it is, so that no byte is lost.
+    """
+    chunks, position = [], 0
+    while size_line := _CHUNK_SIZE.match(body, position):
+        size = int(size_line[1], 16)
+        if not size:
+            return b"".join(chunks)
+        position = min(size_line.end() + size, len(body))
+        chunks.append(body[size_line.end() : position])
+    return body

@@ -201,7 +201,7 @@ def _read_indexes(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         with file_system.open_input_file(inner_path) as file:
             try:
                 yield from _batches(_index_entries(path, file), _INDEX, _INDEX_TYPES, 10_000)
-            except ValueError as error:
+            except (ValueError, zlib.error) as error:
                 raise ValueError(f"{path}: {error}") from error
 
 
@@ -218,6 +218,8 @@ def _index_entries(path: str, file: pa.NativeFile) -> Iterator[tuple]:
     for line in (line for member in indexes for line in _lines(member, file)):
         if line.strip() and not line.startswith(b"!meta "):
             entry = json.loads(line.split(b" ", 2)[-1])
+            if not isinstance(entry, dict) or None in map(entry.get, ("filename", "offset", "length")):
+                raise ValueError("an index line does not say where its record is")
             start, room = stored.get(entry["filename"], (0, -1))
             offset, length = int(entry["offset"]), int(entry["length"])
             if not 0 <= offset <= offset + length <= room:
@@ -235,13 +237,15 @@ def _lines(member: Member, file: pa.NativeFile) -> Iterator[bytes]:
 
 
 def _gunzipped(chunks: Iterable[bytes]) -> Iterator[bytes]:
-    inflater = zlib.decompressobj(warc.GZIP_WINDOW)
+    inflater = None
     for chunk in chunks:
         while chunk:
+            if not inflater or inflater.eof:
+                inflater = zlib.decompressobj(warc.GZIP_WINDOW)
             yield inflater.decompress(chunk)
             chunk = inflater.unused_data
-            if inflater.eof:
-                inflater = zlib.decompressobj(warc.GZIP_WINDOW)
+    if inflater and not inflater.eof:
+        raise ValueError("an index is cut short")
 
 
 def _read_ranges(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

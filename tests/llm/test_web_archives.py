@@ -19,10 +19,12 @@ from tests.compare import assert_matches_sql, assert_same_rows
 from tests.llm.corpora import prose, table_of
 
 COLUMNS = "page_id long, url string, html string"
+CHUNKED = b"HTTP/1.1 200 OK\r\nTransfer-Encoding: Chunked\r\nServer: made-up\r\n\r\n"
+INDEX_LINE = b'key 2024 {"filename": "a.warc", "offset": 0, "length": 0}\n'
 
 
-def plain_record(kind: str, url: str, payload: bytes) -> bytes:
-    block = b"HTTP/1.1 200 OK\r\n\r\n" + payload
+def plain_record(kind: str, url: str, payload: bytes, headers: bytes = b"HTTP/1.1 200 OK\r\n\r\n") -> bytes:
+    block = headers + payload
     head = f"WARC/1.0\r\nwarc-type: {kind}\r\nWARC-Target-URI:\r\n {url}\r\nContent-Type: application/http\r\n"
     return f"{head}Content-Length: {len(block)}\r\n\r\n".encode() + block + b"\r\n\r\n"
 
@@ -76,6 +78,24 @@ def test_damaged_records_are_refused():
             warc.parse_record(damaged)
 
 
+# Responses made up for the test, some of them broken on purpose.
+@pytest.mark.parametrize(
+    ("headers", "body", "payload"),
+    [
+        (CHUNKED, b"4\r\none \r\nB;x=y\r\ntwo\r\n0\r\n\r\n!\r\n0\r\nExpires: 0\r\n\r\n", b"one two\r\n0\r\n\r\n!"),
+        (CHUNKED, b"0\r\n\r\n", b""),
+        (CHUNKED, b"<p>joined by the crawler</p>", b"<p>joined by the crawler</p>"),
+        (CHUNKED, b"f" * 20 + b"\r\ncut sh", b"f" * 20 + b"\r\ncut sh"),
+        (CHUNKED.replace(b"\r", b""), b"2\nab\n0\n\n", b"ab"),
+        (b"HTTP/1.0 200 OK\n\n", b"first\r\n\r\nsecond", b"first\r\n\r\nsecond"),
+        (b"HTTP/1.1 200 OK\r\n\r\n", b"0\r\nTransfer-Encoding: chunked", b"0\r\nTransfer-Encoding: chunked"),
+        (b"HTTP/1.1 304 Not Modified\r\n", b"", b""),
+    ],
+)
+def test_a_payload_comes_without_the_framing_of_its_response(headers, body, payload):
+    assert warc.parse_record(plain_record("response", "u", body, headers)).payload == payload
+
+
 def test_odd_pages_survive_the_round_trip(spark, tmp_path):
     hundred, long, url = "é" * 50, prose(random.Random(3), 600_000), "http://example.org/a"
     tricky = "\r\n\r\nWARC/1.1\r\nContent-Length: 0\r\n\r\nPK\x05\x06\x00"
@@ -128,6 +148,20 @@ def test_a_deflated_archive_is_an_error_that_names_its_package(spark, tmp_path):
         read_index(find_packages(spark, str(tmp_path)))
 
 
+# Indexes damaged on purpose: cut at the end of a line, not compressed as the name says, and without an offset.
+@pytest.mark.parametrize(
+    "index",
+    [gzip.compress(INDEX_LINE)[:-8], INDEX_LINE, gzip.compress(INDEX_LINE.replace(b"offset", b"other"))],
+    ids=["cut", "plain", "incomplete"],
+)
+def test_a_damaged_index_is_an_error_that_names_its_package(spark, tmp_path, index):
+    with zipfile.ZipFile(tmp_path / "damaged.wacz", "w") as package:
+        package.writestr("archive/a.warc", b"")
+        package.writestr("indexes/index.cdx.gz", index)
+    with pytest.raises(Exception, match="damaged.wacz: "):
+        read_index(find_packages(spark, str(tmp_path)))
+
+
 def test_no_pages_give_no_packages(spark, tmp_path):
     assert read_records(read_index(write_packages(table_of(spark, [], COLUMNS), str(tmp_path)))).collect() == []
     assert not list(tmp_path.iterdir())
