@@ -9,14 +9,18 @@ import uuid
 from collections.abc import Callable, Iterable, Iterator
 from functools import partial
 from importlib.metadata import version
+from itertools import chain
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
+from tokenizers.models import BPE
+from tokenizers.pre_tokenizers import ByteLevel
 
 from tallyward.llm.arrays import MEGABYTE, offsets_of, portions, sliced
 from tallyward.llm.corpus import id_and_text, workspace
@@ -32,6 +36,13 @@ _ENTRY = "digest binary, n_tokens long"
 _OPENS_VISIBLE = np.array([byte > 0x20 and byte not in (0xC2, 0xE1, 0xE2, 0xE3) for byte in range(256)])
 _IS_LETTER = np.array([bytes([byte]).isalpha() for byte in range(256)])
 
+# A run of Latin or Cyrillic letters, which the byte-level pattern keeps whole in every version of Unicode.
+_PLAIN_WORD = r"^ ?[A-Za-zÀ-ÖØ-öø-žА-я]+$"
+_SEPARATOR, _WORDS_PER_CALL = "\x01", 256
+_REMEMBERED_BYTES = 8 * MEGABYTE
+
+_Counter = Callable[[pa.Array], np.ndarray]
+
 
 class CountCache:
     """The stored counts of one tokenizer. Every append is a folder of its own, so runs may overlap or fail."""
@@ -100,12 +111,12 @@ def _count(library: str, vocabulary: bytes, batches: Iterable[pa.RecordBatch]) -
         yield pa.record_batch({"digest": batch["digest"], "n_tokens": pa.array(count(batch["text"]), pa.int64())})
 
 
-def _model_counter(vocabulary: bytes) -> Callable[[pa.Array], np.ndarray]:
+def _model_counter(vocabulary: bytes) -> _Counter:
     processor = SentencePieceProcessor(model_proto=vocabulary)
     return lambda texts: np.array([len(processor.encode(text.as_py())) for text in texts], np.int64)
 
 
-def _json_counter(vocabulary: bytes) -> Callable[[pa.Array], np.ndarray]:
+def _json_counter(vocabulary: bytes) -> _Counter:
     # Spark already runs one task per core.
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     tokenizer = Tokenizer.from_buffer(vocabulary)
@@ -121,11 +132,64 @@ def _json_counter(vocabulary: bytes) -> Callable[[pa.Array], np.ndarray]:
             counts += map(len, tokenizer.encode_batch_fast(part.to_pylist(), add_special_tokens=False))
         return np.array(counts, np.int64)
 
+    if not _splits_before_words(tokenizer):
+        return count_whole
+    count_words = _remembering(_word_counter(tokenizer, count_whole))
+
     def count_by_word(texts: pa.Array) -> np.ndarray:
         words, sequence, word_offsets = distinct_fragments(portions(texts), partial(_word_boundaries, opens_word))
-        return np.diff(offsets_of(count_whole(words)[sequence])[word_offsets])
+        return np.diff(offsets_of(count_words(words)[sequence])[word_offsets])
+
+    return count_by_word
 
-    return count_by_word if _splits_before_words(tokenizer) else count_whole
+
+def _word_counter(tokenizer: Tokenizer, count_whole: _Counter) -> _Counter:
+    """Count plain words several to a call, apart by a byte that never merges, where the model allows that.
+
+    Handed over one by one, a word costs the library more in setting up and splitting than in merging.
+    """
+    model, merger = tokenizer.model, Tokenizer(tokenizer.model)
+    merger.pre_tokenizer = ByteLevel(add_prefix_space=False, use_regex=False)
+    ((separator, _),) = merger.pre_tokenizer.pre_tokenize_str(_SEPARATOR)
+    if (
+        not isinstance(model, BPE)
+        or any((model.ignore_merges, model.continuing_subword_prefix, model.end_of_word_suffix))
+        or any(token.content.isalpha() for token in tokenizer.get_added_tokens_decoder().values())
+        or [token for token in merger.get_vocab() if separator in token] != [separator]
+    ):
+        return count_whole
+    # Words arrive once each, and the library's cache of them would stay in the worker after every task.
+    model._resize_cache(0)
+
+    def count_plain(words: list[str]) -> np.ndarray:
+        groups = (words[start : start + _WORDS_PER_CALL] for start in range(0, len(words), _WORDS_PER_CALL))
+        encoded = (merger.encode_batch_fast([_SEPARATOR.join([*group, ""])])[0].ids for group in groups)
+        ends = np.flatnonzero(np.fromiter(chain.from_iterable(encoded), np.int32) == merger.token_to_id(separator))
+        return np.diff(ends, prepend=-1) - 1
+
+    def count(words: pa.Array) -> np.ndarray:
+        plain = pc.match_substring_regex(words, _PLAIN_WORD).to_numpy(zero_copy_only=False)
+        counts = np.empty(len(words), np.int64)
+        counts[plain], counts[~plain] = count_plain(words.filter(plain).to_pylist()), count_whole(words.filter(~plain))
+        return counts
+
+    return count
+
+
+def _remembering(count: _Counter) -> _Counter:
+    """Keep the counts of the first words that a task meets, among which the frequent ones are."""
+    known, known_counts = pa.array([], pa.string()), np.zeros(0, np.int64)
+
+    def count_new(words: pa.Array) -> np.ndarray:
+        nonlocal known, known_counts
+        places = pc.index_in(words, known).fill_null(-1).to_numpy()
+        new, counts = places < 0, np.empty(len(words), np.int64)
+        counts[new], counts[~new] = count(words.filter(new)), known_counts[places[~new]]
+        if known.nbytes < _REMEMBERED_BYTES:
+            known, known_counts = pa.concat_arrays([known, words.filter(new)]), np.append(known_counts, counts[new])
+        return counts
+
+    return count_new
 
 
 def _splits_before_words(tokenizer: Tokenizer) -> bool:

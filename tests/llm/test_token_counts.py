@@ -3,13 +3,17 @@
 from __future__ import annotations
 
 import random
+from pathlib import Path
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
+from tokenizers.models import BPE
+from tokenizers.pre_tokenizers import ByteLevel
 
-from tallyward.llm import queries
+from tallyward.llm import queries, token_counts
 from tallyward.llm.corpus import tokenizer_file
 from tallyward.llm.token_counts import count_tokens
 from tests.compare import assert_same_rows
@@ -40,6 +44,32 @@ def test_counts_equal_those_of_the_library(spark, tmp_path, name):
     assert_same_rows(count_tokens(documents_of(spark, texts), tokenizer_file(name), str(tmp_path)), expected)
 
 
+@pytest.mark.parametrize("remembered_bytes", [0, 1000, 2**20])
+def test_words_that_are_grouped_and_remembered_count_as_in_the_library(monkeypatch, remembered_bytes):
+    monkeypatch.setattr(token_counts, "_REMEMBERED_BYTES", remembered_bytes)
+    count = token_counts._json_counter(Path(tokenizer_file("byte_bpe_50k.json")).read_bytes())
+    rng, parts = random.Random(7), [*"     \n\x01,theinÉßž×Яж日1", "'s", "the", "ing"]
+    batches = [["".join(rng.choices(parts, k=rng.randint(0, 60))) for _ in range(500)] for _ in range(4)]
+    for texts in ([""], ["12"], ["only plain words"], *batches):
+        assert count(pa.array(texts)).tolist() == library_counts("byte_bpe_50k.json", texts)
+
+
+@pytest.mark.parametrize(
+    ("merges", "options", "added"),
+    [([("b", "ā")], {}, []), ([], {"ignore_merges": True}, []), ([], {}, ["ab"])],
+    ids=["separator merges", "whole words win", "added word"],
+)
+def test_words_are_not_grouped_where_that_would_change_counts(merges, options, added):
+    # A vocabulary made up for the test. In it, the byte 1 is spelled "ā".
+    tokens = [*sorted(ByteLevel.alphabet()), "ab", "bā"]
+    tokenizer = Tokenizer(BPE({token: number for number, token in enumerate(tokens)}, merges, **options))
+    tokenizer.pre_tokenizer = ByteLevel(add_prefix_space=False)
+    tokenizer.add_tokens(added)
+    texts = ["ab", "cab ab\nab", "b\x01"]
+    found = token_counts._json_counter(tokenizer.to_str().encode())(pa.array(texts))
+    assert found.tolist() == [len(tokenizer.encode(text)) for text in texts]
+
+
 def test_only_distinct_misses_are_encoded_and_appended(spark, tmp_path):
     def counted(rows, name="byte_bpe_50k.json"):
         return count_tokens(table_of(spark, rows), tokenizer_file(name), str(tmp_path / "cache [1]")).drop("n_bytes")
