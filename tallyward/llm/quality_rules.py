@@ -13,6 +13,8 @@ from tallyward.llm.corpus import text_or_empty
 from tallyward.llm.words import WORD_PATTERN
 
 REPEAT_WINDOW = 8
+# The places in a window whose words make up its fingerprint.
+_FINGERPRINTED = (0, 3, 7)
 SYMBOL_PATTERN = r"[#*$%&|<>]"
 
 # The commonest function words of English, German, French and Spanish.
@@ -136,22 +138,34 @@ def _ends_in_ellipsis(line: Column) -> Column:
 
 
 def _repeated_words(words: Column) -> Column:
-    """How many words lie in a window that occurs more than once. Only texts with such a window are sorted."""
+    """How many words lie in a window that occurs more than once.
 
-    def covered(windows: Column) -> Column:
-        numbered = F.transform(windows, lambda window, start: F.struct(window.alias("window"), start.alias("start")))
-        starts = _let(F.sort_array(numbered), _starts_of_equal_neighbours)
-        return F.when(F.size(F.array_distinct(windows)) < F.size(windows), _let(starts, _words_covered)).otherwise(0)
+    Equal windows have equal fingerprints, so only windows that share theirs are spelled out and compared.
+    """
+
+    def spelled_out(entry: Column) -> Column:
+        start = entry.bitwiseAND(2**31 - 1).cast("int")
+        window = F.concat_ws(" ", F.slice(words, start + 1, REPEAT_WINDOW))
+        return F.struct(window.alias("window"), start.alias("start"))
+
+    def covered(fingerprints: Column) -> Column:
+        entries = F.transform(fingerprints, lambda fingerprint, start: F.shiftleft(fingerprint, 32) + start)
+        suspects = _with_twin(entries, lambda entry: F.shiftright(entry, 32))
+        repeated = _with_twin(F.transform(suspects, spelled_out), lambda entry: entry["window"])
+        any_shared = F.size(F.array_distinct(fingerprints)) < F.size(fingerprints)
+        return F.when(any_shared, _let(F.sort_array(repeated["start"]), _words_covered)).otherwise(0)
+
+    starts = F.sequence(F.lit(0), F.size(words) - REPEAT_WINDOW)
+    return _let(F.transform(starts, lambda start: F.xxhash64(*(words[start + n] for n in _FINGERPRINTED))), covered)
 
-    firsts = F.sequence(F.lit(1), F.size(words) - REPEAT_WINDOW + 1)
-    return _let(F.transform(firsts, lambda first: F.concat_ws(" ", F.slice(words, first, REPEAT_WINDOW))), covered)
 
+def _with_twin(entries: Column, key: Callable[[Column], Column]) -> Column:
+    """The entries whose ``key`` another entry has too. Sorting them must bring equal keys together."""
 
-def _starts_of_equal_neighbours(ordered: Column) -> Column:
-    def has_twin(entry: Column, place: Column) -> Column:
-        return entry["window"].isin(F.get(ordered, place - 1)["window"], F.get(ordered, place + 1)["window"])
+    def beside_twin(ordered: Column) -> Column:
+        return F.filter(ordered, lambda entry, n: key(entry).isin(*(key(F.get(ordered, n + side)) for side in (-1, 1))))
 
-    return F.sort_array(F.filter(ordered, has_twin)["start"])
+    return _let(F.sort_array(entries), beside_twin)
 
 
 def _words_covered(starts: Column) -> Column:

@@ -86,3 +86,10 @@ def test_the_query_counts_right_and_agrees_with_the_labels(spark, sample_data):
     labels = column_by_id(sample_data, "labels", "quality")
     agreed = [found[doc_id]["kept"] == label for doc_id, label in labels.items() if not found[doc_id]["base_failed"]]
     assert sum(agreed) >= 0.98 * len(agreed)
+
+
+def test_windows_that_differ_in_any_one_word_are_no_repeats(spark):
+    window = list("abcdefgh")
+    texts = [" ".join([*window, *window[:place], "x", *window[place + 1 :]]) for place in range(9)]
+    found = apply_rules(documents_of(spark, texts)).select("doc_id", "n_repeat_words")
+    assert dict(found.collect()) == {**dict.fromkeys(range(8), 0), 8: 16}
