@@ -46,6 +46,11 @@ def transaction_key() -> Column:
     return F.md5(F.concat_ws("|", *ids, "amount", F.unix_micros("event_time")))
 
 
+def with_key(payments: DataFrame) -> DataFrame:
+    """The payments with their ``transaction_key``, computed afresh."""
+    return payments.withColumn("transaction_key", transaction_key())
+
+
 def build_facts(silver: DataFrame) -> DataFrame:
     """One row per payment, described by its newest version.
 
@@ -59,7 +64,7 @@ def build_facts(silver: DataFrame) -> DataFrame:
         .agg(F.max(F.struct(*VERSION_ORDER)).alias("version"))
         .selectExpr("*", "version.*", "to_date(event_time) AS feature_date")
     )
-    return winners.withColumn("transaction_key", transaction_key()).selectExpr(*FACT_COLUMNS)
+    return with_key(winners).selectExpr(*FACT_COLUMNS)
 
 
 def transfers(facts: DataFrame) -> DataFrame:

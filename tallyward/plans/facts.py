@@ -5,13 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyward.operators.facts import VERSION_ORDER, build_facts
+from tallyward.operators.facts import VERSION_ORDER, build_facts, with_key
 from tallyward.plans.warehouse import Warehouse
 
 
 def refresh(silver: DataFrame, warehouse: Warehouse) -> None:
     """Replace the fact table with the payments of ``silver``."""
-    warehouse.fact.replace(build_facts(silver))
+    # A key is a digest, which does not compress, so it is computed after the rows have been shuffled into days.
+    by_day = build_facts(silver).hint("rebalance", *warehouse.fact.partition_by)
+    warehouse.fact.replace(with_key(by_day), shuffle=False)
 
 
 def merge_new(silver: DataFrame, warehouse: Warehouse) -> None:

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyward.operators.features import WORKING_COLUMNS
 from tallyward.operators.quality.checks import require_checks
 from tallyward.schemas import FEATURE_KEY, PAIR_KEY
-from tallyward.session import configure
+from tallyward.session import WAREHOUSE_SETTINGS, configure
 from tallyward.sources.manifest import Manifest
 from tallyward.sources.table import Table
 
@@ -25,7 +25,7 @@ class Warehouse:
     """All tables under one folder, on any file system that the cluster shares."""
 
     def __init__(self, spark: SparkSession, root: str):
-        self.spark = configure(spark)
+        self.spark = configure(spark, WAREHOUSE_SETTINGS)
         self.root = str(root)
 
         def table(name: str, **layout) -> Table:

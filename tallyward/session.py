@@ -20,6 +20,12 @@ DEFAULT_SETTINGS = {
     "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
 }
 
+# Stored rows take ten times their compressed size in memory, and a task that writes them again sorts all it reads.
+WAREHOUSE_SETTINGS = {
+    "spark.sql.files.maxPartitionBytes": "32m",
+    "spark.sql.files.openCostInBytes": "1m",
+}
+
 # Spark's defaults for these are sized for a cluster; on one machine they follow the number of cores.
 PER_CORE_SETTINGS = (
     "spark.sql.shuffle.partitions",
@@ -32,10 +38,10 @@ def is_local(spark: SparkSession) -> bool:
     return spark.conf.get("spark.master", "").startswith("local")
 
 
-def configure(spark: SparkSession) -> SparkSession:
-    """Switch the session to UTC, in which all days are counted, and fill in the default settings."""
+def configure(spark: SparkSession, further: Mapping[str, str] | None = None) -> SparkSession:
+    """Switch the session to UTC, in which all days are counted, and fill in the default and ``further`` settings."""
     spark.conf.set("spark.sql.session.timeZone", "UTC")
-    defaults = dict(DEFAULT_SETTINGS)
+    defaults = {**DEFAULT_SETTINGS, **(further or {})}
     if is_local(spark):
         defaults.update(dict.fromkeys(PER_CORE_SETTINGS, str(spark.sparkContext.defaultParallelism)))
     for name, value in defaults.items():

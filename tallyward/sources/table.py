@@ -203,7 +203,7 @@ class Table:
             # Like ``repartition`` this brings the rows of a partition together, but it splits the large ones.
             grouped = rows.hint("rebalance", *self.partition_by) if shuffle else rows
             rows = grouped.sortWithinPartitions(*self.partition_by, *self.cluster_by)
-        rows.write.partitionBy(*self.partition_by).parquet(path)
+        rows.write.partitionBy(*self.partition_by).parquet(path, compression="zstd")
 
     def _with_layout(self, rows: DataFrame) -> DataFrame:
         return rows.withColumns({name: F.expr(formula) for name, formula in self.derived.items()})

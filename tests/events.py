@@ -13,9 +13,11 @@ from pyspark.sql import SparkSession
 
 @dataclass
 class Work:
-    """The rows that each task read from a shuffle, and the physical plan of each action."""
+    """The rows that each task read from a shuffle, the bytes it wrote to one, its memory, and each action's plan."""
 
     shuffled_rows: list[int] = field(default_factory=list)
+    shuffled_bytes: list[int] = field(default_factory=list)
+    memory: list[int] = field(default_factory=list)
     plans: list[str] = field(default_factory=list)
 
 
@@ -40,5 +42,7 @@ def recorded_work(spark: SparkSession, folder: Path) -> Iterator[Work]:
     for event in map(json.loads, (folder / "events").read_bytes().splitlines()):
         if "Task Metrics" in event:
             work.shuffled_rows.append(event["Task Metrics"]["Shuffle Read Metrics"]["Total Records Read"])
+            work.shuffled_bytes.append(event["Task Metrics"]["Shuffle Write Metrics"]["Shuffle Bytes Written"])
+            work.memory.append(event["Task Metrics"]["Peak Execution Memory"])
         elif event["Event"].endswith("SQLExecutionStart"):
             work.plans.append(event["physicalPlanDescription"])
