@@ -1,8 +1,8 @@
 """Variances and correlations of many columns in one pass.
 
 A ``corr`` aggregate per pair keeps six running values and divides on every row; for thirty columns that
-is too wide for code generation. Here each task reduces blocks of its rows with one matrix product, and
-Spark pools the blocks.
+is too wide for code generation. Here a task reduces each block of its rows with one matrix product
+and adds it to running moments, so it holds one block at a time. Spark pools the tasks.
 """
 
 from __future__ import annotations
@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from tallyward.sources.datasets import literal_table
 
-# What a block says of the columns at positions a and b. Squares and products are summed around its own means.
+# What a task says of the columns at positions a and b. Squares and products are summed around its own means.
 _BLOCK_SCHEMA = (
     "a bigint, b bigint, n bigint, mean_a double, mean_b double, squares_a double, squares_b double, products double"
 )
@@ -29,7 +29,7 @@ def pairwise_moments(rows: DataFrame, columns: Sequence[str], block_rows: int =
     and ``correlation`` Pearson's coefficient, which is null if either column is constant.
     """
     values = rows.selectExpr(*(f"CAST({name} AS double)" for name in columns))
-    pooled = _pool(values.mapInArrow(_block_summariser(block_rows), _BLOCK_SCHEMA))
+    pooled = _pool(values.mapInArrow(_block_summariser(len(columns), block_rows), _BLOCK_SCHEMA))
     names = [(a, b, first, second) for a, first in enumerate(columns) for b, second in enumerate(columns)]
     pairs = literal_table(rows.sparkSession, names, "a bigint, b bigint, feature_a string, feature_b string")
     coefficient = "IF(a = b, 1D, greatest(-1D, least(1D, products / (sqrt(squares_a) * sqrt(squares_b)))))"
@@ -66,11 +66,12 @@ def _pool(blocks: DataFrame) -> DataFrame:
     )
 
 
-def _block_summariser(block_rows: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+def _block_summariser(width: int, block_rows: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     """Build the task function. It is self-contained, so executors need numpy but not this package."""
 
-    def summarise(block: np.ndarray) -> Iterator[pa.RecordBatch]:
+    def fold_in(moments: np.ndarray, block: np.ndarray) -> None:
         # Rows that lack the same columns form a block of their own, in which nothing is missing.
+        counts, means, squares, products = moments
         while len(block):
             present = ~np.isnan(block)
             alike = (present == present[0]).all(axis=1)
@@ -79,30 +80,36 @@ def _block_summariser(block_rows: int) -> Callable[[Iterator[pa.RecordBatch]], I
             shifted = values - values[0]
             drift = shifted.mean(axis=0)
             shifted -= drift
-            products, mean = shifted.T @ shifted, values[0] + drift
-            a, b = np.indices(products.shape).reshape(2, products.size)
-            yield pa.record_batch(
-                {
-                    "a": columns[a],
-                    "b": columns[b],
-                    "n": np.full(products.size, len(values)),
-                    "mean_a": mean[a],
-                    "mean_b": mean[b],
-                    "squares_a": products[a, a],
-                    "squares_b": products[b, b],
-                    "products": products[a, b],
-                }
-            )
+            own_products, pairs = shifted.T @ shifted, np.ix_(columns, columns)
+            offset = (values[0] + drift)[:, None] - means[pairs]
+            share = len(values) / (counts[pairs] + len(values))
+            weighted_offset = counts[pairs] * share * offset
+            squares[pairs] += own_products.diagonal()[:, None] + weighted_offset * offset
+            products[pairs] += own_products + weighted_offset * offset.T
+            means[pairs] += share * offset
+            counts[pairs] += len(values)
 
     def summarise_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        waiting = []
+        # Entry [a, b] of the means and squares is about column a, over the rows that also have column b.
+        moments = np.zeros((4, width, width))
         for batch in batches:
-            waiting.append(np.column_stack([column.to_numpy(zero_copy_only=False) for column in batch.columns]))
-            if sum(map(len, waiting)) >= block_rows:
-                yield from summarise(np.vstack(waiting))
-                waiting = []
-        if waiting:
-            yield from summarise(np.vstack(waiting))
+            for start in range(0, batch.num_rows, block_rows):
+                columns = batch.slice(start, block_rows).columns
+                fold_in(moments, np.column_stack([column.to_numpy(zero_copy_only=False) for column in columns]))
+        counts, means, squares, products = moments
+        a, b = np.nonzero(counts)
+        yield pa.record_batch(
+            {
+                "a": a,
+                "b": b,
+                "n": counts[a, b].astype(np.int64),
+                "mean_a": means[a, b],
+                "mean_b": means[b, a],
+                "squares_a": squares[a, b],
+                "squares_b": squares[b, a],
+                "products": products[np.minimum(a, b), np.maximum(a, b)],
+            }
+        )
 
     return summarise_partition
 

@@ -2,10 +2,15 @@
 
 from __future__ import annotations
 
+import tracemalloc
+
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyward.operators.facts import build_facts
+from tallyward.operators.quality.correlation import pairwise_moments
 from tallyward.plans import facts
 from tallyward.plans.warehouse import Warehouse
 from tallyward.session import configure
@@ -46,3 +51,26 @@ def test_a_refresh_does_not_shuffle_the_keys_of_the_facts(session, warehouse, tm
         facts.refresh(made_up_silver(session), warehouse)
     assert sum(work.shuffled_bytes) < sum(keyed.shuffled_bytes) - 16 * ROWS
     assert_same_rows(warehouse.fact.read(), build_facts(made_up_silver(session)))
+
+
+def test_a_correlation_task_holds_one_batch_at_a_time(session, monkeypatch):
+    rows, tasks = session.range(1).selectExpr("id AS x", "id AS y"), []
+    map_in_arrow = type(rows).mapInArrow
+
+    def note_task(frame, task, schema):
+        tasks.append(task)
+        return map_in_arrow(frame, task, schema)
+
+    monkeypatch.setattr(type(rows), "mapInArrow", note_task)
+    pairwise_moments(rows, ["x", "y"])
+    values = np.random.default_rng(0).normal(size=(2, 400_000)).cumsum(axis=1)
+    batches = pa.table({"x": values[0], "y": values[1]}).to_batches(4_000)
+    tracemalloc.start()
+    try:
+        summaries = list(tasks[0](iter(batches)))
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert peak < values.nbytes / 5
+    (summary,) = summaries
+    np.testing.assert_allclose(summary["products"], np.cov(values).ravel() * 399_999, rtol=1e-9)
