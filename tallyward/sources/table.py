@@ -92,19 +92,20 @@ class Table:
             raise TableError(f"{self.path} holds files that are not part of this table")
         self._update(rows, rows.schema, depth=1, vacated=old, shuffle=shuffle)
 
-    def overwrite_partitions(self, rows: DataFrame, scope: Column | None = None) -> None:
+    def overwrite_partitions(self, rows: DataFrame, scope: Column | None = None, shuffle: bool = True) -> None:
         """Make ``rows`` the content of the partitions they fall in, and empty the others in ``scope``.
 
         Doing so twice changes nothing, which makes this the repeatable way to append a load that has
-        partitions of its own. New columns are added to the table. The rows may be computed from it.
+        partitions of its own. New columns are added to the table. The rows may be computed from it,
+        and need no ``shuffle`` if they still lie as they were read.
         """
         self.recover()
         rows = self._with_layout(rows)
         if self.exists():
             vacated = [] if scope is None else self._folders_in(scope)
-            self._update(rows, self._widened(rows.schema), len(self.partition_by), vacated)
+            self._update(rows, self._widened(rows.schema), len(self.partition_by), vacated, shuffle)
         else:
-            self._create(rows)
+            self._create(rows, shuffle)
 
     def merge(self, batch: DataFrame, newest_by: Sequence[str] = (), delete: Column | None = None) -> None:
         """Upsert ``batch``, which has one row per key, and leave all partitions alone that it does not touch.
@@ -139,7 +140,7 @@ class Table:
         self.recover()
         if touched := self.scan().where(where).agg(self._partition_values()).first()[0]:
             scope = self._in_partitions(touched)
-            self.overwrite_partitions(self.scan().where(scope & ~where.eqNullSafe(True)), scope)
+            self.overwrite_partitions(self.scan().where(scope & ~where.eqNullSafe(True)), scope, shuffle=False)
 
     def add_columns(self, offered: StructType) -> None:
         """Add those of the columns that the table lacks, creating it if need be. No row is rewritten."""

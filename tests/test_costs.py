@@ -8,10 +8,11 @@ import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallyward.operators.facts import build_facts
 from tallyward.operators.quality.correlation import pairwise_moments
-from tallyward.plans import facts
+from tallyward.plans import facts, silver
 from tallyward.plans.warehouse import Warehouse
 from tallyward.session import configure
 from tests.compare import assert_same_rows
@@ -74,3 +75,12 @@ def test_a_correlation_task_holds_one_batch_at_a_time(session, monkeypatch):
     assert peak < values.nbytes / 5
     (summary,) = summaries
     np.testing.assert_allclose(summary["products"], np.cov(values).ravel() * 399_999, rtol=1e-9)
+
+
+def test_deleting_a_load_does_not_shuffle_the_rows_that_stay(session, warehouse, tmp_path):
+    silver.adopt(made_up_silver(session), warehouse)
+    of_load = F.dayofmonth("ingested_at") == 10
+    with recorded_work(session, tmp_path / "log") as work:
+        warehouse.silver.delete(of_load)
+    assert sum(work.shuffled_rows) < ROWS / 100
+    assert_same_rows(warehouse.silver.read(), made_up_silver(session).where(~of_load))
