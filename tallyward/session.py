@@ -38,6 +38,12 @@ def is_local(spark: SparkSession) -> bool:
     return spark.conf.get("spark.master", "").startswith("local")
 
 
+def task_bytes(spark: SparkSession) -> int:
+    """The shuffled bytes that the session aims to give to one task."""
+    size = spark.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes")
+    return spark._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes(size)
+
+
 def configure(spark: SparkSession, further: Mapping[str, str] | None = None) -> SparkSession:
     """Switch the session to UTC, in which all days are counted, and fill in the default and ``further`` settings."""
     spark.conf.set("spark.sql.session.timeZone", "UTC")

@@ -16,10 +16,11 @@ from __future__ import annotations
 
 import json
 import logging
+import operator
 import posixpath
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
-from functools import cached_property
+from functools import cached_property, reduce
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
@@ -27,6 +28,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallyward.functions.clock import now
+from tallyward.session import task_bytes
 from tallyward.sources.files import Folder, WorkFolder, escape_glob
 from tallyward.sources.scratch import Scratch
 
@@ -34,6 +36,9 @@ log = logging.getLogger(__name__)
 
 _VISIBLE = "[^_.]*"
 
+# About what one value of a row takes in a compressed shuffle.
+_BYTES_PER_VALUE = 8
+
 
 class TableError(RuntimeError):
     """A table is missing or incomplete, or does not fit the rows offered to it."""
@@ -128,12 +133,12 @@ class Table:
             if self.keys_move:
                 touched += stored.join(keys, key, "left_semi").agg(self._partition_values()).first()[0]
             scope = self._in_partitions(touched)
-            stored, winners = stored.where(scope), batch
+            stored, vacated = stored.where(scope), scope if self.keys_move or delete is not None else None
             if newest_by:
-                rivals = stored.join(keys, key, "left_semi")
-                winners = self._newest(rivals.unionByName(batch, allowMissingColumns=True), newest_by)
-            merged = stored.join(keys, key, "left_anti").unionByName(winners.where(live), allowMissingColumns=True)
-            self.overwrite_partitions(merged, scope if self.keys_move or delete is not None else None)
+                self.overwrite_partitions(self._newest(stored, batch, newest_by, live), vacated, shuffle=self.keys_move)
+            else:
+                kept = stored.join(keys, key, "left_anti")
+                self.overwrite_partitions(kept.unionByName(batch.where(live), allowMissingColumns=True), vacated)
 
     def delete(self, where: Column) -> None:
         """Remove the rows that meet ``where``, and leave all partitions alone that hold none."""
@@ -209,10 +214,27 @@ class Table:
     def _with_layout(self, rows: DataFrame) -> DataFrame:
         return rows.withColumns({name: F.expr(formula) for name, formula in self.derived.items()})
 
-    def _newest(self, versions: DataFrame, order: Sequence[str]) -> DataFrame:
-        newest_first = Window.partitionBy(*self.key).orderBy(*map(F.desc_nulls_last, order))
-        ranked = versions.withColumn("_rank", F.row_number().over(newest_first))
-        return ranked.where("_rank = 1").drop("_rank")
+    def _in_slices(self, rows: DataFrame) -> DataFrame:
+        """Shuffle rows by partition. Large ones are cut by key, with a ``_slice`` for each task's worth of rows."""
+        name = self.partition_by[0]
+        slice_rows = max(1, task_bytes(self.spark) // (_BYTES_PER_VALUE * len(rows.columns)))
+        large = rows.groupBy(F.col(name).alias("_large")).agg(F.ceil(F.count("*") / slice_rows).alias("_slices"))
+        sized = rows.join(F.broadcast(large.where("_slices > 1")), F.col(name).eqNullSafe(F.col("_large")), "left")
+        sliced = sized.withColumn("_slice", F.pmod(F.xxhash64(*self.key), F.coalesce("_slices", F.lit(1))))
+        return sliced.drop("_large", "_slices").repartition(name, "_slice")
+
+    def _newest(self, stored: DataFrame, batch: DataFrame, order: Sequence[str], live: Column) -> DataFrame:
+        """The stored rows whose key is not in the batch, and the newest version of each other key if it is live."""
+        old, new = stored.withColumn("_new", F.lit(False)), batch.withColumn("_new", F.lit(True))
+        versions, place = old.unionByName(new, allowMissingColumns=True), list(self.key)
+        if not self.keys_move:
+            # The versions of a key share a partition, so the shuffle that lays rows out also brings them together.
+            versions, place = self._in_slices(versions), list(dict.fromkeys([*place, self.partition_by[0], "_slice"]))
+        rivals = Window.partitionBy(*place).orderBy(*map(F.desc_nulls_last, order))
+        offered = F.max("_new").over(rivals.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+        contested = F.col("_new") | reduce(operator.and_, map(F.isnotnull, self.key), offered)
+        stays = F.when(contested, (F.row_number().over(rivals) == 1) & live).otherwise(True)
+        return versions.withColumn("_stays", stays).where("_stays").drop("_new", "_slice", "_stays")
 
     def _partition_values(self) -> Column:
         """The distinct values of the first partition column. Inside a struct, null is a value like any other."""

@@ -84,3 +84,18 @@ def test_deleting_a_load_does_not_shuffle_the_rows_that_stay(session, warehouse,
         warehouse.silver.delete(of_load)
     assert sum(work.shuffled_rows) < ROWS / 100
     assert_same_rows(warehouse.silver.read(), made_up_silver(session).where(~of_load))
+
+
+def test_an_upsert_shuffles_the_stored_rows_once_and_splits_large_days(session, warehouse, tmp_path):
+    stored = made_up_silver(session)
+    resent = made_up_silver(session, 300).withColumns(
+        {"ingested_at": F.timestamp_seconds(F.lit(7 * 86400)), "payment_format": F.lit("Cash")}
+    )
+    facts.refresh(stored, warehouse)
+    session.conf.set("spark.sql.shuffle.partitions", "16")
+    session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "24k")
+    with recorded_work(session, tmp_path / "log") as work:
+        facts.merge_versions(resent, warehouse)
+    assert sum(work.shuffled_rows) < 1.1 * ROWS
+    assert max(work.shuffled_rows) < ROWS / 4
+    assert_same_rows(warehouse.fact.read(), build_facts(stored.union(resent)))
