@@ -63,18 +63,28 @@ WORKING_COLUMNS = tuple(name for name in DAILY_VALUES if name not in COMPUTED_FE
 
 
 def aggregate_days(facts: DataFrame, *further: Column) -> DataFrame:
-    """One row per customer and active day, with its counts, amounts, diversity and ``further`` aggregates."""
-    count, least, greatest = F.count("*"), F.min("amount"), F.max("amount")
-    return facts.groupBy(*FEATURE_KEY).agg(
+    """One row per customer and active day, with its counts, amounts, diversity and ``further`` aggregates.
+
+    Three ``count(DISTINCT)`` beside the totals would have a task hold every payment four times, each with room
+    for all totals. So the distinct values are found apart, and then counted as rows of their own. These are
+    null in the other columns of the facts, and ``further`` aggregates must therefore skip nulls.
+    """
+    values = facts.selectExpr(
+        *FEATURE_KEY, "stack(3, 1, counterparty_id, 2, payment_format, 3, payment_currency) AS (_kind, _value)"
+    )
+    seen = values.where("_value IS NOT NULL").distinct().drop("_value")
+    count, least, greatest = F.count_if(F.isnull("_kind")), F.min("amount"), F.max("amount")
+    days = facts.unionByName(seen, allowMissingColumns=True).groupBy(*FEATURE_KEY)
+    return days.agg(
         count.alias("tx_count_1d"),
         F.sum("amount").alias("tx_amount_sum_1d"),
         F.avg("amount").alias("tx_amount_avg_1d"),
         greatest.alias("tx_amount_max_1d"),
         least.alias("tx_amount_min_1d"),
         sample_deviation(F.stddev("amount"), count, least, greatest).alias("tx_amount_std_1d"),
-        F.expr("count(DISTINCT counterparty_id) AS unique_counterparties_1d"),
-        F.expr("count(DISTINCT payment_format) AS unique_payment_formats_1d"),
-        F.expr("count(DISTINCT payment_currency) AS unique_payment_currencies_1d"),
+        F.expr("count_if(_kind = 1) AS unique_counterparties_1d"),
+        F.expr("count_if(_kind = 2) AS unique_payment_formats_1d"),
+        F.expr("count_if(_kind = 3) AS unique_payment_currencies_1d"),
         F.expr("count_if(payment_currency != receiving_currency) AS cross_currency_tx_count_1d"),
         *further,
     )

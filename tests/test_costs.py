@@ -14,6 +14,7 @@ from tallyward.operators.facts import build_facts
 from tallyward.operators.quality.correlation import pairwise_moments
 from tallyward.plans import facts, silver
 from tallyward.plans.warehouse import Warehouse
+from tallyward.queries import features
 from tallyward.session import configure
 from tests.compare import assert_same_rows
 from tests.events import recorded_work
@@ -99,3 +100,12 @@ def test_an_upsert_shuffles_the_stored_rows_once_and_splits_large_days(session,
     assert sum(work.shuffled_rows) < 1.1 * ROWS
     assert max(work.shuffled_rows) < ROWS / 4
     assert_same_rows(warehouse.fact.read(), build_facts(stored.union(resent)))
+
+
+def test_daily_totals_take_little_memory_for_each_payment(session, tmp_path):
+    count = 10 * ROWS
+    made_up_silver(session, count).write.parquet(str(tmp_path / "silver_transactions.parquet"))
+    session.conf.set("spark.sql.shuffle.partitions", "1")
+    with recorded_work(session, tmp_path / "log") as work:
+        features.daily_activity(session, str(tmp_path)).write.format("noop").mode("overwrite").save()
+    assert 0 < max(work.memory) < 700 * count
