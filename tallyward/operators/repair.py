@@ -12,9 +12,12 @@ from tallyward.functions.clock import instant
 from tallyward.functions.numeric import is_positive_amount
 from tallyward.functions.parsing import parse_ledger_time
 from tallyward.schemas import SILVER_ACCOUNT_NAMES, SILVER_FIELDS
+from tallyward.sources.scratch import Scratch
 
 _MATCH = ["account2", "account4", "amount_received"]
 
+_SCREEN_BITS = 2**25
+
 
 def as_silver_fields(bronze: DataFrame, read_time: Callable[[Column], Column] = parse_ledger_time) -> DataFrame:
     """Bronze rows under silver's column names, with their time parsed."""
@@ -33,18 +36,34 @@ def silver_from_bronze(bronze: DataFrame, run_time: datetime) -> DataFrame:
     return as_silver_fields(usable).withColumn("ingested_at", instant(run_time))
 
 
-def find_time_fixes(silver: DataFrame, bronze: DataFrame) -> DataFrame:
+def find_time_fixes(silver: DataFrame, bronze: DataFrame, scratch: Scratch) -> DataFrame:
     """The times in silver that bronze contradicts, each with its ``fixed_time`` and number of ``rows``.
 
     Bronze records are matched by sender, receiver and amount. A time stands if any of them has it, and
     otherwise gives way to the earliest. A standing order matches many records, so bronze is reduced to one
-    row per join key first and no row is ever multiplied.
+    row per join key first and no row is ever multiplied. Only rows that differ from it go further.
     """
     known = as_silver_fields(bronze).select(*_MATCH, "tx_time")
-    known = known.where(" AND ".join(f"{name} IS NOT NULL" for name in known.columns)).distinct()
-    earliest = known.groupBy(*_MATCH).agg(F.min("tx_time").alias("fixed_time"))
-    stated = silver.groupBy(*_MATCH, "tx_time").agg(F.count("*").alias("rows"))
-    return stated.join(known, [*_MATCH, "tx_time"], "left_anti").join(earliest, _MATCH)
+    known = known.where(" AND ".join(f"{name} IS NOT NULL" for name in known.columns))
+    earliest = scratch.save(known.groupBy(*_MATCH).agg(F.min("tx_time").alias("fixed_time")))
+    doubtful = silver.join(earliest, _MATCH).where("tx_time IS DISTINCT FROM fixed_time")
+    # Spark would move an anti-join ahead of the join above, and so shuffle all of silver a second time.
+    confirmed = scratch.save(known.distinct().withColumn("confirmed", F.lit(True)))
+    wrong = doubtful.join(confirmed, [*_MATCH, "tx_time"], "left").where("confirmed IS NULL")
+    return wrong.groupBy(*_MATCH, "tx_time", "fixed_time").agg(F.count("*").alias("rows"))
+
+
+def screen_for_fixes(silver: DataFrame, fixes: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Split ``silver``, without a shuffle, into rows that surely have no fix and rows that may have one.
+
+    Each fix sets one bit of a filter of fixed size. The fuller that gets, the more rows go to the second part.
+    """
+    slot = f"pmod(xxhash64({', '.join(_MATCH)}, tx_time), {_SCREEN_BITS})"
+    word, bit = F.expr(f"{slot} div 64"), F.expr(f"shiftleft(1L, int({slot} % 64))")
+    screen = fixes.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
+    marked = silver.join(F.broadcast(screen), word == F.col("_word"), "left")
+    clear = F.coalesce("_bits", F.lit(0)).bitwiseAND(bit) == 0
+    return marked.where(clear).select(*silver.columns), marked.where(~clear).select(*silver.columns)
 
 
 def apply_time_fixes(silver: DataFrame, fixes: DataFrame) -> DataFrame:

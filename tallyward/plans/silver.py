@@ -206,10 +206,12 @@ def backfill_times(bronze: DataFrame, warehouse: Warehouse) -> BackfillReport:
     before = profile_times(stored).first()
     with Scratch(warehouse.spark, "backfill") as scratch:
         extent = F.expr("struct(sum(rows), collect_set(to_date(tx_time)), collect_set(to_date(fixed_time)))")
-        fixes, (changed, left, entered) = scratch.save_measured(repair.find_time_fixes(stored, bronze), extent)
+        fixes, (changed, left, entered) = scratch.save_measured(repair.find_time_fixes(stored, bronze, scratch), extent)
         if changed:
             touched = F.col("tx_day").isin(sorted({*left, *entered})) | F.isnull("tx_day")
-            table.overwrite_partitions(repair.apply_time_fixes(stored.where(touched), fixes), touched)
+            sound, doubtful = repair.screen_for_fixes(stored.where(touched), fixes)
+            repaired = table.rebalanced(repair.apply_time_fixes(doubtful, fixes))
+            table.overwrite_partitions(sound.unionByName(repaired), touched, shuffle=False)
     report = BackfillReport(before, profile_times(table.read()).first(), changed or 0)
     log.info("Silver times backfilled: %s", report)
     return report

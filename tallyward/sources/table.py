@@ -147,6 +147,10 @@ class Table:
             scope = self._in_partitions(touched)
             self.overwrite_partitions(self.scan().where(scope & ~where.eqNullSafe(True)), scope, shuffle=False)
 
+    def rebalanced(self, rows: DataFrame) -> DataFrame:
+        """``rows`` brought together by partition, to be written along with others that need no shuffle."""
+        return self._with_layout(rows).hint("rebalance", *self.partition_by)
+
     def add_columns(self, offered: StructType) -> None:
         """Add those of the columns that the table lacks, creating it if need be. No row is rewritten."""
         self._record_schema(self._widened(offered))

@@ -109,3 +109,16 @@ def test_daily_totals_take_little_memory_for_each_payment(session, tmp_path):
     with recorded_work(session, tmp_path / "log") as work:
         features.daily_activity(session, str(tmp_path)).write.format("noop").mode("overwrite").save()
     assert 0 < max(work.memory) < 700 * count
+
+
+def test_a_backfill_shuffles_sound_rows_only_to_look_them_up(session, warehouse, tmp_path):
+    sound = made_up_silver(session)
+    bronze = made_up_silver(session, 300).withColumnsRenamed({"account2": "from_id", "account4": "to_id"})
+    bronze = bronze.withColumn("tx_time", F.date_format("tx_time", "yyyy/MM/dd HH:mm"))
+    # The damage is made up for the test: some times are lost, and some are a day off.
+    time = "CASE int(account2) div 100 WHEN 0 THEN NULL WHEN 1 THEN tx_time + INTERVAL 1 DAY ELSE tx_time END"
+    silver.adopt(sound.withColumn("tx_time", F.expr(time)), warehouse)
+    with recorded_work(session, tmp_path / "log") as work:
+        assert silver.backfill_times(bronze, warehouse).rows_changed == 200
+    assert sum(work.shuffled_rows) < 1.5 * ROWS
+    assert_same_rows(warehouse.silver.read(), sound)
