@@ -18,7 +18,8 @@ def propagate_risk(facts: DataFrame, steps: int = 20, damping: float = 0.85) ->
 
     This is PageRank personalised to those seeds: in each step an account passes ``damping`` of its score
     along its payments, and what is not passed on returns to the seeds in equal parts. A step is one join and
-    one aggregate; the total that it has passed on is taken while it is saved.
+    one aggregate; the total that it has passed on is taken while it is saved. Tables with a row per account are
+    never broadcast, since that would take all scores through one machine in every step.
     """
     with Scratch(facts.sparkSession, "exposure") as scratch:
         pairs = scratch.save(
@@ -27,20 +28,20 @@ def propagate_risk(facts: DataFrame, steps: int = 20, damping: float = 0.85) ->
         accounts, seed_count = scratch.save_measured(_number_accounts(pairs), F.count_if("is_seed"))
         if not seed_count:
             return materialize(accounts.selectExpr("account_id", "is_seed", "0D AS exposure").limit(0), "exposure")
-        links = scratch.save(_links(pairs, accounts, damping))
+        links = scratch.save(_links(pairs, accounts.hint("merge"), damping))
         seeds = scratch.save(accounts.where("is_seed").select("node"))
 
         received, returned = seeds.withColumn("score", F.lit(0.0)).limit(0), F.lit(1 / seed_count)
         for _ in range(steps):
             scores = received.union(seeds.withColumn("score", returned))
-            passed_on = links.join(scores, "node").selectExpr("target AS node", "score * share AS score")
+            passed_on = links.join(scores.hint("merge"), "node").selectExpr("target AS node", "score * share AS score")
             received = passed_on.groupBy("node").agg(F.sum("score").alias("score"))
             received, total = scratch.save_measured(received, F.sum("score"))
             returned = F.lit((1.0 - (total or 0.0)) / seed_count)
 
         exposure = F.coalesce("score", F.lit(0.0)) + F.when(F.col("is_seed"), returned).otherwise(0.0)
-        ranked = accounts.join(received, "node", "left").select("account_id", "is_seed", exposure.alias("exposure"))
-        return materialize(ranked, "exposure")
+        ranked = accounts.join(received.hint("merge"), "node", "left")
+        return materialize(ranked.select("account_id", "is_seed", exposure.alias("exposure")), "exposure")
 
 
 def _number_accounts(pairs: DataFrame) -> DataFrame:

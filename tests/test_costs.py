@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyward.operators.facts import build_facts
+from tallyward.operators.graph.exposure import propagate_risk
 from tallyward.operators.quality.correlation import pairwise_moments
 from tallyward.plans import facts, silver
 from tallyward.plans.warehouse import Warehouse
@@ -122,3 +123,11 @@ def test_a_backfill_shuffles_sound_rows_only_to_look_them_up(session, warehouse,
         assert silver.backfill_times(bronze, warehouse).rows_changed == 200
     assert sum(work.shuffled_rows) < 1.5 * ROWS
     assert_same_rows(warehouse.silver.read(), sound)
+
+
+def test_the_scores_of_all_accounts_are_never_broadcast(spark, tmp_path):
+    flagged = made_up_silver(spark, 100).withColumn("is_laundering", F.lit(1))
+    with recorded_work(spark, tmp_path / "log") as work:
+        exposures = propagate_risk(build_facts(flagged), steps=2)
+    assert not any("BroadcastExchange" in plan for plan in work.plans)
+    assert exposures.agg(F.sum("exposure")).first()[0] == pytest.approx(1)
