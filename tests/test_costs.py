@@ -15,7 +15,7 @@ from tallyward.operators.graph.exposure import propagate_risk
 from tallyward.operators.quality.correlation import pairwise_moments
 from tallyward.plans import facts, silver
 from tallyward.plans.warehouse import Warehouse
-from tallyward.queries import features
+from tallyward.queries import features, statistics
 from tallyward.session import configure
 from tests.compare import assert_same_rows
 from tests.events import recorded_work
@@ -131,3 +131,21 @@ def test_the_scores_of_all_accounts_are_never_broadcast(spark, tmp_path):
         exposures = propagate_risk(build_facts(flagged), steps=2)
     assert not any("BroadcastExchange" in plan for plan in work.plans)
     assert exposures.agg(F.sum("exposure")).first()[0] == pytest.approx(1)
+
+
+@pytest.mark.parametrize(
+    "query",
+    [
+        statistics.feature_information_value,
+    ],
+)
+def test_features_never_rest_on_several_distinct_counts_in_one_aggregate(session, tmp_path, query):
+    rows = made_up_silver(session, 30)
+    requests = rows.selectExpr("bigint(account2) AS request_id", "account2 AS customer_id", "tx_time AS requested_at")
+    rows.write.parquet(str(tmp_path / "silver_transactions.parquet"))
+    requests.write.parquet(str(tmp_path / "scoring_requests.parquet"))
+    with recorded_work(session, tmp_path / "log") as work:
+        assert query(session, str(tmp_path)).collect()
+    assert any("unique_counterparties_1d" in plan for plan in work.plans)
+    # Spark copies each row once for every distinct count, and numbers the copies in a column of this name.
+    assert not any("gid#" in plan for plan in work.plans)
