@@ -137,6 +137,7 @@ def test_the_scores_of_all_accounts_are_never_broadcast(spark, tmp_path):
     "query",
     [
         statistics.feature_information_value,
+        features.customer_features,
     ],
 )
 def test_features_never_rest_on_several_distinct_counts_in_one_aggregate(session, tmp_path, query):
