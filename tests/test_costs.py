@@ -139,6 +139,7 @@ def test_the_scores_of_all_accounts_are_never_broadcast(spark, tmp_path):
         statistics.feature_information_value,
         features.customer_features,
         features.feature_lookup_asof,
+        features.feature_store_publish,
     ],
 )
 def test_features_never_rest_on_several_distinct_counts_in_one_aggregate(session, tmp_path, query):
