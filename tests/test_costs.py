@@ -143,6 +143,7 @@ def test_the_scores_of_all_accounts_are_never_broadcast(spark, tmp_path):
         features.labelled_facts_point_in_time,
         features.customer_features_incremental_exact,
         features.customer_features_lookback_merge,
+        features.feature_store_lookback_merge,
     ],
 )
 def test_features_never_rest_on_several_distinct_counts_in_one_aggregate(session, tmp_path, query):
