@@ -41,6 +41,9 @@ _PRIOR_PAYMENTS = 50.0
 # Below every real value, so that a tree can tell an account without history from all others.
 _NO_HISTORY = -2
 
+# Beside this many payments, the histograms that a task builds and shuffles for every node cost little.
+_PAYMENTS_PER_TASK = 1_000_000
+
 
 @dataclass(frozen=True)
 class Forest:
@@ -110,7 +113,13 @@ def train_model(inputs: DataFrame, model_path: str, forest: Forest = Forest(), s
             seed=seed,
         ),
     ]
-    Pipeline(stages=stages).fit(inputs).save(model_path)
+    Pipeline(stages=stages).fit(_in_few_tasks(inputs)).save(model_path)
+
+
+def _in_few_tasks(inputs: DataFrame) -> DataFrame:
+    """Merge small partitions: each one sends the histograms of the whole forest, however few payments it has."""
+    partitions, least = inputs.rdd.getNumPartitions(), 2 * inputs.sparkSession.sparkContext.defaultParallelism
+    return inputs if partitions <= least else inputs.coalesce(max(least, inputs.count() // _PAYMENTS_PER_TASK))
 
 
 def choose_forest(past: DataFrame, cutoff: date, forests: Sequence[Forest], validation_days: int = 31) -> Forest:

@@ -12,11 +12,14 @@ from pyspark.sql import functions as F
 
 from tallyward.operators.facts import build_facts
 from tallyward.operators.graph.exposure import propagate_risk
+from tallyward.operators.models import classifier
 from tallyward.operators.quality.correlation import pairwise_moments
 from tallyward.plans import facts, silver
 from tallyward.plans.warehouse import Warehouse
 from tallyward.queries import features, statistics
+from tallyward.queries.common import served
 from tallyward.session import configure
+from tallyward.sources.scratch import materialize
 from tests.compare import assert_same_rows
 from tests.events import recorded_work
 
@@ -156,3 +159,16 @@ def test_features_never_rest_on_several_distinct_counts_in_one_aggregate(session
     assert any("unique_counterparties_1d" in plan for plan in work.plans)
     # Spark copies each row once for every distinct count, and numbers the copies in a column of this name.
     assert not any("gid#" in plan for plan in work.plans)
+
+
+def test_a_forest_is_fitted_in_few_tasks_however_finely_its_input_is_split(session, tmp_path):
+    payments = build_facts(made_up_silver(session, 300).withColumn("is_laundering", F.expr("bigint(account4 = '0')")))
+    inputs, pieces = materialize(classifier.model_inputs(payments, served(payments)), "inputs"), 40
+    inputs.repartition(pieces).write.parquet(str(tmp_path / "inputs"))
+    session.conf.set("spark.sql.files.maxPartitionBytes", "1m")
+    with recorded_work(session, tmp_path / "log") as work:
+        classifier.train_model(
+            session.read.parquet(str(tmp_path / "inputs")), str(tmp_path / "model"), classifier.Forest(2, 1)
+        )
+    # A task that only counts rows sends fewer than 100 bytes.
+    assert 0 < sum(sent > 100 for sent in work.shuffled_bytes) < pieces
