@@ -14,6 +14,7 @@ from tallyward.operators.facts import build_facts
 from tallyward.operators.features import compute_features
 from tallyward.operators.serving import publish
 from tallyward.plans.warehouse import Warehouse
+from tallyward.session import WAREHOUSE_SETTINGS, configure, fit_shuffles
 from tallyward.sources.archive import restore_files
 from tallyward.sources.datasets import read_extract
 from tallyward.sources.landing import LandingZone
@@ -26,8 +27,8 @@ RUN_TIME = datetime(2024, 10, 2)
 
 
 def load_silver(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The cleaned rows, one per delivered version of a payment."""
-    return read_extract(spark, data_dir, "silver_transactions")
+    """The cleaned rows, one per delivered version of a payment. Tasks are sized as they are for stored tables."""
+    return fit_shuffles(read_extract(configure(spark, WAREHOUSE_SETTINGS), data_dir, "silver_transactions"))
 
 
 def load_bronze(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Each of these applies only where the session has no value of its own.
 DEFAULT_SETTINGS = {
@@ -20,8 +21,10 @@ DEFAULT_SETTINGS = {
     "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
 }
 
-# Stored rows take ten times their compressed size in memory, and a task that writes them again sorts all it reads.
+# Payments take ten times their compressed size in memory, and most tasks sort or hash all that they read.
 WAREHOUSE_SETTINGS = {
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16m",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64m",
     "spark.sql.files.maxPartitionBytes": "32m",
     "spark.sql.files.openCostInBytes": "1m",
 }
@@ -32,6 +35,9 @@ PER_CORE_SETTINGS = (
     "spark.sql.sources.parallelPartitionDiscovery.parallelism",
 )
 
+# Rows take up to this many times as much room in a shuffle as in Parquet.
+_SHUFFLE_GROWTH = 4
+
 
 def is_local(spark: SparkSession) -> bool:
     """Whether all tasks of the session run on this machine."""
@@ -44,6 +50,20 @@ def task_bytes(spark: SparkSession) -> int:
     return spark._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes(size)
 
 
+def fit_shuffles(stored: DataFrame) -> DataFrame:
+    """Let the session's shuffles start with enough partitions for these rows, which come straight from files.
+
+    Spark merges small partitions but never splits those of an aggregate or a window, so with a fixed number of
+    them its tasks would grow with the input. The number is only ever raised.
+    """
+    spark, setting = stored.sparkSession, "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
+    size = int(str(stored._jdf.queryExecution().analyzed().collectLeaves().head().stats().sizeInBytes()))
+    needed = math.ceil(_SHUFFLE_GROWTH * size / task_bytes(spark))
+    if needed > int(spark.conf.get(setting, None) or spark.conf.get("spark.sql.shuffle.partitions")):
+        spark.conf.set(setting, str(needed))
+    return stored
+
+
 def configure(spark: SparkSession, further: Mapping[str, str] | None = None) -> SparkSession:
     """Switch the session to UTC, in which all days are counted, and fill in the default and ``further`` settings."""
     spark.conf.set("spark.sql.session.timeZone", "UTC")

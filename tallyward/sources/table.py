@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallyward.functions.clock import now
-from tallyward.session import task_bytes
+from tallyward.session import fit_shuffles, task_bytes
 from tallyward.sources.files import Folder, WorkFolder, escape_glob
 from tallyward.sources.scratch import Scratch
 
@@ -80,7 +80,7 @@ class Table:
         if self._unfinished_updates():
             raise TableError(f"{self.path} is in the middle of an update; recover() completes a stopped one")
         schema = self._schema()
-        return self.spark.read.schema(schema).parquet(escape_glob(self.path)).to(schema)
+        return fit_shuffles(self.spark.read.schema(schema).parquet(escape_glob(self.path))).to(schema)
 
     def replace(self, rows: DataFrame, shuffle: bool = True) -> None:
         """Make ``rows`` the whole table. The old one stays readable while they are written, and if that fails.

@@ -14,12 +14,13 @@ from tallyward.operators.facts import build_facts
 from tallyward.operators.graph.exposure import propagate_risk
 from tallyward.operators.models import classifier
 from tallyward.operators.quality.correlation import pairwise_moments
-from tallyward.plans import facts, silver
+from tallyward.plans import facts, gold, silver
 from tallyward.plans.warehouse import Warehouse
 from tallyward.queries import features, statistics
-from tallyward.queries.common import served
-from tallyward.session import configure
+from tallyward.queries.common import load_silver, served
+from tallyward.session import configure, task_bytes
 from tallyward.sources.scratch import materialize
+from tests.builders import RUN_TIME
 from tests.compare import assert_same_rows
 from tests.events import recorded_work
 
@@ -172,3 +173,48 @@ def test_a_forest_is_fitted_in_few_tasks_however_finely_its_input_is_split(sessi
         )
     # A task that only counts rows sends fewer than 100 bytes.
     assert 0 < sum(sent > 100 for sent in work.shuffled_bytes) < pieces
+
+
+def test_silver_is_read_with_small_tasks_unless_the_session_has_sizes_of_its_own(spark, tmp_path):
+    made_up_silver(spark, 3).write.parquet(str(tmp_path / "silver_transactions.parquet"))
+    plain, tuned = spark.newSession(), spark.newSession()
+    tuned.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "256m")
+    tuned.conf.set("spark.sql.adaptive.coalescePartitions.initialPartitionNum", "500")
+    for session in (plain, tuned):
+        load_silver(session, str(tmp_path))
+    assert (task_bytes(plain), task_bytes(tuned)) == (16 << 20, 256 << 20)
+    assert tuned.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum") == "500"
+
+
+@pytest.fixture
+def outgrown(session) -> SparkSession:
+    """A session whose one shuffle partition would hold many times what a task should get."""
+    session.conf.set("spark.sql.shuffle.partitions", "1")
+    session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "16k")
+    return session
+
+
+@pytest.mark.parametrize(
+    "query",
+    [
+        statistics.feature_information_value,
+    ],
+)
+def test_more_payments_make_more_tasks_and_not_larger_ones(outgrown, tmp_path, query):
+    rows = made_up_silver(outgrown).withColumn("is_laundering", F.expr("bigint(account4 = '0')"))
+    rows = rows.withColumn("ingested_at", F.expr("IF(account4 = '1', TIMESTAMP '2024-09-30', ingested_at)"))
+    requests = rows.selectExpr("bigint(account2) AS request_id", "account2 AS customer_id", "tx_time AS requested_at")
+    rows.write.parquet(str(tmp_path / "silver_transactions.parquet"))
+    requests.write.parquet(str(tmp_path / "scoring_requests.parquet"))
+    with recorded_work(outgrown, tmp_path / "log") as work:
+        query(outgrown, str(tmp_path)).write.format("noop").mode("overwrite").save()
+    assert 0 < max(work.shuffled_rows) < ROWS / 2
+
+
+def test_more_stored_facts_make_more_tasks_and_not_larger_ones(spark, outgrown, tmp_path):
+    facts.refresh(made_up_silver(spark), Warehouse(spark, str(tmp_path / "warehouse")))
+    warehouse = Warehouse(outgrown, str(tmp_path / "warehouse"))
+    with recorded_work(outgrown, tmp_path / "log") as work:
+        gold.refresh_features(warehouse.fact.read(), warehouse, RUN_TIME)
+    assert 0 < max(work.shuffled_rows) < ROWS / 2
+    assert warehouse.features.read().count() == ROWS
