@@ -36,6 +36,11 @@ def load_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_extract(spark, data_dir, "bronze_transactions")
 
 
+def load_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The scoring requests. They can outnumber the payments, so shuffles are sized for them too."""
+    return fit_shuffles(read_extract(configure(spark, WAREHOUSE_SETTINGS), data_dir, "scoring_requests"))
+
+
 def load_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per payment, computed on demand from silver."""
     return build_facts(load_silver(spark, data_dir))

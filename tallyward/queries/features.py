@@ -18,11 +18,11 @@ from tallyward.queries.common import (
     ingested_before,
     ingested_since,
     load_facts,
+    load_requests,
     load_silver,
     load_store,
     served,
 )
-from tallyward.sources.datasets import read_extract
 
 PAYMENT_STATISTICS = (
     Rolling("tx_count_14d", "count", "amount", 14),
@@ -131,9 +131,9 @@ def labelled_facts_point_in_time(spark: SparkSession, data_dir: str) -> DataFram
 
 def feature_lookup_asof(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each scoring request, the customer's last complete day of features and its risk score."""
-    return asof.answer_lookups(read_extract(spark, data_dir, "scoring_requests"), load_store(spark, data_dir))
+    return asof.answer_lookups(load_requests(spark, data_dir), load_store(spark, data_dir))
 
 
 def training_serving_skew(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each scoring request, what the rows loaded by then gave against what all rows give today."""
-    return replay_lookups(read_extract(spark, data_dir, "scoring_requests"), load_silver(spark, data_dir))
+    return replay_lookups(load_requests(spark, data_dir), load_silver(spark, data_dir))

@@ -225,3 +225,16 @@ def test_more_stored_facts_make_more_tasks_and_not_larger_ones(spark, outgrown,
         gold.refresh_features(warehouse.fact.read(), warehouse, RUN_TIME)
     assert 0 < max(work.shuffled_rows) < ROWS / 2
     assert warehouse.features.read().count() == ROWS
+
+
+@pytest.mark.parametrize("query", [features.feature_lookup_asof, features.training_serving_skew])
+def test_more_requests_make_more_tasks_and_not_larger_ones(outgrown, tmp_path, query):
+    requests = outgrown.range(0, ROWS, numPartitions=3).selectExpr(
+        "id AS request_id", "string(id) AS customer_id", "timestamp_seconds(10 * 86400 + id) AS requested_at"
+    )
+    made_up_silver(outgrown, 30).coalesce(1).write.parquet(str(tmp_path / "silver_transactions.parquet"))
+    requests.write.parquet(str(tmp_path / "scoring_requests.parquet"))
+    with recorded_work(outgrown, tmp_path / "log") as work:
+        answers = query(outgrown, str(tmp_path)).collect()
+    assert sorted(answer.request_id for answer in answers) == list(range(ROWS))
+    assert 0 < max(work.shuffled_rows) < ROWS / 4
